@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside import storage
 from quayside.schemas import MONTHLY_FACT
 from quayside.sinks.csv_files import read_csv, write_csv
-from quayside.sinks.tables import clustered, replace_table
+from quayside.sinks.tables import replace_table
 from quayside.sources.tables import read_table, table_path
 
 FACT_NAME = "monthly_trade"
@@ -18,9 +18,11 @@ def _csv_path(folder: str) -> str:
 
 
 def in_storage_order(fact: DataFrame, *partition_by: str) -> DataFrame:
-    """Gather each month and sort within tasks, so that readers can skip by date and code."""
-    order = [*partition_by, *(F.asc_nulls_last(name) for name in FACT_ORDER)]
-    return clustered(fact, "trade_date").sortWithinPartitions(*order)
+    """Sort within tasks, so that readers can skip by date and code.
+
+    There are few years, so each task can write a file for each of its own and none is shuffled.
+    """
+    return fact.sortWithinPartitions(*partition_by, *map(F.asc_nulls_last, FACT_ORDER))
 
 
 def write_fact_table(fact: DataFrame, folder: str) -> DataFrame:

@@ -8,33 +8,40 @@ from quayside.functions.text import SPACE, as_column, captured
 from quayside.schemas import AMOUNT, TOTAL
 
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-# Casting a long exponent would expand it digit by digit, so those are told apart by pattern: they
-# are either too large for an amount or round to zero.
+
+# Casting would expand an exponent digit by digit, so one of over three digits is never cast. Such a
+# number is too large for an amount, unless it vanishes.
 _NUMBER = rf"^{SPACE}*+({_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,3}})?){SPACE}*+\z"
-_VANISHING = rf"^{SPACE}*+(?={_MANTISSA}[eE][+-]?[0-9]++{SPACE}*+\z)(?:[+\-0.]++[eE]|.*[eE]-0*+[0-9]{{4}})"
+_VANISHING = (
+    rf"^{SPACE}*+(?={_MANTISSA}[eE][+-]?[0-9]++{SPACE}*+\z)"
+    r"(?:[+\-0.]++[eE]|.*[eE]-0*+[0-9]{4})"
+)
 
 
-def parse_amount(text: Column | str, separators: str = ",") -> Column:
-    """An exact amount from text, ignoring thousands ``separators``; null if it is unreadable."""
+def _without(separators: str, text: Column | str) -> Column:
     for separator in separators:
-        text = F.replace(text, F.lit(separator), F.lit(""))
-    vanishing = F.when(as_column(text).rlike(_VANISHING), F.lit(0).cast(AMOUNT))
-    return F.coalesce(captured(text, _NUMBER).try_cast(AMOUNT), vanishing)
+        text = F.replace(text, F.lit(separator))
+    return as_column(text)
+
+
+def _parse(text: Column) -> Column:
+    return captured(text, _NUMBER).try_cast(AMOUNT)
 
 
 def monthly_amount(text: Column | str) -> Column:
     """The monthly load's rule: commas separate thousands, and unreadable text counts as 0."""
-    return or_zero(parse_amount(text, ","))
+    return or_zero(_parse(_without(",", text)))
 
 
 def all_partner_amount(text: Column | str) -> Column:
     """The annual load's rule: commas and spaces separate thousands; unreadable text counts as 0."""
-    return or_zero(single_partner_amount(text))
+    return or_zero(_parse(_without(", ", text)))
 
 
 def single_partner_amount(text: Column | str) -> Column:
     """The watched partner's rule: as in the annual load, but unreadable text stays null."""
-    return parse_amount(text, ", ")
+    text = _without(", ", text)
+    return F.coalesce(_parse(text), F.when(text.rlike(_VANISHING), 0))
 
 
 def or_zero(amount: Column | str) -> Column:

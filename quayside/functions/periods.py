@@ -16,8 +16,9 @@ LAST_YEAR = 2261
 # How the name of a workbook begins, as in ``03 month_2026_...``.
 MONTHS_PREFIX = rf"(?i)^(([0-9]+){SPACE}*month)"
 
-_MARKED_DATE = "(?<![0-9])([0-9]++年[0-9]++)月"
-_WHOLE_NUMBER = rf"^{SPACE}*+([0-9]++){SPACE}*+\z"
+_DIGIT = "[0-9０-９]"
+_MARKED_DATE = f"(?<!{_DIGIT})({_DIGIT}++年{_DIGIT}++)月"
+_PERIOD = rf"^{SPACE}*+([0-9]++){SPACE}*+[年/]{SPACE}*+([0-9]++){SPACE}*+\z"
 
 
 def month_start(year: Column, month: Column) -> Column:
@@ -26,35 +27,39 @@ def month_start(year: Column, month: Column) -> Column:
     return F.when(plausible, F.make_date(year, month, F.lit(1)))
 
 
-def _year_and_month(year: Column, month: Column) -> Column:
-    return F.struct(year.alias("year"), month.alias("month"))
-
-
 def period_from_cells(year: Column | str, month: Column | str) -> Column:
-    """``struct<year, month>`` from two cells that hold nothing but a number each."""
-    numbers = (captured(ascii_digits(cell), _WHOLE_NUMBER) for cell in (year, month))
-    return _year_and_month(*(number.try_cast("int") for number in numbers))
+    """The period in two cells, as ``<year>/<month>``.
+
+    All ways of dating a record are first brought to such a text, so that only one has to be read.
+    """
+    return F.concat(year, F.lit("/"), month)
 
 
 def period_from_year_month(text: Column | str) -> Column:
-    """``struct<year, month>`` from ``YYYYMM``."""
+    """The period in ``YYYYMM``."""
     return period_from_cells(F.substring(text, 1, 4), F.substring(text, 5, 2))
 
 
 def period_from_date(text: Column | str) -> Column:
-    """``struct<year, month>`` from ``113年4月`` or ``2024年4月``, or else from six leading digits."""
-    text = ascii_digits(text)
-    marked = F.regexp_extract(text, _MARKED_DATE, 1)
-    year = F.substring_index(marked, "年", 1).try_cast("int")
-    from_marks = _year_and_month(
-        F.when(year < LOCAL_CALENDAR_LIMIT, year + LOCAL_CALENDAR_OFFSET).otherwise(year),
-        F.substring_index(marked, "年", -1).try_cast("int"),
-    )
-    digits = F.regexp_replace(text, "[^0-9]", "")
-    from_digits = _year_and_month(
-        F.substring(digits, 1, 4).try_cast("int"), F.substring(digits, 5, 2).try_cast("int")
-    )
-    return F.when(marked != "", from_marks).when(F.length(digits) >= 6, from_digits)
+    """The period in ``113年4月`` or ``2024年4月``, or else in the first six digits of any date.
+
+    The former keep their ``年`` in place of the slash, as they may be in the local calendar.
+    """
+    digits = F.regexp_replace(text, "[^0-9０-９]", "")
+    # The padding makes a date of under six digits unreadable.
+    return F.coalesce(captured(text, _MARKED_DATE), period_from_year_month(F.rpad(digits, 6, "?")))
+
+
+def period_numbers(period: Column | str) -> tuple[Column, Column]:
+    """The year and the month of a period as written; null unless both are whole numbers."""
+    year, month = (captured(ascii_digits(period), _PERIOD, part) for part in (1, 2))
+    return year.try_cast("int"), month.try_cast("int")
+
+
+def gregorian_year(year: Column, period: Column) -> Column:
+    """The ``year`` read from ``period``, converted if it is a year of the local calendar."""
+    is_local = period.contains("年") & (year < LOCAL_CALENDAR_LIMIT)
+    return year + F.when(is_local, LOCAL_CALENDAR_OFFSET).otherwise(0)
 
 
 def file_year(name: Column | str) -> Column:

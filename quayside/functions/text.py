@@ -28,6 +28,6 @@ def ascii_digits(text: Column | str) -> Column:
     return F.translate(text, "０１２３４５６７８９", "0123456789")
 
 
-def captured(text: Column | str, pattern: str) -> Column:
-    """The first group of the first match of ``pattern``; null if there is none."""
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+def captured(text: Column | str, pattern: str, group: int = 1) -> Column:
+    """A group of the first match of ``pattern``; null if there is none."""
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))

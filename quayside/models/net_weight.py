@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.periods import month_index
-from quayside.operators.filters import window_start
+from quayside.operators.joins import broadcast_if_small
 from quayside.storage import checkpointed
 
 # Weights in the wrong unit are off by a factor of 1,000. A log price counts as at most this far
@@ -42,7 +42,7 @@ def _lane_statistics(training: DataFrame) -> DataFrame:
     distance = F.col("log_price") - F.col("median")
     excess = F.greatest(F.least(distance, F.lit(OUTLIER_REACH)), F.lit(-OUTLIER_REACH))
     return (
-        training.join(_median_log_price(training), "hs6")
+        training.join(broadcast_if_small(_median_log_price(training)), "hs6")
         .withColumn("excess", excess)
         .groupBy("hs6", "country", "median")
         .agg(
@@ -72,9 +72,8 @@ def _with_estimate(wanted: DataFrame, training: DataFrame) -> DataFrame:
 
     drift = (F.col("month") - overall.month) * overall.slope
     premium = F.coalesce("premium", F.lit(0.0))
-    partners = lanes.groupBy("country").agg(
-        _row_mean(F.col("excess") - drift, PARTNER_PRIOR_ROWS).alias("premium")
-    )
+    mean_excess = _row_mean(F.col("excess") - drift, PARTNER_PRIOR_ROWS)
+    partners = broadcast_if_small(lanes.groupBy("country").agg(mean_excess.alias("premium")))
     products = (
         lanes.join(partners, "country", "left")
         .groupBy("hs6")
@@ -82,7 +81,7 @@ def _with_estimate(wanted: DataFrame, training: DataFrame) -> DataFrame:
     )
     log_price = F.coalesce("level", F.lit(overall.level)) + premium + drift
     return (
-        wanted.join(products, "hs6", "left")
+        wanted.join(broadcast_if_small(products), "hs6", "left")
         .join(partners, "country", "left")
         .withColumn("estimated_mt", F.col("value_kusd").cast("double") * F.exp(-log_price))
     )
@@ -95,7 +94,8 @@ def impute_net_weight(fact: DataFrame, test_months: int = 6) -> DataFrame:
     (``test``), which shows how far the estimates can be trusted.
     """
     has_weight = F.col("net_weight_mt") > 0
-    is_recent = F.col("trade_date") >= window_start(fact, test_months)
+    last_month = fact.agg(F.max("trade_date")).first()[0]
+    is_recent = F.col("trade_date") > F.add_months(F.lit(last_month), -test_months)
     rows = fact.where(F.col("value_kusd") > 0).withColumn("month", month_index("trade_date"))
     training = rows.where(has_weight & ~is_recent).withColumn(
         "log_price", F.log("value_kusd") - F.log("net_weight_mt")

@@ -53,8 +53,8 @@ def with_price(rows: DataFrame) -> DataFrame:
 def window_start(anchor: DataFrame, months: int) -> Column:
     """The first of the ``months`` months that end with the latest month of ``anchor``.
 
-    It is a scalar subquery. Spark runs it once, ahead of the scans that use it, and they skip
-    partitions and row groups by its result.
+    It is a scalar subquery. Spark runs it once, ahead of the scans that use it, and they skip row
+    groups by its result.
     """
     return anchor.agg(F.add_months(F.max("trade_date"), 1 - months)).scalar()
 
@@ -64,8 +64,8 @@ def latest_month(anchor: DataFrame) -> Column:
 
 
 def since(fact: DataFrame, start: Column) -> DataFrame:
-    """The rows from the month ``start`` on. The test of the year prunes the stored fact."""
-    return fact.where((F.col("trade_date") >= start) & (F.col("trade_year") >= F.year(start)))
+    """The rows from the month ``start`` on."""
+    return fact.where(F.col("trade_date") >= start)
 
 
 def trailing_months(fact: DataFrame, months: int, anchor: DataFrame | None = None) -> DataFrame:
@@ -78,22 +78,10 @@ def trailing_months(fact: DataFrame, months: int, anchor: DataFrame | None = Non
 
 def between_months(fact: DataFrame, first: date, last: date) -> DataFrame:
     """The rows from the month ``first`` through the month ``last``."""
-    in_years = F.col("trade_year").between(first.year, last.year)
-    return fact.where(in_years & F.col("trade_date").between(first, last))
+    return fact.where(F.col("trade_date").between(first, last))
 
 
 def in_months(fact: DataFrame, months: Sequence[date]) -> DataFrame:
     """The rows of the given months."""
     in_years = F.col("trade_year").isin(sorted({month.year for month in months}))
     return fact.where(in_years & F.col("trade_date").isin(list(months)))
-
-
-def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose ``keys`` no ``stored`` row has. Null equals null.
-
-    An anti-join alone would shuffle all of ``stored``. It is first narrowed to the rows that match,
-    which for a small batch Spark does during the scan.
-    """
-    key = F.struct(*keys).alias("key")
-    known = stored.select(key).join(rows.select(key), "key", "left_semi")
-    return rows.select("*", key).join(known, "key", "left_anti").drop("key")

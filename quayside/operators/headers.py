@@ -1,88 +1,86 @@
 """From the varying headers of monthly extracts to standard fields.
 
-A record is two parallel arrays, ``headers`` and ``values``. :func:`with_fields` adds a third that
-names each column's field. Keeping it tells a missing column from an empty cell, and the load treats
-those differently.
+A record is two parallel arrays, ``headers`` and ``values``. :func:`with_layout` condenses the
+headers to a text with one letter per column, which names the column's field. The layout tells a
+missing column from an empty cell, and the load treats those differently.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import strip
-
-FIELDS = (
-    "direction_raw",
-    "date_raw",
-    "ym",
-    "year",
-    "month",
-    "hs6",
-    "description",
-    "description_en",
-    "country",
-    "value_kusd",
-    "net_weight_mt",
-)
-
-# The field of a header that is not known.
-IGNORED = ""
-
-# No figure depends on these, so an extract may have several columns of each.
-REPEATABLE = (IGNORED, "description", "description_en")
+from quayside.functions.text import WHITE_SPACE, strip
+
+# The standard fields, each with its letter in a layout.
+FIELDS = {
+    "direction_raw": "r",
+    "date_raw": "d",
+    "ym": "p",
+    "year": "y",
+    "month": "m",
+    "hs6": "h",
+    "description": "T",
+    "description_en": "E",
+    "country": "c",
+    "value_kusd": "v",
+    "net_weight_mt": "w",
+}
+IGNORED = "-"
+
+# Only the fields with capital letters may have several columns: no figure depends on them.
+_COLLISION = r"([a-z]).*\1"
 
 # Up to this many aliases become part of the plan. More of them are joined instead.
 INLINE_ALIASES = 200
 
 
-def _fields_by_join(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+def _layout_by_join(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Look up each distinct list of headers once, and join the result back."""
+    letters = aliases.where(F.col("field_name").isin(*FIELDS)).replace(FIELDS, subset="field_name")
     columns = (
         rows.select("headers")
         .distinct()
         .select("headers", F.posexplode_outer("headers").alias("at", "header_text"))
         .withColumn("header_text", strip("header_text"))
-        .join(aliases, "header_text", "left")
-    )
-    named = F.struct("at", F.coalesce("field_name", F.lit(IGNORED)).alias("field"))
-    layouts = columns.groupBy("headers").agg(
-        F.sort_array(F.collect_list(named))["field"].alias("fields")
+        .join(letters, "header_text", "left")
     )
-    return rows.join(layouts, "headers", "left")
+    lettered = F.struct("at", F.coalesce("field_name", F.lit(IGNORED)).alias("letter"))
+    layout = F.array_join(F.sort_array(F.collect_list(lettered))["letter"], "")
+    return rows.join(columns.groupBy("headers").agg(layout.alias("layout")), "headers", "left")
 
 
-def with_fields(rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add ``fields``, the standard name of each of the ``headers``."""
+def with_layout(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add the ``layout`` of ``headers``. Each is trimmed, then matched exactly with ``aliases``."""
     known = aliases.select("header_text", "field_name").take(INLINE_ALIASES + 1)
-    if not 0 < len(known) <= INLINE_ALIASES:
-        return _fields_by_join(rows, aliases)
-    field_of = F.create_map(*(F.lit(text) for alias in known for text in alias))
+    if len(known) > INLINE_ALIASES:
+        return _layout_by_join(rows, aliases)
+    letters = {text: FIELDS.get(field) for text, field in known if text == text.strip(WHITE_SPACE)}
+    letter_of = F.from_json(F.lit(json.dumps(letters)), "map<string, string>")
 
-    def field(header: Column) -> Column:
-        return F.coalesce(F.try_element_at(field_of, strip(header)), F.lit(IGNORED))
+    def letter(header: Column) -> Column:
+        """Most headers are not padded, and are found without the cost of trimming them."""
+        return F.coalesce(*(F.try_element_at(letter_of, text) for text in (header, strip(header))))
 
-    return rows.withColumn("fields", F.transform("headers", field))
+    return rows.withColumn("layout", F.array_join(F.transform("headers", letter), "", IGNORED))
 
 
 def with_field_values(records: DataFrame) -> DataFrame:
     """Add a column per field with the first cell under it; null if the field is absent."""
-    return records.withColumns(
-        {name: F.get("values", F.array_position("fields", name).cast("int") - 1) for name in FIELDS}
-    )
+    picks = (f"get(`values`, instr(layout, '{c}') - 1) AS `{name}`" for name, c in FIELDS.items())
+    return records.selectExpr("*", *picks)
 
 
 def has(field: str) -> Column:
     """Whether the record's file has a column for ``field``, filled or not."""
-    return F.array_contains("fields", field)
+    return F.col("layout").contains(FIELDS[field])
 
 
 def present_fields() -> Column:
     """The record's distinct fields as one sorted, comma-separated text."""
-    return F.array_join(F.sort_array(F.array_distinct(F.array_remove("fields", IGNORED))), ",")
+    return F.concat_ws(",", *(F.when(has(field), field) for field in sorted(FIELDS)))
 
 
 def is_ambiguous() -> Column:
     """Whether two columns compete for one field that the load uses."""
-    used = F.col("fields")
-    for field in REPEATABLE:
-        used = F.array_remove(used, field)
-    return F.size(F.array_distinct(used)) < F.size(used)
+    return F.col("layout").rlike(_COLLISION)

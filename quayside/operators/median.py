@@ -5,57 +5,52 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import broadcast_if_small
+
 # Buckets per unit of the natural logarithm, for each step of the search. Prices from decimal(20,3)
-# amounts span under 100 such units, so no window has more than about two million rows: 2**19
-# buckets at first, 2**20 in the second step, and 2**21 doubles within one of those.
-RESOLUTIONS = (2**12, 2**32)
+# amounts span under 100 such units, so a step has at most 2**17 buckets per group to choose from,
+# and a bucket of the last step holds no more distinct doubles than that.
+RESOLUTIONS = (2**4, 2**20, 2**36)
+
+# The search stops once no group has more candidates than this.
+SORTABLE_ROWS = 2**16
 
 
-def _holding_rank(counts: DataFrame, group: Sequence[str], position: str) -> DataFrame:
-    """Keep the ``position`` that holds the ``wanted``-th value, and count ``wanted`` from there."""
-    ascending = Window.partitionBy(*group).orderBy(position)
-    below = F.sum("count").over(ascending.rowsBetween(Window.unboundedPreceding, 0)) - F.col("count")
-    return (
-        counts.withColumn("wanted", F.col("wanted") - below)
-        .where(F.col("wanted").between(1, F.col("count")))
-        .drop("count")
-    )
+def _bucket(value: str, resolution: int) -> Column:
+    return F.floor(F.log(value) * resolution)
+
+
+def _middle(counts: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """Of each group's ascending ``position``s, keep the one or two that hold its middle values.
+
+    ``size`` is the whole group's number of rows, and ``below`` the number ruled out as too small.
+    """
+    ascending = Window.partitionBy(*keys).orderBy(position)
+    below, count, size = F.col("below"), F.col("count"), F.col("size")
+    passed = F.min(below).over(ascending) + F.sum(count).over(ascending) - count
+    return counts.withColumn("below", passed).where(size.between(below * 2, (below + count) * 2))
 
 
 def exact_median(
-    rows: DataFrame, keys: Sequence[str], value: str, resolutions: Sequence[int] = RESOLUTIONS
+    rows: DataFrame, keys: Sequence[str], value: str, sortable_rows: int = SORTABLE_ROWS
 ) -> DataFrame:
     """The ``median`` of the positive doubles in ``value`` for each of ``keys``.
 
     Spark's own exact percentile gathers a whole group in one task's memory. This counts values in
-    buckets, finds the buckets of the lower and the upper middle value, and looks only into those,
-    with finer buckets each time. Only counts are shuffled.
+    buckets, keeps the buckets in the middle, and looks into those with finer ones until few enough
+    rows are left to sort. Only counts are shuffled.
     """
-
-    def bucket(resolution: int) -> Column:
-        return F.floor(F.log(value) * resolution).alias("bucket")
-
-    coarsest, *finer = resolutions
-    search = [*keys, "side"]
-    size = F.sum("count").over(Window.partitionBy(*search))
-    histogram = (
-        rows.groupBy(*keys, bucket(coarsest))
-        .count()
-        .withColumn("side", F.explode(F.lit([1, 2])))
-        .withColumn("wanted", F.shiftright(size + F.col("side"), 1))
-    )
-    candidates = (
-        rows.select(*keys, value, bucket(coarsest))
-        .join(_holding_rank(histogram, search, "bucket"), [*keys, "bucket"])
-        .groupBy(*search, "wanted", value)
-        .count()
-    )
-    for resolution in finer:
-        histogram = candidates.groupBy(*search, "wanted", bucket(resolution)).agg(
-            F.sum("count").alias("count")
-        )
-        candidates = candidates.select(*search, value, "count", bucket(resolution)).join(
-            _holding_rank(histogram, search, "bucket"), [*search, "bucket"]
-        )
-    middles = _holding_rank(candidates, search, value)
-    return middles.groupBy(*keys).agg(F.avg(value).alias("median"))
+    candidates, group = rows.select(*keys, value), list(keys)
+    for resolution in RESOLUTIONS:
+        bucketed = candidates.withColumn("bucket", _bucket(value, resolution))
+        histogram = bucketed.groupBy(*group, "bucket").count()
+        if "size" not in group:
+            size = F.sum("count").over(Window.partitionBy(*keys))
+            histogram = histogram.withColumns({"size": size, "below": F.lit(0)})
+            group += ["size", "below"]
+        middle = broadcast_if_small(_middle(histogram, keys, "bucket"))
+        candidates = bucketed.select(*keys, "bucket", value).join(middle, [*keys, "bucket"])
+        if middle.where(F.col("count") > sortable_rows).isEmpty():
+            break
+    middle_values = _middle(candidates.groupBy(*group, value).count(), keys, value)
+    return middle_values.groupBy(*keys).agg(F.avg(value).alias("median"))

@@ -1,6 +1,7 @@
-"""Ranks and top lists. The larger amount wins and ties go to the smaller key, so ranks are unique.
+"""Sorting, ranks and top lists.
 
-These operators rank sums, one row per key, and never fact rows.
+The larger amount wins and ties go to the smaller key, so ranks are unique. What is ranked are sums,
+one row per key, and never fact rows.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,15 @@ from quayside.operators.aggregates import VALUE, sum_by
 from quayside.schemas import TOTAL
 
 
+def sorted_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows ascending by ``keys``, nulls last.
+
+    The other columns break ties, which also lets Spark split a key that holds many rows.
+    """
+    ties = [name for name in rows.columns if name not in keys]
+    return rows.orderBy(*map(F.asc_nulls_last, [*keys, *ties]))
+
+
 def _largest_first(key: str, amount: str) -> list[Column]:
     """Ascending sort keys for a ranking. A missing key comes last, whatever its amount."""
     return [F.col(key).isNull(), -F.col(amount), F.col(key)]

@@ -95,13 +95,17 @@ def ranking_table(yearly: DataFrame, watched: str = WATCHED_PARTNER, places: int
     )
 
 
+def _comparable(yearly: DataFrame) -> DataFrame:
+    """The amounts by measure, with ``is_last_full`` for their year; none if no year is full."""
+    last_full_year = full_years(yearly).agg(F.max("trade_year")).scalar()
+    marked = by_measure(yearly).withColumn("is_last_full", F.col("trade_year") == last_full_year)
+    return marked.where(F.col("is_last_full").isNotNull())
+
+
 def _standings(yearly: DataFrame) -> DataFrame:
     """Per measure and supplier, the amount in the last full year and in all years."""
-    last_full_year = full_years(yearly).agg(F.max("trade_year")).scalar()
     return (
-        by_measure(yearly)
-        .withColumn("is_last_full", F.col("trade_year") == last_full_year)
-        .where(F.col("is_last_full").isNotNull())
+        _comparable(yearly)
         .groupBy("measure", "country")
         .agg(
             total("amount", F.col("is_last_full")).alias("reference_amount"),
@@ -140,7 +144,7 @@ def featured_and_others(
 ) -> DataFrame:
     """Per measure and year, the amount of each featured supplier and of all others together."""
     leaders = _featured_ranks(yearly, count)
-    bucketed = bucket_partners(by_measure(yearly), leaders, count, others, within=["measure"])
+    bucketed = bucket_partners(_comparable(yearly), leaders, count, others, within=["measure"])
     return sum_by(
         bucketed, "measure", "trade_year", "partner", "display_order", measures=["amount"]
     )

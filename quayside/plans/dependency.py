@@ -31,7 +31,8 @@ def product_scorecard(fact: DataFrame, groups: DataFrame, months: int = 12) -> D
     The window starts ``months - 1`` months before the latest import and has no end. Amounts are
     read only for the window; the rest of the history is scanned for codes and dates alone.
     """
-    last_imports = imports(fact).groupBy("hs6").agg(F.max("trade_date").alias("trade_date"))
+    imported = imports(fact).where(F.col("hs6").isNotNull())
+    last_imports = imported.groupBy("hs6").agg(F.max("trade_date").alias("trade_date")).dropna()
     recent = (
         trailing_months(fact.where(has_direction()), months, anchor=last_imports)
         .groupBy("hs6")

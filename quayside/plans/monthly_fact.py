@@ -12,7 +12,7 @@ from quayside.defaults import FOCUS_LABELS, UNKNOWN
 from quayside.functions import codes, periods
 from quayside.functions.directions import direction_from_cell, direction_from_file_name
 from quayside.functions.measures import monthly_amount
-from quayside.operators.headers import has, is_ambiguous, with_field_values, with_fields
+from quayside.operators.headers import has, is_ambiguous, with_field_values, with_layout
 from quayside.operators.lookups import with_product_labels
 from quayside.schemas import MONTHLY_FACT
 from quayside.sources.extracts import explode_records, record_blocks
@@ -25,7 +25,7 @@ def harmonize_rows(extract_rows: DataFrame, aliases: DataFrame) -> DataFrame:
     records = extract_rows.withColumns(
         {"headers": F.col("cells.header_text"), "values": F.col("cells.cell_text")}
     )
-    return with_field_values(with_fields(records, aliases))
+    return with_field_values(with_layout(records, aliases))
 
 
 def harmonize_files(files: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -33,8 +33,7 @@ def harmonize_files(files: DataFrame, aliases: DataFrame) -> DataFrame:
 
     A file without records still has one row, whose ``row_idx`` is null, so that it can be audited.
     """
-    records = explode_records(with_fields(record_blocks(files), aliases))
-    return with_field_values(records).replace("", None)
+    return with_field_values(explode_records(with_layout(record_blocks(files), aliases)))
 
 
 def _period_source() -> Column:
@@ -53,10 +52,13 @@ def with_period(records: DataFrame) -> DataFrame:
         .when(source == "ym", periods.period_from_year_month("ym"))
         .when(source == "year_month", periods.period_from_cells("year", "month"))
     )
+    year, month = periods.period_numbers("period")
     return (
         records.withColumn("period_source", _period_source())
         .withColumn("period", period)
-        .withColumn("trade_date", periods.month_start(F.col("period.year"), F.col("period.month")))
+        .withColumns({"year": year, "month": month})
+        .withColumn("year", periods.gregorian_year(F.col("year"), F.col("period")))
+        .withColumn("trade_date", periods.month_start(F.col("year"), F.col("month")))
     )
 
 
@@ -82,10 +84,15 @@ def with_product(records: DataFrame, groups: DataFrame) -> DataFrame:
     return with_product_labels(coded, groups)
 
 
+def is_focus(labels: Sequence[str] = FOCUS_LABELS) -> Column:
+    """Whether ``country`` is exactly one of the focus supplier's ``labels``; never null."""
+    return F.coalesce(F.col("country").isin(*labels), F.lit(False))
+
+
 def _file_error() -> Column:
     """Why no record of a file can be used; null if its layout is sound."""
     return (
-        F.when(F.col("fields").isNull(), "unreadable")
+        F.when(F.col("layout").isNull(), "unreadable")
         .when(F.col("period_source").isNull(), "no_period_columns")
         .when(~has("hs6"), "no_code_column")
         .when(is_ambiguous(), "ambiguous_header")
@@ -103,7 +110,7 @@ def screen(
             "trade_year": F.year("trade_date"),
             "trade_month": F.month("trade_date"),
             "country": F.when(has("country"), F.col("country")).otherwise(UNKNOWN),
-            "is_focus": F.coalesce(F.col("country").isin(*focus_labels), F.lit(False)),
+            "is_focus": is_focus(focus_labels),
             "value_kusd": monthly_amount("value_kusd"),
             "net_weight_mt": F.when(has("net_weight_mt"), monthly_amount("net_weight_mt")),
         }

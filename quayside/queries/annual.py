@@ -7,73 +7,66 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.jobs import annual_report
 from quayside.operators import aggregates
 from quayside.plans import annual_headings, annual_partners, mirror, partner_names
+from quayside.queries.inputs import annual_trade, monthly_trade, partner_years
 from quayside.sources.tables import read_table
 from quayside.storage import checkpointed, new_workspace
 
 
-def _annual(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "annual_trade")
-
-
-def _partner_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    return annual_partners.partner_years(_annual(spark, data_dir))
-
-
 def sum_with_code_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every supplier's totals and list of codes, per year and period."""
     keys = ("country", "trade_year", "period_label")
-    return aggregates.sum_with_code_list(_annual(spark, data_dir), *keys)
+    return aggregates.sum_with_code_list(annual_trade(spark, data_dir), *keys)
 
 
 def partial_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which years each heading covers only in part, and which is its last full one."""
-    return annual_headings.partial_years(_annual(spark, data_dir))
+    return annual_headings.partial_years(annual_trade(spark, data_dir))
 
 
 def rank_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every supplier's rank by value and by weight, in each heading and year."""
-    return annual_headings.supplier_ranks(_annual(spark, data_dir))
+    return annual_headings.supplier_ranks(annual_trade(spark, data_dir))
 
 
 def before_after_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each supplier's yearly imports and share of a heading changed with 2022."""
-    return annual_headings.before_after_shift(_annual(spark, data_dir))
+    return annual_headings.before_after_shift(annual_trade(spark, data_dir))
 
 
 def pivot_partner_year(
     spark: SparkSession, data_dir: str, years: Sequence[int] = range(2019, 2027)
 ) -> DataFrame:
     """Return the heading's supplier-by-year tables of both measures, and write that of value."""
-    pivot = checkpointed(annual_partners.pivot_partner_year(_partner_years(spark, data_dir), years))
+    pivot = checkpointed(annual_partners.pivot_partner_year(partner_years(spark, data_dir), years))
     annual_report.write_value_pivot(pivot, new_workspace(spark, "country-year"))
     return pivot
 
 
 def ranking_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return each year's three largest suppliers and the watched partner's rank."""
-    ranking = checkpointed(annual_partners.ranking_table(_partner_years(spark, data_dir)))
+    ranking = checkpointed(annual_partners.ranking_table(partner_years(spark, data_dir)))
     annual_report.write_rankings(ranking, new_workspace(spark, "rankings"))
     return ranking
 
 
 def featured_partner_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stacked yearly imports from the last full year's ten largest suppliers and from all others."""
-    return annual_partners.featured_partner_mix(checkpointed(_partner_years(spark, data_dir)))
+    return annual_partners.featured_partner_mix(checkpointed(partner_years(spark, data_dir)))
 
 
 def featured_partner_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last full year's ten largest suppliers, followed through all full years."""
-    return annual_partners.featured_partner_trend(checkpointed(_partner_years(spark, data_dir)))
+    return annual_partners.featured_partner_trend(checkpointed(partner_years(spark, data_dir)))
 
 
 def non_featured_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suppliers outside the ten largest, and how much each of them contributes."""
-    return annual_partners.non_featured_partners(checkpointed(_partner_years(spark, data_dir)))
+    return annual_partners.non_featured_partners(checkpointed(partner_years(spark, data_dir)))
 
 
 def unit_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the dollars per tonne paid to the leading suppliers."""
-    yearly = checkpointed(_partner_years(spark, data_dir))
+    yearly = checkpointed(partner_years(spark, data_dir))
     prices = checkpointed(annual_partners.unit_values(yearly))
     annual_report.write_unit_values(prices, new_workspace(spark, "unit-values"))
     return prices
@@ -81,20 +74,20 @@ def unit_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mirror_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imports from the watched partner beside its own exports, direct and to two third countries."""
-    monthly = read_table(spark, data_dir, "monthly_trade")
-    return mirror.mirror_comparison(_annual(spark, data_dir), monthly)
+    monthly = monthly_trade(spark, data_dir)
+    return mirror.mirror_comparison(annual_trade(spark, data_dir), monthly)
 
 
 def mirror_gap_by_heading(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much the two offices disagree about their trade, per heading and year."""
-    monthly = read_table(spark, data_dir, "monthly_trade")
-    return mirror.mirror_gaps(_annual(spark, data_dir), monthly)
+    monthly = monthly_trade(spark, data_dir)
+    return mirror.mirror_gaps(annual_trade(spark, data_dir), monthly)
 
 
 def partner_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All spellings and translations of each partner, across both offices and the dictionary."""
     return partner_names.name_groups(
-        read_table(spark, data_dir, "monthly_trade"),
-        _annual(spark, data_dir),
+        monthly_trade(spark, data_dir),
+        annual_trade(spark, data_dir),
         read_table(spark, data_dir, "name_translations"),
     )

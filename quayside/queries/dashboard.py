@@ -6,23 +6,20 @@ from quayside.defaults import EXPORT, IMPORT
 from quayside.jobs.dashboard import plotted_points, run_dashboard
 from quayside.jobs.monthly_update import run_monthly_update
 from quayside.plans import dependency, destinations, kpis, suppliers, trends
+from quayside.queries.inputs import monthly_trade
 from quayside.sinks.csv_files import read_csv, write_csv
 from quayside.sources.tables import read_table, table_path
 from quayside.storage import new_workspace
 
 
-def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "monthly_trade")
-
-
 def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return destinations.battery_exports(_fact(spark, data_dir))
+    return destinations.battery_exports(monthly_trade(spark, data_dir))
 
 
 def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked product's last twelve months of trade, focus share and risk band."""
     groups = read_table(spark, data_dir, "product_groups")
-    return dependency.product_scorecard(_fact(spark, data_dir), groups)
+    return dependency.product_scorecard(monthly_trade(spark, data_dir), groups)
 
 
 def scorecard_display(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,33 +32,33 @@ def scorecard_display(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_trend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly imports per product category."""
-    return trends.category_trend(_fact(spark, data_dir), IMPORT)
+    return trends.category_trend(monthly_trade(spark, data_dir), IMPORT)
 
 
 def export_trend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly exports per product category."""
-    return trends.category_trend(_fact(spark, data_dir), EXPORT)
+    return trends.category_trend(monthly_trade(spark, data_dir), EXPORT)
 
 
 def top_product_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly imports of the eight most imported products."""
-    return trends.top_product_trend(_fact(spark, data_dir))
+    return trends.top_product_trend(monthly_trade(spark, data_dir))
 
 
 def dependency_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The focus supplier's all-time share of each product's imports."""
-    return dependency.dependency_by_product(_fact(spark, data_dir))
+    return dependency.dependency_by_product(monthly_trade(spark, data_dir))
 
 
 def dependency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The focus supplier's monthly share of the four most imported products."""
-    return dependency.dependency_trend(_fact(spark, data_dir))
+    return dependency.dependency_trend(monthly_trade(spark, data_dir))
 
 
 def product_partner_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked product's yearly imports from its five largest suppliers and from all others."""
     groups = read_table(spark, data_dir, "product_groups")
-    return suppliers.product_partner_mix(_fact(spark, data_dir), groups)
+    return suppliers.product_partner_mix(monthly_trade(spark, data_dir), groups)
 
 
 def top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,27 +90,27 @@ def destination_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_top_mover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The destination whose battery exports grew most between the last two quarters."""
-    return kpis.top_mover(_fact(spark, data_dir))
+    return kpis.top_mover(monthly_trade(spark, data_dir))
 
 
 def kpi_top_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest destination of battery exports in the fact's last twelve months."""
-    return kpis.top_destination(_fact(spark, data_dir))
+    return kpis.top_destination(monthly_trade(spark, data_dir))
 
 
 def kpi_material_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last twelve months' imports of materials, and the focus supplier's share."""
-    return kpis.material_imports(_fact(spark, data_dir))
+    return kpis.material_imports(monthly_trade(spark, data_dir))
 
 
 def kpi_finished_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last twelve months' imports and exports of finished batteries."""
-    return kpis.finished_goods(_fact(spark, data_dir))
+    return kpis.finished_goods(monthly_trade(spark, data_dir))
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """All headline figures and the date range, as one row of display strings."""
-    return kpis.headline_kpis(_fact(spark, data_dir))
+    return kpis.headline_kpis(monthly_trade(spark, data_dir))
 
 
 def build_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:

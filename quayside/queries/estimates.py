@@ -11,7 +11,7 @@ from quayside.models import (
     sourcing_clusters,
 )
 from quayside.plans.monthly_fact import with_product
-from quayside.queries.extracts import harmonized_records
+from quayside.queries.inputs import annual_trade, harmonized_records, monthly_trade
 from quayside.sinks.tables import replace_table
 from quayside.sources.tables import read_table
 from quayside.storage import checkpointed, new_workspace
@@ -19,19 +19,19 @@ from quayside.storage import checkpointed, new_workspace
 
 def forecast_product_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each product's import forecast for six months, and return a test on the last six."""
-    monthly = checkpointed(forecast.monthly_imports(read_table(spark, data_dir, "monthly_trade")))
+    monthly = checkpointed(forecast.monthly_imports(monthly_trade(spark, data_dir)))
     replace_table(forecast.forecast_ahead(monthly), new_workspace(spark, "forecast"))
     return forecast.backtest(monthly)
 
 
 def impute_net_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated weights for the figures without one, and for the last six months as a test."""
-    return net_weight.impute_net_weight(read_table(spark, data_dir, "monthly_trade"))
+    return net_weight.impute_net_weight(monthly_trade(spark, data_dir))
 
 
 def cluster_sourcing_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five groups of products that the same disruption of supply would hit."""
-    return sourcing_clusters.sourcing_clusters(read_table(spark, data_dir, "monthly_trade"))
+    return sourcing_clusters.sourcing_clusters(monthly_trade(spark, data_dir))
 
 
 def suggest_product_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +42,11 @@ def suggest_product_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partner_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """How dear each supplier is per tonne, allowing for the goods that it ships."""
-    return price_levels.price_levels(read_table(spark, data_dir, "annual_trade"))
+    return price_levels.price_levels(annual_trade(spark, data_dir))
 
 
 def rerouting_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the gap between the two offices' figures may pass through each third country."""
     return rerouting.rerouting_estimate(
-        read_table(spark, data_dir, "annual_trade"), read_table(spark, data_dir, "monthly_trade")
+        annual_trade(spark, data_dir), monthly_trade(spark, data_dir)
     )

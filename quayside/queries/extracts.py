@@ -8,23 +8,13 @@ from quayside.jobs.outcome import write_audit
 from quayside.operators import headers, lookups
 from quayside.plans import coverage, monthly_fact, revisions
 from quayside.plans.monthly_fact import LINEAGE
+from quayside.queries.inputs import harmonized_records, screened_files, screened_records
 from quayside.sinks.tables import replace_table
 from quayside.sources import extracts
 from quayside.sources.tables import read_table, table_path
 from quayside.storage import new_workspace
 
 
-def harmonized_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored extract records with their standard fields: where each cleaning step starts."""
-    rows = read_table(spark, data_dir, "extract_rows")
-    return monthly_fact.harmonize_rows(rows, read_table(spark, data_dir, "header_aliases"))
-
-
-def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
-    groups = read_table(spark, data_dir, "product_groups")
-    return monthly_fact.screen(harmonized_records(spark, data_dir), groups)
-
-
 def ingest_file_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that the two loads would read, with the direction or period in each name."""
     return coverage.file_inventory(
@@ -44,12 +34,8 @@ def ingest_preamble_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return, per extract, whether it loads and how many of its records survive."""
-    screened = monthly_fact.screen_files(
-        read_table(spark, data_dir, "extract_files"),
-        read_table(spark, data_dir, "header_aliases"),
-        read_table(spark, data_dir, "product_groups"),
-    )
-    return write_audit(monthly_fact.file_audit(screened), new_workspace(spark, "extract-audit"))
+    audit = monthly_fact.file_audit(screened_files(spark, data_dir))
+    return write_audit(audit, new_workspace(spark, "extract-audit"))
 
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,24 +75,24 @@ def enrich_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the load accepts, as typed fact rows with their file and position."""
-    return monthly_fact.conformed(_screened(spark, data_dir))
+    return monthly_fact.conformed(screened_records(spark, data_dir))
 
 
 def quarantine_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the records that the load rejects, cells included, and list them with the reason."""
-    rejected = monthly_fact.rejected(_screened(spark, data_dir))
+    rejected = monthly_fact.rejected(screened_records(spark, data_dir))
     quarantine = replace_table(rejected, new_workspace(spark, "quarantine"))
     return quarantine.select(*LINEAGE, "reason", "code_raw")
 
 
 def revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that changed between downloads, which the fact therefore holds more than once."""
-    return revisions.revision_report(revisions.figure_records(_screened(spark, data_dir)))
+    return revisions.revision_report(revisions.figure_records(screened_records(spark, data_dir)))
 
 
 def upsert_revised_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, batch by batch, a table in which each revision replaces the figure before it."""
-    records = revisions.figure_records(_screened(spark, data_dir))
+    records = revisions.figure_records(screened_records(spark, data_dir))
     return catch_up(records, f"{new_workspace(spark, 'revisions')}/current_figures")
 
 

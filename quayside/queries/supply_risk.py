@@ -3,58 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans import dependency, prices, suppliers, trends
-from quayside.sources.tables import read_table
-
-
-def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "monthly_trade")
+from quayside.queries.inputs import monthly_trade
 
 
 def align_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last three months against the three before, per direction, product and partner."""
-    return trends.lane_movements(_fact(spark, data_dir))
+    return trends.lane_movements(monthly_trade(spark, data_dir))
 
 
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product and partner's monthly trade against a year earlier, and for the year to date."""
-    return trends.year_over_year(_fact(spark, data_dir))
+    return trends.year_over_year(monthly_trade(spark, data_dir))
 
 
 def trade_balance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly imports, exports and balance per product, with subtotals per category and year."""
-    return trends.trade_balance(_fact(spark, data_dir))
+    return trends.trade_balance(monthly_trade(spark, data_dir))
 
 
 def approx_heavy_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of direction, product and partner that carry 0.2% or more of all trade."""
-    return trends.heavy_lanes(_fact(spark, data_dir))
+    return trends.heavy_lanes(monthly_trade(spark, data_dir))
 
 
 def rolling_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's twelve-month focus share and risk band as of every month."""
-    return dependency.rolling_dependency(_fact(spark, data_dir))
+    return dependency.rolling_dependency(monthly_trade(spark, data_dir))
 
 
 def alternative_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest other suppliers of each product at medium or high risk."""
-    return dependency.alternative_suppliers(_fact(spark, data_dir))
+    return dependency.alternative_suppliers(monthly_trade(spark, data_dir))
 
 
 def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's largest supplier per year, and how concentrated its supply is."""
-    return suppliers.supplier_concentration(_fact(spark, data_dir))
+    return suppliers.supplier_concentration(monthly_trade(spark, data_dir))
 
 
 def supplier_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suppliers that each product kept, gained and lost from year to year."""
-    return suppliers.supplier_turnover(_fact(spark, data_dir))
+    return suppliers.supplier_turnover(monthly_trade(spark, data_dir))
 
 
 def approx_unit_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the low, typical and high price per tonne of each product, by direction and year."""
-    return prices.price_quantiles(_fact(spark, data_dir))
+    return prices.price_quantiles(monthly_trade(spark, data_dir))
 
 
 def unit_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures whose price per tonne is ten times off the usual, as with a weight in kilograms."""
-    return prices.price_outliers(_fact(spark, data_dir))
+    return prices.price_outliers(monthly_trade(spark, data_dir))

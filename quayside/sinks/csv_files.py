@@ -4,9 +4,10 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.operators.ranking import sorted_by
+
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Quoted line breaks keep a CSV file from being split on reading, so no file may grow too long.
@@ -25,13 +26,11 @@ DIALECT = {
 def write_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     """Replace the folder ``path`` with UTF-8 files that each have a byte-order mark and header.
 
-    With ``order_by``, rows ascend through the files in the order of their names, nulls last. The
-    other columns break ties, which also lets Spark split a key that holds many rows. A small
-    report comes out as one file.
+    With ``order_by``, rows ascend through the files in the order of their names, nulls last. A
+    small report comes out as one file.
     """
     if order_by:
-        keys = [*order_by, *(name for name in rows.columns if name not in order_by)]
-        rows = rows.orderBy(*(F.asc_nulls_last(name) for name in keys))
+        rows = sorted_by(rows, order_by)
     first, *others = rows.columns
     (
         rows.toDF(BYTE_ORDER_MARK + first, *others)

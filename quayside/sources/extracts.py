@@ -10,13 +10,13 @@ import io
 from collections.abc import Iterator
 from itertools import batched, chain, islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from quayside.functions.text import strip
 from quayside.schemas import TEXT, struct_of
-from quayside.sources.files import BLOCK_ITEMS, EXTRACT_SUFFIX, named, unpack
+from quayside.sources.files import BLOCK_ITEMS, EXTRACT_SUFFIX, named, size_of, spread, unpack
 
 # The encodings that the customs office has used, in the order in which they are tried.
 ENCODINGS = ("cp950", "big5hkscs", "utf-8")
@@ -25,6 +25,8 @@ ENCODINGS = ("cp950", "big5hkscs", "utf-8")
 HEADER_KEYWORDS = ("貨品號列", "稅則號別", "進出口別", "年份", "年月")
 HEADER_COMMAS = 3
 
+LONG_FILE_BYTES = 2**20
+
 LINE_BLOCKS = struct_of(source_file=TEXT, encoding=TEXT, first=LongType(), lines=ArrayType(TEXT))
 RECORD_BLOCKS = struct_of(
     source_file=TEXT, headers=ArrayType(TEXT), first=LongType(), records=ArrayType(ArrayType(TEXT))
@@ -78,8 +80,9 @@ def _record_blocks(content: bytes) -> Iterator[tuple]:
     if not _is_well_formed(islice(_lines(content, encoding), preamble, None)):
         yield None, 0, []
         return
-    records = filter(None, csv.reader(islice(_lines(content, encoding), preamble, None)))
-    headers = next(records)
+    split = filter(None, csv.reader(islice(_lines(content, encoding), preamble, None)))
+    headers = next(split)
+    records = ([cell or None for cell in record] for record in split)
     yield headers, 0, list(islice(records, BLOCK_ITEMS))
     for number, block in enumerate(batched(records, BLOCK_ITEMS), start=1):
         yield headers, number * BLOCK_ITEMS, block
@@ -88,20 +91,26 @@ def _record_blocks(content: bytes) -> Iterator[tuple]:
 def decoded_lines(files: DataFrame) -> DataFrame:
     """Every line of every extract as it stands, with the encoding that its file was read in."""
     return (
-        unpack(named(files, EXTRACT_SUFFIX), _line_blocks, LINE_BLOCKS)
+        unpack(spread(named(files, EXTRACT_SUFFIX)), _line_blocks, LINE_BLOCKS)
         .select("source_file", "encoding", "first", F.posexplode("lines").alias("at", "line_text"))
         .withColumn("line_no", F.col("first") + F.col("at"))
         .select("source_file", "line_no", "encoding", "line_text")
     )
 
 
-def record_blocks(files: DataFrame) -> DataFrame:
+def record_blocks(files: DataFrame, long_file_bytes: int = LONG_FILE_BYTES) -> DataFrame:
     """At least one block per extract: its ``headers`` and some ``records``, from row ``first`` on.
 
     A malformed or blank file has one block with null ``headers``. Work that depends only on the
     headers is cheaper here than after :func:`explode_records`.
+
+    One task has to split a file, but cleaning its records costs several times as much. The blocks
+    of long files are therefore dealt out over the cluster; all others stay where they were read.
     """
-    return unpack(named(files, EXTRACT_SUFFIX), _record_blocks, RECORD_BLOCKS)
+    extracts, is_long = named(files, EXTRACT_SUFFIX), size_of(files) > long_file_bytes
+    short = unpack(spread(extracts.where(~is_long)), _record_blocks, RECORD_BLOCKS)
+    long = unpack(extracts.where(is_long), _record_blocks, RECORD_BLOCKS)
+    return short.union(long.repartition("source_file", "first"))
 
 
 def explode_records(blocks: DataFrame) -> DataFrame:
@@ -113,17 +122,12 @@ def explode_records(blocks: DataFrame) -> DataFrame:
     )
 
 
-def cell_at(position: Column) -> Column:
-    """The cell of a record at a position from 0; null if it is empty or the record is too short."""
-    return F.nullif(F.get("values", position), F.lit(""))
-
-
 def extract_cells(files: DataFrame) -> DataFrame:
-    """One row per record and header column of every well-formed extract."""
+    """One row per record and header column of every well-formed extract. Empty cells are null."""
     blocks = record_blocks(files).withColumn("headers", F.transform("headers", strip))
     return (
         explode_records(blocks.where(F.size("records") > 0))
         .select("*", F.posexplode("headers").alias("col_idx", "header_text"))
-        .withColumn("cell_text", cell_at(F.col("col_idx")))
+        .withColumn("cell_text", F.get("values", "col_idx"))
         .select("source_file", "row_idx", "col_idx", "header_text", "cell_text")
     )

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,6 +29,7 @@ def from_binary_files(listing: DataFrame) -> DataFrame:
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("arrived_at"),
         F.col("content").alias("file_bytes"),
+        "length",
     )
 
 
@@ -44,7 +45,12 @@ def named(files: DataFrame, suffix: str) -> DataFrame:
     return files.where(F.col("file_name").endswith(suffix))
 
 
-def _spread(files: DataFrame) -> DataFrame:
+def size_of(files: DataFrame) -> Column:
+    """A file's length in bytes. A folder's listing tells it without the file being opened."""
+    return F.col("length") if "length" in files.columns else F.length("file_bytes").cast("long")
+
+
+def spread(files: DataFrame) -> DataFrame:
     """Deal the files out if the scan would leave most cores idle. Large scans are not shuffled."""
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.isStreaming or files.rdd.getNumPartitions() * 2 > cores:
@@ -79,4 +85,4 @@ def unpack(
         if rows:
             yield as_batch(rows)
 
-    return _spread(files.select("file_name", "file_bytes")).mapInArrow(read_partition, schema)
+    return files.select("file_name", "file_bytes").mapInArrow(read_partition, schema)

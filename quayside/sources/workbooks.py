@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from quayside.schemas import SHEET_ROWS, TEXT, struct_of
-from quayside.sources.files import BLOCK_ITEMS, WORKBOOK_SUFFIX, named, unpack
+from quayside.sources.files import BLOCK_ITEMS, WORKBOOK_SUFFIX, named, spread, unpack
 
 # The layout of the first sheet: title rows, then country, code, description, value and weight.
 HEADER_ROWS = 4
@@ -110,7 +110,7 @@ def workbook_contents(files: DataFrame) -> DataFrame:
 
     A workbook without rows, readable or not, still has one row, whose ``row_idx`` is null.
     """
-    blocks = unpack(named(files, WORKBOOK_SUFFIX), _row_blocks, ROW_BLOCKS)
+    blocks = unpack(spread(named(files, WORKBOOK_SUFFIX)), _row_blocks, ROW_BLOCKS)
     return blocks.select("source_file", "is_readable", F.inline_outer("rows"))
 
 

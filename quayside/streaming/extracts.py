@@ -15,7 +15,8 @@ from quayside.defaults import FOCUS_LABELS
 from quayside.fact_store import FACT_NAME, in_storage_order
 from quayside.jobs.dashboard import Goods, publish_dashboard
 from quayside.jobs.outcome import write_audit
-from quayside.operators.filters import absent_from, in_months
+from quayside.operators.filters import in_months
+from quayside.operators.joins import absent_from
 from quayside.operators.series import periods_in
 from quayside.plans import monthly_fact
 from quayside.schemas import MONTHLY_FACT, TEXT, struct_of
@@ -57,7 +58,7 @@ def ingest_extracts(
     def take_in(batch: DataFrame, batch_id: int) -> None:
         spark, partition = batch.sparkSession, f"batch_id={batch_id}"
         taken = _before(spark, audit_path, TAKEN_FILES, batch_id).toDF("file_name")
-        fresh = absent_from(batch, taken, ["file_name"])
+        fresh = absent_from(batch, taken, ["file_name"]) if batch_id else batch
         with storage.staged(_screen(fresh, lookups, focus_labels)) as screened:
             records, audit = monthly_fact.conformed(screened), monthly_fact.file_audit(screened)
             write_together(

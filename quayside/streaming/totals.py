@@ -36,9 +36,7 @@ def follow_scorecard(fact: DataFrame, groups: DataFrame, output: str) -> DataFra
     after each batch, so its window moves with the data and late rows land in their own month.
     """
     path = f"{output}/product_scorecard"
-    sums = sum_by(
-        fact.where(has_direction()), "trade_date", "trade_year", "hs6", "direction", "is_focus"
-    )
+    sums = sum_by(fact.where(has_direction()), "trade_date", "hs6", "direction", "is_focus")
 
     def publish(so_far: DataFrame, _: int) -> None:
         with cached(so_far):
