@@ -5,7 +5,7 @@ Tasks add up their own rows before the shuffle, which is why a dominant key cost
 other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,8 +65,15 @@ def sum_with_code_list(rows: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def stacked(columns: Mapping[str, Column | str]) -> Column:
+    """Generator: one row for each of ``columns``, with its label and its value.
+
+    ``DataFrame.unpivot`` does the same, but the code generated after it can fail to compile.
+    """
+    pairs = (part for label, column in columns.items() for part in (F.lit(label), column))
+    return F.stack(F.lit(len(columns)), *pairs)
+
+
 def by_measure(rows: DataFrame) -> DataFrame:
     """Two rows for each row, with ``measure`` (``value`` or ``weight``) and its ``amount``."""
-    keys = [name for name in rows.columns if name not in MEASURES.values()]
-    measures = [F.col(column).alias(name) for name, column in MEASURES.items()]
-    return rows.unpivot(keys, measures, "measure", "amount")
+    return rows.select("*", stacked(MEASURES).alias("measure", "amount")).drop(VALUE, WEIGHT)

@@ -26,8 +26,19 @@ def slice_flow(
     return rows.where(~F.col("hs6").isin(*without)) if without else rows
 
 
+def keyed(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows in which none of ``keys`` is null.
+
+    Spark infers this filter for a join, but often on one side only. Stated ahead of a sum that both
+    sides read, it lets them share a single scan and shuffle.
+    """
+    for key in keys:
+        rows = rows.where(F.col(key).isNotNull())
+    return rows
+
+
 def named_partners(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("country").isNotNull())
+    return keyed(rows, "country")
 
 
 def in_heading(heading: str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.measures import difference
 from quayside.operators.aggregates import VALUE, sum_by
+from quayside.operators.filters import keyed
 from quayside.schemas import TOTAL
 
 
@@ -66,8 +67,7 @@ def top_k(
 
 def keep_top_keys(sums: DataFrame, key: str, k: int) -> DataFrame:
     """The rows of the ``k`` keys with the largest total value."""
-    # Filtering first makes both sides of the join start from one and the same shuffle.
-    sums = sums.where(F.col(key).isNotNull())
+    sums = keyed(sums, key)
     return sums.join(F.broadcast(top_k(sum_by(sums, key), key, k).select(key)), key)
 
 

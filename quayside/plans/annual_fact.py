@@ -9,6 +9,7 @@ from quayside.defaults import HEADING, UNKNOWN, WATCHED_KEYWORD
 from quayside.functions.measures import all_partner_amount, monthly_amount, single_partner_amount
 from quayside.functions.periods import file_months, file_period_label, file_year
 from quayside.functions.text import strip
+from quayside.operators.aggregates import stacked
 from quayside.operators.fill_down import fill_down
 from quayside.operators.filters import in_heading, names_partner, with_trade
 from quayside.operators.lookups import dictionary, translate
@@ -122,8 +123,8 @@ def workbook_audit(
 
 def amount_readings(sheets: DataFrame) -> DataFrame:
     """Every value and weight cell as each of the three loads would read it."""
-    cells = [F.col("value_raw").alias("value"), F.col("weight_raw").alias("weight")]
-    return sheets.unpivot(["source_file", "row_idx"], cells, "measure", "text").select(
+    cells = stacked({"value": "value_raw", "weight": "weight_raw"}).alias("measure", "text")
+    return sheets.select("*", cells).select(
         "source_file",
         "row_idx",
         "measure",
@@ -135,9 +136,9 @@ def amount_readings(sheets: DataFrame) -> DataFrame:
 
 def translation_coverage(sheets: DataFrame, translations: DataFrame) -> DataFrame:
     """Every supplier name and description in use, its translation if any, and how often it occurs."""
-    cells = [strip("country_raw").alias("country"), strip("description").alias("description")]
+    cells = stacked({"country": strip("country_raw"), "description": strip("description")})
     return (
-        sheets.unpivot([], cells, "name_kind", "source_name")
+        sheets.select(cells.alias("name_kind", "source_name"))
         .where(F.col("source_name").isNotNull())
         .groupBy("name_kind", "source_name")
         .agg(F.count("*").alias("cell_count"))

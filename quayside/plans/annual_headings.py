@@ -7,7 +7,7 @@ from quayside.functions.codes import heading_of
 from quayside.functions.measures import percent, total
 from quayside.functions.periods import year_label
 from quayside.operators.aggregates import VALUE, WEIGHT, sum_by
-from quayside.operators.filters import with_trade
+from quayside.operators.filters import keyed, with_trade
 from quayside.operators.ranking import rank_within
 
 MARKET = ("heading", "trade_year")
@@ -46,13 +46,9 @@ def before_after_shift(annual: DataFrame, turning_year: int = 2022) -> DataFrame
 
     Only full years count, and a heading needs one on each side.
     """
-    yearly = (
-        _traded(annual)
-        .where(F.col("heading").isNotNull())
-        .groupBy(*MARKET, "country", "months_covered")
-        .agg(total(VALUE).alias(VALUE))
-    )
-    sides = {"before": F.col("trade_year") < turning_year, "after": F.col("trade_year") >= turning_year}
+    yearly = sum_by(keyed(_traded(annual), *MARKET), *MARKET, "country", "months_covered")
+    is_before = F.col("trade_year") < turning_year
+    sides = {"before": is_before, "after": ~is_before}
     headings = (
         yearly.groupBy(*MARKET)
         .agg(total(VALUE).alias(VALUE), F.min("months_covered").alias("months_covered"))

@@ -16,7 +16,7 @@ from quayside.functions.measures import (
     total,
 )
 from quayside.operators.aggregates import VALUE, earliest, focus_share, sum_by
-from quayside.operators.filters import imports, latest_month, trailing_months
+from quayside.operators.filters import imports, keyed, latest_month, trailing_months
 from quayside.operators.lookups import product_catalog
 from quayside.operators.ranking import rank_within, top_k
 from quayside.operators.series import fill_months
@@ -31,7 +31,7 @@ def product_scorecard(fact: DataFrame, groups: DataFrame, months: int = 12) -> D
     The window starts ``months - 1`` months before the latest import and has no end. Amounts are
     read only for the window; the rest of the history is scanned for codes and dates alone.
     """
-    imported = imports(fact).where(F.col("hs6").isNotNull())
+    imported = keyed(imports(fact), "hs6")
     last_imports = imported.groupBy("hs6").agg(F.max("trade_date").alias("trade_date")).dropna()
     recent = (
         trailing_months(fact.where(has_direction()), months, anchor=last_imports)
@@ -89,8 +89,7 @@ def dependency_by_product(fact: DataFrame) -> DataFrame:
 
 def dependency_trend(fact: DataFrame, count: int = 4) -> DataFrame:
     """The monthly focus share of the ``count`` most imported products, under their first name."""
-    sums = sum_by(imports(fact), "trade_date", "hs6", "en_name", "is_focus")
-    sums = sums.where(F.col("hs6").isNotNull())
+    sums = sum_by(keyed(imports(fact), "hs6"), "trade_date", "hs6", "en_name", "is_focus")
     products = sums.groupBy("hs6").agg(
         total(VALUE).alias(VALUE), earliest("en_name")["en_name"].alias("en_name")
     )

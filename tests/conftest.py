@@ -13,6 +13,8 @@ def spark():
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        # Generated code that does not compile should fail a test, not quietly run interpreted.
+        "spark.sql.codegen.fallback": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = get_session("local[*]", settings)
@@ -45,3 +47,17 @@ def awkward_dir(tmp_path_factory) -> str:
 def lookups(tmp_path_factory) -> str:
     """A set of tables in which only the hand-kept ones have rows."""
     return write_tables(tmp_path_factory.mktemp("lookups"), **LOOKUPS)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change settings of the session until the test ends."""
+    before = {}
+
+    def change(key: str, value) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)

@@ -98,7 +98,7 @@ def _extract_rows(dice: random.Random) -> list[dict]:
     for number in range(40):
         headers = LAYOUTS[number % len(LAYOUTS)]
         name = f"{dice.choice(EXTRACT_NAMES)}{number}.csv"
-        arrival = datetime(2024, 12, 31, 23, tzinfo=UTC) + timedelta(hours=dice.choice([0, 1, 12000]))
+        arrival = datetime(2024, 12, 31, 23, tzinfo=UTC) + timedelta(hours=[0, 1, 12000][number % 3])
         for row_idx in range(30):
             cells = [(h, dice.choice(CELLS.get((h or "").strip(), ["x", None]))) for h in headers]
             rows.append(record(name, row_idx, cells, arrival))

@@ -1,6 +1,8 @@
 """Comparing results as unordered lists of rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -52,3 +54,9 @@ def assert_matches_statement(result: DataFrame, database, name: str) -> None:
     columns = [(column, SQL_TYPES.get(kind, kind)) for column, kind in zip(expected.columns, types)]
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_same_rows(result, expected.fetchall())
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode=mode)
+    return printed.getvalue()
