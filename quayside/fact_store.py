@@ -37,10 +37,11 @@ def write_fact_copy(fact: DataFrame, folder: str, *, ordered: bool = True) -> No
 
 
 def load_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact in ``folder``: the Parquet table if it has any files, else the CSV copy."""
-    if storage.exists(spark, table_path(folder, FACT_NAME)):
+    """The fact in ``folder``: the Parquet table, or the CSV copy if that is gone or half-written."""
+    path = table_path(folder, FACT_NAME)
+    if storage.exists(spark, path) and not storage.exists(spark, f"{path}/_temporary"):
         table = read_table(spark, folder, FACT_NAME)
-        if table.inputFiles() or storage.is_complete(spark, table_path(folder, FACT_NAME)):
+        if storage.is_complete(spark, path) or table.inputFiles():
             return table
     if storage.is_complete(spark, _csv_path(folder)):
         return read_csv(spark, _csv_path(folder), MONTHLY_FACT)

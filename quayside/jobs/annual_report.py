@@ -58,7 +58,7 @@ def publish_annual_reports(
         write_value_pivot(annual_partners.pivot_partner_year(yearly, years), output)
 
     def rankings() -> None:
-        write_rankings(annual_partners.ranking_table(yearly, watched), output)
+        write_rankings(checkpointed(annual_partners.ranking_table(yearly, watched)), output)
 
     def mix() -> None:
         segments = annual_partners.featured_partner_mix(yearly)

@@ -11,20 +11,17 @@ from quayside.sinks.tables import read_like
 from quayside.storage import staged
 
 
-def _with_year(figures: DataFrame) -> DataFrame:
-    return figures.withColumn("trade_year", F.year("trade_date"))
-
-
 def _newer_wins(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return _with_year(latest_versions(stored.unionByName(changes)))
+    return latest_versions(stored.unionByName(changes))
 
 
 def apply_batch(records: DataFrame, path: str) -> None:
     """Insert or update the figures in a batch of :func:`~quayside.plans.revisions.figure_records`.
 
-    The table remembers when each figure arrived, so batches may come in any order, or twice.
+    The table is partitioned by month, and only the months in the batch are rewritten. It remembers
+    when each figure arrived, so batches may come in any order, or twice.
     """
-    merge_into(_with_year(records), path, "trade_year", _newer_wins)
+    merge_into(records, path, "trade_date", _newer_wins)
 
 
 def arrival_batches(records: DataFrame, count: int) -> Iterator[DataFrame]:
@@ -42,4 +39,4 @@ def catch_up(records: DataFrame, path: str, batches: int = 3) -> DataFrame:
     with staged(records) as backlog:
         for batch in arrival_batches(backlog, batches):
             apply_batch(batch, path)
-    return read_like(_with_year(records), path).select(*FIGURE, *CONTENT, "source_file", "row_idx")
+    return read_like(records, path).select(*FIGURE, *CONTENT, "source_file", "row_idx")

@@ -1,7 +1,7 @@
 """Forecasts of each product's monthly imports, from its own level, trend and season.
 
-The model works on square roots, so that one large shipment does not carry a forecast away. It is
-fitted with windows over a product's months, whose number the calendar bounds.
+The model works on capped square roots, so that one large shipment does not carry a forecast away. It
+is fitted with windows over a product's months, whose number the calendar bounds.
 """
 
 import math
@@ -21,6 +21,9 @@ HORIZON = 6
 LEVEL_DECAY = 0.92
 TREND_DECAY = 0.97
 
+# A month's root counts as at most this many times what is usual for the product.
+SPIKE_FACTOR = 1.5
+
 # A shorter history has neither trend nor season.
 SEASON_MONTHS = 24
 
@@ -39,6 +42,16 @@ def _product_sum(term: Column) -> Column:
     return F.sum(term).over(Window.partitionBy("hs6"))
 
 
+def _without_spikes(months: DataFrame) -> DataFrame:
+    """Cap ``root`` where it is far above both the year around it and its month in other years."""
+    around = Window.partitionBy("hs6").orderBy("trade_date").rowsBetween(-6, 6)
+    same_month = Window.partitionBy("hs6", F.month("trade_date"))
+    usual = F.greatest(*(F.percentile_approx("root", 0.5).over(w) for w in (around, same_month)))
+    return months.withColumn("cap", usual * SPIKE_FACTOR).withColumn(
+        "root", F.when(F.col("root") > F.col("cap"), F.col("cap")).otherwise(F.col("root"))
+    )
+
+
 def _with_season(months: DataFrame) -> DataFrame:
     """Add ``season``, the factor by which a calendar month differs from the year around it."""
     in_order = Window.partitionBy("hs6").orderBy("trade_date")
@@ -102,7 +115,7 @@ def _forecast(monthly: DataFrame, origin: Column, horizon: int) -> DataFrame:
     trend = F.col("slope") * ahead
     expected = (_recent_mean(plain - trend, LEVEL_DECAY) + trend) * F.col("season")
     return (
-        _with_season(months)
+        _with_season(_without_spikes(months))
         .withColumn("offset", ahead - _recent_mean(ahead, TREND_DECAY))
         .withColumn("slope", F.when(F.col("history") >= SEASON_MONTHS, slope).otherwise(0.0))
         .withColumn("forecast_kusd", F.greatest(expected, F.lit(0.0)) ** 2)

@@ -20,6 +20,9 @@ MEDIAN_STEP = 1 / 16
 PARTNER_PRIOR_ROWS = 1
 DRIFT_PRIOR = 144
 
+# However many rows one product and partner have, their mean weighs no more than this many.
+LANE_WEIGHT = 100
+
 ROW_COLUMNS = ("trade_date", "direction", "hs6", "country", "value_kusd", "net_weight_mt")
 
 
@@ -46,7 +49,7 @@ def _lane_statistics(training: DataFrame) -> DataFrame:
         .withColumn("excess", excess)
         .groupBy("hs6", "country", "median")
         .agg(
-            F.count("*").alias("rows"),
+            F.least(F.count("*"), F.lit(LANE_WEIGHT)).alias("rows"),
             F.avg("excess").alias("excess"),
             F.avg("month").alias("month"),
             F.regr_sxy("excess", "month").alias("covariation"),
@@ -56,7 +59,7 @@ def _lane_statistics(training: DataFrame) -> DataFrame:
 
 
 def _row_mean(term: Column, prior_rows: int = 0) -> Column:
-    """Aggregate over lanes: the mean of ``term`` over the rows behind them."""
+    """Aggregate over lanes: the mean of ``term``, weighted by the rows behind each."""
     return F.sum(F.col("rows") * term) / (F.sum("rows") + prior_rows)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import strip
+from quayside.operators.joins import join_back
 from quayside.operators.ranking import leader
 from quayside.storage import checkpointed
 
@@ -27,10 +28,10 @@ def _runs(texts: DataFrame) -> DataFrame:
     return texts.withColumn("run", F.explode(F.array_distinct(F.concat(*runs)))).drop("text")
 
 
-def _best_code(scores: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Per key, the ``hs6`` with the highest sum of ``score``."""
+def _best_code(scores: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the ``suggestion``: the ``hs6`` with the highest sum of ``score``."""
     sums = scores.groupBy(*keys, "hs6").agg(F.sum("score").alias("score"))
-    return sums.groupBy(*keys).agg(leader("hs6", "score")["hs6"].alias(name))
+    return sums.groupBy(*keys).agg(leader("hs6", "score")["hs6"].alias("suggestion"))
 
 
 def _votes(examples: DataFrame) -> DataFrame:
@@ -71,10 +72,11 @@ def suggest_codes(records: DataFrame, trained_before: datetime = TRAINED_BEFORE)
         .agg(F.count("*").alias("score"))
     )
 
-    remembered = _best_code(examples, ["text_id"], "suggestion")
+    remembered = _best_code(examples, ["text_id"])
     unseen = wanted.select("text_id", "text").distinct().join(remembered, "text_id", "left_anti")
-    voted = _best_code(_runs(unseen).join(_votes(examples), "run"), ["text_id"], "suggestion")
-    commonest = _best_code(examples, [], "suggestion").scalar()
+    votes = join_back(_runs(unseen), _votes(examples), ["run"])
+    voted = _best_code(votes, ["text_id"])
+    commonest = _best_code(examples, []).scalar()
     return wanted.join(remembered.unionByName(voted), "text_id", "left").select(
         "source_file",
         "row_idx",

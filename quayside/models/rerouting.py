@@ -5,6 +5,8 @@ through a third country therefore open a gap between the two, and swell the expo
 in the same years. This is an indication of where to look, not a measurement.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,10 @@ from quayside.defaults import IMPORTER_NAME, WATCHED_KEYWORD
 from quayside.functions.codes import heading_of
 from quayside.functions.directions import is_export
 from quayside.operators.aggregates import VALUE, sum_by
+from quayside.operators.joins import join_back
+from quayside.plans.annual_headings import MARKET
 from quayside.plans.mirror import mirror_gaps
+from quayside.storage import checkpointed
 
 
 def _heading_years(gaps: DataFrame, exports: DataFrame) -> DataFrame:
@@ -22,11 +27,11 @@ def _heading_years(gaps: DataFrame, exports: DataFrame) -> DataFrame:
     """
     gap = F.greatest(F.col("gap_kusd").cast("double"), F.lit(0.0))
     pressure = F.col("gap") / F.col("exports")
-    totals = exports.groupBy("heading", "trade_year").agg(F.sum("exported").alias("exports"))
+    totals = exports.groupBy(*MARKET).agg(F.sum("exported").alias("exports"))
     return (
         gaps.where(~F.col("is_partial") & (F.col("reported_by") != "exporter"))
         .withColumn("gap", gap)
-        .join(totals, ["heading", "trade_year"])
+        .join(totals, list(MARKET))
         .withColumn("is_quiet", pressure <= F.median(pressure).over(Window.partitionBy("heading")))
         .groupBy("heading")
         .agg(F.collect_list(F.struct("trade_year", "gap", "exports", "is_quiet")).alias("years"))
@@ -43,10 +48,11 @@ def _surpluses(exports: DataFrame, heading_years: DataFrame) -> DataFrame:
     stays_abroad = F.greatest(F.col("exports") - F.col("gap"), F.lit(0.0))
     # ``corr`` raises on a constant series, where there is simply no evidence.
     spreads = F.stddev_pop("surplus").over(lane) * F.stddev_pop("gap").over(lane)
+    lanes = exports.groupBy("heading", "country").agg(
+        F.map_from_entries(F.collect_list(F.struct("trade_year", "exported"))).alias("series")
+    )
     return (
-        exports.groupBy("heading", "country")
-        .agg(F.map_from_entries(F.collect_list(F.struct("trade_year", "exported"))).alias("series"))
-        .join(heading_years, "heading")
+        join_back(lanes, heading_years, ["heading"])
         .select("heading", "country", "series", F.inline("years"))
         .withColumn("exported", F.coalesce(F.try_element_at("series", "trade_year"), F.lit(0.0)))
         .withColumn("surplus", F.col("exported") - usual_share * stays_abroad)
@@ -59,26 +65,34 @@ def rerouting_estimate(
     monthly: DataFrame,
     keyword: str = WATCHED_KEYWORD,
     importer_name: str = IMPORTER_NAME,
+    via: Sequence[str] | None = None,
 ) -> DataFrame:
     """Per heading, full year and third country, the part of the gap put down to that country.
 
     A country is credited with its surplus, discounted by the share of that surplus's variation
     that the gap does not explain. Together the countries never get more than the gap, and none
     gets more than was exported to it. What is left of the gap stays unexplained.
+
+    With few years, some countries follow the gap by chance. ``via`` names the ones that can lie on
+    the way; by default all are considered.
     """
     abroad = monthly.where(is_export() & (F.col("country") != importer_name))
-    exports = (
+    exports = checkpointed(
         sum_by(abroad, heading_of("hs6").alias("heading"), "trade_year", "country")
         .where(F.col(VALUE) > 0)
         .withColumn("exported", F.col(VALUE).cast("double"))
     )
     years = _heading_years(mirror_gaps(annual, monthly, keyword, importer_name), exports)
     gap = F.col("gap")
-    claim = F.col("surplus") * F.least("co_movement", F.lit(1.0)) ** 2
-    claimed = F.sum(claim).over(Window.partitionBy("heading", "trade_year"))
-    return (
-        _surpluses(exports, years)
+    claims = checkpointed(
+        _surpluses(exports if via is None else exports.where(F.col("country").isin(*via)), years)
         .where((gap > 0) & (F.col("surplus") > 0) & (F.col("co_movement") > 0))
+        .withColumn("claim", F.col("surplus") * F.least("co_movement", F.lit(1.0)) ** 2)
+        .drop("series")
+    )
+    claimed = claims.groupBy(*MARKET).agg(F.sum("claim").alias("claimed"))
+    return (
+        join_back(claims, claimed, MARKET)
         .select(
             "heading",
             "trade_year",
@@ -87,7 +101,7 @@ def rerouting_estimate(
             F.col("exported").alias("exported_kusd"),
             F.col("surplus").alias("surplus_kusd"),
             "co_movement",
-            (claim * gap / F.greatest(claimed, gap)).alias("rerouted_kusd"),
+            (F.col("claim") * gap / F.greatest("claimed", gap)).alias("rerouted_kusd"),
         )
         .withColumn("gap_share_pct", F.col("rerouted_kusd") / F.col("gap_kusd") * 100)
     )

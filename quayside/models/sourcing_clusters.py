@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from quayside.operators.aggregates import VALUE, focus_share, sum_by
 from quayside.operators.filters import imports, named_partners
-from quayside.operators.ranking import numbered
+from quayside.operators.ordering import with_positions
 from quayside.storage import checkpointed
 
 
 def _by_focus_share(products: DataFrame, groups: int) -> DataFrame:
-    """The first grouping: equal slices by focus share. Six-digit codes bound the list to number."""
+    """The first grouping: equal slices by focus share."""
     order = [F.col("focus_pct"), F.col("hs6")]
-    listed = numbered(products.select("hs6", "focus_pct"), order, "position", start=0)
-    slice_of = F.floor(F.col("position") * groups / products.agg(F.count("*")).scalar())
+    listed = with_positions(products, [], {"position": order})
+    slice_of = F.floor((F.col("position") - 1) * groups / listed.agg(F.count("*")).scalar())
     return listed.select("hs6", slice_of.cast("int").alias("nearest"))
 
 

@@ -8,6 +8,7 @@ to their minimum and joined back, so a hub's links are never gathered in one pla
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import join_back
 from quayside.storage import checkpointed
 
 
@@ -21,14 +22,15 @@ def _downhill(pairs: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's low end on to that node's least neighbour."""
     least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return links.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    moved = F.coalesce("least", "low").alias("low")
+    return join_back(links, least, ["low"], "left").select("high", moved)
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and each of its lesser neighbours, to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return _downhill(links.join(least, "high").select(moved.alias("moved"), "least"))
+    return _downhill(join_back(links, least, ["high"]).select(moved.alias("moved"), "least"))
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -45,5 +47,5 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """
     links = checkpointed(_downhill(pairs))
     while not _are_stars(links):
-        links = checkpointed(_small_star(_large_star(links)))
+        links = checkpointed(_small_star(checkpointed(_large_star(links))))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))

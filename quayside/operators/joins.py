@@ -1,4 +1,4 @@
-"""Joins that spare a large table its shuffle when the other side turns out to be small."""
+"""Joins between a large table, in which one key may dominate, and what was computed from it."""
 
 from collections.abc import Sequence
 
@@ -22,12 +22,24 @@ def broadcast_if_small(side: DataFrame, limit: int = BROADCAST_BYTES) -> DataFra
     return F.broadcast(side) if (size or 0) <= limit else side
 
 
+def join_back(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Add to ``rows`` the columns of a ``summary`` that was grouped by ``keys``. Null equals null.
+
+    Joined on the keys themselves, the summary would keep the partitioning of its aggregation, and
+    Spark splits a skewed partition only if it shuffles both sides for the join. Wrapping the keys
+    makes it do that.
+    """
+    key = F.struct(*keys).alias("key")
+    return rows.select("*", key).join(summary.select("*", key).drop(*keys), "key", how).drop("key")
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``keys`` no ``stored`` row has. Null equals null.
 
     An anti-join alone would shuffle all of ``stored``. It is first narrowed to the rows that match,
     which for a small batch happens during the scan.
     """
-    key = F.struct(*keys).alias("key")
-    known = stored.select(key).join(broadcast_if_small(rows.select(key)), "key", "left_semi")
-    return rows.select("*", key).join(broadcast_if_small(known), "key", "left_anti").drop("key")
+    known = join_back(stored.select(*keys), broadcast_if_small(rows.select(*keys)), keys, "semi")
+    return join_back(rows, broadcast_if_small(known), keys, "anti")

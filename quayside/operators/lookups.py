@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayside.defaults import MONTHLY_OTHERS, UNKNOWN
 from quayside.functions.display import partner_label
 from quayside.functions.text import strip
-from quayside.operators.ranking import numbered
+from quayside.operators.ordering import numbered
 
 PRODUCT_ATTRIBUTES = ("category", "tw_name", "en_name", "tw_10digit", "note")
 

@@ -6,15 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import broadcast_if_small
+from quayside.operators.ordering import SORTABLE_ROWS
 
 # Buckets per unit of the natural logarithm, for each step of the search. Prices from decimal(20,3)
 # amounts span under 100 such units, so a step has at most 2**17 buckets per group to choose from,
 # and a bucket of the last step holds no more distinct doubles than that.
 RESOLUTIONS = (2**4, 2**20, 2**36)
 
-# The search stops once no group has more candidates than this.
-SORTABLE_ROWS = 2**16
-
 
 def _bucket(value: str, resolution: int) -> Column:
     return F.floor(F.log(value) * resolution)

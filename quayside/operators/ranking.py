@@ -1,4 +1,4 @@
-"""Sorting, ranks and top lists.
+"""Ranks and top lists.
 
 The larger amount wins and ties go to the smaller key, so ranks are unique. What is ranked are sums,
 one row per key, and never fact rows.
@@ -12,26 +12,19 @@ from pyspark.sql import functions as F
 from quayside.functions.measures import difference
 from quayside.operators.aggregates import VALUE, sum_by
 from quayside.operators.filters import keyed
+from quayside.operators.ordering import numbered, with_positions
 from quayside.schemas import TOTAL
 
 
-def sorted_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows ascending by ``keys``, nulls last.
-
-    The other columns break ties, which also lets Spark split a key that holds many rows.
-    """
-    ties = [name for name in rows.columns if name not in keys]
-    return rows.orderBy(*map(F.asc_nulls_last, [*keys, *ties]))
-
-
 def _largest_first(key: str, amount: str) -> list[Column]:
     """Ascending sort keys for a ranking. A missing key comes last, whatever its amount."""
     return [F.col(key).isNull(), -F.col(amount), F.col(key)]
 
 
-def rank_within(groups: Sequence[str], key: str, amount: str = VALUE) -> Column:
-    """The place of each key within its group, from 1."""
-    return F.row_number().over(Window.partitionBy(*groups).orderBy(*_largest_first(key, amount)))
+def with_ranks(sums: DataFrame, within: Sequence[str], key: str, **amounts: str) -> DataFrame:
+    """Rank all keys of each group from 1. Each keyword names a new column and the amount for it."""
+    orders = {name: _largest_first(key, amount) for name, amount in amounts.items()}
+    return with_positions(sums, within, orders)
 
 
 def leader(key: str, amount: str = VALUE, where: Column | None = None) -> Column:
@@ -40,16 +33,6 @@ def leader(key: str, amount: str = VALUE, where: Column | None = None) -> Column
     return F.min(F.when(running, F.struct(-F.col(amount), key, amount)))
 
 
-def numbered(few_rows: DataFrame, order: Sequence[Column], name: str, start: int) -> DataFrame:
-    """Number rows in ascending ``order``. They meet in one task, so their count must be bounded."""
-    entry = F.struct(*order, F.struct(*few_rows.columns).alias("row"))
-    return (
-        few_rows.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select(F.posexplode("entries.row").alias("position", "row"))
-        .select("row.*", (F.col("position") + start).alias(name))
-    )
-
-
 def top_k(
     sums: DataFrame, key: str, k: int, *, within: Sequence[str] = (), amount: str = VALUE
 ) -> DataFrame:
@@ -57,11 +40,12 @@ def top_k(
 
     Either way every task passes on only its own best ``k``.
     """
+    order = _largest_first(key, amount)
     if within:
-        ranked = sums.withColumn("rank", rank_within(within, key, amount)).where(F.col("rank") <= k)
+        rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        ranked = sums.withColumn("rank", rank).where(F.col("rank") <= k)
     else:
-        order = _largest_first(key, amount)
-        ranked = numbered(sums.orderBy(*order).limit(k), order, "rank", start=1)
+        ranked = numbered(sums.orderBy(*order).limit(k), order, "rank")
     return ranked.where(F.col(key).isNotNull())
 
 

@@ -110,7 +110,8 @@ def workbook_audit(
         .fillna(0, ["data_rows", "heading_rows", "watched_rows"])
     )
     months = file_months("source_file")
-    years = (
+    # One row per four-digit year at most.
+    years = F.broadcast(
         contents.where(in_heading(heading))
         .groupBy(year.alias("trade_year"))
         .agg((F.min(months) != F.max(months)).alias("is_mixed"))

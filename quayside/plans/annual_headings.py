@@ -8,7 +8,8 @@ from quayside.functions.measures import percent, total
 from quayside.functions.periods import year_label
 from quayside.operators.aggregates import VALUE, WEIGHT, sum_by
 from quayside.operators.filters import keyed, with_trade
-from quayside.operators.ranking import rank_within
+from quayside.operators.joins import join_back
+from quayside.operators.ranking import with_ranks
 
 MARKET = ("heading", "trade_year")
 
@@ -33,12 +34,8 @@ def partial_years(annual: DataFrame) -> DataFrame:
 
 def supplier_ranks(annual: DataFrame) -> DataFrame:
     """Every supplier's rank within each heading and year, by value and by weight."""
-    return sum_by(_traded(annual), *MARKET, "country", measures=(VALUE, WEIGHT)).withColumns(
-        {
-            "value_rank": rank_within(MARKET, "country", VALUE),
-            "weight_rank": rank_within(MARKET, "country", WEIGHT),
-        }
-    )
+    sums = sum_by(_traded(annual), *MARKET, "country", measures=(VALUE, WEIGHT))
+    return with_ranks(sums, MARKET, "country", value_rank=VALUE, weight_rank=WEIGHT)
 
 
 def before_after_shift(annual: DataFrame, turning_year: int = 2022) -> DataFrame:
@@ -70,7 +67,7 @@ def before_after_shift(annual: DataFrame, turning_year: int = 2022) -> DataFrame
         for side, years in sides.items()
     ]
     return (
-        yearly.join(headings, "heading")
+        join_back(yearly, headings, ["heading"])
         .where(F.array_contains("full_years", F.col("trade_year")))
         .groupBy("heading", "country")
         .agg(*averages, *shares)

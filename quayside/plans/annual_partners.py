@@ -15,7 +15,7 @@ from quayside.functions.measures import floor_for_log, or_zero, total, whole_usd
 from quayside.functions.periods import year_label
 from quayside.operators.aggregates import VALUE, WEIGHT, by_measure, sum_by
 from quayside.operators.filters import in_heading, with_trade
-from quayside.operators.ranking import bucket_partners, rank_within, top_k, with_stack_offsets
+from quayside.operators.ranking import bucket_partners, top_k, with_ranks, with_stack_offsets
 from quayside.operators.series import fill_years, pivot_years
 from quayside.schemas import TOTAL
 
@@ -45,18 +45,13 @@ def full_years(rows: DataFrame) -> DataFrame:
 
 
 def full_years_only(rows: DataFrame) -> DataFrame:
-    """The rows of the years that are covered in full."""
-    return rows.join(full_years(rows), "trade_year", "left_semi").select(rows.columns)
+    """The rows of the years that are covered in full. The calendar bounds the list of those."""
+    return rows.join(F.broadcast(full_years(rows)), "trade_year", "left_semi").select(rows.columns)
 
 
 def country_year_grid(yearly: DataFrame) -> DataFrame:
     """Every supplier in every year, with its ranks; 0 and no rank where it did not supply."""
-    ranked = yearly.drop("months_covered").withColumns(
-        {
-            "value_rank": rank_within(["trade_year"], "country", VALUE),
-            "weight_rank": rank_within(["trade_year"], "country", WEIGHT),
-        }
-    )
+    ranked = with_ranks(yearly, ["trade_year"], "country", value_rank=VALUE, weight_rank=WEIGHT)
     return fill_years(ranked, ["country"], year_coverage(yearly)).select(
         "country",
         "trade_year",
@@ -76,23 +71,30 @@ def pivot_partner_year(yearly: DataFrame, years: Sequence[int]) -> DataFrame:
 
 
 def ranking_table(yearly: DataFrame, watched: str = WATCHED_PARTNER, places: int = 3) -> DataFrame:
-    """Per measure and year, the first ``places`` suppliers and the standing of the watched one."""
-    rank, is_watched = F.col("rank"), F.col("country") == watched
-    podium = [
-        F.max(F.when(rank == place, F.col(name))).alias(f"rank{place}_{name}")
+    """Per measure and year, the first ``places`` suppliers and the standing of the watched one.
+
+    Its rank is counted from the suppliers that are not behind it, so no year has to be sorted.
+    """
+    contest, amounts = ["measure", "trade_year"], by_measure(yearly)
+    country, amount, own = F.col("country"), F.col("amount"), F.col("own")
+    podium = top_k(amounts, "country", places, within=contest, amount="amount").groupBy(*contest)
+    columns = [
+        F.max(F.when(F.col("rank") == place, F.col(name))).alias(f"rank{place}_{name}")
         for place in range(1, places + 1)
         for name in ("country", "amount")
     ]
-    return (
-        by_measure(yearly)
-        .withColumn("rank", rank_within(["measure", "trade_year"], "country", "amount"))
-        .groupBy("measure", "trade_year")
+    # One row per measure and year at most.
+    own_amounts = F.broadcast(amounts.where(country == watched).select(*contest, amount.alias("own")))
+    not_behind = (amount > own) | ((amount == own) & (country <= watched))
+    standing = (
+        amounts.join(own_amounts, contest, "left")
+        .groupBy(*contest)
         .agg(
-            *podium,
-            F.max(F.when(is_watched, rank)).alias("watched_rank"),
-            total("amount", is_watched).alias("watched_amount"),
+            F.nullifzero(F.count_if(not_behind)).cast("int").alias("watched_rank"),
+            or_zero(F.max(own)).alias("watched_amount"),
         )
     )
+    return podium.agg(*columns).join(standing, contest)
 
 
 def _comparable(yearly: DataFrame) -> DataFrame:
@@ -131,11 +133,9 @@ def _featured_ranks(yearly: DataFrame, count: int) -> DataFrame:
 
 def non_featured_partners(yearly: DataFrame, count: int = FEATURED) -> DataFrame:
     """The suppliers that :func:`featured_partner_mix` shows only as a sum."""
-    rank = rank_within(["measure"], "country", "reference_amount").alias("partner_rank")
-    return (
-        _standings(yearly)
-        .select("measure", "country", rank, "reference_amount", "total_amount", "year_count")
-        .where(F.col("partner_rank") > count)
+    ranked = with_ranks(_standings(yearly), ["measure"], "country", partner_rank="reference_amount")
+    return ranked.where(F.col("partner_rank") > count).select(
+        "measure", "country", "partner_rank", "reference_amount", "total_amount", "year_count"
     )
 
 

@@ -18,9 +18,10 @@ from quayside.functions.measures import (
 from quayside.operators.aggregates import VALUE, earliest, focus_share, sum_by
 from quayside.operators.filters import imports, keyed, latest_month, trailing_months
 from quayside.operators.lookups import product_catalog
-from quayside.operators.ranking import rank_within, top_k
+from quayside.operators.ranking import top_k
 from quayside.operators.series import fill_months
 from quayside.schemas import TOTAL
+from quayside.storage import checkpointed
 
 SHARE = ("total_kusd", "focus_kusd", "focus_pct")
 
@@ -121,22 +122,19 @@ def alternative_suppliers(
     fact: DataFrame, count: int = 5, months: int = 12, at_risk_pct: float = MEDIUM_RISK_PCT
 ) -> DataFrame:
     """For each product at risk, its largest other suppliers and how much of the focus they match."""
-    is_focus = F.col("is_focus")
-    product = Window.partitionBy("hs6")
+    sums = checkpointed(sum_by(trailing_months(imports(fact), months), "hs6", "is_focus", "country"))
+    at_risk = focus_share(sums, "hs6").where(
+        percent_or_zero("focus_kusd", "total_kusd") >= at_risk_pct
+    )
+    others = sums.where(~F.col("is_focus") & (F.col(VALUE) > 0))
     return (
-        trailing_months(imports(fact), months)
-        .groupBy("hs6", "country")
-        .agg(total(VALUE, ~is_focus).alias(VALUE), total(VALUE, is_focus).alias("own_focus"))
-        .withColumns(
-            {
-                "focus_kusd": F.sum("own_focus").over(product).cast(TOTAL),
-                "total_kusd": F.sum(F.col("own_focus") + F.col(VALUE)).over(product).cast(TOTAL),
-                "supplier_rank": rank_within(["hs6"], "country"),
-            }
-        )
-        .where(percent_or_zero("focus_kusd", "total_kusd") >= at_risk_pct)
-        .where((F.col("supplier_rank") <= count) & F.col("country").isNotNull() & (F.col(VALUE) > 0))
+        top_k(others, "country", count, within=["hs6"])
+        .join(at_risk, "hs6")
         .select(
-            "hs6", "country", "supplier_rank", VALUE, percent(VALUE, "focus_kusd").alias("cover_pct")
+            "hs6",
+            "country",
+            F.col("rank").alias("supplier_rank"),
+            VALUE,
+            percent(VALUE, "focus_kusd").alias("cover_pct"),
         )
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import strip
 from quayside.operators.components import connected_components
+from quayside.operators.joins import join_back
 from quayside.storage import checkpointed
 
 
@@ -43,4 +44,4 @@ def name_groups(monthly: DataFrame, annual: DataFrame, translations: DataFrame)
     groups = names.groupBy("root").agg(
         F.min("partner_name").alias("group_name"), F.count("*").alias("group_size")
     )
-    return names.join(groups, "root").drop("root")
+    return join_back(names, groups, ["root"]).drop("root")

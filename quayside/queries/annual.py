@@ -37,7 +37,7 @@ def pivot_partner_year(
     spark: SparkSession, data_dir: str, years: Sequence[int] = range(2019, 2027)
 ) -> DataFrame:
     """Return the heading's supplier-by-year tables of both measures, and write that of value."""
-    pivot = checkpointed(annual_partners.pivot_partner_year(partner_years(spark, data_dir), years))
+    pivot = annual_partners.pivot_partner_year(partner_years(spark, data_dir), years)
     annual_report.write_value_pivot(pivot, new_workspace(spark, "country-year"))
     return pivot
 
@@ -51,23 +51,22 @@ def ranking_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def featured_partner_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stacked yearly imports from the last full year's ten largest suppliers and from all others."""
-    return annual_partners.featured_partner_mix(checkpointed(partner_years(spark, data_dir)))
+    return annual_partners.featured_partner_mix(partner_years(spark, data_dir))
 
 
 def featured_partner_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last full year's ten largest suppliers, followed through all full years."""
-    return annual_partners.featured_partner_trend(checkpointed(partner_years(spark, data_dir)))
+    return annual_partners.featured_partner_trend(partner_years(spark, data_dir))
 
 
 def non_featured_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suppliers outside the ten largest, and how much each of them contributes."""
-    return annual_partners.non_featured_partners(checkpointed(partner_years(spark, data_dir)))
+    return annual_partners.non_featured_partners(partner_years(spark, data_dir))
 
 
 def unit_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the dollars per tonne paid to the leading suppliers."""
-    yearly = checkpointed(partner_years(spark, data_dir))
-    prices = checkpointed(annual_partners.unit_values(yearly))
+    prices = checkpointed(annual_partners.unit_values(partner_years(spark, data_dir)))
     annual_report.write_unit_values(prices, new_workspace(spark, "unit-values"))
     return prices
 

@@ -12,7 +12,7 @@ from quayside.plans import annual_partners
 from quayside.queries.inputs import annual_trade, partner_years
 from quayside.schemas import ANNUAL_FACT
 from quayside.sinks.csv_files import read_csv, write_csv
-from quayside.storage import checkpointed, new_workspace
+from quayside.storage import new_workspace
 
 
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +55,12 @@ def floor_for_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k_reference_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest suppliers of the heading's last full year, by value and by weight."""
-    return annual_partners.featured_partners(checkpointed(partner_years(spark, data_dir)))
+    return annual_partners.featured_partners(partner_years(spark, data_dir))
 
 
 def append_others_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly amounts of those ten suppliers, and one row per year for all others."""
-    return annual_partners.featured_and_others(checkpointed(partner_years(spark, data_dir)))
+    return annual_partners.featured_and_others(partner_years(spark, data_dir))
 
 
 def stack_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans import annual_partners, monthly_fact
 from quayside.sources.tables import read_table
+from quayside.storage import checkpointed
 
 
 def monthly_trade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,8 +16,8 @@ def annual_trade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partner_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly sums of every supplier under the default heading."""
-    return annual_partners.partner_years(annual_trade(spark, data_dir))
+    """Every supplier's yearly sums under the heading, kept because reports read them repeatedly."""
+    return checkpointed(annual_partners.partner_years(annual_trade(spark, data_dir)))
 
 
 def harmonized_records(spark: SparkSession, data_dir: str) -> DataFrame:

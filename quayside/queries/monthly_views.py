@@ -8,7 +8,7 @@ from quayside.fact_store import FACT_ORDER
 from quayside.functions import display, measures
 from quayside.functions.codes import dotted_code
 from quayside.functions.periods import month_label
-from quayside.operators import aggregates, filters, lookups, ranking
+from quayside.operators import aggregates, filters, lookups, ordering, ranking
 from quayside.operators.aggregates import VALUE
 from quayside.queries.inputs import monthly_trade
 from quayside.sources.tables import read_table
@@ -36,7 +36,7 @@ def keep_tracked_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole fact by month, direction, code and partner, as its CSV copy is ordered."""
-    return ranking.sorted_by(monthly_trade(spark, data_dir), FACT_ORDER)
+    return ordering.sorted_by(monthly_trade(spark, data_dir), FACT_ORDER)
 
 
 def sum_by(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The Spark session that the command line and the tests use."""
+"""The Spark session that the command line and the tests use. Any other session works too."""
 
 from collections.abc import Mapping
 
@@ -16,6 +16,23 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One dashboard run generates more classes than Spark keeps by default, and each streaming
+    # query would otherwise compile its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# On one machine, tasks are few and short, and claiming fresh memory is much of their time.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+        "-XX:NewSize=1g -XX:MaxNewSize=1g -XX:+AlwaysPreTouch -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -23,5 +40,9 @@ def get_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("quayside").config(map={**SETTINGS, **(overrides or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("quayside").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master)
+    if master and master.partition("[")[0] == "local":
+        builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=dict(overrides or {})).getOrCreate()

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quayside.operators.ranking import sorted_by
+from quayside.operators.ordering import sorted_by
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 

@@ -51,11 +51,12 @@ def size_of(files: DataFrame) -> Column:
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Deal the files out if the scan would leave most cores idle. Large scans are not shuffled."""
+    """Deal the files out over all cores if the scan is too small to keep them evenly busy.
+
+    A scan of more than one task per core is not shuffled.
+    """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.isStreaming or files.rdd.getNumPartitions() * 2 > cores:
-        return files
-    return files.repartition(cores, "file_name")
+    return files if files.rdd.getNumPartitions() > cores else files.repartition(cores, "file_name")
 
 
 def unpack(

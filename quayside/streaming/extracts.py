@@ -77,6 +77,18 @@ def _as_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     return in_storage_order(rows.withColumn("batch_id", F.lit(batch_id)), *FACT_PARTITIONS)
 
 
+def _set_up(history: DataFrame, path: str) -> None:
+    """Start the table at ``path`` with the distinct rows of ``history``, unless that was done."""
+    spark, marker = history.sparkSession, f"{path}/_SET_UP"
+    if storage.exists(spark, marker):
+        return
+    if any("/batch_id=" not in file for file in read_stored(spark, path, MERGED_FACT).inputFiles()):
+        raise ValueError(f"{path} holds a table that is not kept by batch. Use another output.")
+    rows = history.select(MONTHLY_FACT.names).distinct()
+    replace_partitions(_as_batch(rows, HISTORY_BATCH), path, FACT_PARTITIONS)
+    storage.touch(spark, marker)
+
+
 def refresh_fact(
     files: DataFrame,
     history: DataFrame,
@@ -92,13 +104,7 @@ def refresh_fact(
     rows that did not come from ``history``.
     """
     spark, path = files.sparkSession, table_path(output, FACT_NAME)
-    if not storage.exists(spark, f"{path}/_SET_UP"):
-        replace_partitions(
-            _as_batch(history.select(MONTHLY_FACT.names).distinct(), HISTORY_BATCH),
-            path,
-            FACT_PARTITIONS,
-        )
-        storage.touch(spark, f"{path}/_SET_UP")
+    _set_up(history, path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with storage.staged(_screen(batch, lookups, focus_labels)) as screened:

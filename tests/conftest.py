@@ -10,14 +10,8 @@ from tests.support.rows import LOOKUPS, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
-        # Generated code that does not compile should fail a test, not quietly run interpreted.
-        "spark.sql.codegen.fallback": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = get_session("local[*]", settings)
+    # Generated code that does not compile should fail a test, not quietly run interpreted.
+    session = get_session("local[*]", {"spark.sql.codegen.fallback": "false"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -139,6 +139,12 @@ def test_the_forecast_follows_season_and_trend_and_never_sees_held_out_months(sp
     assert_same_rows(*(forecast.backtest(series(scale)).drop("actual_kusd") for scale in (1, 50)))
 
 
+def test_one_huge_month_hardly_moves_the_forecast(spark):
+    rows = [monthly(month(n), "I", "850760", FOCUS, 100_000 if n == 50 else 100) for n in range(60)]
+    ahead = forecast.forecast_ahead(forecast.monthly_imports(frame(spark, "monthly_trade", rows)))
+    assert [row.forecast_kusd for row in ahead.collect()] == pytest.approx([100] * 6, rel=0.1)
+
+
 def test_every_missing_or_recent_weight_is_estimated(spark, folder):
     found = estimates.impute_net_weight(spark, folder).collect()
     wanted = connect(folder).sql(
@@ -225,12 +231,16 @@ def test_a_planted_detour_is_found(spark):
             None: 70,
         }.items()
     ]
-    found = rerouting.rerouting_estimate(
-        frame(spark, "annual_trade", imported), frame(spark, "monthly_trade", exported)
-    )
-    shares = dict(found.where("trade_year = 2025").select("country", "gap_share_pct").collect())
+    facts = frame(spark, "annual_trade", imported), frame(spark, "monthly_trade", exported)
+
+    def shares_of(via: list[str] | None) -> dict:
+        found = rerouting.rerouting_estimate(*facts, via=via).where("trade_year = 2025")
+        return dict(found.select("country", "gap_share_pct").collect())
+
+    shares = shares_of(None)
     assert shares.pop("美國", 0) < 2
     assert shares == pytest.approx({"波蘭": 75, "捷克": 25}, abs=2)
+    assert shares_of(["捷克"]) == pytest.approx({"捷克": 25}, abs=2)
 
 
 def test_no_more_is_rerouted_than_is_missing_or_was_exported(spark, folder):

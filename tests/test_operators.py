@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from quayside.operators.components import connected_components
 from quayside.operators.fill_down import fill_down
 from quayside.operators.headers import FIELDS, INLINE_ALIASES, is_ambiguous, present_fields
-from quayside.operators.joins import absent_from, broadcast_if_small
+from quayside.operators.joins import absent_from, broadcast_if_small, join_back
 from quayside.operators.median import exact_median
-from quayside.operators.ranking import partner_mix, sorted_by, top_k
+from quayside.operators.ordering import sorted_by, with_positions
+from quayside.operators.ranking import partner_mix, top_k
 from quayside.plans.monthly_fact import harmonize_files, harmonize_rows
 from quayside.sources.tables import read_table
 from tests.support.compare import assert_same_rows, plan_of, tuples
@@ -80,6 +81,33 @@ def test_only_a_side_that_measures_small_is_broadcast(spark):
     assert "ResolvedHint" not in plan_of(broadcast_if_small(side, limit=10_000), "extended")
 
 
+def test_a_dominant_key_is_split_when_its_summary_is_joined_back(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = spark.range(50_000).withColumn("k", F.least("id", F.lit(500)))
+    joined = join_back(rows, rows.groupBy("k").count(), ["k"])
+    assert_same_rows(joined, [(n, min(n, 500), 1 if n < 500 else 49_500) for n in range(50_000)])
+    assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("sortable_rows", [0, 1000])
+@pytest.mark.parametrize("within", [[], ["group"]])
+def test_positions_are_the_same_in_one_task_or_many(spark, configure, within, sortable_rows):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    dice = random.Random(4)
+    rows = [(dice.choice(["hot"] * 6 + ["a", None]), dice.randrange(3), n) for n in range(300)]
+    orders = {"up": [F.col("size"), F.col("n")], "down": [-F.col("n")]}
+
+    def positions(row: tuple) -> tuple:
+        peers = [peer for peer in rows if not within or peer[0] == row[0]]
+        return sum(p[1:] <= row[1:] for p in peers), sum(p[2] >= row[2] for p in peers)
+
+    table = spark.createDataFrame(rows, "group string, size int, n int")
+    found = with_positions(table, within, orders, sortable_rows)
+    assert_same_rows(found, [(*row, *positions(row)) for row in rows])
+
+
 def test_absent_rows_take_null_as_a_value(spark):
     rows = spark.createDataFrame([(1, None), (1, ""), (2, None)], "a int, b string")
     stored = spark.createDataFrame([(1, None), (1, None), (2, "")], "a int, b string")
