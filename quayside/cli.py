@@ -7,24 +7,40 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from quayside import defaults
+from quayside import defaults, storage
 from quayside.fact_store import load_fact
 from quayside.jobs.annual_load import run_annual_load
 from quayside.jobs.annual_report import run_annual_report
+from quayside.jobs.current_figures import catch_up
 from quayside.jobs.dashboard import Goods, run_dashboard
 from quayside.jobs.monthly_load import run_monthly_load
 from quayside.jobs.monthly_update import run_monthly_update
 from quayside.jobs.outcome import Outcome
 from quayside.jobs.period_extract import run_period_extract
 from quayside.jobs.watched_report import run_watched_report
+from quayside.plans.revisions import figure_records
 from quayside.queries.index import all_queries
+from quayside.queries.inputs import screened_records
+from quayside.schemas import TABLES
 from quayside.session import get_session
+from quayside.sinks.csv_files import write_csv
 from quayside.sinks.tables import replace_table
+from quayside.sources.tables import read_lookup, table_path
 from quayside.streaming.extracts import ingest_extracts, refresh_fact
-from quayside.streaming.runner import stream_files
+from quayside.streaming.monitor import follow_arrivals
+from quayside.streaming.runner import stream_files, stream_table
+from quayside.streaming.totals import follow_annual_totals, follow_category_totals, follow_scorecard
 
 log = logging.getLogger(__name__)
 
+# The reports that can follow a stream: the job, the table it follows, and its look-up tables.
+FOLLOWED = {
+    "category-totals": (follow_category_totals, "monthly_trade"),
+    "scorecard": (follow_scorecard, "monthly_trade", "product_groups"),
+    "annual-totals": (follow_annual_totals, "annual_trade"),
+    "arrivals": (follow_arrivals, "extract_rows", "header_aliases"),
+}
+
 
 def _ingest(spark: SparkSession, extracts: str, **options) -> None:
     """Append the records of the extracts that arrived since the last run."""
@@ -36,13 +52,30 @@ def _refresh(spark: SparkSession, extracts: str, fact_folder: str, **options) ->
     refresh_fact(stream_files(spark, extracts), load_fact(spark, fact_folder), **options)
 
 
+def _follow(spark: SparkSession, report: str, data_dir: str, output: str) -> None:
+    """Bring a report up to date with the rows added to its table since the last run."""
+    job, table, *static = FOLLOWED[report]
+    rows = stream_table(spark, table_path(data_dir, table), TABLES[table])
+    job(rows, *(read_lookup(spark, data_dir, name) for name in static), output)
+
+
+def _revise(spark: SparkSession, data_dir: str, output: str, batches: int) -> None:
+    """Apply stored extract records to the table with the current version of every figure."""
+    records = figure_records(screened_records(spark, data_dir))
+    catch_up(records, f"{output}/current_figures", batches)
+
+
 def _query(spark: SparkSession, name: str, data_dir: str, save: str | None) -> None:
     """Run a named query over a folder of tables."""
+    if save is not None and storage.exists(spark, save):
+        raise FileExistsError(f"{save} exists already. Choose a new path to save to.")
     result = all_queries()[name](spark, data_dir)
-    if save:
-        replace_table(result, save)
-    else:
+    if save is None:
         result.show(truncate=False)
+    elif save.endswith(".csv"):
+        write_csv(result, save)
+    else:
+        replace_table(result, save)
 
 
 OPTIONS = {
@@ -67,7 +100,9 @@ OPTIONS = {
     "as-of": dict(type=date.fromisoformat, metavar="YYYY-MM-DD", help="default: today"),
     "name": dict(required=True, choices=sorted(all_queries()), metavar="NAME", help="the query"),
     "data-dir": dict(required=True, help="folder of Parquet tables"),
-    "save": dict(metavar="PATH", help="write the result as Parquet instead of showing its start"),
+    "save": dict(metavar="PATH", help="write the result there as Parquet, or as CSV if named .csv"),
+    "report": dict(required=True, choices=FOLLOWED, help="the report to keep current"),
+    "batches": dict(type=int, default=3, help="number of steps to take the records in"),
 }
 
 COMMANDS = {
@@ -86,6 +121,8 @@ COMMANDS = {
         _refresh,
         "extracts fact-folder lookups output focus-labels export-codes finished-code",
     ),
+    "follow": (_follow, "report data-dir output"),
+    "revise": (_revise, "data-dir output batches"),
     "query": (_query, "name data-dir save"),
 }
 
@@ -107,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if an input is missing or nothing could be published."""
+    """Run one command. The exit status is 1 if a path is wrong or nothing could be published."""
     options = vars(_parser().parse_args(argv))
     command, master = options.pop("command"), options.pop("master")
     if command == "list":
@@ -122,7 +159,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, _ = COMMANDS[command]
     try:
         result = job(get_session(master), **options)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
         return 1
     return int(isinstance(result, Outcome) and not result.published)

@@ -37,7 +37,7 @@ def write_fact_copy(fact: DataFrame, folder: str, *, ordered: bool = True) -> No
 
 
 def load_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact in ``folder``: the Parquet table, or the CSV copy if that is gone or half-written."""
+    """The fact in ``folder``: the Parquet table or, if that is gone or unfinished, its copy."""
     path = table_path(folder, FACT_NAME)
     if storage.exists(spark, path) and not storage.exists(spark, f"{path}/_temporary"):
         table = read_table(spark, folder, FACT_NAME)

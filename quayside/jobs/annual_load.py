@@ -1,18 +1,33 @@
 """Rebuilding the annual fact of one heading from all workbooks."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from quayside.defaults import HEADING, WATCHED_KEYWORD
 from quayside.jobs.outcome import Outcome, nothing_usable, write_audit
 from quayside.plans import annual_fact
 from quayside.sinks.csv_files import write_csv
-from quayside.sinks.tables import clustered, replace_table, write_together
+from quayside.sinks.tables import replace_table, write_together
 from quayside.sources.files import read_files
 from quayside.sources.tables import read_lookup, table_path
 from quayside.sources.workbooks import workbook_contents
 from quayside.storage import cached, staged
 
 
+@contextmanager
+def opened_workbooks(
+    files: DataFrame, heading: str = HEADING
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The workbooks' contents and their rows under ``heading``, each worked out only once."""
+    with (
+        staged(workbook_contents(files)) as contents,
+        cached(annual_fact.heading_rows(contents, heading)) as matched,
+    ):
+        yield contents, matched
+
+
 def run_annual_load(
     spark: SparkSession,
     workbooks: str,
@@ -25,25 +40,21 @@ def run_annual_load(
 
     Writes to ``output``: ``annual_trade.parquet``, its copy ``annual_trade.csv``, and
     ``workbook_audit``, which tells for each workbook how many rows match or why it was skipped. If
-    no row shows any trade, only the audit is written.
+    no row shows any trade, these all stay as they were and the audit goes to ``failed_load_audit``.
     """
     translations = read_lookup(spark, lookups, "name_translations")
-    with (
-        staged(workbook_contents(read_files(spark, workbooks))) as contents,
-        cached(annual_fact.fact_rows(contents, translations, heading)) as rows,
-    ):
-        audit = annual_fact.workbook_audit(contents, keyword, heading)
-        _, row_count = write_together(
-            spark, [lambda: write_audit(audit, f"{output}/workbook_audit"), rows.count]
-        )
-        if not row_count:
+    with opened_workbooks(read_files(spark, workbooks), heading) as (contents, matched):
+        rows = annual_fact.fact_rows(matched, translations)
+        audit = annual_fact.workbook_audit(contents, matched, keyword)
+        if rows.isEmpty():
+            write_audit(audit, f"{output}/failed_load_audit")
             return nothing_usable(rows, workbooks)
-        by_year, path = clustered(rows, "trade_year"), table_path(output, "annual_trade")
-        fact, _ = write_together(
+        fact, *_ = write_together(
             spark,
             [
-                lambda: replace_table(by_year, path, ["trade_year"]),
-                lambda: write_csv(by_year, f"{output}/annual_trade.csv"),
+                lambda: replace_table(rows, table_path(output, "annual_trade"), ["trade_year"]),
+                lambda: write_csv(rows, f"{output}/annual_trade.csv"),
+                lambda: write_audit(audit, f"{output}/workbook_audit"),
             ],
         )
     return Outcome(fact)

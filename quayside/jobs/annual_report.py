@@ -28,7 +28,7 @@ def write_value_pivot(pivot: DataFrame, output: str) -> None:
 
 
 def write_rankings(ranking: DataFrame, output: str) -> None:
-    """Write ``ranking_<measure>.csv`` for both halves of a :func:`~annual_partners.ranking_table`."""
+    """Write ``ranking_<measure>.csv`` for each half of a :func:`~annual_partners.ranking_table`."""
 
     def write(measure: str) -> None:
         write_csv(_of_measure(ranking, measure), f"{output}/ranking_{measure}.csv", ["trade_year"])

@@ -36,7 +36,7 @@ CHARTS = {
 
 @dataclass(frozen=True)
 class Goods:
-    """The goods that the dashboard is about: those whose exports it follows, and the finished one."""
+    """What the dashboard is about: the goods whose exports it follows, and the finished one."""
 
     export_codes: Sequence[str] = BATTERY_CODES
     finished_code: str = FINISHED_CODE

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.defaults import HEADING, WATCHED_KEYWORD
+from quayside.jobs.annual_load import opened_workbooks
 from quayside.jobs.outcome import Outcome, nothing_usable, write_audit
 from quayside.operators.aggregates import sum_with_code_list
 from quayside.plans import annual_fact
@@ -11,13 +12,12 @@ from quayside.sinks.csv_files import read_csv, write_csv
 from quayside.sinks.tables import write_together
 from quayside.sources.files import read_files
 from quayside.sources.tables import read_lookup
-from quayside.sources.workbooks import workbook_contents
-from quayside.storage import cached, staged
 
 
 def _flag_unmatched(audit: DataFrame) -> DataFrame:
-    unmatched = (F.col("status") == "ok") & (F.col("watched_rows") == 0)
-    return audit.withColumn("status", F.when(unmatched, "no_watched_rows").otherwise(F.col("status")))
+    status = F.col("status")
+    unmatched = (status == "ok") & (F.col("watched_rows") == 0)
+    return audit.withColumn("status", F.when(unmatched, "no_watched_rows").otherwise(status))
 
 
 def run_watched_report(
@@ -35,20 +35,18 @@ def run_watched_report(
     is written.
     """
     translations = read_lookup(spark, lookups, "name_translations")
-    summary_path = f"{output}/partner_summary.csv"
-    with (
-        staged(workbook_contents(read_files(spark, workbooks))) as contents,
-        cached(annual_fact.partner_detail(contents, translations, keyword, heading)) as detail,
-    ):
+    detail_path, summary_path = f"{output}/partner_detail.csv", f"{output}/partner_summary.csv"
+    with opened_workbooks(read_files(spark, workbooks), heading) as (contents, matched):
+        detail = annual_fact.partner_detail(matched, translations, keyword)
         summary = sum_with_code_list(detail, "trade_year", "period_label")
-        if not detail.count():
+        if detail.isEmpty():
             return nothing_usable(summary, workbooks)
-        audit = _flag_unmatched(annual_fact.workbook_audit(contents, keyword, heading))
+        audit = _flag_unmatched(annual_fact.workbook_audit(contents, matched, keyword))
         write_together(
             spark,
             [
                 lambda: write_audit(audit, f"{output}/partner_audit"),
-                lambda: write_csv(detail, f"{output}/partner_detail.csv", ["trade_year", "hs_code"]),
+                lambda: write_csv(detail, detail_path, ["trade_year", "hs_code"]),
                 lambda: write_csv(summary, summary_path, ["trade_year"]),
             ],
         )

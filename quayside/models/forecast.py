@@ -1,7 +1,7 @@
 """Forecasts of each product's monthly imports, from its own level, trend and season.
 
-The model works on capped square roots, so that one large shipment does not carry a forecast away. It
-is fitted with windows over a product's months, whose number the calendar bounds.
+The model works on capped square roots, so that one large shipment does not carry a forecast away.
+It is fitted with windows over a product's months, whose number the calendar bounds.
 """
 
 import math

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.periods import month_index
-from quayside.operators.joins import broadcast_if_small
+from quayside.operators.joins import measured
 from quayside.storage import checkpointed
 
 # Weights in the wrong unit are off by a factor of 1,000. A log price counts as at most this far
@@ -45,7 +45,7 @@ def _lane_statistics(training: DataFrame) -> DataFrame:
     distance = F.col("log_price") - F.col("median")
     excess = F.greatest(F.least(distance, F.lit(OUTLIER_REACH)), F.lit(-OUTLIER_REACH))
     return (
-        training.join(broadcast_if_small(_median_log_price(training)), "hs6")
+        training.join(measured(_median_log_price(training)), "hs6")
         .withColumn("excess", excess)
         .groupBy("hs6", "country", "median")
         .agg(
@@ -76,7 +76,7 @@ def _with_estimate(wanted: DataFrame, training: DataFrame) -> DataFrame:
     drift = (F.col("month") - overall.month) * overall.slope
     premium = F.coalesce("premium", F.lit(0.0))
     mean_excess = _row_mean(F.col("excess") - drift, PARTNER_PRIOR_ROWS)
-    partners = broadcast_if_small(lanes.groupBy("country").agg(mean_excess.alias("premium")))
+    partners = measured(lanes.groupBy("country").agg(mean_excess.alias("premium")))
     products = (
         lanes.join(partners, "country", "left")
         .groupBy("hs6")
@@ -84,7 +84,7 @@ def _with_estimate(wanted: DataFrame, training: DataFrame) -> DataFrame:
     )
     log_price = F.coalesce("level", F.lit(overall.level)) + premium + drift
     return (
-        wanted.join(broadcast_if_small(products), "hs6", "left")
+        wanted.join(measured(products), "hs6", "left")
         .join(partners, "country", "left")
         .withColumn("estimated_mt", F.col("value_kusd").cast("double") * F.exp(-log_price))
     )

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from quayside.functions.text import strip
 from quayside.operators.joins import join_back
 from quayside.operators.ranking import leader
-from quayside.storage import checkpointed
+from quayside.sinks.tables import replace_table
+from quayside.storage import new_workspace
 
 TRAINED_BEFORE = datetime(2025, 1, 1, tzinfo=UTC)
 RUN_LENGTHS = (2, 3, 4, 5)
@@ -47,24 +48,30 @@ def _votes(examples: DataFrame) -> DataFrame:
     )
 
 
-def suggest_codes(records: DataFrame, trained_before: datetime = TRAINED_BEFORE) -> DataFrame:
-    """Suggest a code for each described record that has none (``missing``).
-
-    ``records`` are harmonized and carry their product. Tracked records that arrived before
-    ``trained_before`` are learned from; later ones get a suggestion too (``test``), to measure it.
-    """
+def _described(records: DataFrame, trained_before: datetime) -> DataFrame:
+    """The records that are learned from or get a suggestion, with their ``text`` and its hash."""
     kind = (
         F.when(F.col("is_tracked") & (F.col("arrived_at") < F.lit(trained_before)), "training")
         .when(F.col("is_tracked"), "test")
         .when(F.coalesce("hs6", F.lit("")) == "", "missing")
     )
-    described = checkpointed(
-        records.select(
-            "source_file", "row_idx", "hs6", kind.alias("row_kind"), strip("description").alias("text")
-        )
-        .where(F.when(F.col("text") != "", F.col("row_kind")).isNotNull())
+    return (
+        records.withColumn("text", strip("description"))
+        .withColumn("row_kind", F.when(F.col("text") != "", kind))
+        .where(F.col("row_kind").isNotNull())
+        .select("source_file", "row_idx", "row_kind", "hs6", "text")
         .withColumn("text_id", F.xxhash64("text"))
     )
+
+
+def suggest_codes(records: DataFrame, trained_before: datetime = TRAINED_BEFORE) -> DataFrame:
+    """Suggest a code for each described record that has none (``missing``).
+
+    ``records`` are harmonized and carry their product. Tracked records that arrived before
+    ``trained_before`` are learned from; later ones get a suggestion too (``test``), to measure it.
+    """
+    workspace = new_workspace(records.sparkSession, "descriptions")
+    described = replace_table(_described(records, trained_before), workspace, ["row_kind"])
     wanted = described.where(F.col("row_kind") != "training")
     examples = (
         described.where(F.col("row_kind") == "training")

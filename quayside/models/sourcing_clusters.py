@@ -37,12 +37,14 @@ def _squared_distances(profiles: DataFrame, members: DataFrame, sizes: list[int]
     groups = range(len(sizes))
     means = placed.groupBy("country").agg(F.array(*map(mean, groups)).alias("means"))
     lengths = means.agg(F.array(*(F.sum(F.col("means")[g] ** 2) for g in groups)))
+    own_terms = F.array(*(F.sum(share * (share - 2 * F.col("means")[g])) for g in groups))
     return (
         placed.join(means, "country")
         .groupBy("hs6", "cluster_id")
-        .agg(F.array(*(F.sum(share * (share - 2 * F.col("means")[g])) for g in groups)).alias("own"))
+        .agg(own_terms.alias("own_terms"))
         .withColumn("lengths", lengths.scalar())
-        .select("hs6", "cluster_id", F.zip_with("own", "lengths", lambda a, b: a + b).alias("squares"))
+        .withColumn("squares", F.zip_with("own_terms", "lengths", lambda own, length: own + length))
+        .select("hs6", "cluster_id", "squares")
     )
 
 
@@ -74,8 +76,8 @@ def sourcing_clusters(fact: DataFrame, groups: int = 5, settled: float = 0.98) -
         if "squares" in state.columns and stayed >= settled * sum(sizes):
             break
         members = state.select("hs6", F.col("nearest").alias("cluster_id"))
-        measured = _squared_distances(profiles, members, sizes)
-        state = checkpointed(measured.withColumn("nearest", F.coalesce(nearest, "cluster_id")))
+        distances = _squared_distances(profiles, members, sizes)
+        state = checkpointed(distances.withColumn("nearest", F.coalesce(nearest, "cluster_id")))
 
     distance = F.sqrt(F.greatest(own, F.lit(0.0))).alias("distance")
     return products.join(state.select("hs6", "cluster_id", distance), "hs6")

@@ -11,17 +11,21 @@ BROADCAST_BYTES = 64 * 2**20
 
 
 def broadcast_if_small(side: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute ``side`` and mark it for broadcast if it measures at most ``limit`` bytes as text.
+    """Mark a checkpointed ``side`` for broadcast if it measures at most ``limit`` bytes as text.
 
     Spark takes an aggregate of a large table to be large, and by the time it knows better it has
     shuffled the other side of the join. Measuring first saves that shuffle. A larger ``side`` is
     joined the usual way, with skewed partitions split.
     """
-    side = checkpointed(side)
     size = side.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
     return F.broadcast(side) if (size or 0) <= limit else side
 
 
+def measured(side: DataFrame) -> DataFrame:
+    """Compute ``side`` once, for a join that broadcasts it if it turns out small."""
+    return broadcast_if_small(checkpointed(side))
+
+
 def join_back(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -41,5 +45,5 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     An anti-join alone would shuffle all of ``stored``. It is first narrowed to the rows that match,
     which for a small batch happens during the scan.
     """
-    known = join_back(stored.select(*keys), broadcast_if_small(rows.select(*keys)), keys, "semi")
-    return join_back(rows, broadcast_if_small(known), keys, "anti")
+    known = join_back(stored.select(*keys), measured(rows.select(*keys)), keys, "semi")
+    return join_back(rows, measured(known), keys, "anti")

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import broadcast_if_small
 from quayside.operators.ordering import SORTABLE_ROWS
+from quayside.storage import checkpointed
 
 # Buckets per unit of the natural logarithm, for each step of the search. Prices from decimal(20,3)
 # amounts span under 100 such units, so a step has at most 2**17 buckets per group to choose from,
@@ -14,10 +15,6 @@ from quayside.operators.ordering import SORTABLE_ROWS
 RESOLUTIONS = (2**4, 2**20, 2**36)
 
 
-def _bucket(value: str, resolution: int) -> Column:
-    return F.floor(F.log(value) * resolution)
-
-
 def _middle(counts: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """Of each group's ascending ``position``s, keep the one or two that hold its middle values.
 
@@ -38,17 +35,22 @@ def exact_median(
     buckets, keeps the buckets in the middle, and looks into those with finer ones until few enough
     rows are left to sort. Only counts are shuffled.
     """
-    candidates, group = rows.select(*keys, value), list(keys)
+    candidates, search = rows.select(*keys, value), [*keys, "size", "below"]
     for resolution in RESOLUTIONS:
-        bucketed = candidates.withColumn("bucket", _bucket(value, resolution))
-        histogram = bucketed.groupBy(*group, "bucket").count()
-        if "size" not in group:
-            size = F.sum("count").over(Window.partitionBy(*keys))
-            histogram = histogram.withColumns({"size": size, "below": F.lit(0)})
-            group += ["size", "below"]
-        middle = broadcast_if_small(_middle(histogram, keys, "bucket"))
-        candidates = bucketed.select(*keys, "bucket", value).join(middle, [*keys, "bucket"])
+        bucket = F.floor(F.log(value) * resolution).alias("bucket")
+        if resolution == RESOLUTIONS[0]:
+            start = {"size": F.sum("count").over(Window.partitionBy(*keys)), "below": F.lit(0)}
+            histogram = candidates.groupBy(*keys, bucket).count().withColumns(start)
+        else:
+            candidates = checkpointed(candidates)
+            histogram = candidates.groupBy(*search, bucket).count()
+        middle = checkpointed(_middle(histogram, keys, "bucket"))
+        candidates = (
+            candidates.select(*keys, bucket, value)
+            .join(broadcast_if_small(middle), [*keys, "bucket"])
+            .select(*search, value)
+        )
         if middle.where(F.col("count") > sortable_rows).isEmpty():
             break
-    middle_values = _middle(candidates.groupBy(*group, value).count(), keys, value)
+    middle_values = _middle(candidates.groupBy(*search, value).count(), keys, value)
     return middle_values.groupBy(*keys).agg(F.avg(value).alias("median"))

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import broadcast_if_small, join_back
+from quayside.operators.joins import measured, join_back
 from quayside.storage import checkpointed
 
 # The most rows that are left to one task to sort.
@@ -39,7 +39,7 @@ def numbered(few_rows: DataFrame, order: Sequence[Column], name: str, start: int
 def _numbered_across_tasks(
     rows: DataFrame, within: Sequence[str], order: Sequence[Column], name: str
 ) -> DataFrame:
-    """Sort over the whole cluster, then offset each task's stretch of a group by those before it."""
+    """Sort across the cluster, then offset each task's stretch of a group by those before it."""
     placed = checkpointed(
         rows.orderBy(*within, *order).withColumns(
             {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
@@ -52,7 +52,7 @@ def _numbered_across_tasks(
         .select(*within, "task", (through - F.col("last")).alias("offset"))
     )
     number = (F.col("serial") + F.col("offset")).cast("int").alias(name)
-    joined = join_back(placed, broadcast_if_small(offsets), [*within, "task"])
+    joined = join_back(placed, measured(offsets), [*within, "task"])
     return joined.select(*rows.columns, number)
 
 

@@ -1 +1,4 @@
-"""The cleaning steps and reports, as logical plans over DataFrames. Nothing here reads or writes."""
+"""The cleaning steps and reports, from DataFrames to a DataFrame.
+
+Most are lazy. Those that read one sum repeatedly, or choose a method by its size, checkpoint it.
+"""

@@ -54,38 +54,28 @@ def _typed(rows: DataFrame, translations: DataFrame, amount: Callable[[str], Col
     return translate(translate(typed, translations, "country"), translations, "description")
 
 
-def fact_rows(sheets: DataFrame, translations: DataFrame, heading: str = HEADING) -> DataFrame:
-    """Every supplier's rows under ``heading`` that show any trade. Nothing is summed."""
-    typed = _typed(heading_rows(sheets, heading), translations, all_partner_amount)
-    return with_trade(typed).select(ANNUAL_FACT.names)
+def fact_rows(matched: DataFrame, translations: DataFrame) -> DataFrame:
+    """Those of the :func:`heading_rows` that show any trade, as fact rows. Nothing is summed."""
+    return with_trade(_typed(matched, translations, all_partner_amount)).select(ANNUAL_FACT.names)
 
 
 def partner_detail(
-    sheets: DataFrame,
-    translations: DataFrame,
-    keyword: str = WATCHED_KEYWORD,
-    heading: str = HEADING,
+    matched: DataFrame, translations: DataFrame, keyword: str = WATCHED_KEYWORD
 ) -> DataFrame:
-    """One supplier's rows under ``heading``. Zero figures stay, and unreadable ones are null."""
-    rows = heading_rows(sheets, heading).where(names_partner(keyword))
-    typed = _typed(rows, translations, single_partner_amount)
+    """One supplier's :func:`heading_rows`. Zero figures stay, and unreadable ones are null."""
+    typed = _typed(matched.where(names_partner(keyword)), translations, single_partner_amount)
     return typed.select("source_file", "row_idx", *DETAIL_COLUMNS)
 
 
 def workbook_audit(
-    contents: DataFrame, keyword: str = WATCHED_KEYWORD, heading: str = HEADING
+    contents: DataFrame, matched: DataFrame, keyword: str = WATCHED_KEYWORD
 ) -> DataFrame:
-    """Per workbook: whether it loads and how many rows match.
+    """Per workbook: whether it loads, and how many of its rows are among the ``matched`` ones.
 
     ``mixed_coverage`` warns of years with workbooks of different lengths, which the reports add up.
     """
-    matches = (
-        heading_rows(contents, heading)
-        .groupBy("source_file")
-        .agg(
-            F.count("*").alias("heading_rows"),
-            F.count_if(names_partner(keyword)).alias("watched_rows"),
-        )
+    matches = matched.groupBy("source_file").agg(
+        F.count("*").alias("heading_rows"), F.count_if(names_partner(keyword)).alias("watched_rows")
     )
     year = file_year("source_file")
     status = (
@@ -110,12 +100,9 @@ def workbook_audit(
         .fillna(0, ["data_rows", "heading_rows", "watched_rows"])
     )
     months = file_months("source_file")
+    is_mixed = (F.min(months) != F.max(months)).alias("is_mixed")
     # One row per four-digit year at most.
-    years = F.broadcast(
-        contents.where(in_heading(heading))
-        .groupBy(year.alias("trade_year"))
-        .agg((F.min(months) != F.max(months)).alias("is_mixed"))
-    )
+    years = F.broadcast(matches.groupBy(year.alias("trade_year")).agg(is_mixed))
     mixed = (F.col("status") == "ok") & F.coalesce("is_mixed", F.lit(False))
     return files.join(years, "trade_year", "left").select(
         *files.columns, mixed.alias("mixed_coverage")
@@ -136,7 +123,7 @@ def amount_readings(sheets: DataFrame) -> DataFrame:
 
 
 def translation_coverage(sheets: DataFrame, translations: DataFrame) -> DataFrame:
-    """Every supplier name and description in use, its translation if any, and how often it occurs."""
+    """Every name and description in use, its translation if any, and how often it occurs."""
     cells = stacked({"country": strip("country_raw"), "description": strip("description")})
     return (
         sheets.select(cells.alias("name_kind", "source_name"))

@@ -20,12 +20,12 @@ def _traded(annual: DataFrame) -> DataFrame:
 
 def partial_years(annual: DataFrame) -> DataFrame:
     """Per heading and year: the months covered, and whether it is the heading's last full year."""
-    is_full = ~F.col("is_partial")
+    months, is_full = F.col("months_covered"), ~F.col("is_partial")
     last_full = F.max(F.when(is_full, F.col("trade_year"))).over(Window.partitionBy("heading"))
     return (
         _traded(annual)
         .groupBy(*MARKET)
-        .agg(F.min("months_covered").alias("min_months"), F.max("months_covered").alias("max_months"))
+        .agg(F.min(months).alias("min_months"), F.max(months).alias("max_months"))
         .withColumn("is_partial", F.col("min_months") < 12)
         .withColumn("year_label", year_label("trade_year", "is_partial"))
         .withColumn("is_last_full", is_full & (F.col("trade_year") == last_full))

@@ -1,8 +1,8 @@
 """The suppliers under one heading, year by year.
 
-Every report starts from :func:`partner_years`, which is all they need of the annual fact. A year is
-partial if any of its rows covers fewer than twelve months. The featured suppliers are the largest of
-the last full year; without a full year there are none.
+Every report starts from :func:`partner_years`, which is all they need of the annual fact and is
+worth a checkpoint. A year is partial if any of its rows covers fewer than twelve months. The
+featured suppliers are the largest of the last full year; without a full year there are none.
 """
 
 from collections.abc import Sequence
@@ -84,10 +84,10 @@ def ranking_table(yearly: DataFrame, watched: str = WATCHED_PARTNER, places: int
         for name in ("country", "amount")
     ]
     # One row per measure and year at most.
-    own_amounts = F.broadcast(amounts.where(country == watched).select(*contest, amount.alias("own")))
+    own_amounts = amounts.where(country == watched).select(*contest, amount.alias("own"))
     not_behind = (amount > own) | ((amount == own) & (country <= watched))
     standing = (
-        amounts.join(own_amounts, contest, "left")
+        amounts.join(F.broadcast(own_amounts), contest, "left")
         .groupBy(*contest)
         .agg(
             F.nullifzero(F.count_if(not_behind)).cast("int").alias("watched_rank"),

@@ -76,7 +76,7 @@ def scorecard_display(scorecard: DataFrame) -> DataFrame:
 
 
 def dependency_by_product(fact: DataFrame) -> DataFrame:
-    """The all-time focus share of every code whose imports do not sum to 0, with its first labels."""
+    """Every code's all-time focus share and first labels, unless its imports sum to 0."""
     sums = (
         imports(fact)
         .groupBy("hs6", "en_name", "category", "is_focus")
@@ -121,8 +121,9 @@ def rolling_dependency(fact: DataFrame, months: int = 12) -> DataFrame:
 def alternative_suppliers(
     fact: DataFrame, count: int = 5, months: int = 12, at_risk_pct: float = MEDIUM_RISK_PCT
 ) -> DataFrame:
-    """For each product at risk, its largest other suppliers and how much of the focus they match."""
-    sums = checkpointed(sum_by(trailing_months(imports(fact), months), "hs6", "is_focus", "country"))
+    """For each product at risk, its largest other suppliers, set against the focus supplier."""
+    recent = trailing_months(imports(fact), months)
+    sums = checkpointed(sum_by(recent, "hs6", "is_focus", "country"))
     at_risk = focus_share(sums, "hs6").where(
         percent_or_zero("focus_kusd", "total_kusd") >= at_risk_pct
     )

@@ -1,4 +1,4 @@
-"""Where exports go. Each report takes the export rows in question, such as :func:`battery_exports`."""
+"""Where exports go. Each report takes the rows in question, such as :func:`battery_exports`."""
 
 from collections.abc import Sequence
 

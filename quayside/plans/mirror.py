@@ -1,4 +1,4 @@
-"""The same trade as reported by both ends: the annual office imports what the monthly one exports."""
+"""One trade as both ends report it: the annual office imports what the monthly one exports."""
 
 from collections.abc import Mapping
 

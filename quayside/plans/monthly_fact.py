@@ -45,7 +45,7 @@ def _period_source() -> Column:
 
 
 def with_period(records: DataFrame) -> DataFrame:
-    """Add ``trade_date`` and ``period_source``, which depends on a file's columns, not its cells."""
+    """Add ``trade_date`` and ``period_source``, which goes by a file's columns, not its cells."""
     source = F.col("period_source")
     period = (
         F.when(source == "date_raw", periods.period_from_date("date_raw"))
@@ -63,7 +63,7 @@ def with_period(records: DataFrame) -> DataFrame:
 
 
 def with_direction(records: DataFrame) -> DataFrame:
-    """Add ``direction`` and ``decided_by``. The file's name counts only if it has no such column."""
+    """Add ``direction`` and ``decided_by``. A file's name counts only if it lacks the column."""
     in_column = has("direction_raw")
     by_column = F.when(in_column, direction_from_cell("direction_raw"))
     return records.withColumns(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.measures import usd_per_ton
 from quayside.operators.filters import with_price
-from quayside.operators.joins import broadcast_if_small
+from quayside.operators.joins import measured
 from quayside.operators.median import exact_median
 
 PEERS = ("direction", "hs6", "trade_year")
@@ -34,7 +34,7 @@ def price_outliers(fact: DataFrame, factor: float = 10) -> DataFrame:
     rows = _priced(fact)
     price, median = F.col("usd_per_ton"), F.col("median")
     return (
-        rows.join(broadcast_if_small(exact_median(rows, PEERS, "usd_per_ton")), list(PEERS))
+        rows.join(measured(exact_median(rows, PEERS, "usd_per_ton")), list(PEERS))
         .where((price > median * factor) | (price < median / factor))
         .select(
             "trade_date",

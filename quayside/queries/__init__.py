@@ -1,5 +1,5 @@
 """Ready-made queries over a folder of tables. Each takes ``(spark, data_dir)`` and returns rows.
 
-They apply the plans, models and jobs with their default parameters. A query that writes does so to a
-new folder under ``spark.checkpoint.dir``; call the job itself to choose the place.
+They apply the plans, models and jobs with their default parameters. A query that writes does so to
+a new folder under ``spark.checkpoint.dir``; call the job itself to choose the place.
 """

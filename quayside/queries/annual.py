@@ -50,7 +50,7 @@ def ranking_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def featured_partner_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stacked yearly imports from the last full year's ten largest suppliers and from all others."""
+    """Stacked yearly imports from the last full year's ten largest suppliers and all others."""
     return annual_partners.featured_partner_mix(partner_years(spark, data_dir))
 
 
@@ -72,7 +72,7 @@ def unit_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mirror_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Imports from the watched partner beside its own exports, direct and to two third countries."""
+    """Imports from the watched partner beside its exports, direct and to two third countries."""
     monthly = monthly_trade(spark, data_dir)
     return mirror.mirror_comparison(annual_trade(spark, data_dir), monthly)
 

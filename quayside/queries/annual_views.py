@@ -43,7 +43,7 @@ def partner_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_years_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each supplier's sums under the heading, for the years that can be compared with each other."""
+    """Each supplier's sums under the heading, for the years that are covered in full."""
     return annual_partners.full_years_only(partner_years(spark, data_dir)).drop("months_covered")
 
 
@@ -64,7 +64,7 @@ def append_others_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stack_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stacked yearly bars for every heading: its ten all-time largest suppliers, then all others."""
+    """Stacked yearly bars for every heading: its ten largest suppliers, then all others."""
     rows = drop_zero_trade(spark, data_dir).withColumn("heading", heading_of("hs_code"))
     mix = partner_mix(rows, "trade_year", 10, ANNUAL_OTHERS, within=["heading"])
     return with_stack_offsets(mix, ["heading", "trade_year"], VALUE)

@@ -79,7 +79,7 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the records that the load rejects, cells included, and list them with the reason."""
+    """Set aside the records that the load rejects, cells included; list each with its reason."""
     rejected = monthly_fact.rejected(screened_records(spark, data_dir))
     quarantine = replace_table(rejected, new_workspace(spark, "quarantine"))
     return quarantine.select(*LINEAGE, "reason", "code_raw")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.jobs.annual_load import run_annual_load
+from quayside.jobs.annual_load import opened_workbooks, run_annual_load
 from quayside.jobs.annual_report import run_annual_report
 from quayside.jobs.outcome import write_audit
 from quayside.jobs.watched_report import run_watched_report
@@ -10,7 +10,7 @@ from quayside.operators import fill_down as blocks
 from quayside.plans import annual_fact
 from quayside.sources.tables import read_table, table_path
 from quayside.sources.workbooks import sheet_rows, workbook_contents
-from quayside.storage import new_workspace, staged
+from quayside.storage import new_workspace
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,8 +20,8 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return, per workbook, whether it loads and how many of its rows match."""
-    with staged(workbook_contents(read_table(spark, data_dir, "workbook_files"))) as contents:
-        audit = annual_fact.workbook_audit(contents)
+    with opened_workbooks(read_table(spark, data_dir, "workbook_files")) as (contents, matched):
+        audit = annual_fact.workbook_audit(contents, matched)
         return write_audit(audit, new_workspace(spark, "workbook-audit"))
 
 
@@ -45,9 +45,8 @@ def translate_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partner_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched partner's sheet rows under the heading, translated, zero figures included."""
-    return annual_fact.partner_detail(
-        read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "name_translations")
-    )
+    matched = annual_fact.heading_rows(read_table(spark, data_dir, "sheet_rows"))
+    return annual_fact.partner_detail(matched, read_table(spark, data_dir, "name_translations"))
 
 
 def build_annual_fact(spark: SparkSession, data_dir: str) -> DataFrame:

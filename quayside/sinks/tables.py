@@ -13,7 +13,7 @@ CONCURRENT_WRITES = 8
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet table at ``path`` with the columns of ``schema``; empty before its first write."""
+    """The Parquet table at ``path`` with the columns of ``schema``; empty until first written."""
     if not storage.exists(spark, path):
         return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).parquet(path).select(schema.names)
@@ -38,7 +38,7 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 
 
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
-    """Gather equal keys for writing. Spark merges small keys into one task and splits large ones."""
+    """Gather equal keys for writing. Spark merges small keys into a task and splits large ones."""
     return rows.hint("rebalance", *columns)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quayside import storage
 from quayside.schemas import RAW_FILES
 
 EXTRACT_SUFFIX = ".csv"
@@ -34,7 +35,12 @@ def from_binary_files(listing: DataFrame) -> DataFrame:
 
 
 def read_files(spark: SparkSession, location: str) -> DataFrame:
-    """The files in a folder, or in a ``.parquet`` table into which many small files were packed."""
+    """The files in a folder, or in a ``.parquet`` table into which many small files were packed.
+
+    In a folder, Spark passes over empty files and those whose name starts with ``_`` or ``.``.
+    """
+    if not storage.exists(spark, location):
+        raise FileNotFoundError(f"There are no downloads at {location}.")
     if is_file_table(location):
         return spark.read.schema(RAW_FILES).parquet(location)
     return from_binary_files(spark.read.format("binaryFile").load(location))

@@ -1,4 +1,4 @@
-"""Annual XLSX workbooks. Spark has no reader for them, so tasks pull out the five columns in use."""
+"""Annual XLSX workbooks. Spark has no reader for them, so tasks pull out the columns in use."""
 
 import io
 import posixpath

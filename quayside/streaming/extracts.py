@@ -110,12 +110,13 @@ def refresh_fact(
         with storage.staged(_screen(batch, lookups, focus_labels)) as screened:
             months = periods_in(monthly_fact.accepted(screened), "trade_date")
             stored = in_months(_before(batch.sparkSession, path, MERGED_FACT, batch_id), months)
-            new_rows = absent_from(monthly_fact.fact_rows(screened), stored, MONTHLY_FACT.names)
+            rows = storage.checkpointed(monthly_fact.fact_rows(screened))
+            added = _as_batch(absent_from(rows, stored, MONTHLY_FACT.names), batch_id)
             audit = monthly_fact.file_audit(screened)
             write_together(
                 batch.sparkSession,
                 [
-                    lambda: replace_partitions(_as_batch(new_rows, batch_id), path, FACT_PARTITIONS),
+                    lambda: replace_partitions(added, path, FACT_PARTITIONS),
                     lambda: write_audit(audit, f"{output}/extract_audit/batch_id={batch_id}"),
                 ],
             )

@@ -16,6 +16,7 @@ BATCH_BYTES = 2**40
 # Spark would otherwise pass over files dated a week before the newest one it has seen.
 MAX_FILE_AGE = "36500d"
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
 BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -52,12 +53,27 @@ def drain(
     handle_batch: Callable[[DataFrame, int], None],
     mode: str = "append",
 ) -> None:
-    """Pass everything that has arrived to ``handle_batch``, resuming where the last run stopped."""
+    """Pass everything that has arrived to ``handle_batch``, resuming where the last run stopped.
+
+    Spark turns adaptive execution off for a stream with state. The handler's own queries have none
+    and need it to split skewed keys, so they get the caller's setting back.
+    """
+    callers_setting = stream.sparkSession.conf.get(ADAPTIVE)
+
+    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
+        settings = batch.sparkSession.conf
+        streams_setting = settings.get(ADAPTIVE)
+        settings.set(ADAPTIVE, callers_setting)
+        try:
+            handle_batch(batch, batch_id)
+        finally:
+            settings.set(ADAPTIVE, streams_setting)
+
     (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(availableNow=True)
-        .foreachBatch(handle_batch)
+        .foreachBatch(handle_adaptively)
         .start()
         .awaitTermination()
     )

@@ -18,7 +18,7 @@ RELEASE = (*MARKET, "months_covered")
 
 
 def follow_category_totals(fact: DataFrame, output: str) -> DataFrame:
-    """Keep ``<output>/category_totals`` current: rows and value per month, direction and category."""
+    """Keep ``<output>/category_totals`` current, per month, direction and category."""
     path = f"{output}/category_totals"
     totals = fact.groupBy("trade_date", "direction", "category").agg(
         F.count("*").alias("row_count"),
@@ -47,11 +47,10 @@ def follow_scorecard(fact: DataFrame, groups: DataFrame, output: str) -> DataFra
 
 
 def _longest_release(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Put the changed totals in place, and keep only the longest period of each heading and year."""
+    """Put changed totals in place, and keep only the longest period of each heading and year."""
     unchanged = stored.join(changes, [*RELEASE, "country"], "left_anti")
-    longest = stored.unionByName(changes).groupBy(*MARKET).agg(
-        F.max("months_covered").alias("months_covered")
-    )
+    most_months = F.max("months_covered").alias("months_covered")
+    longest = stored.unionByName(changes).groupBy(*MARKET).agg(most_months)
     return changes.unionByName(unchanged).join(longest, list(RELEASE))
 
 

@@ -1,4 +1,4 @@
-"""A small set of tables dense with ties, nulls, repeats and dirt. All of it is made up for the tests."""
+"""Small tables dense with ties, nulls, repeats and dirt. All of it is made up for the tests."""
 
 import csv
 import io
@@ -13,13 +13,15 @@ WIDE_SPACE, FIXED_SPACE = "\N{IDEOGRAPHIC SPACE}", "\N{NO-BREAK SPACE}"
 
 # The last two sort one way by code point and the other way in UTF-16.
 PARTNERS = [FOCUS, FOCUS, "CHN", None, "", "其他", " 德國", "德國", "烏克蘭", "波蘭", "捷克", "Ａ", "𠀀"]
-SUPPLIERS = ["Taiwan", "Others", "China", "china", " China", 'A, "B"\n', "Іран", "iран", *"CDEFGHＡ𠀀"]
+SUPPLIERS = ["Taiwan", "Others", "China", "china", " China", 'A, "B"\n', "Іран", "iран"]
+SUPPLIERS += ["C", "D", "E", "F", "G", "H", "Ａ", "𠀀"]
 CODES = ["850760", "850760", "850790", "010121", "8507", *(f"99000{n}" for n in range(7))]
 FIGURES = [0, 0, 0.5, 1.5, 2.5, 50, 50, 250, 350, -50, -250, 6995, 3005]
 
 NUMBER_CELLS = [
-    *("1,200", "1 500", "7,5", "-", "(35)", "NaN", "3d", "2.4E+03", "+.5", "5.", ".", "1.2.3", "１２"),
-    *("0.0005", "-0.0005", "1e17", "1e", f"1{FIXED_SPACE}500", f"{FIXED_SPACE}12\t", "0", "8", None),
+    *("1,200", "1 500", "7,5", "-", "(35)", "NaN", "3d", "2.4E+03", "+.5", "5.", "."),
+    *("1.2.3", "１２", "0.0005", "-0.0005", "1e17", "1e"),
+    *(f"1{FIXED_SPACE}500", f"{FIXED_SPACE}12\t", "0", "8", None),
 ]
 CELLS = {
     "進出口別": ["進口總值(含復進口)", "出口", "進出口", "進口/出口", "不明", None],
@@ -30,7 +32,10 @@ CELLS = {
     "年月": ["202404", "20244", " 202404", "2024 4", "２０２４０５", "2024-04", "0113年4", None],
     "年份": ["2024", f" 2024{WIDE_SPACE}", "113", "2024.0", "2024/4", None],
     "月份": ["4", "04", "５", "0", "+4", None],
-    "貨品號列": ["8507.60.00.00-5", "850760", f"0101{WIDE_SPACE}21", "850790", "8507", "-", "999999", None],
+    "貨品號列": [
+        *("8507.60.00.00-5", "850760", f"0101{WIDE_SPACE}21", "850790"),
+        *("8507", "-", "999999", None),
+    ],
     "品名": ["鋰離子蓄電池", " 蓄電池零件", '馬,"活"\n', WIDE_SPACE, None],
     "國家": [FOCUS, f"{FOCUS} ", "china", "Unknown", None],
     "美元(千元)": NUMBER_CELLS,
@@ -46,8 +51,12 @@ LAYOUTS = [
     ["日期", "貨品號列", "稅則號別", "美元(千元)"],
     [],
 ]
+NEW_YEARS_EVE = datetime(2024, 12, 31, 23, tzinfo=UTC)
 EXTRACT_NAMES = ["customs_I_", "e_", "export_import ", "出口", "AIB", "100% "]
-WORKBOOK_NAMES = ["12 month_2024", "03 month_2024", "12  MONTHS_2023", "goods_20221", "6month_2025", "x"]
+WORKBOOK_NAMES = [
+    *("12 month_2024", "03 month_2024", "12  MONTHS_2023"),
+    *("goods_20221", "6month_2025", "x"),
+]
 
 
 def _monthly_trade(dice: random.Random) -> list[dict]:
@@ -98,7 +107,7 @@ def _extract_rows(dice: random.Random) -> list[dict]:
     for number in range(40):
         headers = LAYOUTS[number % len(LAYOUTS)]
         name = f"{dice.choice(EXTRACT_NAMES)}{number}.csv"
-        arrival = datetime(2024, 12, 31, 23, tzinfo=UTC) + timedelta(hours=[0, 1, 12000][number % 3])
+        arrival = NEW_YEARS_EVE + timedelta(hours=[0, 1, 12000][number % 3])
         for row_idx in range(30):
             cells = [(h, dice.choice(CELLS.get((h or "").strip(), ["x", None]))) for h in headers]
             rows.append(record(name, row_idx, cells, arrival))
@@ -141,6 +150,7 @@ def _sheets(dice: random.Random) -> dict[str, list[tuple]]:
 
 def tables() -> dict[str, list[dict]]:
     dice = random.Random(7)
+    listed = [None, *CODES[:5], *(f"00000{n}" for n in range(1, 6))]
     entries = [
         ("country", "Китай", "Cathay"),
         ("country", " Китай", "China"),
@@ -163,7 +173,7 @@ def tables() -> dict[str, list[dict]]:
         "extract_files": _extract_files(dice),
         "workbook_files": [raw_file(*file) for file in workbooks.items()],
         "sheet_rows": [
-            {"source_file": name, "row_idx": n * 7000, **dict(zip(raw_files.SHEET_COLUMNS.values(), row))}
+            dict(zip(raw_files.SHEET_COLUMNS.values(), row), source_file=name, row_idx=n * 7000)
             for name, rows in _sheets(dice).items()
             for n, row in enumerate(rows)
         ],
@@ -174,9 +184,7 @@ def tables() -> dict[str, list[dict]]:
             {
                 "category_ord": 2,
                 "category": f"{WIDE_SPACE}電池 (Cells) (2)",
-                "products": [
-                    product(code) for code in [None, *CODES[:5], *(f"00000{n}" for n in range(1, 6))]
-                ],
+                "products": [product(code) for code in listed],
             },
         ],
         "name_translations": [

@@ -11,9 +11,7 @@ from tests.support.rows import record
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-SHEET_COLUMNS = dict(
-    A="country_raw", D="hs_code", E="description", F="value_raw", H="weight_raw"
-)
+SHEET_COLUMNS = dict(A="country_raw", D="hs_code", E="description", F="value_raw", H="weight_raw")
 
 
 def extract(*records: str, encoding: str = "cp950") -> bytes:
@@ -85,7 +83,8 @@ def csv_lines(folder) -> list[str]:
 
 def decode_lines(content: bytes) -> tuple[str, list[str]]:
     encoding, text = "cp950-replace", content.decode("cp950", "replace")
-    for candidate in ["utf-8", "big5hkscs", "cp950"] + ["utf-8-sig"] * (content[:3] == b"\xef\xbb\xbf"):
+    marked = ["utf-8-sig"] if content.startswith(b"\xef\xbb\xbf") else []
+    for candidate in ["utf-8", "big5hkscs", "cp950", *marked]:
         try:
             encoding, text = candidate, content.decode(candidate)
         except UnicodeDecodeError:

@@ -38,9 +38,10 @@ def product(hs6: str | None, name: str | None = "品") -> dict:
     return {"hs6": hs6, "tw_name": name, "en_name": name and f"Goods {hs6}", "note": ""}
 
 
+CATALOG = {"電池 (Cells)": ["850760", "850790"], "原料 (Inputs)": ["010121"]}
 GROUPS = [
-    {"category_ord": 0, "category": "電池 (Cells)", "products": [product("850760"), product("850790")]},
-    {"category_ord": 1, "category": "原料 (Inputs)", "products": [product("010121")]},
+    {"category_ord": n, "category": category, "products": [product(code) for code in codes]}
+    for n, (category, codes) in enumerate(CATALOG.items())
 ]
 TRANSLATIONS = [
     {"entry_id": 1, "name_kind": "country", "source_name": "Китай", "target_name": "China"},

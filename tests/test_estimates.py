@@ -9,11 +9,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from quayside.models import forecast, net_weight, product_codes, rerouting, sourcing_clusters
-from quayside.plans.monthly_fact import harmonize_rows, with_product
+from quayside.models import forecast, net_weight, rerouting, sourcing_clusters
 from quayside.queries import estimates, sql, stored_fact, supply_risk
 from tests.support.compare import assert_same_rows, connect
-from tests.support.rows import ALIASES, FOCUS, GROUPS, annual, frame, monthly, record
+from tests.support.rows import FOCUS, LOOKUPS, annual, frame, monthly, record, write_tables
 
 
 @pytest.fixture(params=["data_dir", "awkward_dir"])
@@ -135,7 +134,8 @@ def test_the_forecast_follows_season_and_trend_and_never_sees_held_out_months(sp
 
     ahead = sorted(forecast.forecast_ahead(series(1)).collect())
     assert [row.trade_date for row in ahead] == [date(2025, n, 1) for n in range(1, 7)]
-    assert [row.forecast_kusd for row in ahead] == pytest.approx(list(map(value, range(60, 66))), 0.03)
+    expected = [value(n) for n in range(60, 66)]
+    assert [row.forecast_kusd for row in ahead] == pytest.approx(expected, rel=0.03)
     assert_same_rows(*(forecast.backtest(series(scale)).drop("actual_kusd") for scale in (1, 50)))
 
 
@@ -148,8 +148,9 @@ def test_one_huge_month_hardly_moves_the_forecast(spark):
 def test_every_missing_or_recent_weight_is_estimated(spark, folder):
     found = estimates.impute_net_weight(spark, folder).collect()
     wanted = connect(folder).sql(
-        f"SELECT {', '.join(net_weight.ROW_COLUMNS)}, if(net_weight_mt > 0, 'test', 'missing') AS kind "
-        f"FROM ({sql.statement('aged_rows')}) WHERE value_kusd > 0 AND (age < 6 OR kind = 'missing')"
+        f"SELECT {', '.join(net_weight.ROW_COLUMNS)}, "
+        f"if(net_weight_mt > 0, 'test', 'missing') AS kind FROM ({sql.statement('aged_rows')}) "
+        "WHERE value_kusd > 0 AND (age < 6 OR kind = 'missing')"
     )
     assert_same_rows([row[:-1] for row in found], wanted.fetchall())
     assert all(0 < row.estimated_mt < math.inf for row in found)
@@ -182,9 +183,11 @@ def test_held_out_weights_inform_no_estimate(spark):
 
 def test_suggested_codes_beat_remembering_descriptions(spark, folder):
     described = connect(folder).sql(
-        f"SELECT source_file, row_idx, trim(description, ({sql.statement('white_space')})) AS text, "
+        "SELECT source_file, row_idx, "
+        f"trim(description, ({sql.statement('white_space')})) AS text, "
         "product.hs6, is_tracked, arrived_at < TIMESTAMPTZ '2025-01-01 00:00:00+00' "
-        f"FROM extract_rows JOIN ({sql.statement('harmonize_headers')}) USING (source_file, row_idx) "
+        "FROM extract_rows "
+        f"JOIN ({sql.statement('harmonize_headers')}) USING (source_file, row_idx) "
         f"JOIN ({sql.statement('enrich_products')}) AS product USING (source_file, row_idx) "
         "WHERE text <> '' ORDER BY product.hs6"
     )
@@ -195,7 +198,8 @@ def test_suggested_codes_beat_remembering_descriptions(spark, folder):
             overall[hs6] += 1
         elif is_tracked or not hs6:
             wanted[file, row_idx, "test" if hs6 else "missing", hs6 or None] = text
-    remembered = sum(seen.get(t, overall).most_common(1)[0][0] == key[3] for key, t in wanted.items())
+    guesses = {key: seen.get(text, overall).most_common(1)[0][0] for key, text in wanted.items()}
+    remembered = sum(guess == key[3] for key, guess in guesses.items())
 
     found = estimates.suggest_product_code(spark, folder).collect()
     assert_same_rows([row[:4] for row in found], wanted)
@@ -203,7 +207,7 @@ def test_suggested_codes_beat_remembering_descriptions(spark, folder):
     assert sum(row.suggested_hs6 == row.actual_hs6 for row in found) >= remembered
 
 
-def test_the_end_of_a_very_long_description_counts(spark):
+def test_the_end_of_a_very_long_description_counts(spark, tmp_path):
     later = datetime(2025, 1, 1, tzinfo=UTC)
     rows = [
         record("a", 0, {"貨品號列": "850760", "品名": "乾燥鋰電池"}),
@@ -212,9 +216,10 @@ def test_the_end_of_a_very_long_description_counts(spark):
         record("b", 0, {"貨品號列": "010121", "品名": "備考\n" * 30_000 + "隔離膜"}, later),
         record("b", 1, {"貨品號列": "-", "品名": "馬"}, later),
     ]
-    records = harmonize_rows(frame(spark, "extract_rows", rows), frame(spark, "header_aliases", ALIASES))
-    found = product_codes.suggest_codes(with_product(records, frame(spark, "product_groups", GROUPS)))
-    assert_same_rows(found, [("b", 0, "test", "010121", "850790"), ("b", 1, "missing", None, "850760")])
+    assert_same_rows(
+        estimates.suggest_product_code(spark, write_tables(tmp_path, extract_rows=rows, **LOOKUPS)),
+        [("b", 0, "test", "010121", "850790"), ("b", 1, "missing", None, "850760")],
+    )
 
 
 def test_a_planted_detour_is_found(spark):

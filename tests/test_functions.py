@@ -45,14 +45,14 @@ def test_file_names_tell_the_direction(spark):
 
 
 def test_workbook_names_tell_year_and_period(spark):
-    read = F.struct(periods.file_year("a"), periods.file_months("a"), periods.file_period_label("a"))
+    parts = (periods.file_year, periods.file_months, periods.file_period_label)
     cases = {
         "03 month_2026_x.xlsx": (2026, 3, "03 month"),
         "12  MONTHS_20245.xlsx": (2024, 12, "12  MONTH"),
         "goods 6 month_2021.xlsx": (2021, 12, "?"),
         "notes.xlsx": (None, 12, "?"),
     }
-    check(spark, read, cases)
+    check(spark, F.struct(*(part("a") for part in parts)), cases)
 
 
 def test_the_period_comes_from_the_first_kind_of_column_that_exists(spark):

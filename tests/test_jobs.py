@@ -71,7 +71,7 @@ def test_every_dashboard_table_equals_its_report(spark, awkward_dir, tmp_path):
     assert build.built_at and build.date_range == "2019-01 – 2025-03"
 
 
-def test_the_monthly_update_survives_a_stop_and_a_bad_download(spark, lookups, tmp_path, monkeypatch):
+def test_the_update_survives_a_stop_and_a_bad_download(spark, lookups, tmp_path, monkeypatch):
     raw, out = drop(tmp_path / "raw", EXTRACTS), tmp_path / "out"
 
     def stop(*_):
@@ -130,7 +130,9 @@ def test_the_annual_report_writes_every_table(spark, lookups, tmp_path):
         "China,25000,25000",
         "Taiwan,200000,200000",
     ]
-    lengths = {"annual_trade": 3, "ranking_value": 2, "featured_partner_mix": 8, "featured_partner_trend": 4}
+    lengths = dict(
+        annual_trade=3, ranking_value=2, featured_partner_mix=8, featured_partner_trend=4
+    )
     assert {name: len(csv_lines(out / f"{name}.csv")) - 1 for name in lengths} == lengths
 
 
@@ -170,8 +172,13 @@ def test_the_command_line_passes_options_on_and_reports_failure(spark, lookups,
 
     assert main(["monthly-load", "--extracts", raw, *places, "--focus-labels", "德國"]) == 0
     saved = str(tmp_path / "saved")
-    assert main(["query", "--name", "dedup_exact", "--data-dir", out, "--save", saved]) == 0
+    query = ["query", "--name", "dedup_exact", "--data-dir", out, "--save", saved]
+    assert [main(query), main(query)] == [0, 1]
     assert_same_rows(spark.read.parquet(saved).where("is_focus").select("country"), [("德國",)])
 
+    assert main(["follow", "--report", "category-totals", "--data-dir", out, "--output", out]) == 0
+    assert spark.read.parquet(f"{out}/category_totals").count() == 2
+    assert main(["revise", "--data-dir", lookups, "--output", out, "--batches", "1"]) == 0
+
     assert main(["list"]) == 0
     assert "product_scorecard" in capsys.readouterr().out

@@ -46,7 +46,8 @@ def test_the_median_is_exact_however_far_the_search_goes(spark, sortable_rows):
         "crowded": [5 + dice.random() * 1e-4 for _ in range(500)],
         "neighbours": [1 + n * 2**-52 for n in range(30)],
     }
-    rows = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in vs], "k string, v double")
+    pairs = [(key, value) for key, values in groups.items() for value in values]
+    rows = spark.createDataFrame(pairs, "k string, v double")
     medians = dict(exact_median(rows, ["k"], "v", sortable_rows).collect())
     assert medians == {key: statistics.median(values) for key, values in groups.items()}
 

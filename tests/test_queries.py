@@ -66,8 +66,8 @@ def expected_cells(folder):
 def expected_extract_audit(folder):
     aliases = dict(derived("FROM header_aliases")(folder))
     loaded = dict(derived("SELECT source_file, count(*) FROM accepted GROUP BY 1")(folder))
-    tracked = f"SELECT source_file, count(*) FROM ({sql.statement('enrich_products')}) WHERE is_tracked"
-    matched = dict(derived(f"{tracked} GROUP BY 1")(folder))
+    tracked = f"FROM ({sql.statement('enrich_products')}) WHERE is_tracked"
+    matched = dict(derived(f"SELECT source_file, count(*) {tracked} GROUP BY 1")(folder))
     for name, content in files_named(folder, "extract_files", ".csv").items():
         headers, *records = raw_files.split_records(content) or [[]]
         fields = [aliases.get(header.strip(), "description") for header in headers]

@@ -56,9 +56,9 @@ def test_headline_figures_follow_the_goods_that_are_asked_for(spark):
 
 
 def test_a_ranking_with_few_suppliers_and_without_the_watched_one(spark):
-    table = annual_partners.ranking_table(yearly(spark, annual(2020, "B", 5, 1), annual(2020, "A", 5)))
+    rows = yearly(spark, annual(2020, "B", 5, 1), annual(2020, "A", 5))
     assert_same_rows(
-        table,
+        annual_partners.ranking_table(rows),
         [
             ("value", 2020, "A", 5, "B", 5, None, None, None, 0),
             ("weight", 2020, "B", 1, "A", 0, None, None, None, 0),
@@ -67,7 +67,8 @@ def test_a_ranking_with_few_suppliers_and_without_the_watched_one(spark):
 
 
 def test_suppliers_are_featured_by_the_last_full_year(spark):
-    rows = yearly(spark, annual(2000, "A", 2), annual(2000, "B", 1), annual(2001, "B", 90, months=3))
+    quarter = annual(2001, "B", 90, months=3)
+    rows = yearly(spark, annual(2000, "A", 2), annual(2000, "B", 1), quarter)
     mix = annual_partners.featured_partner_mix(rows, count=1).where("measure = 'value'")
     assert_same_rows(
         mix.drop("measure", "trade_year"),

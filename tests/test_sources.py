@@ -41,7 +41,8 @@ def test_each_file_is_read_in_its_own_encoding(spark):
 
 def test_only_carriage_returns_and_line_feeds_end_a_line(spark):
     lines = extracts.decoded_lines(files(spark, {"a.csv": b'a\r\n\n"b\rc"\x0c\x1c \n'}))
-    assert_same_rows(lines.select("line_no", "line_text"), enumerate(["a", "", '"b', 'c"\x0c\x1c ']))
+    expected = ["a", "", '"b', 'c"\x0c\x1c ']
+    assert_same_rows(lines.select("line_no", "line_text"), enumerate(expected))
 
 
 def test_the_header_follows_any_preamble(spark):
@@ -50,7 +51,8 @@ def test_the_header_follows_any_preamble(spark):
     headers = ["年月", "b", "c", "d"]
     records = [["1", 'x\n\n"y"', None, " z "], ["2", None, None, None]]
     assert_same_rows(
-        cells, [(r, c, headers[c], cell) for r, row in enumerate(records) for c, cell in enumerate(row)]
+        cells,
+        [(r, c, headers[c], cell) for r, row in enumerate(records) for c, cell in enumerate(row)],
     )
 
 
@@ -77,12 +79,14 @@ def test_every_kind_of_workbook_cell_is_read(spark):
     rows = (
         '<row r="4"><c r="A4" t="s"><v>0</v></c></row>'
         '<row r="5"><c r="A5" t="s"><v>0</v></c><c r="D5" t="s"><v>1</v></c>'
-        '<c r="E5" t="s"><v>2</v></c><c r="F5"><f>1+1</f><v>2.0E0</v></c><c r="AH5"><v>9</v></c></row>'
+        '<c r="E5" t="s"><v>2</v></c><c r="F5"><f>1+1</f><v>2.0E0</v></c>'
+        '<c r="AH5"><v>9</v></c></row>'
         '<row r="6"><c r="B6"><v>1</v></c><c r="D6" s="1"/></row>'
         '<row r="9"><c r="H9" t="inlineStr"><is><t>a &amp; b</t></is></c></row>'
         "<row><c><v>1</v></c><c/><c/><c><v>4</v></c></row>"
     )
-    contents = workbook_contents(files(spark, {"a.xlsx": raw_files.workbook_from_xml(rows, shared)}))
+    book = raw_files.workbook_from_xml(rows, shared)
+    contents = workbook_contents(files(spark, {"a.xlsx": book}))
     assert_same_rows(
         sheet_rows(contents).drop("source_file"),
         [

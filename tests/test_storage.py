@@ -16,8 +16,9 @@ from tests.support.rows import frame, monthly
 
 
 def test_any_text_survives_csv(spark, tmp_path):
-    texts = [None, "", " a ", ",", '"', '""', '\\"', "\r", "a\r\nb\n", "#", "\0", "null", "text", "𠀀"]
-    rows = spark.createDataFrame([(a, b, 1) for a in texts for b in texts], "text string, b string, n int")
+    texts = [None, "", " a ", ",", '"', '""', '\\"', "\r", "a\r\nb\n", "#", "\0", "null", "a", "𠀀"]
+    pairs = [(a, b, 1) for a in texts for b in texts]
+    rows = spark.createDataFrame(pairs, "a string, b string, n int")
     csv_files.write_csv(rows, str(tmp_path))
     assert_same_rows(csv_files.read_csv(spark, str(tmp_path), rows.schema), rows)
 
@@ -37,7 +38,8 @@ def test_the_fact_is_split_by_year_and_sorted_within_files(spark, awkward_dir, t
     assert_same_rows(fact_store.write_fact_table(fact, str(tmp_path)), fact)
 
     parts = list(tmp_path.glob("*/*/*.parquet"))
-    assert {part.parent.name for part in parts} == {f"trade_year={y}" for y in (2019, 2023, 2024, 2025)}
+    folders = {f"trade_year={year}" for year in (2019, 2023, 2024, 2025)}
+    assert {part.parent.name for part in parts} == folders
     for part in parts:
         rows = pq.ParquetFile(part).read().to_pylist()
         keys = [[(row[name] is None, row[name]) for name in fact_store.FACT_ORDER] for row in rows]
@@ -45,7 +47,8 @@ def test_the_fact_is_split_by_year_and_sorted_within_files(spark, awkward_dir, t
 
 
 def test_the_fact_is_loaded_from_parquet_else_csv_else_not_at_all(spark, tmp_path):
-    copy, table = (frame(spark, "monthly_trade", [monthly("2024-01", "I", "010121", "", n)]) for n in (1, 2))
+    copy = frame(spark, "monthly_trade", [monthly("2024-01", "I", "010121", "", 1)])
+    table = frame(spark, "monthly_trade", [monthly("2024-01", "I", "010121", "", 2)])
     folder = str(tmp_path)
     with pytest.raises(FileNotFoundError, match="Run the monthly load first"):
         fact_store.load_fact(spark, folder)
