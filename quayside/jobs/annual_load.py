@@ -13,7 +13,7 @@ from quayside.sinks.tables import replace_table, write_together
 from quayside.sources.files import read_files
 from quayside.sources.tables import read_lookup, table_path
 from quayside.sources.workbooks import workbook_contents
-from quayside.storage import cached, staged
+from quayside.storage import staged
 
 
 @contextmanager
@@ -23,7 +23,7 @@ def opened_workbooks(
     """The workbooks' contents and their rows under ``heading``, each worked out only once."""
     with (
         staged(workbook_contents(files)) as contents,
-        cached(annual_fact.heading_rows(contents, heading)) as matched,
+        staged(annual_fact.heading_rows(contents, heading)) as matched,
     ):
         yield contents, matched
 

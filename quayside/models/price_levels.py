@@ -4,39 +4,54 @@ A supplier's log price in a market (a heading in a year) is taken as the sum of
 a supplier effect. The two are estimated in turn, each as the mean of what the other leaves over.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.codes import heading_of
 from quayside.operators.aggregates import VALUE, WEIGHT, sum_by
 from quayside.operators.filters import with_price
+from quayside.operators.joins import fits_broadcast, join_back
 from quayside.storage import checkpointed
 
 SWEEPS = 20
 SWEEPS_PER_CHECKPOINT = 4
 
 
-def _effects(cells: DataFrame, known: DataFrame, given: str, wanted: str) -> DataFrame:
-    """The effect of each ``wanted``, once the ``known`` effect of each ``given`` is taken out."""
-    left_over = F.col("log_price") - F.col("effect")
-    joined = cells.join(known.hint("shuffle_hash"), given)
-    return joined.groupBy(wanted).agg(F.avg(left_over).alias("effect"))
-
-
-def price_levels(annual: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
-    """Each supplier's ``price_index``, scaled to a geometric mean of 1, and its number of cells."""
+def _cells(annual: DataFrame) -> DataFrame:
+    """The ``log_price`` of each supplier in each market."""
     market = F.concat_ws("/", "trade_year", heading_of("hs_code")).alias("market")
     sums = sum_by(with_price(annual), market, "country", measures=(VALUE, WEIGHT))
-    log_price = (F.log(VALUE) - F.log(WEIGHT)).alias("log_price")
-    cells = checkpointed(sums.select("market", "country", log_price).where("country IS NOT NULL"))
+    return sums.select("market", "country", (F.log(VALUE) - F.log(WEIGHT)).alias("log_price"))
 
-    counts = cells.groupBy("country").agg(F.count("*").alias("cell_count"))
-    suppliers = counts.select("country", F.lit(0.0).alias("effect"))
-    for sweep in range(1, sweeps + 1):
-        markets = _effects(cells, suppliers, given="country", wanted="market")
-        suppliers = _effects(cells, markets, given="market", wanted="country")
-        if sweep % SWEEPS_PER_CHECKPOINT == 0 or sweep == sweeps:
-            suppliers = checkpointed(suppliers)
 
+def price_levels(annual: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
+    """Each supplier's ``price_index``, scaled to a geometric mean of 1, and its number of cells.
+
+    Cells are gathered by supplier, which has at most one per market, and the market effects are
+    brought to them. A sweep then shuffles only partial means, however many suppliers a market has.
+    """
+    cells = checkpointed(_cells(annual)).repartition("country")
+    log_price = F.col("log_price")
+    supplier_effect = F.avg(log_price - F.col("market_effect"))
+    own_effect = supplier_effect.over(Window.partitionBy("country"))
+    market_effect = F.avg(log_price - F.col("effect")).alias("market_effect")
+
+    markets = checkpointed(cells.groupBy("market").agg(F.avg(log_price).alias("market_effect")))
+    are_few = fits_broadcast(markets)
+
+    def with_effects(effects: DataFrame) -> DataFrame:
+        return join_back(cells, F.broadcast(effects) if are_few else effects, ["market"])
+
+    for sweep in range(2, sweeps + 1):
+        explained = with_effects(markets).withColumn("effect", own_effect)
+        markets = explained.groupBy("market").agg(market_effect)
+        if sweep % SWEEPS_PER_CHECKPOINT == 0:
+            markets = checkpointed(markets)
+
+    suppliers = checkpointed(
+        with_effects(markets)
+        .groupBy("country")
+        .agg(F.count("*").alias("cell_count"), supplier_effect.alias("effect"))
+    )
     index = F.exp(F.col("effect") - suppliers.agg(F.avg("effect")).scalar())
-    return counts.join(suppliers, "country").select(*counts.columns, index.alias("price_index"))
+    return suppliers.select("country", "cell_count", index.alias("price_index"))

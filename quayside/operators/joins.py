@@ -10,15 +10,20 @@ from quayside.storage import checkpointed
 BROADCAST_BYTES = 64 * 2**20
 
 
+def fits_broadcast(side: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether ``side`` measures at most ``limit`` bytes as text."""
+    size = side.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
+    return (size or 0) <= limit
+
+
 def broadcast_if_small(side: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a checkpointed ``side`` for broadcast if it measures at most ``limit`` bytes as text.
+    """Mark a checkpointed ``side`` for broadcast if it fits.
 
     Spark takes an aggregate of a large table to be large, and by the time it knows better it has
     shuffled the other side of the join. Measuring first saves that shuffle. A larger ``side`` is
     joined the usual way, with skewed partitions split.
     """
-    size = side.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
-    return F.broadcast(side) if (size or 0) <= limit else side
+    return F.broadcast(side) if fits_broadcast(side, limit) else side
 
 
 def measured(side: DataFrame) -> DataFrame:

@@ -55,8 +55,6 @@ def pivot_years(
     rows: DataFrame, keys: Sequence[str], figure: str, years: Sequence[int], prefix: str = ""
 ) -> DataFrame:
     """One column per year with the sum of ``figure``; null where a year has no rows."""
-    if not years:
-        return rows.select(*keys).distinct()
-    wide = rows.groupBy(*keys).pivot("trade_year", list(years)).agg(F.sum(figure))
-    kind = rows.schema[figure].dataType
-    return wide.select(*keys, *(F.col(str(y)).cast(kind).alias(f"{prefix}{y}") for y in years))
+    kind, year = rows.schema[figure].dataType, F.col("trade_year")
+    sums = [F.sum(F.when(year == y, F.col(figure))).cast(kind).alias(f"{prefix}{y}") for y in years]
+    return rows.groupBy(*keys).agg(*sums) if sums else rows.select(*keys).distinct()

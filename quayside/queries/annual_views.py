@@ -6,7 +6,7 @@ from quayside.defaults import ANNUAL_OTHERS, HEADING, WATCHED_KEYWORD
 from quayside.functions import measures
 from quayside.functions.codes import heading_of
 from quayside.operators.aggregates import VALUE, sum_with_code_list
-from quayside.operators.filters import in_heading, names_partner, with_trade
+from quayside.operators.filters import in_heading, keyed, names_partner, with_trade
 from quayside.operators.ranking import partner_mix, with_stack_offsets
 from quayside.plans import annual_partners
 from quayside.queries.inputs import annual_trade, partner_years
@@ -66,5 +66,5 @@ def append_others_row(spark: SparkSession, data_dir: str) -> DataFrame:
 def stack_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stacked yearly bars for every heading: its ten largest suppliers, then all others."""
     rows = drop_zero_trade(spark, data_dir).withColumn("heading", heading_of("hs_code"))
-    mix = partner_mix(rows, "trade_year", 10, ANNUAL_OTHERS, within=["heading"])
+    mix = partner_mix(keyed(rows, "heading"), "trade_year", 10, ANNUAL_OTHERS, within=["heading"])
     return with_stack_offsets(mix, ["heading", "trade_year"], VALUE)
