@@ -1,6 +1,7 @@
 """Publishing the table behind every chart of the dashboard."""
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial, reduce
@@ -55,11 +56,10 @@ def _summary(fact: DataFrame, goods: Goods) -> DataFrame:
 
 
 def _reports(
-    fact: DataFrame, summary: DataFrame, groups: DataFrame, flags: DataFrame, goods: Goods
+    summary: DataFrame, groups: DataFrame, flags: DataFrame, goods: Goods
 ) -> dict[str, Callable[[], DataFrame]]:
     exports = destinations.battery_exports(summary, goods.export_codes)
     return {
-        "product_partner_mix": partial(suppliers.product_partner_mix, fact, groups),
         "product_scorecard": partial(dependency.product_scorecard, summary, groups),
         "headline_kpis": partial(
             kpis.headline_kpis, summary, goods.export_codes, goods.finished_code
@@ -82,14 +82,16 @@ def publish_dashboard(
 ) -> dict[str, DataFrame]:
     """Replace each report's table under ``output``, and return the tables by name.
 
-    The fact is scanned twice in all. ``build_info`` is written last: its time is that of the latest
-    build that finished.
+    The fact is scanned twice in all, and no table is touched until both scans have succeeded.
+    ``build_info`` is written last: its time is that of the latest build that finished.
     """
     spark = fact.sparkSession
     groups = read_lookup(spark, lookups, "product_groups")
     flags = read_lookup(spark, lookups, "partner_flags")
-    with staged(_summary(fact, goods)) as summary:
-        reports = _reports(fact, summary, groups, flags, goods)
+    scans = [staged(_summary(fact, goods)), staged(suppliers.product_partner_mix(fact, groups))]
+    with ExitStack() as held:
+        summary, mix = write_together(spark, [partial(held.enter_context, scan) for scan in scans])
+        reports = _reports(summary, groups, flags, goods) | {"product_partner_mix": lambda: mix}
 
         def publish(name: str) -> DataFrame:
             return replace_table(reports[name](), f"{output}/{name}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.aggregates import VALUE, focus_share, sum_by
 from quayside.operators.filters import imports, named_partners
+from quayside.operators.joins import join_back
 from quayside.operators.ordering import with_positions
 from quayside.storage import checkpointed
 
@@ -58,11 +59,8 @@ def sourcing_clusters(fact: DataFrame, groups: int = 5, settled: float = 0.98) -
     lanes = checkpointed(sum_by(bought, "hs6", "country", "is_focus"))
     products = focus_share(lanes, "hs6").drop("focus_kusd")
     share = F.col(VALUE).cast("double") / F.col("total_kusd").cast("double")
-    profiles = checkpointed(
-        sum_by(lanes, "hs6", "country")
-        .join(products, "hs6")
-        .select("hs6", "country", share.alias("share"))
-    )
+    totalled = join_back(sum_by(lanes, "hs6", "country"), products, ["hs6"])
+    profiles = checkpointed(totalled.select("hs6", "country", share.alias("share")))
 
     own, least = F.get("squares", "cluster_id"), F.array_min("squares")
     # The margin keeps rounding noise from moving a product back and forth between equal means.

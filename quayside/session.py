@@ -12,6 +12,8 @@ SETTINGS = {
     # the next aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches are small, so a task can hold one per product rather than sort its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Iterative models leave one checkpoint per step; let Spark drop those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows the building of wide plans.

@@ -10,12 +10,12 @@ from quayside.operators.series import periods_in
 from quayside.sinks.tables import clustered, read_like, replace_partitions, replace_table
 
 
-def _publish(like: DataFrame, journal: str, path: str, period: str) -> None:
-    """Copy the partitions in the journal into the table, unless that has been done."""
+def _publish_pending(like: DataFrame, journal: str, path: str, period: str) -> None:
+    """Copy the partitions in the journal into the table, if that is still to be done."""
     spark = like.sparkSession
-    if storage.is_complete(spark, journal) and not storage.exists(spark, f"{journal}/_PUBLISHED"):
-        replace_partitions(read_like(like, journal), path, [period])
-        storage.touch(spark, f"{journal}/_PUBLISHED")
+    if storage.is_flagged(spark, f"{journal}/pending"):
+        replace_partitions(read_like(like, f"{journal}/rows"), path, [period])
+        storage.set_flag(spark, f"{journal}/pending", False)
 
 
 def merge_into(
@@ -35,11 +35,10 @@ def merge_into(
     before it reads the table.
     """
     journal = f"{path}.journal"
-    _publish(changes, journal, path, period)
+    _publish_pending(changes, journal, path, period)
     with storage.cached(changes):
-        stored = changes.limit(0)
-        if storage.exists(changes.sparkSession, path):
-            touched = F.col(period).isin(periods_in(changes, period))
-            stored = read_like(changes, path).where(touched)
-        replace_table(clustered(combine(stored, changes).select(changes.columns), period), journal)
-    _publish(changes, journal, path, period)
+        stored = read_like(changes, path).where(F.col(period).isin(periods_in(changes, period)))
+        merged = combine(stored, changes).select(changes.columns)
+        replace_table(clustered(merged, period), f"{journal}/rows")
+    storage.set_flag(changes.sparkSession, f"{journal}/pending", True)
+    _publish_pending(changes, journal, path, period)

@@ -5,7 +5,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,10 +26,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
+    """Record a yes or a no in the file ``path``. A missing or empty file means no."""
     file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
+    with closing(file_system.create(location, True)) as flag:
+        flag.writeBytes("yes" if raised else "")
+
+
+def is_flagged(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).getLen() > 0
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

@@ -80,13 +80,13 @@ def _as_batch(rows: DataFrame, batch_id: int) -> DataFrame:
 def _set_up(history: DataFrame, path: str) -> None:
     """Start the table at ``path`` with the distinct rows of ``history``, unless that was done."""
     spark, marker = history.sparkSession, f"{path}/_SET_UP"
-    if storage.exists(spark, marker):
+    if storage.is_flagged(spark, marker):
         return
     if any("/batch_id=" not in file for file in read_stored(spark, path, MERGED_FACT).inputFiles()):
         raise ValueError(f"{path} holds a table that is not kept by batch. Use another output.")
     rows = history.select(MONTHLY_FACT.names).distinct()
     replace_partitions(_as_batch(rows, HISTORY_BATCH), path, FACT_PARTITIONS)
-    storage.touch(spark, marker)
+    storage.set_flag(spark, marker, True)
 
 
 def refresh_fact(

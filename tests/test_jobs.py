@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from quayside.cli import main
 from quayside.jobs import dashboard
@@ -71,6 +72,15 @@ def test_every_dashboard_table_equals_its_report(spark, awkward_dir, tmp_path):
     assert build.built_at and build.date_range == "2019-01 – 2025-03"
 
 
+def test_a_fact_that_cannot_be_read_leaves_the_reports_alone(spark, lookups, tmp_path):
+    drop(tmp_path / "fact", {"monthly_trade.parquet": b"made up for the test, and not Parquet"})
+    drop(tmp_path / "out" / "product_partner_mix", {"earlier": b"report"})
+    before = snapshot(tmp_path / "out")
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+        dashboard.run_dashboard(spark, str(tmp_path / "fact"), lookups, str(tmp_path / "out"))
+    assert snapshot(tmp_path / "out") == before
+
+
 def test_the_update_survives_a_stop_and_a_bad_download(spark, lookups, tmp_path, monkeypatch):
     raw, out = drop(tmp_path / "raw", EXTRACTS), tmp_path / "out"
 
