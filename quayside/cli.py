@@ -144,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a path is wrong or nothing could be published."""
+    """Run one command. The exit status is 1 if an option is wrong or nothing could be published."""
     options = vars(_parser().parse_args(argv))
     command, master = options.pop("command"), options.pop("master")
     if command == "list":
@@ -159,7 +159,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, _ = COMMANDS[command]
     try:
         result = job(get_session(master), **options)
-    except (FileNotFoundError, FileExistsError) as error:
+    except (FileNotFoundError, FileExistsError, ValueError) as error:
         log.error("%s", error)
         return 1
     return int(isinstance(result, Outcome) and not result.published)
