@@ -11,7 +11,7 @@ from quayside.functions.codes import heading_of
 from quayside.operators.aggregates import VALUE, WEIGHT, sum_by
 from quayside.operators.filters import with_price
 from quayside.operators.joins import fits_broadcast, join_back
-from quayside.storage import checkpointed
+from quayside.storage import cached, checkpointed
 
 SWEEPS = 20
 SWEEPS_PER_CHECKPOINT = 4
@@ -24,13 +24,8 @@ def _cells(annual: DataFrame) -> DataFrame:
     return sums.select("market", "country", (F.log(VALUE) - F.log(WEIGHT)).alias("log_price"))
 
 
-def price_levels(annual: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
-    """Each supplier's ``price_index``, scaled to a geometric mean of 1, and its number of cells.
-
-    Cells are gathered by supplier, which has at most one per market, and the market effects are
-    brought to them. A sweep then shuffles only partial means, however many suppliers a market has.
-    """
-    cells = checkpointed(_cells(annual)).repartition("country")
+def _supplier_effects(cells: DataFrame, sweeps: int) -> DataFrame:
+    """Each supplier's ``effect`` after ``sweeps`` turns, starting from supplier effects of 0."""
     log_price = F.col("log_price")
     supplier_effect = F.avg(log_price - F.col("market_effect"))
     own_effect = supplier_effect.over(Window.partitionBy("country"))
@@ -40,18 +35,31 @@ def price_levels(annual: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     are_few = fits_broadcast(markets)
 
     def with_effects(effects: DataFrame) -> DataFrame:
-        return join_back(cells, F.broadcast(effects) if are_few else effects, ["market"])
+        if are_few:
+            return cells.join(F.broadcast(effects), "market")
+        return join_back(cells, effects, ["market"])
 
     for sweep in range(2, sweeps + 1):
         explained = with_effects(markets).withColumn("effect", own_effect)
         markets = explained.groupBy("market").agg(market_effect)
         if sweep % SWEEPS_PER_CHECKPOINT == 0:
             markets = checkpointed(markets)
-
-    suppliers = checkpointed(
+    return checkpointed(
         with_effects(markets)
         .groupBy("country")
         .agg(F.count("*").alias("cell_count"), supplier_effect.alias("effect"))
     )
+
+
+def price_levels(annual: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
+    """Each supplier's ``price_index``, scaled to a geometric mean of 1, and its number of cells.
+
+    Cells are gathered once by supplier, which has at most one per market, and the market effects
+    are brought to them. A sweep shuffles only partial means, however many suppliers a market has.
+    """
+    cells = checkpointed(_cells(annual))
+    by_supplier = cells.repartition(max(cells.rdd.getNumPartitions(), 1), "country")
+    with cached(by_supplier.sortWithinPartitions("country")) as gathered:
+        suppliers = _supplier_effects(gathered, sweeps)
     index = F.exp(F.col("effect") - suppliers.agg(F.avg("effect")).scalar())
     return suppliers.select("country", "cell_count", index.alias("price_index"))

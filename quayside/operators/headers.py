@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import WHITE_SPACE, strip
+from quayside.operators.joins import join_back
 
 # The standard fields, each with its letter in a layout.
 FIELDS = {
@@ -40,6 +41,7 @@ def _layout_by_join(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     letters = aliases.where(F.col("field_name").isin(*FIELDS)).replace(FIELDS, subset="field_name")
     columns = (
         rows.select("headers")
+        .dropna()
         .distinct()
         .select("headers", F.posexplode_outer("headers").alias("at", "header_text"))
         .withColumn("header_text", strip("header_text"))
@@ -47,7 +49,8 @@ def _layout_by_join(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     )
     lettered = F.struct("at", F.coalesce("field_name", F.lit(IGNORED)).alias("letter"))
     layout = F.array_join(F.sort_array(F.collect_list(lettered))["letter"], "")
-    return rows.join(columns.groupBy("headers").agg(layout.alias("layout")), "headers", "left")
+    layouts = columns.groupBy("headers").agg(layout.alias("layout"))
+    return join_back(rows, layouts, ["headers"], "left")
 
 
 def with_layout(rows: DataFrame, aliases: DataFrame) -> DataFrame:

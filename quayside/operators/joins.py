@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from quayside.storage import checkpointed
 
 BROADCAST_BYTES = 64 * 2**20
+ROW_OVERHEAD_BYTES = 64
 
 
 def fits_broadcast(side: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
-    """Whether ``side`` measures at most ``limit`` bytes as text."""
-    size = side.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
-    return (size or 0) <= limit
+    """Whether a hash table of ``side`` would take about ``limit`` bytes or less."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
+    return (side.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def broadcast_if_small(side: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quayside.defaults import MONTHLY_OTHERS, UNKNOWN
 from quayside.functions.display import partner_label
 from quayside.functions.text import strip
+from quayside.operators.joins import join_back
 from quayside.operators.ordering import numbered
 
 PRODUCT_ATTRIBUTES = ("category", "tw_name", "en_name", "tw_10digit", "note")
@@ -51,7 +52,7 @@ def keep_tracked(rows: DataFrame, groups: DataFrame) -> DataFrame:
 def with_product_labels(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Add ``is_tracked``, ``category`` and both names. An untracked code is its own name."""
     labels = _products(groups).select("hs6", F.struct(*PRODUCT_ATTRIBUTES[:3]).alias("listed"))
-    return rows.join(labels, "hs6", "left").select(
+    return join_back(rows, labels, ["hs6"], "left").select(
         *rows.columns,
         F.col("listed").isNotNull().alias("is_tracked"),
         F.nvl2("listed", "listed.category", F.lit(UNKNOWN)).alias("category"),

@@ -9,8 +9,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from quayside.models import forecast, net_weight, rerouting, sourcing_clusters
+from quayside.models import forecast, net_weight, price_levels, rerouting, sourcing_clusters
 from quayside.queries import estimates, sql, stored_fact, supply_risk
+from quayside.queries.inputs import annual_trade
 from tests.support.compare import assert_same_rows, connect
 from tests.support.rows import FOCUS, LOOKUPS, annual, frame, monthly, record, write_tables
 
@@ -67,6 +68,15 @@ def test_price_levels_equal_a_fit_in_memory(spark, folder):
     assert_same_rows(estimates.partner_price_levels(spark, folder), expected)
 
 
+def test_price_levels_are_the_same_if_markets_are_too_many_to_broadcast(
+    spark, awkward_dir, monkeypatch
+):
+    rows = annual_trade(spark, awkward_dir)
+    broadcast = price_levels.price_levels(rows, sweeps=3)
+    monkeypatch.setattr(price_levels, "fits_broadcast", lambda _: False)
+    assert_same_rows(price_levels.price_levels(rows, sweeps=3), broadcast)
+
+
 def test_clusters_are_settled_and_tighter_than_slices_by_focus_share(spark, folder):
     lanes = connect(folder).sql(
         "SELECT hs6, country, sum(value_kusd)::DOUBLE AS amount FROM monthly_trade "

@@ -67,9 +67,10 @@ def test_components_span_long_chains_and_large_hubs(spark):
 )
 def test_a_long_alias_table_is_joined_with_the_same_result(spark, awkward_dir, harmonize, table):
     unused = [{"header_text": f"h{n}", "field_name": "hs6"} for n in range(INLINE_ALIASES)]
+    rows = read_table(spark, awkward_dir, table)
+    shown = ["source_file", "row_idx", *FIELDS, F.isnull("layout"), present_fields()]
     inlined, joined = (
-        harmonize(read_table(spark, awkward_dir, table), frame(spark, "header_aliases", aliases))
-        .select("source_file", "row_idx", *FIELDS, present_fields(), is_ambiguous())
+        harmonize(rows, frame(spark, "header_aliases", aliases)).select(*shown, is_ambiguous())
         for aliases in (ALIASES, ALIASES + unused)
     )
     assert "Join" in plan_of(joined) and "Join" not in plan_of(inlined)

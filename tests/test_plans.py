@@ -5,7 +5,7 @@ import re
 import pytest
 
 from quayside.queries import annual, dashboard, extracts, supply_risk, workbooks
-from tests.support.compare import plan_of
+from tests.support.compare import assert_same_rows, plan_of
 
 SINGLE_PASS = [
     dashboard.top_product_trend,
@@ -69,3 +69,15 @@ def test_filters_and_the_trailing_window_reach_the_scan(spark, small_dir):
     assert "GreaterThanOrEqual(trade_date" in pushed
     columns = re.findall(r"(\w+):", re.search("ReadSchema: (.*)", plan)[1])
     assert columns == ["trade_date", "direction", "hs6", "country", "value_kusd"]
+
+
+@pytest.mark.parametrize(
+    "query", [annual.rank_in_period, annual.partner_name_groups, supply_risk.unit_value_outliers]
+)
+def test_a_result_outlives_all_that_executors_hold(spark, small_dir, query):
+    result = query(spark, small_dir)
+    before = result.collect()
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert spark._jsc.getPersistentRDDs().isEmpty()
+    assert_same_rows(result, before)
