@@ -37,7 +37,7 @@ def period_from_cells(year: Column | str, month: Column | str) -> Column:
 
 def period_from_year_month(text: Column | str) -> Column:
     """The period in ``YYYYMM``."""
-    return period_from_cells(F.substring(text, 1, 4), F.substring(text, 5, 2))
+    return F.overlay(F.substring(text, 1, 6), F.lit("/"), 5, 0)
 
 
 def period_from_date(text: Column | str) -> Column:

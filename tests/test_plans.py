@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from quayside.queries import annual, dashboard, extracts, supply_risk, workbooks
+from quayside.queries import annual, dashboard, extracts, inputs, supply_risk, workbooks
 from tests.support.compare import assert_same_rows, plan_of
 
 SINGLE_PASS = [
@@ -53,7 +53,7 @@ def test_records_are_cleaned_without_a_shuffle(spark, small_dir, query):
     assert "Exchange" not in plan_of(query(spark, small_dir))
 
 
-@pytest.mark.parametrize("query", ROW_BY_ROW + OTHERS)
+@pytest.mark.parametrize("query", [*ROW_BY_ROW, *OTHERS, inputs.screened_files])
 def test_generated_methods_are_short_enough_for_the_jvm_to_compile(
     spark, small_dir, configure, query
 ):
