@@ -5,6 +5,8 @@ works on all that the stage before it kept. All but the last return the columns
 Nulls, repeated rows and empty tables are treated as each stage's operator says.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,15 +61,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir`` and return the packed pieces.
 
-    Each stage's result is a Parquet table in ``output``, by default a new folder under
-    ``spark.checkpoint.dir``. Given the ``output`` of a run that was stopped, this goes on after the
-    last stage that was finished.
+    Each stage's result is the Parquet table ``<output>/<stage>/<attempt>``. By default ``output``
+    is a new folder under ``spark.checkpoint.dir``. Given that of a run that was stopped, this goes
+    on after the last stage that was finished.
     """
     output = output or storage.new_workspace(spark, "corpus")
     docs = queries.read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        path = f"{output}/{name}"
-        if not storage.is_complete(spark, path):
-            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
+        for path in (f"{output}/{name}/{attempt}" for attempt in count(1)):
+            if storage.is_complete(spark, path):
+                break
+            if not storage.exists(spark, path):
+                stage(spark, docs, sf_dir).write.parquet(path)
+                break
         docs = spark.read.parquet(path)
     return docs

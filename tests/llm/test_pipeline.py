@@ -13,13 +13,15 @@ NAMES = [name for name, _ in corpus_pipeline.STAGES]
 @pytest.fixture(scope="module")
 def output(spark, data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
+    # What a run that stopped in its first stage leaves behind.
+    (folder / NAMES[0] / "1" / "_temporary").mkdir(parents=True)
     corpus_pipeline.run(spark, data_dir, str(folder))
     return folder
 
 
 @pytest.fixture(scope="module")
 def tables(spark, output):
-    return [spark.read.parquet(str(output / name)).collect() for name in NAMES]
+    return [spark.read.parquet(str(max((output / name).iterdir()))).collect() for name in NAMES]
 
 
 def test_all_stages_but_the_last_keep_the_columns(tables, corpus):
