@@ -55,6 +55,10 @@ ANNUAL_FACT = struct_of(
 
 RAW_FILES = struct_of(file_name=TEXT, arrived_at=TimestampType(), file_bytes=BinaryType())
 
+LISTED_FILES = struct_of(
+    file_name=TEXT, arrived_at=TimestampType(), length=LongType(), folder_uri=TEXT, path=TEXT
+)
+
 EXTRACT_ROWS = struct_of(
     source_file=TEXT,
     row_idx=LongType(),

@@ -8,7 +8,9 @@ import codecs
 import csv
 import io
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import batched, chain, islice
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from quayside.functions.text import strip
 from quayside.schemas import TEXT, struct_of
-from quayside.sources.files import BLOCK_ITEMS, EXTRACT_SUFFIX, named, size_of, spread, unpack
+from quayside.sources.files import BLOCK_ITEMS, EXTRACT_SUFFIX, READ_BYTES, named, spread, unpack
 
 # The encodings that the customs office has used, in the order in which they are tried.
 ENCODINGS = ("cp950", "big5hkscs", "utf-8")
@@ -25,7 +27,8 @@ ENCODINGS = ("cp950", "big5hkscs", "utf-8")
 HEADER_KEYWORDS = ("貨品號列", "稅則號別", "進出口別", "年份", "年月")
 HEADER_COMMAS = 3
 
-LONG_FILE_BYTES = 2**20
+# The most records that a task holds back until it knows that their file is well formed.
+HELD_RECORDS = 200_000
 
 LINE_BLOCKS = struct_of(source_file=TEXT, encoding=TEXT, first=LongType(), lines=ArrayType(TEXT))
 RECORD_BLOCKS = struct_of(
@@ -33,56 +36,84 @@ RECORD_BLOCKS = struct_of(
 )
 
 
-def _detect_encoding(content: bytes) -> str:
+class MalformedExtract(ValueError):
+    """A file without a header, with a record longer than it, or with a quote that is not closed."""
+
+
+def _detect_encoding(file: BinaryIO) -> str:
     """The first encoding that fits the whole file. A byte-order mark is believed before all."""
-    marked = ("utf-8-sig",) if content.startswith(codecs.BOM_UTF8) else ()
+    marked = ("utf-8-sig",) if file.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8 else ()
     for encoding in marked + ENCODINGS:
+        decoder = codecs.getincrementaldecoder(encoding)()
+        file.seek(0)
         try:
-            content.decode(encoding)
+            while piece := file.read(READ_BYTES):
+                decoder.decode(piece)
+            decoder.decode(b"", final=True)
         except UnicodeDecodeError:
             continue
         return encoding
     return f"{ENCODINGS[0]}-replace"
 
 
-def _lines(content: bytes, encoding: str) -> Iterator[str]:
-    """The lines of a file, each line ending read as a line feed."""
-    codec = encoding.removesuffix("-replace")
-    return io.TextIOWrapper(io.BytesIO(content), codec, errors="replace", newline=None)
+@contextmanager
+def _lines(file: BinaryIO, encoding: str) -> Iterator[Iterator[str]]:
+    """The lines of a file from its start, each line ending read as a line feed."""
+    file.seek(0)
+    text = io.TextIOWrapper(file, encoding.removesuffix("-replace"), errors="replace", newline=None)
+    try:
+        yield text
+    finally:
+        text.detach()
 
 
-def _line_blocks(content: bytes) -> Iterator[tuple]:
-    encoding = _detect_encoding(content)
-    for number, lines in enumerate(batched(_lines(content, encoding), BLOCK_ITEMS)):
-        yield encoding, number * BLOCK_ITEMS, [line.removesuffix("\n") for line in lines]
+def _line_blocks(file: BinaryIO) -> Iterator[tuple]:
+    encoding = _detect_encoding(file)
+    with _lines(file, encoding) as lines:
+        for number, block in enumerate(batched(lines, BLOCK_ITEMS)):
+            yield encoding, number * BLOCK_ITEMS, [line.removesuffix("\n") for line in block]
 
 
 def _is_header(line: str) -> bool:
     return line.count(",") >= HEADER_COMMAS and any(word in line for word in HEADER_KEYWORDS)
 
 
-def _is_well_formed(lines: Iterator[str]) -> bool:
-    """Whether there is a header, no record is longer than it, and every quote is closed."""
-    width, record = 0, []
-    # The added blank line comes out as an empty record unless an open quote swallows it.
-    for record in csv.reader(chain(lines, ["\n"])):
-        width = width or len(record)
-        if len(record) > width:
-            return False
-    return width > 0 and not record
+def _records(file: BinaryIO, encoding: str) -> Iterator[list[str | None]]:
+    """The header, then each record with null for an empty cell."""
+    csv.field_size_limit(2**31 - 1)
+    with _lines(file, encoding) as lines:
+        preamble = next((number for number, line in enumerate(lines) if _is_header(line)), 0)
+    width = 0
+    with _lines(file, encoding) as lines:
+        # The added blank line comes out as an empty record unless an open quote swallows it.
+        for record in csv.reader(chain(islice(lines, preamble, None), ["\n"])):
+            if len(record) > width > 0:
+                raise MalformedExtract
+            if record:
+                yield [cell or None for cell in record] if width else record
+                width = width or len(record)
+    if record or not width:
+        raise MalformedExtract
+
+
+def _checked_records(file: BinaryIO) -> Iterator[list[str | None]]:
+    """The :func:`_records` of a file that was read to its end, so none has to be taken back.
+
+    Only a file with more records than a task holds is split a second time.
+    """
+    encoding = _detect_encoding(file)
+    records = _records(file, encoding)
+    held = list(islice(records, HELD_RECORDS))
+    return _records(file, encoding) if sum(1 for _ in records) else iter(held)
 
 
-def _record_blocks(content: bytes) -> Iterator[tuple]:
-    """Blocks of a file's records. It is checked first, so that none has to be taken back."""
-    csv.field_size_limit(2**31 - 1)
-    encoding = _detect_encoding(content)
-    preamble = next((n for n, line in enumerate(_lines(content, encoding)) if _is_header(line)), 0)
-    if not _is_well_formed(islice(_lines(content, encoding), preamble, None)):
+def _record_blocks(file: BinaryIO) -> Iterator[tuple]:
+    try:
+        records = _checked_records(file)
+    except (MalformedExtract, csv.Error):
         yield None, 0, []
         return
-    split = filter(None, csv.reader(islice(_lines(content, encoding), preamble, None)))
-    headers = next(split)
-    records = ([cell or None for cell in record] for record in split)
+    headers = next(records)
     yield headers, 0, list(islice(records, BLOCK_ITEMS))
     for number, block in enumerate(batched(records, BLOCK_ITEMS), start=1):
         yield headers, number * BLOCK_ITEMS, block
@@ -98,19 +129,17 @@ def decoded_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def record_blocks(files: DataFrame, long_file_bytes: int = LONG_FILE_BYTES) -> DataFrame:
+def record_blocks(files: DataFrame) -> DataFrame:
     """At least one block per extract: its ``headers`` and some ``records``, from row ``first`` on.
 
     A malformed or blank file has one block with null ``headers``. Work that depends only on the
     headers is cheaper here than after :func:`explode_records`.
 
     One task has to split a file, but cleaning its records costs several times as much. The blocks
-    of long files are therefore dealt out over the cluster; all others stay where they were read.
+    are therefore dealt out over the cluster.
     """
-    extracts, is_long = named(files, EXTRACT_SUFFIX), size_of(files) > long_file_bytes
-    short = unpack(spread(extracts.where(~is_long)), _record_blocks, RECORD_BLOCKS)
-    long = unpack(extracts.where(is_long), _record_blocks, RECORD_BLOCKS)
-    return short.union(long.repartition("source_file", "first"))
+    blocks = unpack(spread(named(files, EXTRACT_SUFFIX)), _record_blocks, RECORD_BLOCKS)
+    return blocks.repartition("source_file", "first")
 
 
 def explode_records(blocks: DataFrame) -> DataFrame:

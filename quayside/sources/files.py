@@ -1,15 +1,23 @@
-"""Raw downloads as rows of ``file_name, arrived_at, file_bytes``."""
+"""Raw downloads as rows of ``file_name`` and ``arrived_at``.
 
+A table of files has each one's content in ``file_bytes``. The listing of a folder has its ``length``
+and ``path`` instead, and the task that needs a file opens it.
+"""
+
+import io
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
+from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside import storage
-from quayside.schemas import RAW_FILES
+from quayside.schemas import LISTED_FILES, RAW_FILES
 
 EXTRACT_SUFFIX = ".csv"
 WORKBOOK_SUFFIX = ".xlsx"
@@ -18,32 +26,36 @@ WORKBOOK_SUFFIX = ".xlsx"
 BLOCK_ITEMS = 1_000
 BATCH_ITEMS = 10_000
 
+READ_BYTES = 2**20
+TASK_BYTES = 2**27
+
 
 def is_file_table(location: str) -> bool:
     """Whether ``location`` is a Parquet table of files rather than a folder of them."""
     return location.rstrip("/").endswith(".parquet")
 
 
-def from_binary_files(listing: DataFrame) -> DataFrame:
-    """Bring the rows of Spark's ``binaryFile`` source into the layout of a file table."""
-    return listing.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("arrived_at"),
-        F.col("content").alias("file_bytes"),
-        "length",
-    )
+def _list_folder(spark: SparkSession, location: str) -> DataFrame:
+    """Spark's own listing would pass over empty files and names that start with ``_`` or ``.``."""
+    folder_uri = storage.uri(spark, location)
+    file_system, folder = FileSystem.from_uri(folder_uri)
+    wanted = [folder] if storage.is_file(spark, location) else FileSelector(folder)
+    found = [
+        dict(zip(LISTED_FILES.names, (file.base_name, file.mtime, file.size, folder_uri, file.path)))
+        for file in file_system.get_file_info(wanted)
+        if file.is_file
+    ]
+    listing = spark.createDataFrame(pa.Table.from_pylist(found, to_arrow_schema(LISTED_FILES)))
+    return listing.repartition(sum(file["length"] for file in found) // TASK_BYTES + 1)
 
 
 def read_files(spark: SparkSession, location: str) -> DataFrame:
-    """The files in a folder, or in a ``.parquet`` table into which many small files were packed.
-
-    In a folder, Spark passes over empty files and those whose name starts with ``_`` or ``.``.
-    """
+    """Every file in a folder, or in a ``.parquet`` table into which many small files were packed."""
     if not storage.exists(spark, location):
         raise FileNotFoundError(f"There are no downloads at {location}.")
     if is_file_table(location):
         return spark.read.schema(RAW_FILES).parquet(location)
-    return from_binary_files(spark.read.format("binaryFile").load(location))
+    return _list_folder(spark, location)
 
 
 def named(files: DataFrame, suffix: str) -> DataFrame:
@@ -65,10 +77,24 @@ def spread(files: DataFrame) -> DataFrame:
     return files if files.rdd.getNumPartitions() > cores else files.repartition(cores, "file_name")
 
 
+def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]:
+    """The name and content of each file. One in a folder is read piecemeal, whatever its size."""
+    locate = cache(FileSystem.from_uri)
+    for batch in batches:
+        for number in range(len(batch)):
+            [row] = batch.slice(number, 1).to_pylist()
+            if "file_bytes" in row:
+                yield row["file_name"], io.BytesIO(row["file_bytes"])
+                continue
+            file_system, _ = locate(row["folder_uri"])
+            with io.BufferedReader(file_system.open_input_file(row["path"]), READ_BYTES) as file:
+                yield row["file_name"], file
+
+
 def unpack(
-    files: DataFrame, read_blocks: Callable[[bytes], Iterable[tuple]], schema: StructType
+    files: DataFrame, read_blocks: Callable[[BinaryIO], Iterable[tuple]], schema: StructType
 ) -> DataFrame:
-    """Run ``read_blocks`` on the content of every file, in tasks.
+    """Run ``read_blocks`` on every file, in tasks.
 
     It yields tuples that end in a list of at most ``BLOCK_ITEMS`` items. Each becomes a row of
     ``schema``, behind the name of its file.
@@ -81,15 +107,14 @@ def unpack(
 
     def read_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, items = [], 0
-        for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
-                for block in read_blocks(content.as_py()):
-                    rows.append((name, *block))
-                    items += 1 + len(block[-1])
-                    if items >= BATCH_ITEMS:
-                        yield as_batch(rows)
-                        rows, items = [], 0
+        for name, file in _opened(batches):
+            for block in read_blocks(file):
+                rows.append((name, *block))
+                items += 1 + len(block[-1])
+                if items >= BATCH_ITEMS:
+                    yield as_batch(rows)
+                    rows, items = [], 0
         if rows:
             yield as_batch(rows)
 
-    return files.select("file_name", "file_bytes").mapInArrow(read_partition, schema)
+    return files.drop("arrived_at").mapInArrow(read_partition, schema)

@@ -1,12 +1,12 @@
 """Annual XLSX workbooks. Spark has no reader for them, so tasks pull out the columns in use."""
 
-import io
 import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterator
 from itertools import batched
 from string import digits
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,9 @@ from quayside.sources.files import BLOCK_ITEMS, WORKBOOK_SUFFIX, named, spread,
 HEADER_ROWS = 4
 COLUMNS = ("A", "D", "E", "F", "H")
 
+# The format ends a sheet at this row.
+LAST_ROW = 1_048_576
+
 ROW_BLOCKS = struct_of(
     source_file=TEXT, is_readable=BooleanType(), rows=ArrayType(StructType(SHEET_ROWS.fields[1:]))
 )
@@ -86,17 +89,19 @@ def _first_sheet_rows(book: zipfile.ZipFile) -> Iterator[tuple]:
     number = 0
     for row in _elements(book, parts[link_id], f"{ns}row"):
         number = int(row.get("r", number + 1))
+        if number > LAST_ROW:
+            raise ValueError(f"No sheet has a row {number}.")
         if number > HEADER_ROWS and any(cells := _cells(row, ns, shared)):
             yield number - HEADER_ROWS - 1, *cells
 
 
-def _row_blocks(content: bytes) -> Iterator[tuple]:
+def _row_blocks(file: BinaryIO) -> Iterator[tuple]:
     """Blocks of a workbook's rows, given out only once the sheet has been read to its end.
 
-    The format ends a sheet at 1,048,576 rows, which bounds what a task holds.
+    ``LAST_ROW`` bounds what a task holds.
     """
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as book:
+        with zipfile.ZipFile(file) as book:
             rows = list(_first_sheet_rows(book))
     except _DAMAGE:
         yield False, []

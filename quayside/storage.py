@@ -1,11 +1,13 @@
 """Paths on the cluster's shared file system, and intermediate results that outlive an executor."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +19,10 @@ def _locate(spark: SparkSession, path: str):
 
 
 def uri(spark: SparkSession, path: str) -> str:
-    """``path`` with its file system spelled out, so that it means the same outside Spark."""
+    """``path`` with its file system spelled out, so that it means the same to PyArrow."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    spelled = file_system.makeQualified(location).toUri().toString()
+    return re.sub("^s3a:", "s3:", quote(spelled, safe="/:@%"))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -32,6 +35,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything in ``folder`` matches the glob ``pattern``."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    return bool(file_system.globStatus(location))
+
+
 def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
     """Record a yes or a no in the file ``path``. A missing or empty file means no."""
     file_system, location = _locate(spark, path)

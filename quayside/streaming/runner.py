@@ -3,12 +3,14 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from quayside import storage
-from quayside.schemas import RAW_FILES
-from quayside.sources.files import from_binary_files, is_file_table
+from quayside.schemas import LISTED_FILES, RAW_FILES
+from quayside.sinks.tables import read_stored
+from quayside.sources.files import is_file_table, read_files
 
 # A long backlog is taken in steps of this size, so a stop loses at most one step.
 BATCH_BYTES = 2**40
@@ -17,7 +19,6 @@ BATCH_BYTES = 2**40
 MAX_FILE_AGE = "36500d"
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
-BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
 def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
@@ -34,12 +35,24 @@ def stream_table(
     return _reader(spark, batch_bytes).schema(schema).parquet(path)
 
 
-def stream_files(spark: SparkSession, location: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The files that arrive in a folder or in a ``.parquet`` table of files."""
+def stream_files(
+    spark: SparkSession, location: str, output: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The files that have arrived in a folder or in a ``.parquet`` table of files.
+
+    Spark would not see every file of a folder. Its new files are therefore added to the table
+    ``<output>/listed_files``, about ``batch_bytes`` of them to a part, and that table is streamed.
+    """
     if is_file_table(location):
         return stream_table(spark, location, RAW_FILES, batch_bytes)
-    reader = _reader(spark, batch_bytes).format("binaryFile").schema(BINARY_FILES)
-    return from_binary_files(reader.load(location))
+    path = f"{output}/listed_files"
+    listed = read_stored(spark, path, LISTED_FILES)
+    new = storage.checkpointed(read_files(spark, location).join(listed, "file_name", "anti"))
+    count, size = new.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
+    if count or not storage.exists(spark, path):
+        new.repartition(min(size // batch_bytes, count) + 1).write.mode("append").parquet(path)
+    reader = spark.readStream.options(maxFilesPerTrigger=1, maxFileAge=MAX_FILE_AGE)
+    return reader.schema(LISTED_FILES).parquet(path)
 
 
 def no_rows(stream: DataFrame) -> DataFrame:

@@ -62,6 +62,11 @@ def test_generated_methods_are_short_enough_for_the_jvm_to_compile(
     assert max(map(int, sizes)) < 8000
 
 
+@pytest.mark.parametrize("query", [inputs.screened_files, extracts.ingest_preamble_csv])
+def test_raw_extracts_are_scanned_once(spark, small_dir, query):
+    assert len(re.findall("ReadSchema: .*file_bytes", plan_of(query(spark, small_dir)))) == 1
+
+
 def test_filters_and_the_trailing_window_reach_the_scan(spark, small_dir):
     plan = plan_of(dashboard.kpi_top_destination(spark, small_dir))
     pushed = re.search("PushedFilters: (.*)", plan)[1]

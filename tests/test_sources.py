@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.sources import extracts
 from quayside.sources.files import BLOCK_ITEMS, read_files
@@ -62,10 +63,13 @@ def test_a_malformed_file_gives_nothing_and_stops_nothing(spark):
     assert_same_rows(extracts.extract_cells(files(spark, contents)), [("good.csv", 0, 0, "a", "1")])
 
 
-def test_a_long_file_is_numbered_throughout_and_dealt_out(spark):
+def test_a_long_file_is_numbered_throughout_and_dealt_out(spark, monkeypatch, configure):
+    monkeypatch.setattr(extracts, "HELD_RECORDS", 100)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     count, long_cell = 12 * BLOCK_ITEMS + 5, "x" * 200_000
     content = "\n".join(["n,text", *map(str, range(count)), f"{count},{long_cell}"]).encode()
-    blocks = extracts.record_blocks(files(spark, {"a.csv": content}), long_file_bytes=1000)
+    blocks = extracts.record_blocks(files(spark, {"a.csv": content}))
+    assert blocks.select(F.spark_partition_id()).distinct().count() > 1
     records = extracts.explode_records(blocks).select("row_idx", "values")
     expected = [(n, [str(n)]) for n in range(count)] + [(count, [str(count), long_cell])]
     assert_same_rows(records, expected)
@@ -104,6 +108,7 @@ def test_a_damaged_workbook_gives_no_rows_at_all(spark):
         "cut": good[:-30],
         "flipped": good.replace(b"PK\x03\x04", b"PK\x03\x05"),
         "broken late": raw_files.workbook_from_xml(f"{first}<row>"),
+        "endless": raw_files.workbook_from_xml(f'<row r="{2**70}"><c><v>1</v></c></row>'),
         "dangling": raw_files.workbook_from_xml(f'{first}<row><c t="s"><v>7</v></c></row>'),
     }
     books = {**damaged, "good": good, "blank": raw_files.workbook()}
@@ -115,11 +120,22 @@ def test_a_damaged_workbook_gives_no_rows_at_all(spark):
     )
 
 
-def test_a_folder_is_read_with_its_file_names_as_spelled(spark, tmp_path):
-    names = ["12 month_2024.xlsx", "100% 進口 [1].csv"]
-    raw_files.drop(tmp_path / "older", {"below.csv": b"x"})
-    listed = read_files(spark, raw_files.drop(tmp_path, dict.fromkeys(names, b"x")))
-    assert_same_rows(listed.select("file_name", "file_bytes"), [(name, b"x") for name in names])
+def test_every_file_of_a_folder_is_read_under_its_name_as_spelled(spark, tmp_path):
+    names, folder = ["12 month.csv", "100% 進口 [1].csv", "_I.csv", ".a:b.csv"], tmp_path / "5% 下載"
+    raw_files.drop(folder / "older.csv", {"below.csv": b"x"})
+    listed = read_files(spark, raw_files.drop(folder, dict.fromkeys(names, b"x") | {"empty": b""}))
+    assert_same_rows(listed.select("file_name", "length"), [*zip(names, [1] * 4), ("empty", 0)])
+    lines = extracts.decoded_lines(listed).select("source_file", "line_text")
+    assert_same_rows(lines, [(name, "x") for name in names])
+
+
+def test_a_file_may_be_larger_than_a_cell_of_a_table(spark, tmp_path):
+    # The file is sparse: a hole of 3 GB that takes no room, and then the workbook.
+    with open(tmp_path / "large.xlsx", "wb") as file:
+        file.seek(3 * 2**30)
+        file.write(raw_files.workbook(("Китай",)))
+    rows = sheet_rows(workbook_contents(read_files(spark, str(tmp_path))))
+    assert_same_rows(rows.select("country_raw"), [("Китай",)])
 
 
 def test_hand_kept_tables_may_be_json_or_csv(spark, tmp_path):
