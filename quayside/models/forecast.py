@@ -1,7 +1,8 @@
 """Forecasts of each product's monthly imports, from its own level, trend and season.
 
 The model works on capped square roots, so that one large shipment does not carry a forecast away.
-It is fitted with windows over a product's months, whose number the calendar bounds.
+Trend and season are shrunk as far as the evidence for them is weak, so a short history has little of
+either. It is fitted with windows over a product's months, whose number the calendar bounds.
 """
 
 import math
@@ -16,22 +17,24 @@ from quayside.operators.filters import imports, latest_month
 from quayside.operators.series import fill_months
 
 HORIZON = 6
+SPIKE_FACTOR = 1.5
 
 # How much of its weight a month keeps as it grows one month older.
 LEVEL_DECAY = 0.92
 TREND_DECAY = 0.97
 
-# A month's root counts as at most this many times what is usual for the product.
-SPIKE_FACTOR = 1.5
-
-# A shorter history has neither trend nor season.
-SEASON_MONTHS = 24
+# By about what share of its level a product's root is expected to rise or fall in a month.
+TREND_PRIOR = 0.004
 
 # Waves of one to six cycles a year can draw any seasonal shape. Each is shrunk towards nothing, and
 # vanishes unless its power is this many times what noise alone would give it.
 WAVES = range(1, 7)
 NOISE_MARGIN = 2.5
 
+# The waves can trace twelve months exactly, so only further months tell how much is noise. To those
+# are added this many in which all of it is.
+NOISE_PRIOR_MONTHS = 6
+
 
 def monthly_imports(fact: DataFrame) -> DataFrame:
     """The series that are forecast."""
@@ -42,12 +45,12 @@ def _product_sum(term: Column) -> Column:
     return F.sum(term).over(Window.partitionBy("hs6"))
 
 
-def _without_spikes(months: DataFrame) -> DataFrame:
+def _without_spikes(months: DataFrame, spike_factor: float) -> DataFrame:
     """Cap ``root`` where it is far above both the year around it and its month in other years."""
     around = Window.partitionBy("hs6").orderBy("trade_date").rowsBetween(-6, 6)
     same_month = Window.partitionBy("hs6", F.month("trade_date"))
     usual = F.greatest(*(F.percentile_approx("root", 0.5).over(w) for w in (around, same_month)))
-    return months.withColumn("cap", usual * SPIKE_FACTOR).withColumn(
+    return months.withColumn("cap", usual * spike_factor).withColumn(
         "root", F.when(F.col("root") > F.col("cap"), F.col("cap")).otherwise(F.col("root"))
     )
 
@@ -64,6 +67,7 @@ def _with_season(months: DataFrame) -> DataFrame:
     swing = (root - base) * base
     fitted = months.withColumn("base", centred_year).withColumns(
         {
+            "observed": F.count(base).over(Window.partitionBy("hs6")),
             "scale": _product_sum(base * base),
             "spread": _product_sum((root - base) ** 2),
             "noise": _product_sum(swing**2),
@@ -81,10 +85,11 @@ def _with_season(months: DataFrame) -> DataFrame:
         * (F.col(f"cos{k}") * shapes[f"cos{k}"] + F.col(f"sin{k}") * shapes[f"sin{k}"])
         for k in WAVES
     )
-    usable = F.when(F.col("history") >= SEASON_MONTHS, season)
+    unexplained = F.greatest(1 - explained, F.lit(0.0)) * F.col("observed") + NOISE_PRIOR_MONTHS
+    telling = F.greatest(F.col("observed") - 12, F.lit(0)) + NOISE_PRIOR_MONTHS
     return (
-        fitted.withColumn("noise", F.col("noise") * F.greatest(1 - explained, F.lit(0.0)))
-        .withColumn("season", F.greatest(F.coalesce(usable, F.lit(1.0)), F.lit(0.1)))
+        fitted.withColumn("noise", F.col("noise") * unexplained / telling)
+        .withColumn("season", F.greatest(F.coalesce(season, F.lit(1.0)), F.lit(0.1)))
         .select(*months.columns, "season")
     )
 
@@ -95,7 +100,28 @@ def _recent_mean(term: Column, decay: float) -> Column:
     return _product_sum(weight * term) / _product_sum(weight)
 
 
-def _forecast(monthly: DataFrame, origin: Column, horizon: int) -> DataFrame:
+def _with_slope(months: DataFrame) -> DataFrame:
+    """Add ``slope``: that of the recent ``plain`` values, shrunk by how uncertain it is."""
+    ahead, plain, offset = F.col("ahead"), F.col("plain"), F.col("offset")
+    moments = {
+        "weight": _product_sum(F.when(ahead <= 0, F.pow(TREND_DECAY, -ahead))),
+        "mean": _recent_mean(plain, TREND_DECAY),
+        "square": _recent_mean(plain * plain, TREND_DECAY),
+        "span": _recent_mean(offset * offset, TREND_DECAY),
+        "tilt": _recent_mean(offset * plain, TREND_DECAY),
+    }
+    weight, mean, square, span, tilt = map(F.col, moments)
+    fitted, prior = F.try_divide(tilt, span), (TREND_PRIOR * mean) ** 2
+    doubt = F.try_divide(F.greatest(square - mean**2 - fitted * tilt, F.lit(0.0)), weight * span)
+    return (
+        months.withColumn("offset", ahead - _recent_mean(ahead, TREND_DECAY))
+        .withColumns(moments)
+        .withColumn("slope", F.zeroifnull(F.try_divide(fitted * prior, prior + doubt)))
+        .drop("offset", *moments)
+    )
+
+
+def _forecast(monthly: DataFrame, origin: Column, horizon: int, spike_factor: float) -> DataFrame:
     """The ``horizon`` months after ``origin``, forecast from the months up to it and no others."""
     ahead = F.col("ahead")
     a_year_ago = F.lag(VALUE, 12).over(Window.partitionBy("hs6").orderBy("trade_date"))
@@ -107,34 +133,35 @@ def _forecast(monthly: DataFrame, origin: Column, horizon: int) -> DataFrame:
         .withColumn("history", F.count("root").over(Window.partitionBy("hs6")))
         .where(F.col("history") > 0)
     )
-    plain = F.col("root") / F.col("season")
-    offset = F.col("offset")
-    slope = F.try_divide(
-        _recent_mean(offset * plain, TREND_DECAY), _recent_mean(offset * offset, TREND_DECAY)
-    )
+    seasonal = _with_season(_without_spikes(months, spike_factor))
     trend = F.col("slope") * ahead
-    expected = (_recent_mean(plain - trend, LEVEL_DECAY) + trend) * F.col("season")
+    expected = (_recent_mean(F.col("plain") - trend, LEVEL_DECAY) + trend) * F.col("season")
     return (
-        _with_season(_without_spikes(months))
-        .withColumn("offset", ahead - _recent_mean(ahead, TREND_DECAY))
-        .withColumn("slope", F.when(F.col("history") >= SEASON_MONTHS, slope).otherwise(0.0))
+        _with_slope(seasonal.withColumn("plain", F.col("root") / F.col("season")))
         .withColumn("forecast_kusd", F.greatest(expected, F.lit(0.0)) ** 2)
         .where(ahead > 0)
     )
 
 
-def forecast_ahead(monthly: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Forecasts for the ``horizon`` months after the last month of :func:`monthly_imports`."""
-    forecasts = _forecast(monthly, latest_month(monthly), horizon)
+def forecast_ahead(
+    monthly: DataFrame, horizon: int = HORIZON, spike_factor: float = SPIKE_FACTOR
+) -> DataFrame:
+    """Forecasts for the ``horizon`` months after the last month of :func:`monthly_imports`.
+
+    A month's root counts as at most ``spike_factor`` times what is usual for the product.
+    """
+    forecasts = _forecast(monthly, latest_month(monthly), horizon, spike_factor)
     return forecasts.select("hs6", "trade_date", "forecast_kusd")
 
 
-def backtest(monthly: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def backtest(
+    monthly: DataFrame, horizon: int = HORIZON, spike_factor: float = SPIKE_FACTOR
+) -> DataFrame:
     """The last ``horizon`` months forecast without sight of them, beside what happened.
 
     ``naive_kusd``, the same month a year earlier, is the forecast to beat.
     """
     origin = F.add_months(latest_month(monthly), -horizon)
-    return _forecast(monthly, origin, horizon).select(
+    return _forecast(monthly, origin, horizon, spike_factor).select(
         "hs6", "trade_date", F.col(VALUE).alias("actual_kusd"), "naive_kusd", "forecast_kusd"
     )

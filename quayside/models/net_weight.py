@@ -11,18 +11,13 @@ from quayside.functions.periods import month_index
 from quayside.operators.joins import measured
 from quayside.storage import checkpointed
 
-# Weights in the wrong unit are off by a factor of 1,000. A log price counts as at most this far
-# from its product's median, which is found to within the given step.
-OUTLIER_REACH = 1.5
+# A product's median log price is found to within this step.
 MEDIAN_STEP = 1 / 16
 
 # Little evidence pulls an effect towards 0: as if by one more row, or one more year of months.
 PARTNER_PRIOR_ROWS = 1
 DRIFT_PRIOR = 144
 
-# However many rows one product and partner have, their mean weighs no more than this many.
-LANE_WEIGHT = 100
-
 ROW_COLUMNS = ("trade_date", "direction", "hs6", "country", "value_kusd", "net_weight_mt")
 
 
@@ -40,16 +35,16 @@ def _median_log_price(training: DataFrame) -> DataFrame:
     )
 
 
-def _lane_statistics(training: DataFrame) -> DataFrame:
+def _lane_statistics(training: DataFrame, reach: float) -> DataFrame:
     """All that the fit needs of the training rows, per product and partner."""
     distance = F.col("log_price") - F.col("median")
-    excess = F.greatest(F.least(distance, F.lit(OUTLIER_REACH)), F.lit(-OUTLIER_REACH))
+    excess = F.greatest(F.least(distance, F.lit(reach)), F.lit(-reach))
     return (
         training.join(measured(_median_log_price(training)), "hs6")
         .withColumn("excess", excess)
         .groupBy("hs6", "country", "median")
         .agg(
-            F.least(F.count("*"), F.lit(LANE_WEIGHT)).alias("rows"),
+            F.count("*").alias("rows"),
             F.avg("excess").alias("excess"),
             F.avg("month").alias("month"),
             F.regr_sxy("excess", "month").alias("covariation"),
@@ -63,8 +58,8 @@ def _row_mean(term: Column, prior_rows: int = 0) -> Column:
     return F.sum(F.col("rows") * term) / (F.sum("rows") + prior_rows)
 
 
-def _with_estimate(wanted: DataFrame, training: DataFrame) -> DataFrame:
-    lanes = checkpointed(_lane_statistics(training))
+def _with_estimate(wanted: DataFrame, training: DataFrame, reach: float) -> DataFrame:
+    lanes = checkpointed(_lane_statistics(training, reach))
     overall = lanes.agg(
         _row_mean(F.col("median") + F.col("excess")).alias("level"),
         _row_mean(F.col("month")).alias("month"),
@@ -90,11 +85,16 @@ def _with_estimate(wanted: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
-def impute_net_weight(fact: DataFrame, test_months: int = 6) -> DataFrame:
+def impute_net_weight(
+    fact: DataFrame, test_months: int = 6, outlier_reach: float = 1.5
+) -> DataFrame:
     """Estimate the weight of every row of positive value that lacks one (``missing``).
 
     Rows with a weight in the last ``test_months`` months are kept out of the fit and estimated too
     (``test``), which shows how far the estimates can be trusted.
+
+    Weights in the wrong unit are off by a factor of 1,000. In the fit, a log price therefore counts
+    as at most ``outlier_reach`` from its product's median.
     """
     has_weight = F.col("net_weight_mt") > 0
     last_month = fact.agg(F.max("trade_date")).first()[0]
@@ -105,4 +105,5 @@ def impute_net_weight(fact: DataFrame, test_months: int = 6) -> DataFrame:
     )
     wanted = rows.where(is_recent | ~has_weight | F.col("net_weight_mt").isNull())
     kind = F.when(has_weight, "test").otherwise("missing").alias("row_kind")
-    return _with_estimate(wanted, training).select(*ROW_COLUMNS, kind, "estimated_mt")
+    estimated = _with_estimate(wanted, training, outlier_reach)
+    return estimated.select(*ROW_COLUMNS, kind, "estimated_mt")

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from quayside.functions.text import strip
 from quayside.operators.joins import join_back
 from quayside.operators.ranking import leader
-from quayside.sinks.tables import replace_table
-from quayside.storage import new_workspace
+from quayside.storage import checkpointed
 
 TRAINED_BEFORE = datetime(2025, 1, 1, tzinfo=UTC)
 RUN_LENGTHS = (2, 3, 4, 5)
@@ -49,7 +48,7 @@ def _votes(examples: DataFrame) -> DataFrame:
 
 
 def _described(records: DataFrame, trained_before: datetime) -> DataFrame:
-    """The records that are learned from or get a suggestion, with their ``text`` and its hash."""
+    """The records that are learned from or get a suggestion, with their ``text`` and its digest."""
     kind = (
         F.when(F.col("is_tracked") & (F.col("arrived_at") < F.lit(trained_before)), "training")
         .when(F.col("is_tracked"), "test")
@@ -60,7 +59,7 @@ def _described(records: DataFrame, trained_before: datetime) -> DataFrame:
         .withColumn("row_kind", F.when(F.col("text") != "", kind))
         .where(F.col("row_kind").isNotNull())
         .select("source_file", "row_idx", "row_kind", "hs6", "text")
-        .withColumn("text_id", F.xxhash64("text"))
+        .withColumn("text_id", F.unhex(F.sha2("text", 256)))
     )
 
 
@@ -70,8 +69,7 @@ def suggest_codes(records: DataFrame, trained_before: datetime = TRAINED_BEFORE)
     ``records`` are harmonized and carry their product. Tracked records that arrived before
     ``trained_before`` are learned from; later ones get a suggestion too (``test``), to measure it.
     """
-    workspace = new_workspace(records.sparkSession, "descriptions")
-    described = replace_table(_described(records, trained_before), workspace, ["row_kind"])
+    described = checkpointed(_described(records, trained_before))
     wanted = described.where(F.col("row_kind") != "training")
     examples = (
         described.where(F.col("row_kind") == "training")
@@ -84,7 +82,7 @@ def suggest_codes(records: DataFrame, trained_before: datetime = TRAINED_BEFORE)
     votes = join_back(_runs(unseen), _votes(examples), ["run"])
     voted = _best_code(votes, ["text_id"])
     commonest = _best_code(examples, []).scalar()
-    return wanted.join(remembered.unionByName(voted), "text_id", "left").select(
+    return join_back(wanted, remembered.unionByName(voted), ["text_id"], "left").select(
         "source_file",
         "row_idx",
         "row_kind",

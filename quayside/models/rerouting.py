@@ -7,7 +7,7 @@ in the same years. This is an indication of where to look, not a measurement.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.defaults import IMPORTER_NAME, WATCHED_KEYWORD
@@ -19,19 +19,25 @@ from quayside.plans.annual_headings import MARKET
 from quayside.plans.mirror import mirror_gaps
 from quayside.storage import checkpointed
 
+LANE = ("heading", "country")
+
+
+def _gaps(mirrored: DataFrame) -> DataFrame:
+    """By how much the importer reports more, in each full year in which it reports anything."""
+    gap = F.greatest(F.col("gap_kusd").cast("double"), F.lit(0.0)).alias("gap")
+    reported = mirrored.where(~F.col("is_partial") & (F.col("reported_by") != "exporter"))
+    return reported.select(*MARKET, gap)
+
 
 def _heading_years(gaps: DataFrame, exports: DataFrame) -> DataFrame:
     """Per heading, its ``years``: the gap, all exports to third countries, and ``is_quiet``.
 
     A quiet year is one in which the gap, relative to those exports, is at most its median.
     """
-    gap = F.greatest(F.col("gap_kusd").cast("double"), F.lit(0.0))
     pressure = F.col("gap") / F.col("exports")
     totals = exports.groupBy(*MARKET).agg(F.sum("exported").alias("exports"))
     return (
-        gaps.where(~F.col("is_partial") & (F.col("reported_by") != "exporter"))
-        .withColumn("gap", gap)
-        .join(totals, list(MARKET))
+        gaps.join(totals, list(MARKET))
         .withColumn("is_quiet", pressure <= F.median(pressure).over(Window.partitionBy("heading")))
         .groupBy("heading")
         .agg(F.collect_list(F.struct("trade_year", "gap", "exports", "is_quiet")).alias("years"))
@@ -39,24 +45,51 @@ def _heading_years(gaps: DataFrame, exports: DataFrame) -> DataFrame:
 
 
 def _surpluses(exports: DataFrame, heading_years: DataFrame) -> DataFrame:
-    """Each country's ``surplus`` over its usual share, and how closely that follows the gap."""
-    lane = Window.partitionBy("heading", "country")
+    """Each country's ``surplus`` over its usual share, in each of its heading's years."""
+    lane = Window.partitionBy(*LANE)
     quiet = F.col("is_quiet").cast("int")
     usual_share = F.sum(quiet * F.col("exported")).over(lane) / F.sum(
         quiet * F.col("exports")
     ).over(lane)
     stays_abroad = F.greatest(F.col("exports") - F.col("gap"), F.lit(0.0))
-    # ``corr`` raises on a constant series, where there is simply no evidence.
-    spreads = F.stddev_pop("surplus").over(lane) * F.stddev_pop("gap").over(lane)
-    lanes = exports.groupBy("heading", "country").agg(
+    lanes = exports.groupBy(*LANE).agg(
         F.map_from_entries(F.collect_list(F.struct("trade_year", "exported"))).alias("series")
     )
     return (
         join_back(lanes, heading_years, ["heading"])
-        .select("heading", "country", "series", F.inline("years"))
+        .select(*LANE, "series", "candidates", F.inline("years"))
         .withColumn("exported", F.coalesce(F.try_element_at("series", "trade_year"), F.lit(0.0)))
         .withColumn("surplus", F.col("exported") - usual_share * stays_abroad)
-        .withColumn("co_movement", F.try_divide(F.covar_pop("surplus", "gap").over(lane), spreads))
+        .drop("series")
+    )
+
+
+def _co_movement(counts: Column) -> Column:
+    """The correlation of surplus and gap over the years that count; 0 if it is not positive."""
+    lane = Window.partitionBy(*LANE)
+    surplus, gap = (F.when(counts, F.col(name)) for name in ("surplus", "gap"))
+    # ``corr`` raises on a constant series, where there is simply no evidence.
+    spreads = F.stddev_pop(surplus).over(lane) * F.stddev_pop(gap).over(lane)
+    correlation = F.try_divide(F.covar_pop(surplus, gap).over(lane), spreads)
+    return F.least(F.greatest(correlation, F.lit(0.0)), F.lit(1.0))
+
+
+def _with_chance(surpluses: DataFrame) -> DataFrame:
+    """Add ``co_movement``, and as ``by_chance`` how many unrelated countries would reach it.
+
+    One year can coincide, so a country must follow the gap also without the year of the largest.
+    Over n years, unrelated series reach a correlation r with a chance of (1 - r²)^(n/2 - 1) / 2 at
+    most. Years with a gap but no exports to the country cannot speak for it and are not counted.
+    """
+    lane = Window.partitionBy(*LANE)
+    ordinary = F.row_number().over(lane.orderBy(F.desc("gap"), "trade_year")) > 1
+    can_agree = (F.col("exported") > 0) | (F.col("gap") == 0)
+    years = F.count_if(F.col("ordinary") & can_agree).over(lane)
+    chance = F.pow(1 - F.col("co_movement") ** 2, F.greatest(years / 2 - 1, F.lit(0))) / 2
+    return (
+        surpluses.withColumn("ordinary", ordinary)
+        .withColumn("co_movement", F.least(*map(_co_movement, (F.lit(True), F.col("ordinary")))))
+        .withColumn("by_chance", F.col("candidates") * chance)
     )
 
 
@@ -66,15 +99,19 @@ def rerouting_estimate(
     keyword: str = WATCHED_KEYWORD,
     importer_name: str = IMPORTER_NAME,
     via: Sequence[str] | None = None,
+    false_alarms: float = 0.05,
 ) -> DataFrame:
     """Per heading, full year and third country, the part of the gap put down to that country.
 
-    A country is credited with its surplus, discounted by the share of that surplus's variation
-    that the gap does not explain. Together the countries never get more than the gap, and none
-    gets more than was exported to it. What is left of the gap stays unexplained.
+    Among many countries and over few years, some follow the gap by chance. A country is named only
+    if fewer than ``false_alarms`` unrelated ones per heading would be expected to follow it as
+    closely, and it counts the less the nearer it comes to that bound. ``via`` names the countries
+    that can lie on the way, which makes a detour easier to tell; by default all are considered.
 
-    With few years, some countries follow the gap by chance. ``via`` names the ones that can lie on
-    the way; by default all are considered.
+    A country is credited with its surplus, discounted by the share of that surplus's variation that
+    the gap does not explain. Together the countries never get more than the gap, and none gets more
+    than was exported to it. ``unexplained_kusd`` is what they leave of the year's gap. A gap that no
+    country explains has one row, whose ``country`` is null.
     """
     abroad = monthly.where(is_export() & (F.col("country") != importer_name))
     exports = checkpointed(
@@ -82,26 +119,34 @@ def rerouting_estimate(
         .where(F.col(VALUE) > 0)
         .withColumn("exported", F.col(VALUE).cast("double"))
     )
-    years = _heading_years(mirror_gaps(annual, monthly, keyword, importer_name), exports)
-    gap = F.col("gap")
+    considered = exports if via is None else exports.where(F.col("country").isin(*via))
+    candidates = considered.groupBy("heading").agg(F.count_distinct("country").alias("candidates"))
+    gaps = checkpointed(_gaps(mirror_gaps(annual, monthly, keyword, importer_name)))
+    years = _heading_years(gaps, exports).join(candidates, "heading")
+
+    gap, credibility = F.col("gap"), 1 - F.col("by_chance") / false_alarms
+    claim = F.col("surplus") * F.col("co_movement") ** 2 * credibility
     claims = checkpointed(
-        _surpluses(exports if via is None else exports.where(F.col("country").isin(*via)), years)
-        .where((gap > 0) & (F.col("surplus") > 0) & (F.col("co_movement") > 0))
-        .withColumn("claim", F.col("surplus") * F.least("co_movement", F.lit(1.0)) ** 2)
-        .drop("series")
+        _with_chance(_surpluses(considered, years))
+        .where((F.col("surplus") > 0) & (F.col("co_movement") > 0) & (credibility > 0))
+        .select(*MARKET, "country", "exported", "surplus", "co_movement", claim.alias("claim"))
     )
     claimed = claims.groupBy(*MARKET).agg(F.sum("claim").alias("claimed"))
     return (
-        join_back(claims, claimed, MARKET)
+        gaps.where(gap > 0)
+        .join(claimed, list(MARKET), "left")
+        .join(claims, list(MARKET), "left")
+        .fillna(0, ["exported", "surplus", "claim", "claimed"])
+        .withColumn("rerouted_kusd", F.col("claim") * gap / F.greatest("claimed", gap))
         .select(
-            "heading",
-            "trade_year",
+            *MARKET,
             "country",
             gap.alias("gap_kusd"),
             F.col("exported").alias("exported_kusd"),
             F.col("surplus").alias("surplus_kusd"),
             "co_movement",
-            (F.col("claim") * gap / F.greatest("claimed", gap)).alias("rerouted_kusd"),
+            "rerouted_kusd",
+            (F.col("rerouted_kusd") / gap * 100).alias("gap_share_pct"),
+            F.greatest(gap - F.col("claimed"), F.lit(0.0)).alias("unexplained_kusd"),
         )
-        .withColumn("gap_share_pct", F.col("rerouted_kusd") / F.col("gap_kusd") * 100)
     )

@@ -2,17 +2,22 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import UTC, date, datetime
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.models import forecast, net_weight, price_levels, rerouting, sourcing_clusters
+from quayside.models.product_codes import suggest_codes
+from quayside.operators.filters import trailing_months
 from quayside.queries import estimates, sql, stored_fact, supply_risk
-from quayside.queries.inputs import annual_trade
-from tests.support.compare import assert_same_rows, connect
+from quayside.queries.inputs import annual_trade, monthly_trade
+from quayside.storage import checkpointed
+from tests.support.compare import assert_same_rows, connect, plan_of
 from tests.support.rows import FOCUS, LOOKUPS, annual, frame, monthly, record, write_tables
 
 
@@ -133,6 +138,22 @@ def test_the_forecast_test_covers_every_known_product_and_beats_last_year(spark,
     assert sum(abs(row.forecast_kusd - float(row.actual_kusd)) for row in found) < naive_error
 
 
+@pytest.mark.parametrize("months", [24, 30, 33, 36])
+def test_the_forecast_beats_last_year_on_a_short_history(spark, data_dir, months):
+    series = trailing_months(forecast.monthly_imports(monthly_trade(spark, data_dir)), months)
+    found = forecast.backtest(checkpointed(series)).collect()
+    naive_error = sum(abs(row.naive_kusd - row.actual_kusd) for row in found)
+    assert sum(abs(row.forecast_kusd - float(row.actual_kusd)) for row in found) < naive_error
+
+
+def test_the_next_six_months_are_stored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(estimates, "new_workspace", lambda *_: str(tmp_path / "forecast"))
+    rows = [monthly(month(n), "I", "850760", FOCUS, 100) for n in range(12)]
+    estimates.forecast_product_imports(spark, write_tables(tmp_path, monthly_trade=rows))
+    stored = spark.read.parquet(str(tmp_path / "forecast"))
+    assert_same_rows(stored, [("850760", date(2021, n, 1), 100.0) for n in range(1, 7)])
+
+
 def test_the_forecast_follows_season_and_trend_and_never_sees_held_out_months(spark):
     def value(n: int) -> float:
         return (1000 + 10 * n) * (1 + 0.3 * math.sin(n * math.pi / 6))
@@ -181,6 +202,14 @@ def test_estimated_weights_beat_the_products_median_price(spark, data_dir):
     assert error(test.estimated_mt) <= 0.7 * error(test.value_kusd.astype(float) / usual)
 
 
+def test_every_row_of_a_busy_lane_counts(spark):
+    rows = [monthly("2023-01", "I", "850760", None, 10, 10)] * 900
+    rows += [monthly("2023-01", "I", "850790", None, 1024, 1)] * 100
+    unseen = monthly("2024-12", "I", "010121", None, 50)
+    [found] = net_weight.impute_net_weight(frame(spark, "monthly_trade", [*rows, unseen])).collect()
+    assert found.estimated_mt == pytest.approx(50 / 1024**0.1)
+
+
 def test_held_out_weights_inform_no_estimate(spark):
     def estimated(*rows: dict) -> list:
         found = net_weight.impute_net_weight(frame(spark, "monthly_trade", list(rows)))
@@ -232,30 +261,60 @@ def test_the_end_of_a_very_long_description_counts(spark, tmp_path):
     )
 
 
-def test_a_planted_detour_is_found(spark):
-    dice, detour = random.Random(6), dict(zip(range(2018, 2026), [0, 0, 0, 0, 0, 200, 500, 900]))
-    imported = [annual(year, "Taiwan", 100 + extra) for year, extra in detour.items()]
+def test_a_dominant_description_is_split_among_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    number = F.col("id")
+    records = spark.range(0, 40_000, 1, 8).select(
+        F.lit("a.csv").alias("source_file"),
+        number.alias("row_idx"),
+        F.lit(datetime(2024, 1, 1, tzinfo=UTC)).alias("arrived_at"),
+        (number < 50).alias("is_tracked"),
+        F.when(number < 50, "850760").alias("hs6"),
+        F.format_string("cell %d", F.least(number, F.lit(99))).alias("description"),
+    )
+    suggested = suggest_codes(records)
+    assert {row.suggested_hs6 for row in suggested.collect()} == {"850760"}
+    assert re.search(r"skew=true\).*LeftOuter", plan_of(suggested, "simple"))
+
+
+def trade_with_a_gap(spark, routes: dict[str, tuple[float, float]], unrelated: int):
+    """Both facts. ``routes`` gives a country's own demand and the share of the gap it passes on."""
+    dice, gaps = random.Random(6), dict(zip(range(2018, 2026), [0, 0, 0, 0, 0, 200, 500, 900]))
+    imported = [annual(year, "Taiwan", 100 + gap) for year, gap in gaps.items()]
     exported = [
         monthly(f"{year}-06", "E", "850760", country, value)
-        for year, extra in detour.items()
+        for year, gap in gaps.items()
         for country, value in {
             "烏克蘭": 100,
-            "波蘭": 300 + 0.75 * extra,
-            "捷克": 0.25 * extra,
             "美國": dice.uniform(4950, 5050),
             None: 70,
+            **{country: own + share * gap for country, (own, share) in routes.items()},
+            **{f"{n}": dice.lognormvariate(3, 1) * (dice.random() < 0.7) for n in range(unrelated)},
         }.items()
     ]
-    facts = frame(spark, "annual_trade", imported), frame(spark, "monthly_trade", exported)
+    return frame(spark, "annual_trade", imported), frame(spark, "monthly_trade", exported)
+
+
+def last_years_shares(facts, via: list[str] | None = None) -> dict:
+    found = rerouting.rerouting_estimate(*facts, via=via).where("trade_year = 2025").collect()
+    shares = {row.country: row.gap_share_pct for row in found if row.country}
+    return shares | {"unexplained": found[0].unexplained_kusd / 9}
+
+
+def test_a_planted_detour_is_found(spark):
+    facts = trade_with_a_gap(spark, {"波蘭": (300, 0.75), "捷克": (0, 0.25)}, unrelated=0)
+    both, one = {"波蘭": 75, "捷克": 25, "unexplained": 0}, {"捷克": 25, "unexplained": 75}
+    assert last_years_shares(facts) == pytest.approx(both, abs=2)
+    assert last_years_shares(facts, ["捷克"]) == pytest.approx(one, abs=2)
 
-    def shares_of(via: list[str] | None) -> dict:
-        found = rerouting.rerouting_estimate(*facts, via=via).where("trade_year = 2025")
-        return dict(found.select("country", "gap_share_pct").collect())
 
-    shares = shares_of(None)
-    assert shares.pop("美國", 0) < 2
-    assert shares == pytest.approx({"波蘭": 75, "捷克": 25}, abs=2)
-    assert shares_of(["捷克"]) == pytest.approx({"捷克": 25}, abs=2)
+def test_unrelated_countries_explain_little_and_hide_no_detour(spark):
+    assert last_years_shares(trade_with_a_gap(spark, {}, unrelated=200))["unexplained"] > 90
+    shares = last_years_shares(trade_with_a_gap(spark, {"波蘭": (300, 0.6)}, unrelated=200))
+    assert shares["波蘭"] == pytest.approx(60, abs=6)
+    assert shares["unexplained"] == pytest.approx(40, abs=10)
 
 
 def test_no_more_is_rerouted_than_is_missing_or_was_exported(spark, folder):
