@@ -13,10 +13,12 @@ from quayside.jobs.annual_load import run_annual_load
 from quayside.jobs.annual_report import run_annual_report
 from quayside.jobs.current_figures import catch_up
 from quayside.jobs.dashboard import Goods, run_dashboard
+from quayside.jobs.mirror_report import run_mirror_report
 from quayside.jobs.monthly_load import run_monthly_load
 from quayside.jobs.monthly_update import run_monthly_update
 from quayside.jobs.outcome import Outcome
 from quayside.jobs.period_extract import run_period_extract
+from quayside.jobs.restatement import run_restatement
 from quayside.jobs.watched_report import run_watched_report
 from quayside.plans.revisions import figure_records
 from quayside.queries.index import all_queries
@@ -42,14 +44,15 @@ FOLLOWED = {
 }
 
 
-def _ingest(spark: SparkSession, extracts: str, **options) -> None:
+def _ingest(spark: SparkSession, extracts: str, output: str, **options) -> None:
     """Append the records of the extracts that arrived since the last run."""
-    ingest_extracts(stream_files(spark, extracts), **options)
+    ingest_extracts(stream_files(spark, extracts, output), output=output, **options)
 
 
-def _refresh(spark: SparkSession, extracts: str, fact_folder: str, **options) -> None:
+def _refresh(spark: SparkSession, extracts: str, fact_folder: str, output: str, **options) -> None:
     """Merge the extracts that arrived since the last run into a fact, and refresh its reports."""
-    refresh_fact(stream_files(spark, extracts), load_fact(spark, fact_folder), **options)
+    files = stream_files(spark, extracts, output)
+    refresh_fact(files, load_fact(spark, fact_folder), output=output, **options)
 
 
 def _follow(spark: SparkSession, report: str, data_dir: str, output: str) -> None:
@@ -94,6 +97,8 @@ OPTIONS = {
     "heading": dict(default=defaults.HEADING, help="start of the codes to keep"),
     "watched": dict(default=defaults.WATCHED_PARTNER, help="watched partner's English name"),
     "keyword": dict(default=defaults.WATCHED_KEYWORD, help="part of its name in the workbooks"),
+    "direct": dict(default=defaults.IMPORTER_NAME, help="importer's name in the extracts"),
+    "via": dict(nargs="*", default=defaults.THIRD_COUNTRIES, help="third countries, named likewise"),
     "start": dict(metavar="YYYYMM", help="first month (default: 24 months ago)"),
     "end": dict(metavar="YYYYMM", help="last month (default: the previous one)"),
     "directions": dict(nargs="+", choices=["I", "E"], default=["I", "E"], help="default: both"),
@@ -113,9 +118,14 @@ COMMANDS = {
         "extracts lookups output focus-labels export-codes finished-code",
     ),
     "extract": (run_period_extract, "fact-folder lookups output start end directions as-of"),
+    "restate": (run_restatement, "fact-folder lookups focus-labels"),
     "annual-load": (run_annual_load, "workbooks lookups output heading keyword"),
     "annual-report": (run_annual_report, "workbooks lookups output heading watched keyword"),
     "watched-report": (run_watched_report, "workbooks lookups output heading keyword"),
+    "mirror-report": (
+        run_mirror_report,
+        "workbooks extracts lookups output heading keyword direct via",
+    ),
     "ingest": (_ingest, "extracts lookups output focus-labels"),
     "refresh": (
         _refresh,

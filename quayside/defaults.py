@@ -33,3 +33,4 @@ WATCHED_KEYWORD = "Тайвань"
 # The monthly office's names for the country of the annual office and for two countries on the way.
 IMPORTER_NAME = "烏克蘭"
 MIRROR_FLOWS = {"direct": IMPORTER_NAME, "poland": "波蘭", "czech": "捷克"}
+THIRD_COUNTRIES = (MIRROR_FLOWS["poland"], MIRROR_FLOWS["czech"])

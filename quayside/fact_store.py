@@ -1,9 +1,18 @@
-"""The stored monthly fact: a Parquet table split by year, and a CSV copy to fall back on."""
+"""The stored monthly fact: a Parquet table split by year, and a CSV copy to fall back on.
 
-from pyspark.sql import DataFrame, SparkSession
+A flag beside each is raised while it is rewritten, and the two are never rewritten together. Wherever
+a run stops, a reader therefore finds one of them whole, old or new.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import storage
+from quayside.operators.filters import between_months
 from quayside.schemas import MONTHLY_FACT
 from quayside.sinks.csv_files import read_csv, write_csv
 from quayside.sinks.tables import replace_table
@@ -12,11 +21,33 @@ from quayside.sources.tables import read_table, table_path
 FACT_NAME = "monthly_trade"
 FACT_ORDER = ("trade_date", "direction", "hs6", "country")
 
+# Flags inside the table: that it is kept by batch and has its history, and that every row lies in
+# the folder of its date's year.
+SET_UP = "_SET_UP"
+YEARS_FOLLOW_DATES = "_YEARS_FOLLOW_DATES"
+
 
 def _csv_path(folder: str) -> str:
     return f"{folder}/{FACT_NAME}.csv"
 
 
+@contextmanager
+def _rewriting(spark: SparkSession, path: str) -> Iterator[None]:
+    """Flag ``path`` as unfinished. If the block fails, it stays so."""
+    storage.set_flag(spark, f"{path}.unfinished", True)
+    yield
+    storage.set_flag(spark, f"{path}.unfinished", False)
+
+
+def _is_whole(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` bears a mark of being finished, or is a plain folder from another tool."""
+    if storage.is_flagged(spark, f"{path}.unfinished"):
+        return False
+    if storage.is_complete(spark, path) or storage.is_flagged(spark, f"{path}/{SET_UP}"):
+        return True
+    return storage.holds(spark, path, "*.parquet") and not storage.holds(spark, path, "_temporary")
+
+
 def in_storage_order(fact: DataFrame, *partition_by: str) -> DataFrame:
     """Sort within tasks, so that readers can skip by date and code.
 
@@ -25,27 +56,58 @@ def in_storage_order(fact: DataFrame, *partition_by: str) -> DataFrame:
     return fact.sortWithinPartitions(*partition_by, *map(F.asc_nulls_last, FACT_ORDER))
 
 
+@contextmanager
+def noting_years(fact: DataFrame, path: str) -> Iterator[DataFrame]:
+    """``fact``, for a block that writes it to ``path``. Notes there whether years follow dates."""
+    seen, astray = Observation(), ~F.year("trade_date").eqNullSafe(F.col("trade_year"))
+    yield fact.observe(seen, F.count_if(astray).alias("astray"))
+    storage.set_flag(fact.sparkSession, f"{path}/{YEARS_FOLLOW_DATES}", not seen.get["astray"])
+
+
 def write_fact_table(fact: DataFrame, folder: str) -> DataFrame:
     """Replace the Parquet table in ``folder`` and return it as written."""
-    rows = in_storage_order(fact.select(MONTHLY_FACT.names), "trade_year")
-    return replace_table(rows, table_path(folder, FACT_NAME), ["trade_year"])
+    path = table_path(folder, FACT_NAME)
+    ordered = in_storage_order(fact.select(MONTHLY_FACT.names), "trade_year")
+    with _rewriting(fact.sparkSession, path), noting_years(ordered, path) as rows:
+        return replace_table(rows, path, ["trade_year"])
 
 
 def write_fact_copy(fact: DataFrame, folder: str, *, ordered: bool = True) -> None:
     """Replace the CSV copy in ``folder``. A copy kept only as a backup can skip the sort."""
-    write_csv(fact.select(MONTHLY_FACT.names), _csv_path(folder), FACT_ORDER if ordered else ())
+    with _rewriting(fact.sparkSession, _csv_path(folder)):
+        write_csv(fact.select(MONTHLY_FACT.names), _csv_path(folder), FACT_ORDER if ordered else ())
+
+
+def replace_fact(fact: DataFrame, folder: str) -> DataFrame:
+    """Replace table and copy with rows that are read from neither. Returns the table.
+
+    If the table is the only whole one of the two, it is rewritten last.
+    """
+    spark = fact.sparkSession
+    if _is_whole(spark, table_path(folder, FACT_NAME)) and not _is_whole(spark, _csv_path(folder)):
+        write_fact_copy(fact, folder)
+        return write_fact_table(fact, folder)
+    table = write_fact_table(fact, folder)
+    write_fact_copy(table, folder)
+    return table
 
 
 def load_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The fact in ``folder``: the Parquet table or, if that is gone or unfinished, its copy."""
-    path = table_path(folder, FACT_NAME)
-    if storage.exists(spark, path) and not storage.exists(spark, f"{path}/_temporary"):
-        table = read_table(spark, folder, FACT_NAME)
-        if storage.is_complete(spark, path) or table.inputFiles():
-            return table
-    if storage.is_complete(spark, _csv_path(folder)):
+    if _is_whole(spark, table_path(folder, FACT_NAME)):
+        return read_table(spark, folder, FACT_NAME)
+    if _is_whole(spark, _csv_path(folder)):
         return read_csv(spark, _csv_path(folder), MONTHLY_FACT)
     raise FileNotFoundError(
-        f"{folder} holds neither {FACT_NAME}.parquet nor {FACT_NAME}.csv. "
+        f"{folder} holds neither a whole {FACT_NAME}.parquet nor a whole {FACT_NAME}.csv. "
         "Run the monthly load first."
     )
+
+
+def load_months(spark: SparkSession, folder: str, first: date, last: date) -> DataFrame:
+    """The fact from ``first`` through ``last``, without opening other years where that is safe."""
+    rows = between_months(load_fact(spark, folder), first, last)
+    path = table_path(folder, FACT_NAME)
+    if _is_whole(spark, path) and storage.is_flagged(spark, f"{path}/{YEARS_FOLLOW_DATES}"):
+        return rows.where(F.col("trade_year").between(first.year, last.year))
+    return rows

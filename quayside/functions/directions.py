@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from quayside.defaults import EXPORT, IMPORT, UNKNOWN_DIRECTION
 from quayside.functions.text import as_column
 
-# What marks a direction in a cell, and in a file name of any letter case.
+# What marks a direction in a cell, and in a file name in upper case.
 IMPORT_WORD = "進口"
 EXPORT_WORD = "出口"
-IMPORT_FILE = "(?iu)^I_|_I_|IMPORT|進口"
-EXPORT_FILE = "(?iu)^E_|_E_|EXPORT|出口"
+IMPORT_FILE = "^I_|_I_|IMPORT|進口"
+EXPORT_FILE = "^E_|_E_|EXPORT|出口"
 
 
 def is_import() -> Column:
@@ -37,5 +37,5 @@ def direction_from_cell(cell: Column | str) -> Column:
 
 def direction_from_file_name(name: Column | str) -> Column:
     """``I``, ``E`` or ``?`` from the name of an extract. Import wins if it names both."""
-    name = as_column(name)
+    name = F.upper(name)
     return _decide(name.rlike(IMPORT_FILE), name.rlike(EXPORT_FILE))

@@ -49,12 +49,12 @@ def run_annual_load(
         if rows.isEmpty():
             write_audit(audit, f"{output}/failed_load_audit")
             return nothing_usable(rows, workbooks)
-        fact, *_ = write_together(
+        fact, _ = write_together(
             spark,
             [
                 lambda: replace_table(rows, table_path(output, "annual_trade"), ["trade_year"]),
-                lambda: write_csv(rows, f"{output}/annual_trade.csv"),
                 lambda: write_audit(audit, f"{output}/workbook_audit"),
             ],
         )
+    write_csv(fact, f"{output}/annual_trade.csv")
     return Outcome(fact)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.defaults import BATTERY_CODES, EXPORT, FINISHED_CODE, IMPORT
@@ -14,7 +14,9 @@ from quayside.fact_store import load_fact
 from quayside.functions.directions import is_export
 from quayside.functions.periods import month_label
 from quayside.operators.aggregates import sum_by
+from quayside.operators.lookups import with_partner_labels
 from quayside.plans import dependency, destinations, kpis, suppliers, trends
+from quayside.sinks.csv_files import write_csv
 from quayside.sinks.tables import replace_table, write_together
 from quayside.sources.tables import read_lookup
 from quayside.storage import staged
@@ -34,6 +36,18 @@ CHARTS = {
     "product_scorecard": ("risk_band", "focus_pct_12m"),
 }
 
+# The charts whose partners are shown behind their flags.
+LABELLED = (
+    "product_partner_mix",
+    "destination_mix_monthly",
+    "destination_mix_annual",
+    "destination_trend",
+)
+
+# All that the reports read beside the value. Sums by these columns can stand in for the fact.
+PRODUCT_MONTH = ("trade_date", "trade_year", "direction", "hs6", "en_name", "category", "is_focus")
+REPORTED = (*PRODUCT_MONTH, "country")
+
 
 @dataclass(frozen=True)
 class Goods:
@@ -50,9 +64,7 @@ def _summary(fact: DataFrame, goods: Goods) -> DataFrame:
     numbers of months, products and partners alone.
     """
     followed = is_export() & F.col("hs6").isin(*goods.export_codes)
-    country = F.when(followed, F.col("country")).alias("country")
-    product = ("hs6", "en_name", "category")
-    return sum_by(fact, "trade_date", "trade_year", "direction", *product, "is_focus", country)
+    return sum_by(fact, *PRODUCT_MONTH, F.when(followed, F.col("country")).alias("country"))
 
 
 def _reports(
@@ -77,11 +89,19 @@ def _reports(
     }
 
 
+def _publish_display(name: str, table: DataFrame, flags: DataFrame, folder: str) -> None:
+    if name in LABELLED:
+        replace_table(with_partner_labels(table, flags, column="partner"), f"{folder}/{name}")
+    elif name == "product_scorecard":
+        write_csv(dependency.scorecard_display(table), f"{folder}/scorecard_display.csv", ["ord"])
+
+
 def publish_dashboard(
     fact: DataFrame, lookups: str, output: str, goods: Goods = Goods()
 ) -> dict[str, DataFrame]:
     """Replace each report's table under ``output``, and return the tables by name.
 
+    Under ``display`` go the charts of partners once more, with labels, and the formatted scorecard.
     The fact is scanned twice in all, and no table is touched until both scans have succeeded.
     ``build_info`` is written last: its time is that of the latest build that finished.
     """
@@ -94,7 +114,9 @@ def publish_dashboard(
         reports = _reports(summary, groups, flags, goods) | {"product_partner_mix": lambda: mix}
 
         def publish(name: str) -> DataFrame:
-            return replace_table(reports[name](), f"{output}/{name}")
+            table = replace_table(reports[name](), f"{output}/{name}")
+            _publish_display(name, table, flags, f"{output}/display")
+            return table
 
         written = write_together(spark, [partial(publish, name) for name in reports])
     tables = dict(zip(reports, written))
@@ -110,22 +132,31 @@ def run_dashboard(
     return publish_dashboard(load_fact(spark, fact_folder), lookups, output, goods)
 
 
-def _points(name: str, table: DataFrame) -> DataFrame:
-    series, amount = CHARTS[name]
+def _chart_keys(name: str, table: DataFrame) -> list[Column]:
+    """The chart, period and product of a row; empty where the chart has none."""
     period = F.lit("")
     if "trade_date" in table.columns:
         period = month_label("trade_date")
     elif "trade_year" in table.columns:
         period = F.col("trade_year").cast("string")
-    return table.select(
-        F.lit(name).alias("report"),
-        period.alias("period_label"),
-        (F.col("hs6") if "hs6" in table.columns else F.lit("")).alias("hs6"),
-        F.col(series).alias("series"),
-        F.col(amount).cast("double").alias("amount"),
-    )
+    product = F.col("hs6") if "hs6" in table.columns else F.lit("")
+    return [F.lit(name).alias("report"), period.alias("period_label"), product.alias("hs6")]
+
+
+def _points(name: str, table: DataFrame) -> DataFrame:
+    series, amount = map(F.col, CHARTS[name])
+    keys = _chart_keys(name, table)
+    return table.select(*keys, series.alias("series"), amount.cast("double").alias("amount"))
 
 
 def plotted_points(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every point of every chart in one long table, for a front end that takes a single feed."""
     return reduce(DataFrame.unionByName, (_points(name, tables[name]) for name in CHARTS))
+
+
+def labelled_points(spark: SparkSession, output: str) -> DataFrame:
+    """The labelled charts of the dashboard at ``output``, in one long table."""
+    shown = ("partner", "partner_display", "display_order", "value_usd")
+    tables = {name: spark.read.parquet(f"{output}/display/{name}") for name in LABELLED}
+    charts = (table.select(*_chart_keys(name, table), *shown) for name, table in tables.items())
+    return reduce(DataFrame.unionByName, charts)

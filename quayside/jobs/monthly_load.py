@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.defaults import FOCUS_LABELS
-from quayside.fact_store import write_fact_copy, write_fact_table
+from quayside.fact_store import replace_fact
 from quayside.jobs.outcome import Outcome, nothing_usable, write_audit
 from quayside.plans import monthly_fact
 from quayside.plans.coverage import fact_profile
@@ -54,15 +54,9 @@ def run_monthly_load(
         fact, _ = write_together(
             spark,
             [
-                lambda: write_fact_table(rows, output),
+                lambda: replace_fact(rows, output),
                 lambda: write_audit(audit, f"{output}/extract_audit"),
             ],
         )
-    write_together(
-        spark,
-        [
-            lambda: write_fact_copy(fact, output),
-            lambda: _report_profile(fact, f"{output}/fact_profile"),
-        ],
-    )
+    _report_profile(fact, f"{output}/fact_profile")
     return Outcome(fact)

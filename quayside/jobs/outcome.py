@@ -33,3 +33,10 @@ def write_audit(audit: DataFrame, path: str) -> DataFrame:
     level = logging.WARNING if flagged else logging.INFO
     log.log(level, "%d of %d files were skipped or loaded with a warning: %s", flagged, files, path)
     return written
+
+
+def log_audit(audit: DataFrame) -> None:
+    """Name each file that needs a look in the log, for a run that writes nothing."""
+    flagged = audit.where(F.col("status") != "ok").select("source_file", "status")
+    for file in flagged.toLocalIterator():
+        log.warning("%s: %s", *file)

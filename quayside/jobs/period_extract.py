@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside import storage
 from quayside.defaults import EXPORT, IMPORT
-from quayside.fact_store import load_fact
-from quayside.operators.filters import between_months
+from quayside.fact_store import load_months
 from quayside.operators.lookups import keep_tracked
 from quayside.sinks.csv_files import write_csv
 from quayside.sinks.tables import write_together
@@ -53,7 +52,7 @@ def run_period_extract(
         raise ValueError(f"The range starts in {first:%Y-%m}, after its end in {last:%Y-%m}.")
     name = f"customs_%s_{first:%Y%m}_{last:%Y%m}.csv"
 
-    in_range = between_months(load_fact(spark, fact_folder), first, last)
+    in_range = load_months(spark, fact_folder, first, last)
     requested = in_range.where(F.col("direction").isin(*directions)).select(*COLUMNS)
     rows = keep_tracked(requested, read_lookup(spark, lookups, "product_groups"))
 

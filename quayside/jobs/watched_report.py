@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.defaults import HEADING, WATCHED_KEYWORD
 from quayside.jobs.annual_load import opened_workbooks
-from quayside.jobs.outcome import Outcome, nothing_usable, write_audit
+from quayside.jobs.outcome import Outcome, log_audit, nothing_usable, write_audit
 from quayside.operators.aggregates import sum_with_code_list
 from quayside.plans import annual_fact
 from quayside.sinks.csv_files import read_csv, write_csv
@@ -32,16 +32,17 @@ def run_watched_report(
 
     Writes to ``output``: ``partner_detail.csv``, ``partner_summary.csv`` and ``partner_audit``,
     which names the workbooks that are unusable or have no match. If no row matches at all, nothing
-    is written.
+    is written and the log names those workbooks.
     """
     translations = read_lookup(spark, lookups, "name_translations")
     detail_path, summary_path = f"{output}/partner_detail.csv", f"{output}/partner_summary.csv"
     with opened_workbooks(read_files(spark, workbooks), heading) as (contents, matched):
         detail = annual_fact.partner_detail(matched, translations, keyword)
         summary = sum_with_code_list(detail, "trade_year", "period_label")
+        audit = _flag_unmatched(annual_fact.workbook_audit(contents, matched, keyword))
         if detail.isEmpty():
+            log_audit(audit)
             return nothing_usable(summary, workbooks)
-        audit = _flag_unmatched(annual_fact.workbook_audit(contents, matched, keyword))
         write_together(
             spark,
             [

@@ -56,9 +56,13 @@ def with_trade(rows: DataFrame) -> DataFrame:
     return rows.where((F.col("value_kusd") > 0) | (F.col("net_weight_mt") > 0))
 
 
+def has_price() -> Column:
+    """Whether a row has a price per tonne: both value and weight are positive."""
+    return (F.col("value_kusd") > 0) & (F.col("net_weight_mt") > 0)
+
+
 def with_price(rows: DataFrame) -> DataFrame:
-    """The rows that have a price per tonne: both value and weight are positive."""
-    return rows.where((F.col("value_kusd") > 0) & (F.col("net_weight_mt") > 0))
+    return rows.where(has_price())
 
 
 def window_start(anchor: DataFrame, months: int) -> Column:

@@ -12,7 +12,7 @@ from quayside.defaults import MONTHLY_OTHERS, UNKNOWN
 from quayside.functions.display import partner_label
 from quayside.functions.text import strip
 from quayside.operators.joins import join_back
-from quayside.operators.ordering import numbered
+from quayside.operators.ordering import with_positions
 
 PRODUCT_ATTRIBUTES = ("category", "tw_name", "en_name", "tw_10digit", "note")
 
@@ -40,8 +40,8 @@ def _products(groups: DataFrame) -> DataFrame:
 
 def product_catalog(groups: DataFrame) -> DataFrame:
     """One row per tracked code, numbered by ``ord`` in declared order."""
-    catalog = numbered(_products(groups), [F.col("place")], "ord", start=0)
-    return catalog.select("ord", "hs6", *PRODUCT_ATTRIBUTES)
+    catalog = with_positions(_products(groups), [], {"position": [F.col("place")]})
+    return catalog.select((F.col("position") - 1).alias("ord"), "hs6", *PRODUCT_ATTRIBUTES)
 
 
 def keep_tracked(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -49,6 +49,11 @@ def keep_tracked(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(_listings(groups).select("hs6"), "hs6", "left_semi").select(rows.columns)
 
 
+def drop_tracked(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows whose ``hs6`` is not in the catalog."""
+    return rows.join(_listings(groups).select("hs6"), "hs6", "left_anti").select(rows.columns)
+
+
 def with_product_labels(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Add ``is_tracked``, ``category`` and both names. An untracked code is its own name."""
     labels = _products(groups).select("hs6", F.struct(*PRODUCT_ATTRIBUTES[:3]).alias("listed"))
@@ -80,8 +85,9 @@ def translate(rows: DataFrame, translations: DataFrame, kind: str) -> DataFrame:
 
 
 def with_partner_labels(
-    rows: DataFrame, flags: DataFrame, others: str = MONTHLY_OTHERS
+    rows: DataFrame, flags: DataFrame, others: str = MONTHLY_OTHERS, column: str = "country"
 ) -> DataFrame:
-    """Add ``country_display``, the country behind its flag."""
-    label = partner_label("country", "flag_text", others)
-    return rows.join(flags, "country", "left").select(*rows.columns, label.alias("country_display"))
+    """Add ``<column>_display``, the partner in ``column`` behind its flag."""
+    label = partner_label(column, "flag_text", others).alias(f"{column}_display")
+    flagged = rows.join(flags.withColumnRenamed("country", column), column, "left")
+    return flagged.select(*rows.columns, label)

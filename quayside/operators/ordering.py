@@ -26,13 +26,13 @@ def sorted_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def numbered(few_rows: DataFrame, order: Sequence[Column], name: str, start: int = 1) -> DataFrame:
-    """Number rows in ascending ``order``. They meet in one task, so their count must be bounded."""
+def numbered(few_rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number rows from 1 in ascending ``order``. They meet in one task, so they must be few."""
     entry = F.struct(*order, F.struct(*few_rows.columns).alias("row"))
     return (
         few_rows.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select(F.posexplode("entries.row").alias("position", "row"))
-        .select("row.*", (F.col("position") + start).alias(name))
+        .select("row.*", (F.col("position") + 1).alias(name))
     )
 
 

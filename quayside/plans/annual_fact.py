@@ -37,9 +37,10 @@ def heading_rows(sheets: DataFrame, heading: str = HEADING) -> DataFrame:
     return fill_down(dated, "country_raw").where(in_heading(heading))
 
 
-def _typed(rows: DataFrame, translations: DataFrame, amount: Callable[[str], Column]) -> DataFrame:
+def figures(matched: DataFrame, amount: Callable[[str], Column] = single_partner_amount) -> DataFrame:
+    """All :func:`heading_rows` with the columns of the fact, not yet translated."""
     supplier = F.coalesce(strip("country_raw"), F.lit(UNKNOWN))
-    typed = rows.withColumns(
+    return matched.withColumns(
         {
             "trade_year": file_year("source_file"),
             "months_covered": file_months("source_file"),
@@ -51,6 +52,10 @@ def _typed(rows: DataFrame, translations: DataFrame, amount: Callable[[str], Col
             "net_weight_mt": amount("weight_raw"),
         }
     )
+
+
+def _typed(rows: DataFrame, translations: DataFrame, amount: Callable[[str], Column]) -> DataFrame:
+    typed = figures(rows, amount)
     return translate(translate(typed, translations, "country"), translations, "description")
 
 

@@ -11,7 +11,6 @@ from quayside.functions.directions import is_export, is_import
 from quayside.functions.measures import difference, in_billions, percent, total
 from quayside.operators.aggregates import VALUE, focus_share, sum_by
 from quayside.operators.filters import (
-    imports,
     named_partners,
     since,
     slice_flow,
@@ -61,6 +60,8 @@ def _headline_figures(fact: DataFrame, codes: Sequence[str], finished_code: str)
     """One row with the numbers of all four reports above, from one pass over the last year."""
     start = window_start(fact, YEAR)
     date = F.col("trade_date")
+    # Without a filter of its own, this shares its scan with the subquery for the start.
+    first_import = fact.agg(F.min(F.when(is_import(), date))).scalar()
     quarter = F.when(date >= F.add_months(start, YEAR - QUARTER), "current").when(
         date >= F.add_months(start, YEAR - 2 * QUARTER), "previous"
     )
@@ -93,7 +94,7 @@ def _headline_figures(fact: DataFrame, codes: Sequence[str], finished_code: str)
             leader("country").alias("top"),
             *(total(name).alias(name) for name in flows),
         )
-        .withColumn("first_import", imports(fact).agg(F.min(date)).scalar())
+        .withColumn("first_import", first_import)
         .withColumn("last_month", F.add_months(start, YEAR - 1))
     )
 

@@ -1,6 +1,6 @@
 """One trade as both ends report it: the annual office imports what the monthly one exports."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +52,38 @@ def mirror_comparison(
     )
 
 
+def yearly_flows(
+    annual: DataFrame,
+    monthly: DataFrame,
+    countries: Sequence[str],
+    keyword: str = WATCHED_KEYWORD,
+    heading: str = HEADING,
+) -> DataFrame:
+    """The :func:`mirror_comparison` with a row per year and flow: the importer, then ``countries``."""
+    destinations = {f"flow{number}": country for number, country in enumerate(countries)}
+    flows = [
+        F.struct(
+            F.lit(name).alias("flow"),
+            F.lit(order).alias("flow_order"),
+            *(F.col(f"{prefix}_{unit}").alias(measure) for unit, measure in UNITS.items()),
+        )
+        for order, (prefix, name) in enumerate({"importer": "importer", **destinations}.items())
+    ]
+    comparison = mirror_comparison(annual, monthly, keyword, heading, destinations)
+    return comparison.select("trade_year", F.inline(F.array(*flows)))
+
+
+def side_by_side(flows: DataFrame, countries: Sequence[str]) -> DataFrame:
+    """The :func:`yearly_flows` with a row per year, and a value and a weight named for each flow."""
+    return flows.groupBy("trade_year").agg(
+        *(
+            total(measure, F.col("flow_order") == order).alias(f"{name}_{unit}")
+            for order, name in enumerate(["importer", *countries])
+            for unit, measure in UNITS.items()
+        )
+    )
+
+
 def mirror_gaps(
     annual: DataFrame,
     monthly: DataFrame,

@@ -150,6 +150,15 @@ def fact_rows(screened: DataFrame) -> DataFrame:
     return accepted(screened).select(MONTHLY_FACT.names).distinct()
 
 
+def restated(
+    fact: DataFrame, groups: DataFrame, focus_labels: Sequence[str] = FOCUS_LABELS
+) -> DataFrame:
+    """The distinct rows of the tracked products in a stored fact, labelled as a load would today."""
+    labelled = with_product_labels(fact.drop("tw_name", "en_name", "category"), groups)
+    tracked = labelled.where("is_tracked").withColumn("is_focus", is_focus(focus_labels))
+    return tracked.select(MONTHLY_FACT.names).distinct()
+
+
 def rejected(screened: DataFrame) -> DataFrame:
     """The records that the load leaves out, with their original cells for repair."""
     turned_down = screened.where(F.col("reason").isNotNull())

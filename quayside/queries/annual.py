@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.jobs import annual_report
+from quayside.jobs.mirror_report import run_mirror_report
 from quayside.operators import aggregates
-from quayside.plans import annual_headings, annual_partners, mirror, partner_names
+from quayside.plans import annual_headings, annual_partners, mirror, partner_names, price_index
 from quayside.queries.inputs import annual_trade, monthly_trade, partner_years
-from quayside.sources.tables import read_table
+from quayside.sources.tables import read_table, table_path
 from quayside.storage import checkpointed, new_workspace
 
 
@@ -33,6 +34,11 @@ def before_after_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return annual_headings.before_after_shift(annual_trade(spark, data_dir))
 
 
+def price_volume_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The growth of each heading's imports over its full years, split into price and volume."""
+    return price_index.price_volume_index(annual_trade(spark, data_dir))
+
+
 def pivot_partner_year(
     spark: SparkSession, data_dir: str, years: Sequence[int] = range(2019, 2027)
 ) -> DataFrame:
@@ -77,6 +83,12 @@ def mirror_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirror.mirror_comparison(annual_trade(spark, data_dir), monthly)
 
 
+def mirror_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish importer's and exporter's figures from their raw files; return each year's flows."""
+    files = (table_path(data_dir, name) for name in ("workbook_files", "extract_files"))
+    return run_mirror_report(spark, *files, data_dir, new_workspace(spark, "mirror-report")).table
+
+
 def mirror_gap_by_heading(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much the two offices disagree about their trade, per heading and year."""
     monthly = monthly_trade(spark, data_dir)

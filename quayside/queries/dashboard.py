@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.defaults import EXPORT, IMPORT
-from quayside.jobs.dashboard import plotted_points, run_dashboard
+from quayside.jobs.dashboard import labelled_points, plotted_points, run_dashboard
 from quayside.jobs.monthly_update import run_monthly_update
 from quayside.plans import dependency, destinations, kpis, suppliers, trends
 from quayside.queries.inputs import monthly_trade
@@ -119,6 +119,13 @@ def build_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return plotted_points(run_dashboard(spark, data_dir, data_dir, output))
 
 
+def dashboard_display_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dashboard, and return its charts of partners with their flagged labels."""
+    output = new_workspace(spark, "dashboard")
+    run_dashboard(spark, data_dir, data_dir, output)
+    return labelled_points(spark, output)
+
+
 def monthly_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild fact and dashboard from the stored extracts, and return the new scorecard."""
     files, output = table_path(data_dir, "extract_files"), new_workspace(spark, "monthly-update")

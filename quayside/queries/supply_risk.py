@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.plans import dependency, prices, suppliers, trends
+from quayside.plans import dependency, level_shifts, prices, suppliers, trends
 from quayside.queries.inputs import monthly_trade
 
 
@@ -16,6 +16,11 @@ def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.year_over_year(monthly_trade(spark, data_dir))
 
 
+def trade_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month in which each product and partner's trade moved to a new level, and how markedly."""
+    return level_shifts.level_shifts(monthly_trade(spark, data_dir))
+
+
 def trade_balance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly imports, exports and balance per product, with subtotals per category and year."""
     return trends.trade_balance(monthly_trade(spark, data_dir))

@@ -1 +1 @@
-"""Writers. Each replaces its output as a whole, so running a job again never doubles rows."""
+"""Writers. Writing the same rows again never doubles them, so any job can be run again."""

@@ -1,4 +1,4 @@
-"""Parquet tables that are replaced as a whole, or one partition at a time."""
+"""Parquet tables that are replaced as a whole or one partition at a time, or only added to."""
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -37,6 +37,11 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     writer.partitionBy(*partition_by).parquet(path)
 
 
+def append_missing(rows: DataFrame, path: str) -> None:
+    """Add to the table at ``path`` until it holds each of ``rows`` at least as often as they do."""
+    rows.exceptAll(read_like(rows, path)).write.mode("append").parquet(path)
+
+
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """Gather equal keys for writing. Spark merges small keys into a task and splits large ones."""
     return rows.hint("rebalance", *columns)

@@ -6,21 +6,28 @@ and replaces its own partition, so nothing is lost or doubled wherever a run sto
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from quayside import storage
 from quayside.defaults import FOCUS_LABELS
-from quayside.fact_store import FACT_NAME, in_storage_order
-from quayside.jobs.dashboard import Goods, publish_dashboard
+from quayside.fact_store import FACT_NAME, SET_UP, in_storage_order, noting_years
+from quayside.jobs.dashboard import REPORTED, Goods, publish_dashboard
 from quayside.jobs.outcome import write_audit
+from quayside.operators.aggregates import sum_by
 from quayside.operators.filters import in_months
 from quayside.operators.joins import absent_from
 from quayside.operators.series import periods_in
 from quayside.plans import monthly_fact
 from quayside.schemas import MONTHLY_FACT, TEXT, struct_of
-from quayside.sinks.tables import read_stored, replace_partitions, replace_table, write_together
+from quayside.sinks.tables import (
+    read_like,
+    read_stored,
+    replace_partitions,
+    replace_table,
+    write_together,
+)
 from quayside.sources.tables import read_lookup, table_path
 from quayside.streaming.runner import drain
 
@@ -45,13 +52,24 @@ def _before(spark: SparkSession, path: str, schema: StructType, batch_id: int) -
     return read_stored(spark, path, schema).where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
+def _has_repeated_files(screened: DataFrame) -> bool:
+    starts = screened.where(F.zeroifnull("row_idx") == 0).groupBy("source_file").count()
+    return not starts.where(F.col("count") > 1).isEmpty()
+
+
+def _first_deliveries(files: DataFrame) -> DataFrame:
+    by_arrival = Window.partitionBy("file_name").orderBy("arrived_at", F.xxhash64(*files.columns))
+    numbered = files.withColumn("delivery", F.row_number().over(by_arrival))
+    return numbered.where(F.col("delivery") == 1).drop("delivery")
+
+
 def ingest_extracts(
     files: DataFrame, lookups: str, output: str, focus_labels: Sequence[str] = FOCUS_LABELS
 ) -> DataFrame:
     """Append the accepted records of a stream of ``files`` to ``<output>/records``; return that.
 
-    ``<output>/extract_audit`` lists every file taken in, with its status. A name that is already
-    there is skipped, should the file be delivered again.
+    ``<output>/extract_audit`` lists every file taken in, with its status. Of a file that is delivered
+    more than once, in one batch or in several, the first delivery counts.
     """
     records_path, audit_path = f"{output}/records", f"{output}/extract_audit"
 
@@ -60,6 +78,10 @@ def ingest_extracts(
         taken = _before(spark, audit_path, TAKEN_FILES, batch_id).toDF("file_name")
         fresh = absent_from(batch, taken, ["file_name"]) if batch_id else batch
         with storage.staged(_screen(fresh, lookups, focus_labels)) as screened:
+            # Sorting out deliveries shuffles the raw files, so it is done only when it is needed.
+            if _has_repeated_files(screened):
+                take_in(_first_deliveries(batch), batch_id)
+                return
             records, audit = monthly_fact.conformed(screened), monthly_fact.file_audit(screened)
             write_together(
                 spark,
@@ -79,16 +101,29 @@ def _as_batch(rows: DataFrame, batch_id: int) -> DataFrame:
 
 def _set_up(history: DataFrame, path: str) -> None:
     """Start the table at ``path`` with the distinct rows of ``history``, unless that was done."""
-    spark, marker = history.sparkSession, f"{path}/_SET_UP"
+    spark, marker = history.sparkSession, f"{path}/{SET_UP}"
     if storage.is_flagged(spark, marker):
         return
-    if any("/batch_id=" not in file for file in read_stored(spark, path, MERGED_FACT).inputFiles()):
+    if storage.is_file(spark, path) or storage.holds(spark, path, "{*.parquet,*/*.parquet}"):
         raise ValueError(f"{path} holds a table that is not kept by batch. Use another output.")
-    rows = history.select(MONTHLY_FACT.names).distinct()
-    replace_partitions(_as_batch(rows, HISTORY_BATCH), path, FACT_PARTITIONS)
+    distinct = _as_batch(history.select(MONTHLY_FACT.names).distinct(), HISTORY_BATCH)
+    with noting_years(distinct, path) as rows:
+        replace_partitions(rows, path, FACT_PARTITIONS)
     storage.set_flag(spark, marker, True)
 
 
+def _sums(merged: DataFrame) -> DataFrame:
+    """All that the dashboard needs of each batch of a merged fact."""
+    return sum_by(merged, *REPORTED, "batch_id")
+
+
+def _set_up_sums(merged: DataFrame, path: str) -> None:
+    spark, marker = merged.sparkSession, f"{path}/{SET_UP}"
+    if not storage.is_flagged(spark, marker):
+        replace_partitions(_sums(merged), path, ["batch_id"])
+        storage.set_flag(spark, marker, True)
+
+
 def refresh_fact(
     files: DataFrame,
     history: DataFrame,
@@ -102,26 +137,33 @@ def refresh_fact(
     On the first run the fact is set up from the distinct rows of ``history``. A row is added unless
     an equal one is stored; nothing is changed or removed. Returns the fact, with ``is_new`` on the
     rows that did not come from ``history``.
+
+    A batch reads only the years that it touches. It adds its sums to ``<output>/monthly_sums``, and
+    the dashboard is built from those.
     """
     spark, path = files.sparkSession, table_path(output, FACT_NAME)
+    sums_path = f"{output}/monthly_sums"
     _set_up(history, path)
+    _set_up_sums(read_stored(spark, path, MERGED_FACT), sums_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with storage.staged(_screen(batch, lookups, focus_labels)) as screened:
             months = periods_in(monthly_fact.accepted(screened), "trade_date")
             stored = in_months(_before(batch.sparkSession, path, MERGED_FACT, batch_id), months)
             rows = storage.checkpointed(monthly_fact.fact_rows(screened))
-            added = _as_batch(absent_from(rows, stored, MONTHLY_FACT.names), batch_id)
+            absent = storage.checkpointed(absent_from(rows, stored, MONTHLY_FACT.names))
+            added = _as_batch(absent, batch_id)
             audit = monthly_fact.file_audit(screened)
             write_together(
                 batch.sparkSession,
                 [
                     lambda: replace_partitions(added, path, FACT_PARTITIONS),
+                    lambda: replace_partitions(_sums(added), sums_path, ["batch_id"]),
                     lambda: write_audit(audit, f"{output}/extract_audit/batch_id={batch_id}"),
                 ],
             )
 
     drain(files, output, merge)
     fact = read_stored(spark, path, MERGED_FACT)
-    publish_dashboard(fact, lookups, f"{output}/dashboard", goods)
+    publish_dashboard(read_like(_sums(fact), sums_path), lookups, f"{output}/dashboard", goods)
     return fact.withColumn("is_new", F.col("batch_id") != HISTORY_BATCH).drop("batch_id")

@@ -1,32 +1,38 @@
 """The batch jobs, run on folders of files: what they write, and what they leave alone."""
 
+import csv
 from datetime import date
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from quayside import fact_store
 from quayside.cli import main
 from quayside.jobs import dashboard
+from quayside.jobs.annual_load import run_annual_load
 from quayside.jobs.annual_report import run_annual_report
 from quayside.jobs.current_figures import apply_batch, arrival_batches, catch_up
 from quayside.jobs.monthly_load import run_monthly_load
 from quayside.jobs.monthly_update import run_monthly_update
 from quayside.jobs.period_extract import run_period_extract
+from quayside.jobs.restatement import run_restatement
 from quayside.jobs.watched_report import run_watched_report
 from quayside.plans.revisions import figure_records
+from quayside.queries import sql
 from quayside.queries.inputs import screened_records
 from quayside.storage import checkpointed
 from tests.support.compare import assert_matches_statement, assert_same_rows, connect
 from tests.support.raw_files import csv_lines, drop, extract, workbook
-from tests.support.rows import LOOKUPS, monthly, write_tables
+from tests.support.rows import LOOKUPS, frame, monthly, write_tables
 
 # The error page and the cut-off workbook are made up for the tests.
 EXTRACTS = {
     "a.csv": extract('進口,113年1月,8507.60.00.00-5,中國大陸,"1,200"', "進口,合計,850760,,9"),
-    "b.csv": extract("進口,113年1月,850760,中國大陸,1200", "進口,113年1月,850760,,300", encoding="utf-8"),
+    "_b.csv": extract("進口,113年1月,850760,中國大陸,1200", "進口,113年1月,850760,,300", encoding="utf-8"),
     "e_old.csv": "年月,稅則號別,國家,美元(千元),淨重\n202312,850790,德國,-,2.5\n".encode("utf-8-sig"),
     "error.csv": b"<html>Try again later</html>",
+    "empty.csv": b"",
 }
 WORKBOOKS = {
     "12 month_2024.xlsx": workbook(
@@ -58,8 +64,8 @@ def test_the_monthly_load_writes_fact_copy_audit_and_profile(spark, lookups, tmp
         "2024-01-01,2024,1,I,850760,品,Goods 850760,電池 (Cells),中國大陸,true,1200.000,",
         "2024-01-01,2024,1,I,850760,品,Goods 850760,電池 (Cells),,false,300.000,",
     ]
-    expected = dict.fromkeys(EXTRACTS, "ok") | {"error.csv": "no_period_columns"}
-    assert statuses(spark, out / "extract_audit") == expected
+    skipped = {"error.csv": "no_period_columns", "empty.csv": "unreadable"}
+    assert statuses(spark, out / "extract_audit") == dict.fromkeys(EXTRACTS, "ok") | skipped
     profile = (3, date(2023, 12, 1), date(2024, 1, 1), date(2024, 1, 1), 2, 2)
     assert_same_rows(spark.read.parquet(str(out / "fact_profile")), [profile])
 
@@ -71,6 +77,10 @@ def test_every_dashboard_table_equals_its_report(spark, awkward_dir, tmp_path):
     [build] = spark.read.parquet(str(tmp_path / "build_info")).collect()
     assert build.built_at and build.date_range == "2019-01 – 2025-03"
 
+    places = database.sql(f"SELECT ord FROM ({sql.statement('product_scorecard')}) ORDER BY ord")
+    lines = csv_lines(tmp_path / "display" / "scorecard_display.csv")
+    assert [(int(row["ord"]),) for row in csv.DictReader(lines)] == places.fetchall()
+
 
 def test_a_fact_that_cannot_be_read_leaves_the_reports_alone(spark, lookups, tmp_path):
     drop(tmp_path / "fact", {"monthly_trade.parquet": b"made up for the test, and not Parquet"})
@@ -146,10 +156,62 @@ def test_the_annual_report_writes_every_table(spark, lookups, tmp_path):
     assert {name: len(csv_lines(out / f"{name}.csv")) - 1 for name in lengths} == lengths
 
 
-def test_the_watched_report_keeps_unreadable_figures_and_names_misses(spark, lookups, tmp_path):
+def test_the_annual_load_takes_any_name_and_the_example_tables(spark, tmp_path):
+    book = workbook(("Італiя", "8507", "Акумулятори електричні та сепаратори для них", "7", "1"))
+    raw = drop(tmp_path / "raw", {"_12 month_2024.xlsx": book})
+    examples = str(Path(__file__).parents[1] / "examples" / "lookups")
+    fact = run_annual_load(spark, raw, examples, str(tmp_path / "out")).table
+    expected = (2024, "Italy", "Electric accumulators and separators therefor")
+    assert_same_rows(fact.select("trade_year", "country", "description"), [expected])
+
+
+def test_the_mirror_report_takes_any_heading_partner_and_countries(spark, lookups, tmp_path):
+    direct, onward = "出口,113年1月,850790,甲國,40", "出口,113年2月,850790,乙.國,5"
+    downloads = {"a.csv": extract(direct, onward), "b.csv": extract(direct), "empty.csv": b""}
+    book = workbook(("Китай", "850790", None, "90", "3"), (None, "850760", None, "1", "1"))
+    out = tmp_path / "out"
+    command = [
+        *("mirror-report", "--lookups", lookups, "--output", str(out)),
+        *("--extracts", drop(tmp_path / "monthly", downloads)),
+        *("--workbooks", drop(tmp_path / "annual", {"2024.xlsx": book, "3 month 2025.xlsx": book})),
+        *("--heading", "85079", "--keyword", "Китай", "--direct", "甲國", "--via", "丙國", "乙.國"),
+    ]
+    assert main(command) == 0
+    assert csv_lines(out / "mirror_comparison.csv") == [
+        "trade_year,importer_kusd,importer_mt,甲國_kusd,甲國_mt,丙國_kusd,丙國_mt,乙.國_kusd,乙.國_mt",
+        "2024,90.000,3.000,40.000,0.000,0.000,0.000,5.000,0.000",
+    ]
+    assert statuses(spark, out / "extract_audit")["empty.csv"] == "unreadable"
+
+
+def test_a_restatement_survives_a_stop_and_a_second_run(spark, lookups, tmp_path, monkeypatch):
+    retired = [monthly("2020-01", "I", "999999", "A", 7)] * 2
+    current = [monthly("2024-01", "I", "850760", "A", 1, is_focus=True)]
+    stale = monthly("2024-01", "I", "850760", "A", 1, en_name="Former name")
+    folder, history = str(tmp_path), frame(spark, "monthly_trade", [*retired, *current, stale])
+    fact_store.replace_fact(history, folder)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(fact_store, "replace_table", stop)
+        run_restatement(spark, folder, lookups, ["A"])
+    assert_same_rows(fact_store.load_fact(spark, folder), history)
+    for _ in range(2):
+        restated = run_restatement(spark, folder, lookups, ["A"])
+        assert_same_rows(restated, frame(spark, "monthly_trade", current))
+    aside = spark.read.parquet(f"{folder}/retired_rows")
+    assert_same_rows(aside, frame(spark, "monthly_trade", retired))
+    assert len(csv_lines(tmp_path / "monthly_trade.csv")) == 2
+
+
+def test_the_watched_report_keeps_unreadable_figures_and_names_misses(
+    spark, lookups, tmp_path, caplog
+):
     raw, out = drop(tmp_path / "raw", WORKBOOKS), tmp_path / "out"
     assert not run_watched_report(spark, raw, lookups, str(out), keyword="Атлантида").published
-    assert not out.exists()
+    assert not out.exists() and "12 month_2023.xlsx: unreadable" in caplog.text
 
     run_watched_report(spark, raw, lookups, str(out))
     assert csv_lines(out / "partner_detail.csv")[1:] == [

@@ -116,7 +116,14 @@ def expected_union(folder):
     return stored + derived("FROM accepted")(folder)
 
 
+def expected_mirror(folder):
+    for year, *figures in derived(sql.statement("mirror_comparison"))(folder):
+        for order, flow in enumerate(["importer", "烏克蘭", "波蘭", "捷克"]):
+            yield year, flow, order, *figures[2 * order : 2 * order + 2]
+
+
 BRUTE_FORCE = {
+    "mirror_report": expected_mirror,
     "ingest_mixed_encoding": expected_lines,
     "ingest_preamble_csv": expected_cells,
     "ingest_audit": expected_extract_audit,

@@ -1,8 +1,14 @@
 """Worked examples of the rules in the reports that are easiest to get wrong."""
 
-from quayside.plans import annual_partners, dependency, kpis
+from datetime import UTC, date, datetime
+
+from quayside.plans import annual_headings, annual_partners, dependency, kpis, mirror, suppliers, trends
+from quayside.plans.level_shifts import level_shifts
+from quayside.plans.price_index import price_volume_index
+from quayside.queries import dashboard, extracts
 from tests.support.compare import assert_same_rows
-from tests.support.rows import FOCUS, GROUPS, annual, frame, monthly
+from tests.support.raw_files import csv_lines
+from tests.support.rows import FOCUS, GROUPS, LOOKUPS, annual, frame, monthly, record, write_tables
 
 
 def yearly(spark, *rows: dict):
@@ -87,3 +93,127 @@ def test_nobody_is_featured_without_a_full_year(spark):
     assert annual_partners.featured_partner_trend(rows).isEmpty()
     assert annual_partners.non_featured_partners(rows, count=1).isEmpty()
     assert annual_partners.unit_values(rows).isEmpty()
+
+
+def imports_of(spark, *rows: tuple):
+    """A monthly fact of one product, from rows of month, supplier and value."""
+    return frame(spark, "monthly_trade", [monthly(m, "I", "850760", *rest) for m, *rest in rows])
+
+
+def test_a_month_leaves_the_rolling_window_after_a_year(spark):
+    fact = imports_of(spark, ("2023-01", FOCUS, 80), ("2023-06", "A", 20), ("2024-01", "A", 20))
+    assert_same_rows(
+        dependency.rolling_dependency(fact).where("trade_date >= '2023-12-01'").drop("hs6"),
+        [
+            (date(2023, 12, 1), 100, 80, 80.0, "high", "high"),
+            (date(2024, 1, 1), 40, 0, 0.0, "low", "high"),
+        ],
+    )
+
+
+def test_a_supplier_whose_year_sums_to_nothing_is_lost(spark):
+    earlier = [("2023-01", "A", 1), ("2023-01", "B", 2), ("2023-01", None, 9)]
+    later = [("2024-01", "A", 3), ("2024-01", "B", 4), ("2024-02", "B", -4), ("2024-01", "C", 5)]
+    turnover = suppliers.supplier_turnover(imports_of(spark, *earlier, *later))
+    assert_same_rows(turnover, [("850760", 2024, 1, 1, 1, 5, 2)])
+
+
+def test_a_year_earlier_means_the_month_and_not_the_row(spark):
+    fact = imports_of(spark, ("2023-03", "A", 40), ("2024-02", "A", 5), ("2024-03", "A", 50))
+    assert_same_rows(
+        trends.year_over_year(fact).drop(*trends.LANE, "trade_date"),
+        [(40, None, None, 40), (5, None, None, 5), (50, 40, 25.0, 55)],
+    )
+
+
+def test_averages_around_the_turning_year_count_absent_years_but_no_partial_ones(spark):
+    before = [annual(2020, "A", 30), annual(2021, "B", 10)]
+    rows = [*before, annual(2022, "B", 8), annual(2023, "A", 99, months=6)]
+    assert_same_rows(
+        annual_headings.before_after_shift(frame(spark, "annual_trade", rows)),
+        [("8507", "A", 15.0, 0.0, 75.0, 0.0), ("8507", "B", 5.0, 8.0, 25.0, 100.0)],
+    )
+
+
+def test_both_sides_of_the_mirror(spark):
+    imported = [annual(2023, "Taiwan", 90, 3), annual(2024, "Taiwan", 7, months=3), annual(2023, "B", 1)]
+    exported = [
+        monthly("2023-01", "E", "850760", "烏克蘭", 30, 1),
+        monthly("2023-02", "E", "850790", "波蘭", 50),
+        monthly("2023-02", "I", "850760", "捷克", 11),
+        monthly("2022-01", "E", "010121", "烏克蘭", 4),
+    ]
+    facts = frame(spark, "annual_trade", imported), frame(spark, "monthly_trade", exported)
+    assert_same_rows(mirror.mirror_comparison(*facts), [(2023, 90, 3, 30, 1, 50, 0, 0, 0)])
+    assert_same_rows(
+        mirror.mirror_gaps(*facts),
+        [
+            ("8507", 2023, 90, 30, 60, "both", False),
+            ("8507", 2024, 7, 0, 7, "importer", True),
+            ("0101", 2022, 0, 4, -4, "exporter", False),
+        ],
+    )
+
+
+def test_prices_are_linked_across_a_partial_year_by_the_items_of_both_years(spark):
+    # At the old tonnages prices rose by 50 / 20, at the new ones by 80 / 50. Together they doubled.
+    first = [annual(2020, "A", 10, 10), annual(2020, "B", 10, 10)]
+    partial = [annual(2021, "A", 5, 5), annual(2021, "B", 1, None, months=3)]
+    second = [annual(2022, "A", 40, 10), annual(2022, "B", 40, 40), annual(2022, "C", 20, 1)]
+    rows = [*first, *partial, *second, annual(2023, "D", 10, 1), annual(2023, "A", 9, 0)]
+    assert_same_rows(
+        price_volume_index(frame(spark, "annual_trade", rows)).drop("heading"),
+        [
+            (2020, None, 0, 20, 100.0, 100.0),
+            (2022, 2020, 2, 100, 200.0, 250.0),
+            (2023, 2022, 0, 10, 200.0, 25.0),
+        ],
+    )
+
+
+def test_a_level_shift_counts_empty_months_and_takes_the_earliest_tie(spark):
+    months = [f"{2023 + n // 12}-{n % 12 + 1:02}" for n in range(20)]
+    steady = [(month, "steady", 3) for month in months]
+    stepped = [(month, "stepped", 5) for month in months[9:]]
+    at_both_ends = [(months[0], "ends", 42), (months[-1], "ends", 42)]
+    assert_same_rows(
+        level_shifts(imports_of(spark, *steady, *stepped, *at_both_ends)).drop("direction", "hs6"),
+        [
+            ("stepped", date(2023, 10, 1), 11, 0.0, 5.0, 100.0),
+            ("ends", date(2023, 7, 1), 2, 7.0, 3.0, 100 * 67.2 / 3175.2),
+        ],
+    )
+
+
+def cells(value: str, code: str = "850760") -> dict:
+    return {"年月": "202401", "貨品號列": code, "國家": "A", "美元(千元)": value}
+
+
+def test_a_revision_goes_by_arrival_and_by_the_last_record_of_a_file(spark, tmp_path):
+    late = datetime(2025, 1, 1, tzinfo=UTC)
+    rows = [record("z", 0, cells("1")), record("z", 1, cells("10")), record("a", 0, cells("14"), late)]
+    report = extracts.revision_report(spark, write_tables(tmp_path, extract_rows=rows, **LOOKUPS))
+    assert_same_rows(report, [(date(2024, 1, 1), "?", "850760", "A", 2, 2, 10, 14, 4, "a")])
+
+
+def test_a_file_name_is_read_in_upper_case(spark, tmp_path):
+    names = {"İMPORT.csv": "?", "ımport.csv": "I", "e_1.csv": "E"}
+    rows = [record(name, 0, cells("1")) for name in names]
+    found = extracts.resolve_direction(spark, write_tables(tmp_path, extract_rows=rows, **LOOKUPS))
+    assert dict(found.select("source_file", "direction").collect()) == names
+
+
+def test_the_quarantine_keeps_the_cells_of_a_rejected_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(extracts, "new_workspace", lambda *_: str(tmp_path / "aside"))
+    rows = [record("a", 0, cells("1")), record("a", 1, cells(" 2 ", "9999"))]
+    extracts.quarantine_extract_rows(spark, write_tables(tmp_path, extract_rows=rows, **LOOKUPS))
+    [stored] = spark.read.parquet(str(tmp_path / "aside")).collect()
+    assert [cell.asDict() for cell in stored.cells] == rows[1]["cells"]
+
+
+def test_the_scorecard_is_exported_in_catalog_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dashboard, "new_workspace", lambda *_: str(tmp_path))
+    rows = [monthly("2024-01", "I", code, "A", 1) for code in ("010121", "850790", "850760")]
+    dashboard.scorecard_display(spark, write_tables(tmp_path, monthly_trade=rows, **LOOKUPS))
+    codes = [line.split(",")[2] for line in csv_lines(tmp_path / "scorecard.csv")]
+    assert codes == ["hs_code", "8507.60", "8507.90", "0101.21"]

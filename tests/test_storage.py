@@ -1,5 +1,6 @@
 """Writing tables, reading them back, and recovering from a stop."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,9 +11,9 @@ import pytest
 from quayside import fact_store, storage
 from quayside.sinks import csv_files, merge
 from quayside.sources.tables import read_table
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
 from tests.support.raw_files import csv_lines
-from tests.support.rows import frame, monthly
+from tests.support.rows import arrow_table, frame, monthly
 
 
 def test_any_text_survives_csv(spark, tmp_path):
@@ -61,6 +62,52 @@ def test_the_fact_is_loaded_from_parquet_else_csv_else_not_at_all(spark, tmp_pat
     assert_same_rows(fact_store.load_fact(spark, folder), table)
 
 
+def test_year_folders_without_a_mark_are_not_taken_for_the_fact(spark, tmp_path):
+    rows = [monthly(month, "I", "010121", "A", 1) for month in ("2023-01", "2024-01")]
+    fact_store.write_fact_copy(frame(spark, "monthly_trade", rows), str(tmp_path))
+    year = tmp_path / "monthly_trade.parquet" / "trade_year=2023"
+    year.mkdir(parents=True)
+    pq.write_table(arrow_table("monthly_trade", rows[:1]), year / "part-0.parquet")
+    assert fact_store.load_fact(spark, str(tmp_path)).count() == 2
+
+
+def test_a_plain_folder_from_another_tool_needs_no_mark(spark, tmp_path):
+    (tmp_path / "monthly_trade.parquet").mkdir()
+    rows = arrow_table("monthly_trade", [monthly("2023-01", "I", "010121", "A", 1)])
+    pq.write_table(rows, tmp_path / "monthly_trade.parquet" / "0.parquet")
+    assert fact_store.load_fact(spark, str(tmp_path)).count() == 1
+
+
+def test_one_stop_after_another_always_leaves_a_whole_fact(spark, tmp_path, monkeypatch):
+    def replace(value: int) -> None:
+        rows = [monthly(month, "I", "010121", "A", value) for month in ("2023-01", "2024-01")]
+        fact_store.replace_fact(frame(spark, "monthly_trade", rows), str(tmp_path))
+
+    def after_a_stop_in(writer: str, value: int) -> list:
+        def write_half(rows, *arguments, write=getattr(fact_store, writer)):
+            write(rows.where("trade_year = 2023"), *arguments)
+            raise InterruptedError
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(fact_store, writer, write_half)
+            replace(value)
+        return [row.value_kusd for row in fact_store.load_fact(spark, str(tmp_path)).collect()]
+
+    replace(1)
+    assert after_a_stop_in("replace_table", 2) == [1, 1]
+    assert after_a_stop_in("write_csv", 3) == [3, 3]
+    assert after_a_stop_in("replace_table", 4) == [4, 4]
+
+
+@pytest.mark.parametrize("filed_under", [2024, 1999])
+def test_a_range_skips_other_years_unless_a_row_is_filed_astray(spark, tmp_path, filed_under):
+    rows = [monthly("2024-02", "I", "010121", "A", 1, trade_year=filed_under)]
+    fact_store.write_fact_table(frame(spark, "monthly_trade", rows), str(tmp_path))
+    found = fact_store.load_months(spark, str(tmp_path), date(2024, 1, 1), date(2024, 3, 1))
+    assert found.count() == 1
+    assert ("PartitionFilters" in plan_of(found)) == (filed_under == 2024)
+
+
 def test_a_merge_that_stopped_while_swapping_partitions_loses_nothing(spark, tmp_path, monkeypatch):
     table = tmp_path / "table"
 
