@@ -15,7 +15,7 @@ HELD_LINKS = 2**20
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Link ``left[i]`` with ``right[i]``, keeping ``roots[n]`` the least node that ``n`` reaches."""
+    """Link ``left[i]`` with ``right[i]``, keeping each root the least node in reach."""
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

@@ -34,7 +34,7 @@ def _lines(docs: DataFrame, site: str) -> DataFrame:
 
 
 def _boilerplate(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
-    """The ``lines`` that are on at least ``min_sites`` sites, each with its least id as ``first``."""
+    """The ``lines`` on at least ``min_sites`` sites, each with its least id as ``first``."""
     margin = math.ceil(DOUBT * 1.04 / math.sqrt(2**sketch_bits) * min_sites)
     # Hashing lets null and the empty name count, which a sketch would pass over.
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("site"), sketch_bits))

@@ -159,14 +159,14 @@ def pack(
     """Pack every row into sequences that keep all ``limits`` at once.
 
     An example is the ids of the column ``prompt``, if one is named, then those of ``text``, then
-    ``end_id``. All but the prompt's bear loss. An example that exceeds a limit by itself is cut into
-    pieces. So is one whose head can fill a gap of more than ``max_gap`` tokens that nothing else
-    fits; ``None`` keeps examples whole, as instruction data needs.
+    ``end_id``. All but the prompt's bear loss. An example that exceeds a limit by itself is cut
+    into pieces. So is one whose head can fill a gap of more than ``max_gap`` tokens that nothing
+    else fits; ``None`` keeps examples whole, as instruction data needs.
 
-    Returns ``sequence_id`` (unique, with gaps), ``tokens`` (little-endian unsigned 32-bit ids, padded
-    with ``pad_id``) and ``pieces``. A piece names its ``doc_id``, its ``start`` among that example's
-    ``doc_tokens`` ids, its ``length``, its ``offset`` in the sequence, and how many ``loss_tokens``
-    it ends with.
+    Returns ``sequence_id`` (unique, with gaps), ``tokens`` (little-endian unsigned 32-bit ids,
+    padded with ``pad_id``) and ``pieces``. A piece names its ``doc_id``, its ``start`` among that
+    example's ``doc_tokens`` ids, its ``length``, its ``offset`` in the sequence, and how many
+    ``loss_tokens`` it ends with.
 
     A null text or prompt is empty, so the example may be the end id alone. Null ids are passed on.
     Each repeated row is an example of its own, and copies are dealt to different tasks.
@@ -197,12 +197,13 @@ def pack(
     size = examples.agg(F.sum(F.length("prompt") + F.length("text") + 1)).first()[0] or 1
     tasks = max(min(size / LEAST_TASK_BYTES, shuffle_partitions(docs)), size / MOST_TASK_BYTES)
     # The sort mixes the sources, and makes a task that runs again build the same sequences.
-    dealt = examples.repartition(math.ceil(tasks)).sortWithinPartitions(F.xxhash64(*examples.columns))
+    order = F.xxhash64(*examples.columns)
+    dealt = examples.repartition(math.ceil(tasks)).sortWithinPartitions(order)
     return dealt.mapInArrow(pack_task, from_arrow_schema(SEQUENCES))
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed ``sequences``, with its ``sequence_id`` and its own ``tokens``."""
+    """One row per piece of ``sequences``, with its ``sequence_id`` and its own ``tokens``."""
     first, size = F.col("offset") * TOKEN.itemsize + 1, F.col("length") * TOKEN.itemsize
     own = F.substring("tokens", first.cast("int"), size.cast("int"))
     return sequences.select("sequence_id", "tokens", F.inline("pieces")).withColumn("tokens", own)

@@ -124,7 +124,8 @@ def train(
     averaged, and a repeated row counts once. Without examples all weights are zero. The same rows
     give the same model, however they are partitioned.
     """
-    known = labels.select("doc_id", "quality").dropna().join(docs.select("doc_id"), "doc_id", "semi")
+    known = labels.select("doc_id", "quality").dropna()
+    known = known.join(docs.select("doc_id"), "doc_id", "semi")
     known = known.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label"))
     chosen = measured(bounded_sample(known, "doc_id", max_examples))
     learners = math.ceil(chosen.count() / DOCUMENTS_PER_LEARNER)

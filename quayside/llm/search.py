@@ -128,8 +128,8 @@ def quantized(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and ``terms``, a map from each dimension to ``floor(scale * x)``.
 
     Left out are rows without an id, vectors that are null or have a null or non-finite component,
-    and vectors so large that their score with themselves would not fit a long. Rows that share an id
-    count as one, with the least of their vectors.
+    and vectors so large that their score with themselves would not fit a long. Rows that share an
+    id count as one, with the least of their vectors.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     squares = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
@@ -157,13 +157,14 @@ def top_k_search(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both tables have a ``vec_id`` and ``terms``, a map from integer terms to integer weights of either
-    sign: the words of a text, or a dense vector from :func:`quantized`, which also makes ids unique.
-    Neither table is broadcast, and a task holds about ``shard_rows`` and ``block_rows`` of them.
+    Both tables have a ``vec_id`` and ``terms``, a map from integer terms to integer weights of
+    either sign: the words of a text, or a dense vector from :func:`quantized`, which also makes ids
+    unique. Neither table is broadcast, and a task holds about ``shard_rows`` and ``block_rows`` of
+    them.
 
     Ties go to the smaller id. Every row is a candidate, even at a score of zero or less, but with
-    ``exclude_own`` not the row with the query's id. A missing term or null weight counts as zero, and
-    rows with a null id or map take no part.
+    ``exclude_own`` not the row with the query's id. A missing term or null weight counts as zero,
+    and rows with a null id or map take no part.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")

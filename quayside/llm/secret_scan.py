@@ -1,8 +1,9 @@
 """Finding secrets in texts, by patterns and by the likelihood that a string is random.
 
-Patterns find the secrets that announce themselves. For the others, two Markov chains over characters
-are trained from labelled samples, one on random strings and one on ordinary identifiers. A long run
-of identifier characters is reported if the first explains it much better than the second.
+Patterns find the secrets that announce themselves. For the others, two Markov chains over
+characters are trained from labelled samples, one on random strings and one on ordinary identifiers.
+A long run of identifier characters is reported if the first explains it much better than the
+second.
 
 Scanning is one projection of SQL functions: it shuffles nothing and runs no Python.
 """
@@ -32,7 +33,8 @@ class Rule(NamedTuple):
 RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=8,
     ),
@@ -54,7 +56,7 @@ CLASS_SHARE = 0.4
 
 
 class MarkovModel(NamedTuple):
-    """For each step ``previous * STATES + next``, the log of how much likelier it is in a secret."""
+    """For each step ``previous * STATES + next``, the log of its odds of being in a secret."""
 
     log_ratios: tuple[float, ...]
 

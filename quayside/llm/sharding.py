@@ -129,8 +129,8 @@ def assign_shards(
     Shards and slots ascend with ``key``, an integer, and then with ``doc_id``. The default key is a
     hash of the text, which shuffles the corpus and keeps equal texts side by side.
 
-    Each border misses its ideal place by at most ``tolerance`` times a shard's even size, or by half
-    the largest document if that is more. Documents of one key are parted only where that bound
+    Each border misses its ideal place by at most ``tolerance`` times a shard's even size, or by
+    half the largest document if that is more. Documents of one key are parted only where that bound
     demands it. A shard is sorted in parts of about ``part_bytes`` at most, so few shards still keep
     many tasks busy.
 

@@ -4,10 +4,10 @@ Two fingerprints differ in at most ``2r`` bits exactly if some variant lies with
 both. So every distinct fingerprint emits its ball of variants, the variants are shuffled, and
 fingerprints that share one are linked.
 
-A ball of radius 2 holds 2,081 variants, which would outweigh the text. They therefore travel folded.
-A variant's bucket is the XOR of its slices of ``width`` bits, and one row ``(bucket, fingerprint)``
-stands for all variants of that fingerprint in that bucket: 79 rows at a width of 12. The task that
-receives a bucket unfolds them and finds the equal ones.
+A ball of radius 2 holds 2,081 variants, which would outweigh the text. They therefore travel
+folded. A variant's bucket is the XOR of its slices of ``width`` bits, and one row ``(bucket,
+fingerprint)`` stands for all variants of that fingerprint in that bucket: 79 rows at a width of 12.
+The task that receives a bucket unfolds them and finds the equal ones.
 """
 
 import math
@@ -147,7 +147,7 @@ def _links(variants: np.ndarray, owners: np.ndarray, max_distance: int) -> pa.Re
 def close_fingerprints(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, held: int = HELD_VARIANTS
 ) -> DataFrame:
-    """Links ``node, root`` that connect distinct ``fingerprint`` values as all close pairs would."""
+    """Links ``node, root`` that connect distinct fingerprints as all close pairs would."""
     radius = math.ceil(max_distance / 2)
     emitted = fingerprints.count() * sum(math.comb(64, flips) for flips in range(radius + 1))
     ball = Ball(radius, max(LEAST_WIDTH, (4 * emitted // held).bit_length()))
@@ -191,7 +191,8 @@ def near_duplicate_texts(
     gets a row. Null and repeated ids link nothing by themselves, and a component without any id has
     a null ``component_id``.
     """
-    classes = _classes(docs, shingle_words, max_distance).select("doc.doc_id", "fingerprint", "root")
+    classes = _classes(docs, shingle_words, max_distance)
+    classes = classes.select("doc.doc_id", "fingerprint", "root")
     groups = classes.groupBy("root").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
     named = join_back(classes, measured(groups.where(F.col("rows") > 1)), ["root"], "left")
     return named.select("doc_id", "fingerprint", F.nvl("least", "doc_id").alias("component_id"))

@@ -1,11 +1,13 @@
-"""What some queries return, stated a second time in DuckDB's SQL so that the two can be compared."""
+"""What some queries return, stated again in DuckDB's SQL so that the two can be compared."""
 
 BOILERPLATE_REMOVAL = """
 WITH split AS (
     SELECT doc_id, source, string_split(text, chr(10)) AS parts FROM documents
 ), lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
-    FROM (SELECT doc_id, source, unnest(parts) AS line, unnest(range(len(parts))) AS place FROM split)
+    FROM (
+        SELECT doc_id, source, unnest(parts) AS line, unnest(range(len(parts))) AS place FROM split
+    )
 ), boilerplate AS (
     SELECT content, true AS removed
     FROM (SELECT DISTINCT content, source FROM lines WHERE content <> '')

@@ -31,8 +31,8 @@ def with_total_before(
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the earlier rows of the same group.
 
-    A group may be of any size. It is cut into ranges of ``order``, each range is summed by a task of
-    its own, and only the ranges' totals meet in one place.
+    A group may be of any size. It is cut into ranges of ``order``, each range is summed by a task
+    of its own, and only the ranges' totals meet in one place.
     """
     ranged = rows.repartitionByRange(*within, *order)
     ranged = checkpointed(ranged.withColumn("range", F.spark_partition_id()))

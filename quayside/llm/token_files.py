@@ -1,10 +1,10 @@
 """A corpus as binary files of token ids, in which any token can be read without its neighbours.
 
 Each task writes one file, a run of the frames that :mod:`quayside.llm.addressable_codes` describes.
-The Parquet table ``manifest`` beside the files is written last and has a row per frame: its ``file``
-and byte ``position``, its ``first_doc_id``, ``n_docs`` and ``n_tokens``, and as ``start`` the tokens
-before it. Only what the manifest lists is part of the corpus, so a file that a lost executor left
-behind does no harm.
+The Parquet table ``manifest`` beside the files is written last and has a row per frame: its
+``file`` and byte ``position``, its ``first_doc_id``, ``n_docs`` and ``n_tokens``, and as ``start``
+the tokens before it. Only what the manifest lists is part of the corpus, so a file that a lost
+executor left behind does no harm.
 """
 
 from collections.abc import Iterable, Iterator
@@ -66,7 +66,7 @@ def write_token_files(
     end_id: int = END_ID,
     frame_tokens: int = 2**20,
 ) -> None:
-    """Write each whole text's ids and then ``end_id`` to ``path``, in ascending order of ``doc_id``.
+    """Write each whole text's ids and then ``end_id`` to ``path``, ascending by ``doc_id``.
 
     The folder must not hold a corpus yet, and PyArrow must be able to reach it from the executors.
     A null text is empty, so its document is the end id alone. Every row is written. Rows that share
@@ -105,7 +105,7 @@ def open_frame(folder_uri: str, file: str, position: int) -> Iterator[Frame]:
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each document at ``path``: ``doc_id``, ``start`` (the tokens before it) and its ``tokens``."""
+    """Each document at ``path``: ``doc_id``, ``start`` (the tokens before it) and ``tokens``."""
     folder_uri = storage.uri(spark, path)
 
     def read_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

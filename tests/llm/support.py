@@ -22,7 +22,8 @@ def prose(seed: int, words: int) -> str:
     """Invented words, the same for the same seed."""
     chance = random.Random(seed)
     syllables = ["an", "ber", "co", "dé", "el", "fa", "in", "lo", "mar", "ne", "or", "sta", "the"]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
+    parts = (chance.choices(syllables, k=chance.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, parts))
 
 
 ODD_ROWS = [

@@ -42,7 +42,8 @@ def test_full_reach_counts_every_pair_once_across_cells_and_blocks(spark):
 def test_recall_of_pairs_at_the_threshold(spark):
     chance = np.random.default_rng(1)
     originals = unit(chance.normal(size=(2_000, 64)))
-    close, far = at_cosine(originals[:1_500], 0.9501, chance), at_cosine(originals[1_500:], 0.9499, chance)
+    close = at_cosine(originals[:1_500], 0.9501, chance)
+    far = at_cosine(originals[1_500:], 0.9499, chance)
     vectors = np.concatenate([originals, close, far])
     found = np.array([row.n_links for row in grouped(spark, vectors, sample_rows=1_500)])
     truth = true_links(vectors).sum(axis=1)

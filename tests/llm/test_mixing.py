@@ -14,7 +14,8 @@ def plain_targets(sizes):
     weights = {source: (3, 1, 2)[place % 3] for place, source in enumerate(sources)}
     targets, left = {}, 1.5 * sum(sizes.values())
     while True:
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        total = sum(weights.values())
+        shares = {source: left * weight / total for source, weight in weights.items()}
         full = [source for source in shares if shares[source] > 2 * sizes[source]]
         if not full:
             return targets | shares

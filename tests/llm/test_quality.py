@@ -33,7 +33,7 @@ def test_features_tell_word_order_apart_only_with_pairs():
 def test_held_out_accuracy(spark, data_root, scale, accuracy):
     folder = str(data_root / scale)
     rows = queries.quality_scores(spark, folder).collect()
-    labels = {row.doc_id: row.quality for row in spark.read.parquet(f"{folder}/labels.parquet").collect()}
+    labels = dict(spark.read.parquet(f"{folder}/labels.parquet").drop("toxic").collect())
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
     judged = [row for row in rows if row.held_out and row.doc_id in labels]

@@ -51,7 +51,7 @@ def test_a_shard_equals_brute_force(seed, count, least_weight, k):
     vectors = sparse_vectors(seed, count, least_weight)
     asked = dict(list(vectors.items())[:10]) | {-1: {1: -3, 2: -1}, -2: {}}
     found = search.search_shard(as_table(asked), as_table(vectors), k, True).to_pylist()
-    expected = [(query, vec_id, score) for query, _, vec_id, score in brute_force(asked, vectors, k)]
+    expected = [(query, *hit) for query, _, *hit in brute_force(asked, vectors, k)]
     assert [tuple(row.values()) for row in found] == expected
 
 
@@ -68,7 +68,8 @@ def test_shards_and_blocks_merge_to_the_same_lists(spark):
     vectors = sparse_vectors(0, 600, -4) | {20_000 + n: {1: 4, 2: 4} for n in range(300)}
     corpus = spark.createDataFrame(list(vectors.items()), "vec_id long, terms map<long,long>")
     asked = {vec_id: vector for vec_id, vector in vectors.items() if vec_id % 9 == 0}
-    found = search.top_k_search(corpus.where("vec_id % 9 = 0"), corpus, 5, shard_rows=200, block_rows=30)
+    some = corpus.where("vec_id % 9 = 0")
+    found = search.top_k_search(some, corpus, 5, shard_rows=200, block_rows=30)
     assert_same_rows(found, brute_force(asked, vectors, 5))
 
 
@@ -93,7 +94,8 @@ def test_odd_vectors(spark):
 
 def test_no_rows(spark):
     none, one = (search.quantized(embeddings(spark, rows)) for rows in ([], [(0, [1.0])]))
-    assert all(search.top_k_search(*pair, 5).isEmpty() for pair in ((none, one), (one, none), (one, one)))
+    for asked, corpus in ((none, one), (one, none), (one, one)):
+        assert search.top_k_search(asked, corpus, 5).isEmpty()
 
 
 def test_the_query_equals_its_statement(spark, data_dir):

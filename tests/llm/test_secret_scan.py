@@ -56,12 +56,9 @@ def test_rules_equal_plain_matching(scan):
     assert list(map(ruled, scan(texts))) == list(map(plain_spans, texts))
 
 
-@pytest.mark.parametrize(
-    "alphabet",
-    [string.ascii_letters + string.digits, string.ascii_uppercase + string.digits, "0123456789abcdef"],
-)
-def test_the_model_finds_unannounced_keys(scan, alphabet):
-    chance = random.Random(1)
+@pytest.mark.parametrize("letters", [string.ascii_letters, string.ascii_uppercase, "abcdef"])
+def test_the_model_finds_unannounced_keys(scan, letters):
+    chance, alphabet = random.Random(1), letters + string.digits
     found = scan([f"é see {''.join(chance.choices(alphabet, k=28))}, thanks" for _ in range(300)])
     assert sum(spans == [("random", 6, 34)] for spans in found) >= 0.95 * len(found)
 
@@ -81,7 +78,8 @@ def test_a_secret_that_a_rule_covers_is_not_reported_again(scan):
 
 
 def test_the_labels_decide_what_looks_random(spark, scan):
-    rows = [("ab" * 99, True), ("aabb" * 50, False), (None, True), ("", False), ("é", True), ("a", None)]
+    rows = [("ab" * 99, True), ("aabb" * 50, False)]
+    rows += [(None, True), ("", False), ("é", True), ("a", None)]
     taught = secret_scan.train(spark.createDataFrame(rows, SAMPLES))
     assert scan(["ab" * 40, "aabb" * 20 + "z"], taught) == [[("hex", 0, 80)], [("hex", 0, 80)]]
     assert scan(["z" + "ab" * 40], taught) == [[("random", 0, 81), ("hex", 1, 81)]]

@@ -43,7 +43,8 @@ def test_small_groups_of_equal_texts_stay_in_one_shard(spark):
 
 def test_shards_and_slots_ascend_with_the_key(spark):
     texts = [(n * abs(n), prose(n, n % 40)) for n in range(-500, 500)]
-    rows = assign_shards(documents(spark, texts), 5, key=F.col("doc_id"), part_bytes=5_000).collect()
+    docs = documents(spark, texts)
+    rows = assign_shards(docs, 5, key=F.col("doc_id"), part_bytes=5_000).collect()
     in_order = sorted(rows, key=lambda row: (row.shard, row.slot))
     assert [(row.doc_id, row.text) for row in in_order] == texts
     assert_balanced(rows, 5)
@@ -75,7 +76,8 @@ def test_the_query_exchanges_once_without_python(spark, data_dir, corpus):
     assert plan.count("Exchange") == 1 and not re.search("Python|Arrow|Pandas", plan)
 
     rows = sorted(result.collect())
-    assert [row[:3] for row in rows] == [(d.doc_id, size(d), crc32(d.text.encode())) for d in corpus]
+    expected = [(doc.doc_id, size(doc), crc32(doc.text.encode())) for doc in corpus]
+    assert [row[:3] for row in rows] == expected
     sizes = [sum(row.size for row in rows if row.shard == shard) for shard in range(16)]
     assert max(abs(one - sum(sizes) / 16) for one in sizes) <= max(map(size, corpus))
     assert_gapless(rows)

@@ -67,10 +67,9 @@ def test_folded_rows_stand_for_the_whole_ball_and_each_variant_lies_in_its_bucke
 def test_odd_rows(spark):
     rows = simhash.near_duplicate_texts(cluttered(documents(spark, ODD_ROWS))).collect()
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text, _ in ODD_ROWS]
-    expected = [
-        (doc_id, own, min((n for n, other in prints if other == own and n is not None), default=None))
-        for doc_id, own in prints
-    ]
+    named = sorted((row for row in prints if row[0] is not None), reverse=True)
+    least = {value: doc_id for doc_id, value in named}
+    expected = [(doc_id, value, least.get(value)) for doc_id, value in prints]
     found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in rows]
     assert sorted(found, key=str) == sorted(expected, key=str)
 
@@ -95,4 +94,4 @@ def test_the_query_equals_brute_force(spark, data_dir, corpus):
         (doc.doc_id, f"{value:016x}", corpus[least].doc_id)
         for doc, value, least in zip(corpus, prints, plain_components(prints, 4))
     ]
-    assert sorted(map(tuple, queries.simhash_near_duplicates(spark, data_dir).collect())) == expected
+    assert sorted(queries.simhash_near_duplicates(spark, data_dir).collect()) == expected

@@ -25,7 +25,9 @@ class MeteredFile:
         return self.content[position : position + size]
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_the_encoder_gives_the_ids_of_the_library(spark, monkeypatch, name, by_word):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 16)
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
