@@ -3,7 +3,7 @@
 A source whose target is 1.4 times its size gives every document once for certain. The other 0.4 are
 a sample without replacement (Rosén, "On sampling with probability proportional to size", 1997):
 documents are ranked by their random odds over their odds of inclusion, and the first are taken. The
-sample's size is fixed in words, so it does not vary as that of independent draws does.
+sample's size is fixed beforehand, so it does not vary as that of independent draws does.
 
 All of this is worked out on a table of sizes and comes down to one rule per source. The texts are
 only filtered and repeated where they lie.
@@ -28,11 +28,15 @@ class Recipe(NamedTuple):
     The mix holds ``budget`` times the words of the corpus and no document more than ``max_copies``
     times. A document's chance in the sample is proportional to its size to the power
     ``length_power``, at most 1; a power of 0 gives all the same chance.
+
+    A sample's size is fixed at its expected number of words, which meets the target best. With
+    ``fixed_count`` it is fixed at its expected number of documents instead, and the words vary.
     """
 
     budget: float = 1.5
     max_copies: int = 2
     length_power: float = 0.5
+    fixed_count: bool = False
     seed: int = 0
 
 
@@ -78,10 +82,14 @@ def _measure(recipe: Recipe) -> Column:
     return F.when(F.col("size") > 0, F.pow("size", recipe.length_power))
 
 
+def _chance(recipe: Recipe) -> Column:
+    return F.least(F.zeroifnull(F.col("scale") * _measure(recipe)), F.lit(1.0))
+
+
 def _pareto_rank(recipe: Recipe) -> Column:
     """Random odds over odds of inclusion: 0 for a certain document, null for an impossible one."""
-    chance, draw = F.col("scale") * _measure(recipe), F.col("draw")
-    return draw / (1 - draw) * F.try_divide(F.greatest(1 - chance, F.lit(0.0)), chance)
+    chance, draw = _chance(recipe), F.col("draw")
+    return draw / (1 - draw) * F.try_divide(1 - chance, chance)
 
 
 def _designs(sizes: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFrame:
@@ -109,11 +117,13 @@ def _designs(sizes: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFrame:
 def _rules(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     """Each source's design, and as ``cutoff`` the Pareto rank of the last document it samples."""
     designs = checkpointed(_designs(sizes, _targets(sizes, weights, recipe), recipe))
-    ranked = (
-        join_back(sizes, broadcast_if_small(designs), ["source"])
-        .select("source", "size", "rest", "draw", _pareto_rank(recipe).alias("rank"))
-        .dropna(subset="rank")
-    )
+    designed = join_back(sizes, broadcast_if_small(designs), ["source"])
+    ranked = designed.select("source", "size", "rest", "draw", _pareto_rank(recipe).alias("rank"))
+    if recipe.fixed_count:
+        counts = designed.groupBy("source").agg(F.rint(F.sum(_chance(recipe))).alias("rest"))
+        units = ranked.drop("rest").withColumn("size", F.lit(1))
+        ranked = join_back(units, measured(counts), ["source"])
+    ranked = ranked.dropna(subset="rank")
     cutoffs = (
         with_total_before(ranked, ["source"], ["rank", "draw"], "size", "before")
         .where(F.col("before") + F.col("size") / 2 <= F.col("rest"))
@@ -131,8 +141,8 @@ def _with_copies(sized: DataFrame, rules: DataFrame, recipe: Recipe) -> DataFram
 def allocate(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """How often the mix takes each row: ``doc_id, source, size, source_size, target, copies``.
 
-    Sizes are in words, and ``weights`` has a ``source`` and its ``weight``. Each source's taken
-    words miss its target by at most half of one document. Reruns agree.
+    Sizes are in words, and ``weights`` has a ``source`` and its ``weight``. Unless the count is
+    fixed, each source's taken words miss its target by at most half of one document. Reruns agree.
 
     A null text has no words. Null is a source like any other. Several weights of a source add up,
     and one without a positive weight gives nothing. Rows that are equal in id and text all count,

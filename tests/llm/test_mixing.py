@@ -52,16 +52,20 @@ def test_the_query_meets_the_targets_however_rows_are_partitioned(spark, data_di
     assert copies == {row.doc_id: row.copies for row in rows if row.copies}
 
 
-def test_chances_follow_size_and_long_documents_are_certain(spark, configure):
+@pytest.mark.parametrize("fixed_count", [False, True])
+def test_chances_follow_size_and_long_documents_are_certain(spark, configure, fixed_count):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     lengths = [1] * 4_000 + [3] * 4_000 + [40] * 100
     docs = documents(spark, [(n, "w " * length, "only") for n, length in enumerate(lengths)])
     # 4,000 certain words, and 4,000 * (0.2 * 1 + 0.6 * 3) others, are 0.6 of the 20,000.
-    recipe = mixing.Recipe(budget=0.6, length_power=1)
+    recipe = mixing.Recipe(budget=0.6, length_power=1, fixed_count=fixed_count)
     rows = mixing.allocate(docs, spark.createDataFrame([("only", 1.0)], WEIGHTS), recipe).collect()
     rates = [np.mean([row.copies for row in rows if row.size == size]) for size in (1, 3, 40)]
     assert rates == pytest.approx([0.2, 0.6, 1], abs=0.02) and rates[2] == 1
-    assert sum(row.size * row.copies for row in rows) == pytest.approx(12_000, abs=1.5)
+    if fixed_count:
+        assert sum(row.copies for row in rows) == 800 + 2_400 + 100
+    else:
+        assert sum(row.size * row.copies for row in rows) == pytest.approx(12_000, abs=1.5)
 
 
 def test_odd_weights(spark):
