@@ -1 +1,8 @@
 """Estimates of what the statistics do not state. Each is fitted with joins, sums and windows."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Some fits run in tasks. Sending their code along spares installing it on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

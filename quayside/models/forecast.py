@@ -1,8 +1,8 @@
 """Forecasts of each product's monthly imports, from its own level, trend and season.
 
 The model works on capped square roots, so that one large shipment does not carry a forecast away.
-Trend and season are shrunk as far as the evidence for them is weak, so a short history has little of
-either. It is fitted with windows over a product's months, whose number the calendar bounds.
+Trend and season are shrunk as far as the evidence for them is weak, so a short history has little
+of either. It is fitted with windows over a product's months, whose number the calendar bounds.
 """
 
 import math

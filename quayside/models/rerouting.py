@@ -110,8 +110,8 @@ def rerouting_estimate(
 
     A country is credited with its surplus, discounted by the share of that surplus's variation that
     the gap does not explain. Together the countries never get more than the gap, and none gets more
-    than was exported to it. ``unexplained_kusd`` is what they leave of the year's gap. A gap that no
-    country explains has one row, whose ``country`` is null.
+    than was exported to it. ``unexplained_kusd`` is what they leave of the year's gap. A gap that
+    no country explains has one row, whose ``country`` is null.
     """
     abroad = monthly.where(is_export() & (F.col("country") != importer_name))
     exports = checkpointed(

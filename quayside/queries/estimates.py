@@ -9,6 +9,7 @@ from quayside.models import (
     product_codes,
     rerouting,
     sourcing_clusters,
+    transit,
 )
 from quayside.plans.monthly_fact import with_product
 from quayside.queries.inputs import annual_trade, harmonized_records, monthly_trade
@@ -50,3 +51,9 @@ def rerouting_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rerouting.rerouting_estimate(
         annual_trade(spark, data_dir), monthly_trade(spark, data_dir)
     )
+
+
+def transit_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every exporter and heading, the third countries that pass goods on to the importer."""
+    sides = (read_table(spark, data_dir, name) for name in ("mirror_exports", "mirror_imports"))
+    return transit.transit_shares(*sides)

@@ -53,6 +53,9 @@ ANNUAL_FACT = struct_of(
     net_weight_mt=AMOUNT,
 )
 
+MIRROR_IMPORTS = struct_of(trade_date=DateType(), exporter=TEXT, hs6=TEXT, value_kusd=AMOUNT)
+MIRROR_EXPORTS = StructType([*MIRROR_IMPORTS, StructField("country", TEXT)])
+
 RAW_FILES = struct_of(file_name=TEXT, arrived_at=TimestampType(), file_bytes=BinaryType())
 
 LISTED_FILES = struct_of(
@@ -93,6 +96,8 @@ PARTNER_FLAGS = struct_of(country=TEXT, flag_text=TEXT)
 TABLES = {
     "monthly_trade": MONTHLY_FACT,
     "annual_trade": ANNUAL_FACT,
+    "mirror_exports": MIRROR_EXPORTS,
+    "mirror_imports": MIRROR_IMPORTS,
     "extract_files": RAW_FILES,
     "extract_rows": EXTRACT_ROWS,
     "workbook_files": RAW_FILES,

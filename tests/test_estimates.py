@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.models import forecast, net_weight, price_levels, rerouting, sourcing_clusters
 from quayside.models.product_codes import suggest_codes
+from quayside.models.transit import transit_shares
 from quayside.operators.filters import trailing_months
 from quayside.queries import estimates, sql, stored_fact, supply_risk
 from quayside.queries.inputs import annual_trade, monthly_trade
@@ -317,6 +318,39 @@ def test_unrelated_countries_explain_little_and_hide_no_detour(spark):
     assert shares["unexplained"] == pytest.approx(40, abs=10)
 
 
+def test_monthly_figures_tell_a_detour_from_shared_seasons_and_jumps(spark):
+    dice, months = np.random.default_rng(0), np.arange(72)
+    shared = (1 + 0.3 * np.sin(months * np.pi / 6)) * 1.005**months * np.where(months < 40, 1, 1.8)
+    exported, imported = [], []
+    for lane in range(12):
+        flows = {name: 100 * shared * dice.lognormal(0, 0.4, 72) for name in ["烏克蘭", *"ABCDEFGH"]}
+        arriving = flows["烏克蘭"] + 40 * shared * dice.lognormal(0, 0.3, 72)
+        if lane == 0:
+            arriving += 0.6 * flows["A"] + 0.3 * np.roll(flows["B"], 1)
+        for name, series in {**flows, None: arriving}.items():
+            rows = [
+                monthly(month(n), "E", "850760", name, value, exporter=f"{lane}")
+                for n, value in enumerate(series.tolist())
+            ]
+            (exported if name else imported).extend(rows)
+    exported.append(monthly("2024-01", "E", "010121", "A", None, exporter="only exports"))
+    imported.append(monthly("2024-01", "I", "010121", None, 5, exporter="only imports"))
+
+    sides = frame(spark, "mirror_exports", exported), frame(spark, "mirror_imports", imported)
+    found = transit_shares(*sides).collect()
+    shares = {(row.exporter, row.country): row.transit_pct for row in found if row.country}
+    assert shares == pytest.approx({("0", "A"): 60, ("0", "B"): 30}, abs=8)
+    assert len(found) == 2 + 11 + 2
+
+
+def test_routes_and_the_unexplained_rest_add_up_to_the_gap(spark, data_dir):
+    found = estimates.transit_shares(spark, data_dir).toPandas()
+    lanes = found.groupby(["exporter", "heading"])
+    explained = lanes.rerouted_kusd.sum() + lanes.unexplained_kusd.first()
+    assert explained.to_numpy() == pytest.approx(lanes.gap_kusd.first().to_numpy())
+    assert found.country.notna().any() and (found.rerouted_kusd <= found.exported_kusd).all()
+
+
 def test_no_more_is_rerouted_than_is_missing_or_was_exported(spark, folder):
     found = estimates.rerouting_estimate(spark, folder).toPandas()
     assert not found.duplicated(["heading", "trade_year", "country"]).any()
@@ -333,6 +367,7 @@ def test_no_more_is_rerouted_than_is_missing_or_was_exported(spark, folder):
         estimates.partner_price_levels,
         estimates.rerouting_estimate,
         estimates.suggest_product_code,
+        estimates.transit_shares,
     ],
 )
 def test_no_trade_gives_no_estimates(spark, lookups, query):
