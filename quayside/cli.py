@@ -98,7 +98,7 @@ OPTIONS = {
     "watched": dict(default=defaults.WATCHED_PARTNER, help="watched partner's English name"),
     "keyword": dict(default=defaults.WATCHED_KEYWORD, help="part of its name in the workbooks"),
     "direct": dict(default=defaults.IMPORTER_NAME, help="importer's name in the extracts"),
-    "via": dict(nargs="*", default=defaults.THIRD_COUNTRIES, help="third countries, named likewise"),
+    "via": dict(nargs="*", default=defaults.THIRD_COUNTRIES, help="third countries in them"),
     "start": dict(metavar="YYYYMM", help="first month (default: 24 months ago)"),
     "end": dict(metavar="YYYYMM", help="last month (default: the previous one)"),
     "directions": dict(nargs="+", choices=["I", "E"], default=["I", "E"], help="default: both"),

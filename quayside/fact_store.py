@@ -1,7 +1,7 @@
 """The stored monthly fact: a Parquet table split by year, and a CSV copy to fall back on.
 
-A flag beside each is raised while it is rewritten, and the two are never rewritten together. Wherever
-a run stops, a reader therefore finds one of them whole, old or new.
+A flag beside each is raised while it is rewritten, and the two are never rewritten together.
+Wherever a run stops, a reader therefore finds one of them whole, old or new.
 """
 
 from collections.abc import Iterator

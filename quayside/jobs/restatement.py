@@ -19,7 +19,8 @@ def run_restatement(
     """Give the fact in ``fact_folder`` today's product labels and focus flag, and return it.
 
     The rows of codes that left the catalog move, unchanged, to ``retired_rows`` beside it. That
-    table only grows and is written first, so a stop or a second run neither loses nor doubles a row.
+    table only grows and is written first, so a stop or a second run neither loses nor doubles a
+    row.
     """
     fact, groups = load_fact(spark, fact_folder), read_lookup(spark, lookups, "product_groups")
     append_missing(drop_tracked(fact, groups), f"{fact_folder}/retired_rows")

@@ -37,7 +37,9 @@ def heading_rows(sheets: DataFrame, heading: str = HEADING) -> DataFrame:
     return fill_down(dated, "country_raw").where(in_heading(heading))
 
 
-def figures(matched: DataFrame, amount: Callable[[str], Column] = single_partner_amount) -> DataFrame:
+def figures(
+    matched: DataFrame, amount: Callable[[str], Column] = single_partner_amount
+) -> DataFrame:
     """All :func:`heading_rows` with the columns of the fact, not yet translated."""
     supplier = F.coalesce(strip("country_raw"), F.lit(UNKNOWN))
     return matched.withColumns(

@@ -43,10 +43,11 @@ def _splits(sums: DataFrame, min_months: int) -> DataFrame:
     )
     least, most = F.lit(min_months), F.col("all_months") - min_months
     early = F.col("early_months")
+    early_sum = F.col("through") - F.when(early < months, F.col(VALUE)).otherwise(0)
     return (
         running.withColumn("early_months", F.explode(F.array(least, months - 1, months, most)))
         .where(early.between(least, most) & early.between(F.col("previous"), F.col("next") - 1))
-        .withColumn("early_sum", F.col("through") - F.when(early < months, F.col(VALUE)).otherwise(0))
+        .withColumn("early_sum", early_sum)
     )
 
 
@@ -54,8 +55,8 @@ def level_shifts(fact: DataFrame, min_months: int = 6) -> DataFrame:
     """Each lane's best split into two runs of at least ``min_months``, by least squares.
 
     A lane's series covers all months of its direction, with 0 where it has no rows. Ties go to the
-    earliest split, and a lane whose two means are always equal is left out. ``explained_pct`` is the
-    share of the series' variation that the split removes.
+    earliest split, and a lane whose two means are always equal is left out. ``explained_pct`` is
+    the share of the series' variation that the split removes.
     """
     sums = checkpointed(sum_by(fact.where(has_direction()), *LANE, "trade_date"))
     early, months = F.col("early_months"), F.col("all_months")

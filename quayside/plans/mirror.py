@@ -59,7 +59,7 @@ def yearly_flows(
     keyword: str = WATCHED_KEYWORD,
     heading: str = HEADING,
 ) -> DataFrame:
-    """The :func:`mirror_comparison` with a row per year and flow: the importer, then ``countries``."""
+    """The :func:`mirror_comparison` by year and flow: the importer, then ``countries``."""
     destinations = {f"flow{number}": country for number, country in enumerate(countries)}
     flows = [
         F.struct(
@@ -74,7 +74,7 @@ def yearly_flows(
 
 
 def side_by_side(flows: DataFrame, countries: Sequence[str]) -> DataFrame:
-    """The :func:`yearly_flows` with a row per year, and a value and a weight named for each flow."""
+    """The :func:`yearly_flows` with a row per year, and a value and a weight for each flow."""
     return flows.groupBy("trade_year").agg(
         *(
             total(measure, F.col("flow_order") == order).alias(f"{name}_{unit}")

@@ -153,7 +153,7 @@ def fact_rows(screened: DataFrame) -> DataFrame:
 def restated(
     fact: DataFrame, groups: DataFrame, focus_labels: Sequence[str] = FOCUS_LABELS
 ) -> DataFrame:
-    """The distinct rows of the tracked products in a stored fact, labelled as a load would today."""
+    """The distinct rows of the tracked products in a stored fact, with today's labels."""
     labelled = with_product_labels(fact.drop("tw_name", "en_name", "category"), groups)
     tracked = labelled.where("is_tracked").withColumn("is_focus", is_focus(focus_labels))
     return tracked.select(MONTHLY_FACT.names).distinct()

@@ -17,7 +17,7 @@ def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month in which each product and partner's trade moved to a new level, and how markedly."""
+    """When each product and partner's trade moved to a new level, and how markedly."""
     return level_shifts.level_shifts(monthly_trade(spark, data_dir))
 
 

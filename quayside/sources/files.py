@@ -1,7 +1,7 @@
 """Raw downloads as rows of ``file_name`` and ``arrived_at``.
 
-A table of files has each one's content in ``file_bytes``. The listing of a folder has its ``length``
-and ``path`` instead, and the task that needs a file opens it.
+A table of files has each one's content in ``file_bytes``. The listing of a folder has its
+``length`` and ``path`` instead, and the task that needs a file opens it.
 """
 
 import io
@@ -41,7 +41,13 @@ def _list_folder(spark: SparkSession, location: str) -> DataFrame:
     file_system, folder = FileSystem.from_uri(folder_uri)
     wanted = [folder] if storage.is_file(spark, location) else FileSelector(folder)
     found = [
-        dict(zip(LISTED_FILES.names, (file.base_name, file.mtime, file.size, folder_uri, file.path)))
+        {
+            "file_name": file.base_name,
+            "arrived_at": file.mtime,
+            "length": file.size,
+            "folder_uri": folder_uri,
+            "path": file.path,
+        }
         for file in file_system.get_file_info(wanted)
         if file.is_file
     ]
@@ -50,7 +56,7 @@ def _list_folder(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, location: str) -> DataFrame:
-    """Every file in a folder, or in a ``.parquet`` table into which many small files were packed."""
+    """Every file in a folder, or in a ``.parquet`` table into which many files were packed."""
     if not storage.exists(spark, location):
         raise FileNotFoundError(f"There are no downloads at {location}.")
     if is_file_table(location):

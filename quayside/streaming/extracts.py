@@ -68,8 +68,8 @@ def ingest_extracts(
 ) -> DataFrame:
     """Append the accepted records of a stream of ``files`` to ``<output>/records``; return that.
 
-    ``<output>/extract_audit`` lists every file taken in, with its status. Of a file that is delivered
-    more than once, in one batch or in several, the first delivery counts.
+    ``<output>/extract_audit`` lists every file taken in, with its status. Of a file that is
+    delivered more than once, in one batch or in several, the first delivery counts.
     """
     records_path, audit_path = f"{output}/records", f"{output}/extract_audit"
 

@@ -2,7 +2,8 @@
 
 from datetime import UTC, date, datetime
 
-from quayside.plans import annual_headings, annual_partners, dependency, kpis, mirror, suppliers, trends
+from quayside.plans import annual_partners, dependency, kpis, mirror, suppliers, trends
+from quayside.plans.annual_headings import before_after_shift
 from quayside.plans.level_shifts import level_shifts
 from quayside.plans.price_index import price_volume_index
 from quayside.queries import dashboard, extracts
@@ -130,13 +131,14 @@ def test_averages_around_the_turning_year_count_absent_years_but_no_partial_ones
     before = [annual(2020, "A", 30), annual(2021, "B", 10)]
     rows = [*before, annual(2022, "B", 8), annual(2023, "A", 99, months=6)]
     assert_same_rows(
-        annual_headings.before_after_shift(frame(spark, "annual_trade", rows)),
+        before_after_shift(frame(spark, "annual_trade", rows)),
         [("8507", "A", 15.0, 0.0, 75.0, 0.0), ("8507", "B", 5.0, 8.0, 25.0, 100.0)],
     )
 
 
 def test_both_sides_of_the_mirror(spark):
-    imported = [annual(2023, "Taiwan", 90, 3), annual(2024, "Taiwan", 7, months=3), annual(2023, "B", 1)]
+    imported = [annual(2023, "Taiwan", 90, 3), annual(2024, "Taiwan", 7, months=3)]
+    imported.append(annual(2023, "B", 1))
     exported = [
         monthly("2023-01", "E", "850760", "烏克蘭", 30, 1),
         monthly("2023-02", "E", "850790", "波蘭", 50),
@@ -191,7 +193,8 @@ def cells(value: str, code: str = "850760") -> dict:
 
 def test_a_revision_goes_by_arrival_and_by_the_last_record_of_a_file(spark, tmp_path):
     late = datetime(2025, 1, 1, tzinfo=UTC)
-    rows = [record("z", 0, cells("1")), record("z", 1, cells("10")), record("a", 0, cells("14"), late)]
+    rows = [record("z", 0, cells("1")), record("z", 1, cells("10"))]
+    rows.append(record("a", 0, cells("14"), late))
     report = extracts.revision_report(spark, write_tables(tmp_path, extract_rows=rows, **LOOKUPS))
     assert_same_rows(report, [(date(2024, 1, 1), "?", "850760", "A", 2, 2, 10, 14, 4, "a")])
 
