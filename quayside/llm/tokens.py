@@ -1,7 +1,9 @@
 """Turning texts into token ids, which are passed around as little-endian unsigned 32-bit bytes."""
 
 import os
-from itertools import filterfalse, pairwise
+import string
+import struct
+from itertools import cycle
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -13,11 +15,17 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
 # A Python worker remembers the ids of this many words, none longer than this many bytes.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_300_000
 REMEMBERED_LENGTH = 40
 
-# A text that a tokenizer gives other ids than its words if it heeds white space in any way.
-SPACING_PROBE = "It's a  test,\tof 12 34\n\nsmall\r\nwords\x0b.\x0c. New York "
+# The Latin letters, and the marks that are no part of a word that they follow.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+MARKS = string.punctuation.replace("'", "").encode()
+
+# A text on which a tokenizer shows whether it heeds white space, case or a word's neighbours.
+PROBE = "It's a  Test,\tof 12 34\n\nSMALL\r\nwords...\x0b.\x0c. New York?! " + " ".join(
+    f"{letter} {letter}n{letter}{chr(mark)}" for letter, mark in zip(LETTERS, cycle(MARKS))
+)
 
 
 def default_tokenizer() -> str:
@@ -26,54 +34,78 @@ def default_tokenizer() -> str:
 
 
 def as_bytes(ids) -> bytes:
-    return np.asarray(ids, TOKEN).tobytes()
-
-
-def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode(text, add_special_tokens=False).ids
-
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return as_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the tokenizer spells a letter for its model, for the letters that keep a word whole."""
+    normalizer, splitter, spellings = tokenizer.normalizer, tokenizer.pre_tokenizer, {}
+    for letter in LETTERS if normalizer is not None and splitter is not None else "":
+        pieces = splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a"))
+        if len(pieces) == 1:
+            spellings[ord(letter)] = pieces[0][0][1:-1]
+    return spellings
+
+
+class Words(dict):
+    """The ids of the words met so far, for a tokenizer that ignores white space and case."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spellings = _spellings(tokenizer)
+        self._letters = frozenset(map(chr, self._spellings))
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._special = [token.content.encode().lower() for token in added]
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(MARKS)
+        letters = stem.decode(errors="replace")
+        if not letters or not self._letters.issuperset(letters):
+            ids = _encode(self._tokenizer, word)
+        elif stem != word:
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            # Normalizing and splitting cost more than the model, and a plain word needs neither.
+            ids = as_bytes([t.id for t in self._model.tokenize(letters.translate(self._spellings))])
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = ids
+        return ids
 
-def _ids_of_each(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    texts = [word.decode(errors="replace") for word in words]
-    encoded = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-    ids = as_bytes(encoded.ids)
-    bounds = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)) * TOKEN.itemsize
-    return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+    def encode(self, text: bytes) -> bytes:
+        # Frequent words come early, so the latest are the ones to forget.
+        if len(self) > REMEMBERED_WORDS:
+            for _ in range(len(self) - REMEMBERED_WORDS * 7 // 8):
+                self.popitem()
+        lower = text.lower()
+        if any(special in lower for special in self._special):
+            return _encode(self._tokenizer, text)
+        return b"".join(map(self.__getitem__, lower.split()))
 
 
 class Encoder:
     """A file of the ``tokenizers`` library, read where the job starts and used in its tasks.
 
-    Most of tokenizing is repeated work on frequent words. If the tokenizer drops white space and
-    treats each word by itself, a word is therefore tokenized once and remembered. The ids are the
-    same either way.
+    Most of tokenizing is repeated work on frequent words. If the tokenizer treats each word by
+    itself, a word is therefore tokenized once and remembered. The ids are the same either way.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        tokenizer = Tokenizer.from_file(path or default_tokenizer())
+        tokenizer, probe = Tokenizer.from_file(path or default_tokenizer()), PROBE.encode()
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        by_word = [token for word in SPACING_PROBE.split() for token in _ids(tokenizer, word)]
-        self.word_by_word = by_word == _ids(tokenizer, SPACING_PROBE)
-        # A worker keeps a broadcast value from task to task, and with it the remembered words.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        self.word_by_word = Words(tokenizer).encode(probe) == _encode(tokenizer, probe)
+        # A worker keeps a broadcast value from task to task, and with it the words it adds there.
+        self._shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def __call__(self, text: bytes) -> bytes:
         """The ids of a whole UTF-8 text. No special tokens are added."""
-        tokenizer, known = self._shared.value
+        shared = self._shared.value
         if not self.word_by_word:
-            return as_bytes(_ids(tokenizer, text.decode(errors="replace")))
-
-        words = text.split()
-        if new := list(set(filterfalse(known.__contains__, words))):
-            known.update(zip(new, _ids_of_each(tokenizer, new)))
-        ids = b"".join(map(known.__getitem__, words))
-
-        for word in new:
-            if len(word) > REMEMBERED_LENGTH:
-                del known[word]
-        # Frequent words come early, so the latest are the ones to forget.
-        if len(known) > REMEMBERED_WORDS:
-            for _ in range(len(known) - REMEMBERED_WORDS * 7 // 8):
-                known.popitem()
-        return ids
+            return _encode(shared["tokenizer"], text)
+        if "words" not in shared:
+            shared["words"] = Words(shared["tokenizer"])
+        return shared["words"].encode(text)
