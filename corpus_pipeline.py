@@ -1,10 +1,11 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables, and
-works on all that the stage before it kept. All but the last return the columns that they were given.
-Nulls, repeated rows and empty tables are treated as each stage's operator says.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables,
+and works on all that the stage before it kept. All but the last return the columns that they were
+given. Nulls, repeated rows and empty tables are treated as each stage's operator says.
 """
 
+import argparse
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,14 @@ from pyspark.sql import functions as F
 from quayside import storage
 from quayside.llm import line_dedup, mixing, packing, quality, queries, simhash
 from quayside.llm.columns import WORD, unused_name
+from quayside.session import get_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the corpus's labels, rejects."""
+    """Drop the documents that a classifier, trained on the corpus's labels, rejects.
+
+    Each row is judged by its whole text alone, null as empty. Without any labels all rows stay.
+    """
     return quality.keep_good(docs, queries.quality_model(spark, sf_dir))
 
 
@@ -24,7 +29,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Cut out the lines that many sources share, and drop the documents that had no others.
 
     The first document with such a line keeps it, or an article that many sources carry would vanish
-    altogether.
+    altogether. Null and empty texts stay as they are, and a null source is one site.
     """
     removed = unused_name(docs, "removed_lines")
     cleaned = line_dedup.remove_boilerplate(docs, keep_first=True, count_as=removed)
@@ -35,17 +40,27 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHash fingerprints are close."""
+    """Keep the first document of each group whose SimHash fingerprints are close.
+
+    Repeated rows are a group, and so are all null, empty and blank texts. A null id comes last.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample and repeat documents until the sources have their weights. A copy keeps its id."""
+    """Sample and repeat documents until the sources have their weights. A copy keeps its id.
+
+    Null is a source of its own. Texts without words get only their source's whole copies, and
+    repeated rows are taken alike.
+    """
     return mixing.mix(docs, mixing.cyclic_weights(docs, queries.SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack. Each row is a piece of a document, with its ids and its place."""
+    """Tokenize and pack. Each row is a piece of a document, with its ids and its place.
+
+    A null or empty text is the end id alone, a long one is cut, and every copy is packed.
+    """
     return packing.pieces_of(packing.pack(docs)).withColumn("ids_crc32", F.crc32("tokens"))
 
 
@@ -76,3 +91,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
                 break
         docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the table of each stage")
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
+    options = parser.parse_args()
+    pieces = run(get_session(options.master), options.data_dir, options.output)
+    sequences, tokens = pieces.agg(F.count_if(F.col("offset") == 0), F.sum("length")).first()
+    print(f"Packed {tokens or 0:,} tokens into {sequences:,} sequences.")
+
+
+if __name__ == "__main__":
+    main()

@@ -32,7 +32,7 @@ def as_stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[linked], "root": nodes[roots[linked]]})
 
 
-def contract(links: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def reduce_to_stars(links: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce a task's stream of links to stars, a bounded number at a time."""
 
     def reduced(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -56,4 +56,4 @@ def components(links: DataFrame) -> DataFrame:
     leaves the iterative algorithm few steps. Spark splits the links of a large hub among tasks.
     """
     gathered = links.select("node", "root").hint("rebalance", "root")
-    return connected_components(gathered.mapInArrow(contract, LINKS))
+    return connected_components(gathered.mapInArrow(reduce_to_stars, LINKS))

@@ -146,7 +146,8 @@ def allocate(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
     A null text has no words. Null is a source like any other. Several weights of a source add up,
     and one without a positive weight gives nothing. Rows that are equal in id and text all count,
-    but share one draw, so those at the very end of a sample can overshoot it.
+    but share one draw, so those at the very end of a sample can overshoot it. Texts of any length
+    are counted whole, other columns are ignored, and no rows give no rows.
     """
     sizes = checkpointed(_sized(docs, recipe, F.col("doc_id")))
     allocated = _with_copies(sizes, _rules(sizes, weights, recipe), recipe)

@@ -169,7 +169,8 @@ def pack(
     ``loss_tokens`` it ends with.
 
     A null text or prompt is empty, so the example may be the end id alone. Null ids are passed on.
-    Each repeated row is an example of its own, and copies are dealt to different tasks.
+    Each repeated row is an example of its own, and copies are dealt to different tasks. Other
+    columns are ignored, and no rows give no sequences.
     """
     if min(limits) < 1:
         raise ValueError("Every limit must be at least 1.")

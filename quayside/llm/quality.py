@@ -157,6 +157,7 @@ def with_scores(docs: DataFrame, model: QualityModel, name: str = "score") -> Da
     """Add the probability of label 1, which depends on the whole text and on nothing else.
 
     A null or empty text is scored by the intercept alone. Every row is scored, repeated or not.
+    Other columns pass through, and no rows give no rows.
     """
     features, shared = model.features, docs.sparkSession.sparkContext.broadcast(model.weights)
 

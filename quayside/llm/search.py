@@ -164,7 +164,8 @@ def top_k_search(
 
     Ties go to the smaller id. Every row is a candidate, even at a score of zero or less, but with
     ``exclude_own`` not the row with the query's id. A missing term or null weight counts as zero,
-    and rows with a null id or map take no part.
+    and rows with a null id or map take no part. Other columns are ignored, and an empty side gives
+    no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")

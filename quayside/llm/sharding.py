@@ -136,7 +136,7 @@ def assign_shards(
 
     A null text has the size of an empty one. Null keys and ids come first. Rows that are equal in
     key and id stay together, each in a slot of its own. With very few documents, or one that
-    outweighs a shard, some shards are empty.
+    outweighs a shard, some shards are empty. Other columns pass through, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

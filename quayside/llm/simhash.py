@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from quayside.llm.columns import bytes_of, document_key, unused_name
-from quayside.llm.graph import LINKS, components, contract
+from quayside.llm.graph import LINKS, components, reduce_to_stars
 from quayside.operators.joins import broadcast_if_small, join_back, measured
 from quayside.storage import checkpointed
 
@@ -154,7 +154,7 @@ def close_fingerprints(
 
     def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shares = (share for rows in _whole_buckets(batches) for share in ball.variants(rows, held))
-        return contract(_links(*share, max_distance) for share in shares)
+        return reduce_to_stars(_links(*share, max_distance) for share in shares)
 
     own_bucket = ball.bucket(F.col("fingerprint"))
     return (
@@ -189,7 +189,8 @@ def near_duplicate_texts(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits; no link is
     missed. Null, empty and blank texts have the fingerprint zero and link like any other. Every row
     gets a row. Null and repeated ids link nothing by themselves, and a component without any id has
-    a null ``component_id``.
+    a null ``component_id``. Texts of any length are read whole, other columns are ignored, and no
+    rows give no rows.
     """
     classes = _classes(docs, shingle_words, max_distance)
     classes = classes.select("doc.doc_id", "fingerprint", "root")
@@ -204,7 +205,7 @@ def drop_near_duplicates(
     """One row of each component of :func:`near_duplicate_texts`: that with the least id.
 
     A null id loses against any other. Among equal ids a hash of the text decides, and of rows that
-    are equal in id and text any one stays.
+    are equal in id and text any one stays. All columns pass through.
     """
     classes = _classes(docs, shingle_words, max_distance)
     best = F.min(F.struct(F.col("doc.doc_id").isNull(), "doc"))["doc"].alias("best")

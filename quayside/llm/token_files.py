@@ -71,7 +71,8 @@ def write_token_files(
     The folder must not hold a corpus yet, and PyArrow must be able to reach it from the executors.
     A null text is empty, so its document is the end id alone. Every row is written. Rows that share
     an id follow each other in the order of their texts' hashes, and null ids come last. A document
-    is never divided among frames, however long it is.
+    is never divided among frames, however long it is. Other columns are ignored, and no rows give
+    an empty manifest.
     """
     spark = docs.sparkSession
     if storage.exists(spark, f"{path}/manifest"):

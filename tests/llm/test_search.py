@@ -85,8 +85,8 @@ def test_odd_vectors(spark):
         (4, [0.5]),
         (None, [9.0, 9.0]),
     ]
-    corpus = cluttered(search.quantized(cluttered(embeddings(spark, rows))).toDF("vec_id", "map"))
-    corpus = corpus.drop("terms").withColumnRenamed("map", "terms")
+    corpus = search.quantized(cluttered(embeddings(spark, rows)))
+    corpus = corpus.withColumns({"shard": corpus.vec_id, "weights": corpus.vec_id})
     found = search.top_k_search(corpus.where("vec_id IN (0, 10)"), corpus, 9, exclude_own=False)
     scores = [(0, 256 * 256 + 1), (4, 256 * 128), (2, 0), (3, 0), (1, -256 * 256 - 128)]
     assert_same_rows(found, [(0, rank, *hit) for rank, hit in enumerate(scores, 1)])

@@ -1,10 +1,12 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from quayside.llm import graph
+from quayside.llm import graph, queries
 from quayside.llm.tables import bounded_sample, with_total_before
 from tests.llm.support import least_reachable
+from tests.support.compare import assert_same_rows
 
 
 def test_components_of_links_that_lie_in_many_tasks(spark, configure):
@@ -33,3 +35,15 @@ def test_totals_run_on_from_task_to_task(spark, configure):
 def test_a_sample_has_its_bound_and_does_not_depend_on_partitioning(spark):
     one, other = (bounded_sample(spark.range(0, 9_000, 1, n), "id", 50).collect() for n in (1, 7))
     assert len(one) == 50 and one == other
+
+
+@pytest.mark.parametrize(
+    "query", [queries.balanced_shards, queries.packed_sequences, queries.simhash_near_duplicates]
+)
+def test_a_result_outlives_all_that_executors_hold(spark, small_dir, query):
+    result = query(spark, small_dir)
+    before = result.collect()
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert spark._jsc.getPersistentRDDs().isEmpty()
+    assert_same_rows(result, before)
