@@ -21,21 +21,28 @@ from quayside.operators.joins import join_back, measured
 from quayside.storage import checkpointed
 
 KMEANS_STEPS = 8
-SAMPLE_ROWS_PER_CELL = 8
 
-# Products are formed for this many rows at a time.
-STRIP_ROWS = 512
+# How many sample rows a centroid needs, and how many are enough for it.
+LEAST_ROWS_PER_CELL, AMPLE_ROWS_PER_CELL = 8, 32
 
+# The numbers in a block of vectors, and in a matrix of their products.
+MATRIX_VALUES = 2**21
 
-def _strips(count: int) -> list[slice]:
-    return [slice(start, start + STRIP_ROWS) for start in range(0, count, STRIP_ROWS)]
+# A cell far above the average is cut into up to this many blocks even if one task could hold it.
+CROWDED_BLOCKS = 8
+
+
+def _strips(rows: int, columns: int) -> list[slice]:
+    """Cut the rows of a matrix of products so that only a bounded part of it exists at a time."""
+    height = max(MATRIX_VALUES // columns, 1)
+    return [slice(start, start + height) for start in range(0, rows, height)]
 
 
 def _apart(centroids: np.ndarray, threshold: float) -> np.ndarray:
     """The centroids that are not near copies of earlier ones, which would only divide a group."""
     copies = [
         np.tril(centroids[strip] @ centroids.T >= threshold, strip.start - 1).any(axis=1)
-        for strip in _strips(len(centroids))
+        for strip in _strips(len(centroids), len(centroids))
     ]
     return centroids[~np.concatenate(copies)]
 
@@ -45,7 +52,7 @@ def spherical_kmeans(sample: np.ndarray, cells: int, threshold: float) -> np.nda
     centroids = _apart(sample[:cells], threshold)
     for _ in range(KMEANS_STEPS):
         sums = np.zeros_like(centroids)
-        for strip in _strips(len(sample)):
+        for strip in _strips(len(sample), len(centroids)):
             np.add.at(sums, (sample[strip] @ centroids.T).argmax(axis=1), sample[strip])
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         centroids = np.divide(sums, lengths, out=centroids, where=lengths > 0)
@@ -53,13 +60,13 @@ def spherical_kmeans(sample: np.ndarray, cells: int, threshold: float) -> np.nda
 
 
 def _with_cells(vectors: DataFrame, centroids: np.ndarray, margin: float) -> DataFrame:
-    """Add ``home``, the nearest cell, and ``cells``: it and those with a border within ``margin``."""
+    """Add ``home``, the nearest cell, and ``cells``: it and all that begin within ``margin``."""
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
 
     @F.arrow_udf("home long, cells array<long>")
     def place(embeddings: pa.Array) -> pa.Array:
         centres, places = shared.value, []
-        for strip in _strips(len(embeddings)):
+        for strip in _strips(len(embeddings), max(centres.shape)):
             cosines = unit_matrix(embeddings[strip], centres.shape[1]) @ centres.T
             homes = cosines.argmax(axis=1)
             # The distance to the border with a cell is the loss of cosine over the centroids' gap.
@@ -73,11 +80,13 @@ def _with_cells(vectors: DataFrame, centroids: np.ndarray, margin: float) -> Dat
 
 
 def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
-    """Each vector once for every ``cell`` it is in and pair of blocks ``low, high`` it belongs to."""
+    """Each vector once for every ``cell`` and pair of blocks ``low, high`` that it is in."""
     members = placed.withColumn("cell", F.explode("cells"))
-    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    sizes, size = members.groupBy("cell").count(), F.col("count")
+    crowding = F.least(size / (2 * sizes.agg(F.avg(size)).scalar()), F.lit(CROWDED_BLOCKS))
+    blocks = F.ceil(F.greatest(size / block_rows, crowding)).alias("blocks")
     return (
-        join_back(members, measured(sizes), ["cell"])
+        join_back(members, measured(sizes.select("cell", blocks)), ["cell"])
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -85,6 +94,14 @@ def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
+def _connect(roots: np.ndarray, rows: np.ndarray, columns: np.ndarray, close: np.ndarray) -> None:
+    """Unite the close rows and columns. One link per column first spares listing a dense group."""
+    linked = close.any(axis=0)
+    unite(roots, rows[close.argmax(axis=0)[linked]], columns[linked])
+    left, right = np.nonzero(close & (roots[rows, None] != roots[columns]))
+    unite(roots, rows[left], columns[right])
+
+
 def _compare(tile: pa.Table, shape: tuple[int, int], threshold: float) -> pa.Table:
     """For each linked vector of a tile, its number of ``links`` there and its least relative."""
     cell_count, dimensions = shape
@@ -94,65 +111,74 @@ def _compare(tile: pa.Table, shape: tuple[int, int], threshold: float) -> pa.Tab
         tile[name].to_numpy() for name in ("node", "copies", "home", "block")
     )
     vectors = unit_matrix(tile["embedding"], dimensions)
-    residents = np.flatnonzero(homes == cell)
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
 
-    for strip in _strips(len(residents)):
-        rows = residents[strip]
-        left, right = np.nonzero(vectors[rows] @ vectors.T >= threshold)
-        cells = tile["cells"].take(rows)
-        visits = np.zeros((len(rows), cell_count), bool)
+    def count_here(residents: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Which pairs this cell counts. One that meets in both its homes counts in the lesser."""
+        cells, visits = tile["cells"].take(residents), np.zeros((len(residents), cell_count), bool)
         visits[pc.list_parent_indices(cells).to_numpy(), pc.list_flatten(cells).to_numpy()] = True
-        # A pair counts once: in the lesser of two homes where it meets, and in one tile there.
-        met_earlier = (homes[right] < cell) & visits[left, homes[right]]
-        left = rows[left]
-        counts = np.where(homes[right] == cell, left < right, ~met_earlier)
-        counts &= (blocks[left] != blocks[right]) | (low == high)
-        left, right = left[counts], right[counts]
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        unite(roots, left, right)
+        met_earlier = (homes[others] < cell) & visits[:, homes[others]]
+        return np.where(homes[others] == cell, residents[:, None] < others, ~met_earlier)
+
+    for own_block, other_block in {(low, high), (high, low)}:
+        residents = np.flatnonzero((homes == cell) & (blocks == own_block))
+        others = np.flatnonzero(blocks == other_block)
+        against = vectors[others].T
+        for strip in _strips(len(residents), max(len(others), cell_count)):
+            rows = residents[strip]
+            close = vectors[rows] @ against >= threshold
+            matched = close.any(axis=0)
+            columns = others[matched]
+            close = close[:, matched] & count_here(rows, columns)
+            links[rows] += close @ copies[columns]
+            links[columns] += copies[rows] @ close
+            _connect(roots, rows, columns, close)
     return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
 
 
+def _centroids(vectors: DataFrame, threshold: float, sample_rows: int) -> np.ndarray:
+    count, dimensions = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    if not count:
+        return np.ones((1, 1))
+    # This many cells make placing the vectors about as costly as comparing them.
+    cells = math.ceil(min(2 * math.sqrt(count), min(count, sample_rows) / LEAST_ROWS_PER_CELL))
+    sample = bounded_sample(vectors, "vec_id", min(sample_rows, cells * AMPLE_ROWS_PER_CELL), count)
+    sample = sample.select(F.xxhash64("vec_id").alias("draw"), "embedding").toArrow()
+    shuffled = unit_matrix(sample.sort_by("draw")["embedding"], dimensions)
+    return spherical_kmeans(shuffled, cells, threshold)
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.95,
     *,
     reach: float = 1.25,
-    sample_rows: int = 32_768,
-    block_rows: int = 2_048,
+    sample_rows: int = 131_072,
+    block_values: int = MATRIX_VALUES,
 ) -> DataFrame:
     """Group the vectors whose cosine is at least ``threshold``, and keep one of each group.
 
     Returns ``vec_id``, ``n_links`` (the other vectors linked with it), ``component_id`` (the least
     id that links lead to) and ``kept`` (whether that is its own).
 
-    The centroids are fitted on at most ``sample_rows`` vectors; all vectors are placed and compared.
-    No pair below the threshold is linked, but a border can hide one above it. ``reach`` is how far
-    a vector looks across borders, in units of the usual offset along one axis between two vectors at
-    the threshold. The default finds some 98% of the pairs that lie right at the threshold, and half
-    the square root of the number of dimensions finds them all. Equal vectors are compared once
-    for all their copies, and a task holds about two blocks of ``block_rows`` vectors at a time.
+    The centroids are fitted on at most ``sample_rows`` vectors; all vectors are placed and
+    compared. No pair below the threshold is linked, but a border can hide one above it. ``reach``
+    is how far a vector looks across borders, in units of the usual offset along one axis between
+    two vectors at the threshold. The default finds some 98% of the pairs that lie right at the
+    threshold, and half the square root of the number of dimensions finds them all. Equal vectors
+    are compared once for all their copies, and a task holds about two blocks of ``block_values``
+    numbers at a time.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Shorter vectors are padded with zeros. Rows without an id are left out, and rows that share an
-    id count as one, with the least of their vectors.
+    id count as one, with the least of their vectors. Other columns are ignored, and no rows give no
+    rows.
     """
     usable = is_finite() & F.exists("embedding", lambda x: x != 0)
     digest = F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit("second half"), "embedding"))
     rows = one_per_id(embeddings).withColumn("digest", F.when(usable, digest))
     vectors = rows.where(usable)
-    count, dimensions = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
-
-    centroids = np.ones((1, 1))
-    if count:
-        sample = bounded_sample(vectors, "vec_id", sample_rows)
-        sample = sample.select(F.xxhash64("vec_id").alias("draw"), "embedding").toArrow()
-        sample = unit_matrix(sample.sort_by("draw")["embedding"], dimensions)
-        # This many cells make placing the vectors about as costly as comparing them.
-        cells = min(2 * math.sqrt(count), len(sample) / SAMPLE_ROWS_PER_CELL)
-        centroids = spherical_kmeans(sample, math.ceil(cells), threshold)
+    centroids = _centroids(vectors, threshold, sample_rows)
     shape = centroids.shape
 
     distinct = vectors.groupBy("digest").agg(
@@ -163,7 +189,7 @@ def near_duplicate_vectors(
     margin = reach * math.sqrt((2 - 2 * threshold) / shape[1])
     placed = checkpointed(_with_cells(distinct, centroids, margin))
     found = checkpointed(
-        _tiles(placed, block_rows)
+        _tiles(placed, math.ceil(block_values / shape[1]))
         .groupBy("cell", "low", "high")
         .applyInArrow(
             lambda tile: _compare(tile, shape, threshold), "node long, links long, root long"

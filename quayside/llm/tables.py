@@ -13,13 +13,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+def bounded_sample(rows: DataFrame, key: str, limit: int, total: int | None = None) -> DataFrame:
     """At most ``limit`` rows, those whose ``key`` hashes lowest; the same rows on every run.
 
     A filter first thins the table to about twice that, so what reaches the one task that makes the
-    final choice does not grow with the number of tasks.
+    final choice does not grow with the number of tasks. The rows are counted for that, unless their
+    ``total`` is given.
     """
-    total = rows.count()
+    total = rows.count() if total is None else total
     if total <= limit:
         return rows
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), key), 11) / 2**53

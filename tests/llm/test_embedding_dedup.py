@@ -36,7 +36,7 @@ def assert_equals_brute_force(rows, vectors):
 def test_full_reach_counts_every_pair_once_across_cells_and_blocks(spark):
     vectors = np.random.default_rng(0).normal(size=(700, 5))
     vectors = np.concatenate([vectors, vectors[:50], vectors[:20] * 3])
-    assert_equals_brute_force(grouped(spark, vectors, reach=1.12, block_rows=40), vectors)
+    assert_equals_brute_force(grouped(spark, vectors, reach=1.12, block_values=200), vectors)
 
 
 def test_recall_of_pairs_at_the_threshold(spark):
@@ -54,7 +54,7 @@ def test_a_group_with_a_third_of_the_rows_keeps_all_its_links(spark):
     chance = np.random.default_rng(2)
     others = unit(chance.normal(size=(1_000, 64)))
     vectors = np.concatenate([others, at_cosine(np.tile(others[7], (500, 1)), 0.995, chance)])
-    assert_equals_brute_force(grouped(spark, vectors, block_rows=100), vectors)
+    assert_equals_brute_force(grouped(spark, vectors, block_values=3_200), vectors)
 
 
 def test_centroids_find_separate_directions():
