@@ -8,7 +8,7 @@ the one whose needs have the largest dot product with the room that is left.
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, batched
+from itertools import accumulate, batched, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -178,9 +178,9 @@ def pack(
 
     def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
         for batch in batches:
-            for doc_id, question, answer in zip(*batch.columns):
-                masked = encode(question.as_py())
-                ids = np.frombuffer(masked + encode(answer.as_py()) + end, TOKEN)
+            prompts = encode(batch["prompt"]) if prompt else repeat(b"")
+            for doc_id, masked, text in zip(batch["doc_id"], prompts, encode(batch["text"])):
+                ids = np.frombuffer(masked + text + end, TOKEN)
                 yield Piece(doc_id.as_py(), len(ids), 0, ids, len(masked) // TOKEN.itemsize)
 
     def pack_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -81,8 +81,8 @@ def write_token_files(
     encode, end = Encoder(spark, tokenizer), as_bytes([end_id])
 
     def write_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["doc_id"], batch["text"]))
-        documents = ((doc_id.as_py(), encode(text.as_py()) + end) for doc_id, text in rows)
+        rows = (row for batch in batches for row in zip(batch["doc_id"], encode(batch["text"])))
+        documents = ((doc_id.as_py(), ids + end) for doc_id, ids in rows)
         return _write_file(folder_uri, _in_frames(documents, frame_tokens))
 
     texts = docs.select(F.col("doc_id").cast("long"), bytes_of().alias("text"))

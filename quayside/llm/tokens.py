@@ -1,11 +1,15 @@
 """Turning texts into token ids, which are passed around as little-endian unsigned 32-bit bytes."""
 
 import os
+import re
 import string
 import struct
-from itertools import cycle
+from collections.abc import Callable, Iterator
+from itertools import cycle, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -14,17 +18,17 @@ TOKEN = np.dtype("<u4")
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
-# A Python worker remembers the ids of this many words, none longer than this many bytes.
-REMEMBERED_WORDS = 1_300_000
-REMEMBERED_LENGTH = 40
+# How much text is split into words at a time, and how much room a worker gives to known words.
+CHUNK_BYTES = 4 * 2**20
+REMEMBERED_BYTES = 48 * 2**20
 
 # The Latin letters, and the marks that are no part of a word that they follow.
 LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
-MARKS = string.punctuation.replace("'", "").encode()
+MARKS = string.punctuation.replace("'", "")
 
 # A text on which a tokenizer shows whether it heeds white space, case or a word's neighbours.
 PROBE = "It's a  Test,\tof 12 34\n\nSMALL\r\nwords...\x0b.\x0c. New York?! " + " ".join(
-    f"{letter} {letter}n{letter}{chr(mark)}" for letter, mark in zip(LETTERS, cycle(MARKS))
+    f"{letter} {letter}n{letter}{mark}" for letter, mark in zip(LETTERS, cycle(MARKS))
 )
 
 
@@ -37,8 +41,12 @@ def as_bytes(ids) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return as_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _decoded(texts: pa.Array) -> Iterator[str]:
+    return (text.decode(errors="replace") for text in texts.cast("binary").to_pylist())
 
 
 def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
@@ -51,39 +59,53 @@ def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
     return spellings
 
 
-class Words(dict):
+def _word_by_word(texts: pa.Array, ids_of: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The ids of each text, put together from those of its distinct words."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.values.dictionary_encode()
+    ids = ids_of(coded.dictionary).take(coded.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+
+class Lexicon:
     """The ids of the words met so far, for a tokenizer that ignores white space and case."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer, self._model = tokenizer, tokenizer.model
         self._spellings = _spellings(tokenizer)
-        self._letters = frozenset(map(chr, self._spellings))
-        added = tokenizer.get_added_tokens_decoder().values()
-        self._special = [token.content.encode().lower() for token in added]
-
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(MARKS)
-        letters = stem.decode(errors="replace")
-        if not letters or not self._letters.issuperset(letters):
-            ids = _encode(self._tokenizer, word)
-        elif stem != word:
-            ids = self[stem] + self[word[len(stem) :]]
-        else:
-            # Normalizing and splitting cost more than the model, and a plain word needs neither.
-            ids = as_bytes([t.id for t in self._model.tokenize(letters.translate(self._spellings))])
-        if len(word) <= REMEMBERED_LENGTH:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: bytes) -> bytes:
-        # Frequent words come early, so the latest are the ones to forget.
-        if len(self) > REMEMBERED_WORDS:
-            for _ in range(len(self) - REMEMBERED_WORDS * 7 // 8):
-                self.popitem()
-        lower = text.lower()
-        if any(special in lower for special in self._special):
-            return _encode(self._tokenizer, text)
-        return b"".join(map(self.__getitem__, lower.split()))
+        self.letters = frozenset(map(chr, self._spellings))
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        return _word_by_word(texts.cast("string", safe=False), self._ids_of_words)
+
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        """A word of plain letters is looked up in lower case, apart from the marks that end it."""
+        marks = f"[{re.escape(MARKS)}]"
+        plain = pc.match_substring_regex(words, f"^[{''.join(self.letters)}]+{marks}*$")
+        parted = pc.replace_substring_regex(pc.ascii_lower(words), f"{marks}+$", r" \0")
+        return _word_by_word(pc.if_else(plain, parted, words), self._recall)
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        found = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, found["word"])))
+        learned = pa.table([new, list(map(self._learn, _decoded(new)))], schema=found.schema)
+
+        known = pa.concat_tables([self._known, learned])
+        if known.nbytes > REMEMBERED_BYTES:
+            # Frequent words come early, so the latest are the ones to forget.
+            known = known[: len(known) * 3 // 4]
+        self._known = known.combine_chunks() if known["word"].num_chunks > 256 else known
+
+        found = pa.concat_tables([found, learned])
+        return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
+
+    def _learn(self, word: str) -> bytes:
+        if not self.letters.issuperset(word):
+            return _encode(self._tokenizer, word)
+        # Normalizing and splitting cost more than the model, and plain letters need neither.
+        tokens = self._model.tokenize(word.translate(self._spellings))
+        return as_bytes([token.id for token in tokens])
 
 
 class Encoder:
@@ -94,18 +116,25 @@ class Encoder:
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        tokenizer, probe = Tokenizer.from_file(path or default_tokenizer()), PROBE.encode()
+        tokenizer = Tokenizer.from_file(path or default_tokenizer())
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.word_by_word = Words(tokenizer).encode(probe) == _encode(tokenizer, probe)
-        # A worker keeps a broadcast value from task to task, and with it the words it adds there.
+        added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        lexicon, probe = Lexicon(tokenizer), f" {PROBE} {added} {added.upper()} "
+        by_word = lexicon.letters and lexicon.encode(pa.array([probe]))[0].as_py()
+        self.word_by_word = by_word == _encode(tokenizer, probe)
+        # A worker keeps a broadcast value from task to task, and with it the lexicon it adds there.
         self._shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
 
-    def __call__(self, text: bytes) -> bytes:
-        """The ids of a whole UTF-8 text. No special tokens are added."""
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each whole text, given in UTF-8. No special tokens are added."""
         shared = self._shared.value
-        if not self.word_by_word:
-            return _encode(shared["tokenizer"], text)
-        if "words" not in shared:
-            shared["words"] = Words(shared["tokenizer"])
-        return shared["words"].encode(text)
+        if self.word_by_word and "lexicon" not in shared:
+            shared["lexicon"] = Lexicon(shared["tokenizer"])
+        chunks = pc.binary_length(texts).to_numpy().cumsum() // CHUNK_BYTES
+        for start, stop in pairwise([*np.unique(chunks, return_index=True)[1], len(texts)]):
+            chunk = texts[start:stop]
+            if self.word_by_word:
+                yield from shared["lexicon"].encode(chunk).to_pylist()
+            else:
+                yield from (_encode(shared["tokenizer"], text) for text in _decoded(chunk))

@@ -29,18 +29,21 @@ class MeteredFile:
     "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
 )
 def test_the_encoder_gives_the_ids_of_the_library(spark, monkeypatch, name, by_word):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 16)
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 500)
+    monkeypatch.setattr(tokens, "CHUNK_BYTES", 40)
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     encode, library = tokens.Encoder(spark, path), Tokenizer.from_file(path)
     assert encode.word_by_word == by_word
     awkward = [" ", "\n", "\x1c", "\x85", "\xa0", "́", "'s", "Σ", "İ", "z" * 50]
     awkward += ["<|endoftext|>", "<|ENDOFTEXT|>", ". ", "?! "]
     latin = st.text(st.characters(max_codepoint=0x24F), max_size=6)
+    phrases = st.lists(st.text(max_size=4) | latin | st.sampled_from(awkward)).map("".join)
 
     @settings(deadline=None, max_examples=300)
-    @given(st.lists(st.text(max_size=4) | latin | st.sampled_from(awkward)).map("".join))
-    def agree(text):
-        assert ids_of(encode(text.encode())) == library.encode(text, add_special_tokens=False).ids
+    @given(st.lists(phrases, max_size=4))
+    def agree(texts):
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert list(map(ids_of, encode(pa.array(texts, pa.binary())))) == expected
 
     agree()
 
