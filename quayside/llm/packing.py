@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.llm.columns import bytes_of
-from quayside.llm.tables import shuffle_partitions
+from quayside.llm.tables import shuffle_partitions, use_small_batches
 from quayside.llm.tokens import END_ID, TOKEN, Encoder, as_bytes
 
 PIECE_FIELDS = ("doc_id", "start", "length", "loss_tokens", "doc_tokens", "offset")
@@ -30,7 +30,7 @@ SEQUENCES = pa.schema(
         "pieces": pa.list_(pa.struct(dict.fromkeys(PIECE_FIELDS, pa.int64()))),
     }
 )
-SEQUENCES_PER_BATCH = 256
+SEQUENCES_PER_BATCH = 100
 
 # Each task ends on a sequence that is not full, so it should have many to fill.
 LEAST_TASK_BYTES = 2**21
@@ -174,6 +174,7 @@ def pack(
     """
     if min(limits) < 1:
         raise ValueError("Every limit must be at least 1.")
+    use_small_batches(docs)
     encode, end = Encoder(docs.sparkSession, tokenizer), as_bytes([end_id])
 
     def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
@@ -189,6 +190,8 @@ def pack(
         for some in batched(numbered, SEQUENCES_PER_BATCH):
             rows = [_sequence(number, pieces, limits.tokens, pad_id) for number, pieces in some]
             yield pa.RecordBatch.from_pylist(rows, SEQUENCES)
+        # The worker lives on, and would keep all that tokenizing took at its peak.
+        pa.default_memory_pool().release_unused()
 
     examples = docs.select(
         F.col("doc_id").cast("long"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.columns import bytes_of, unused_name
-from quayside.llm.tables import bounded_sample
+from quayside.llm.tables import bounded_sample, use_small_batches
 from quayside.operators.joins import measured
 
 THRESHOLD = 0.7
@@ -159,6 +159,7 @@ def with_scores(docs: DataFrame, model: QualityModel, name: str = "score") -> Da
     A null or empty text is scored by the intercept alone. Every row is scored, repeated or not.
     Other columns pass through, and no rows give no rows.
     """
+    use_small_batches(docs)
     features, shared = model.features, docs.sparkSession.sparkContext.broadcast(model.weights)
 
     @F.arrow_udf("double")

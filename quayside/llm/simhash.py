@@ -25,6 +25,7 @@ from xxhash import xxh64_intdigest
 
 from quayside.llm.columns import bytes_of, document_key, unused_name
 from quayside.llm.graph import LINKS, components, reduce_to_stars
+from quayside.llm.tables import use_small_batches
 from quayside.operators.joins import broadcast_if_small, join_back, measured
 from quayside.storage import checkpointed
 
@@ -169,6 +170,7 @@ def close_fingerprints(
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's key as ``doc``, its ``fingerprint``, and the least that it reaches as ``root``."""
+    use_small_batches(docs)
     prints = checkpointed(
         docs.select(document_key().alias("doc"), fingerprint(shingle_words).alias("fingerprint"))
     )

@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 from quayside.operators.joins import join_back, measured
 from quayside.storage import checkpointed
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 * 2**20
+
+
+def use_small_batches(rows: DataFrame) -> None:
+    """Have the session hand rows to Python a few megabytes at a time, unless it was told otherwise.
+
+    By default a batch is 10,000 texts, of which JVM and worker each hold copies outside the heap.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

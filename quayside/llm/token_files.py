@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from quayside import storage
 from quayside.llm.addressable_codes import Frame, encode_frame
 from quayside.llm.columns import bytes_of
-from quayside.llm.tables import shuffle_partitions, with_total_before
+from quayside.llm.tables import shuffle_partitions, use_small_batches, with_total_before
 from quayside.llm.tokens import END_ID, TOKEN, Encoder, as_bytes
 
 FRAME_NUMBERS = ("position", "first_doc_id", "n_docs", "n_tokens")
@@ -78,6 +78,7 @@ def write_token_files(
     if storage.exists(spark, f"{path}/manifest"):
         raise FileExistsError(f"{path} already holds token files.")
     folder_uri = storage.uri(spark, path)
+    use_small_batches(docs)
     encode, end = Encoder(spark, tokenizer), as_bytes([end_id])
 
     def write_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ END_ID = 1
 
 # How much text is split into words at a time, and how much room a worker gives to known words.
 CHUNK_BYTES = 4 * 2**20
-REMEMBERED_BYTES = 48 * 2**20
+REMEMBERED_BYTES = 36 * 2**20
 
 # The Latin letters, and the marks that are no part of a word that they follow.
 LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
