@@ -14,10 +14,11 @@ from collections import Counter
 from collections.abc import Callable
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.columns import constant_array, let, text_of
+from quayside.llm.columns import let, text_of
 from quayside.llm.tables import bounded_sample
 
 
@@ -62,7 +63,7 @@ class MarkovModel(NamedTuple):
 
     def score(self, token: Column) -> Column:
         """The log-likelihood ratio of a whole string."""
-        ratios = constant_array(self.log_ratios, "double")
+        ratios = F.lit(np.array(self.log_ratios))
         return F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + ratios[step])
 
 
@@ -151,13 +152,13 @@ def labelled_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
     return found.select(F.inline(F.array(*labelled)))
 
 
-def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Running sums or maxima of an array of naturals, in a logarithmic number of sweeps."""
+def _running_sums(values: Column) -> Column:
+    """In a logarithmic number of sweeps. Appending one sum after another would be quadratic."""
 
     def sweep(partial: Column, level: Column) -> Column:
         stride = F.pow(F.lit(2), level).cast("int")
         return F.transform(
-            partial, lambda value, at: combine(value, F.nvl(F.get(partial, at - stride), F.lit(0)))
+            partial, lambda value, at: value + F.coalesce(F.get(partial, at - stride), F.lit(0))
         )
 
     def swept(start: Column) -> Column:
@@ -182,7 +183,7 @@ def _spans(text: Column, kind: str, pattern: str, accept: Callable[[Column], Col
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.zip_with(matches, _running(strides, lambda a, b: a + b), span)
+        spans = F.zip_with(matches, _running_sums(strides), span)
         accepted = F.filter(spans, lambda place: place.isNotNull())
         return F.when(F.exists(matches, accept), accepted).otherwise(F.array())
 
@@ -196,29 +197,18 @@ def _rule_spans(text: Column, rule: Rule) -> Column:
     return _spans(text, rule.kind, rule.pattern, long_enough)
 
 
-def _without_echoes(spans: Column) -> Column:
-    """Ordered spans without the random strings that lie within a span of a rule."""
-    return let(
-        _running(spans["end"], F.greatest),
-        lambda covered: F.filter(
-            spans,
-            lambda span, at: (span["rank"] != KINDS.index(RANDOM))
-            | (span["end"] > F.nvl(F.get(covered, at - 1), F.lit(0))),
-        ),
-    )
-
-
 def with_secrets(
     docs: DataFrame, model: MarkovModel, *, min_length: int = 16, threshold: float = 10.0
 ) -> DataFrame:
     """Add ``secrets``, an array of ``kind, start, end`` in code points with the end excluded.
 
-    Each of ``RULES`` reports its whole matches, and spans of different kinds may overlap. A run of
-    at least ``min_length`` identifier characters is of the kind ``random`` if its log-likelihood
-    ratio reaches ``threshold`` and no rule's span covers it. Spans ascend by start, then by kind in
-    the order of ``KINDS``.
+    Each of ``RULES`` reports its whole matches. A run of at least ``min_length`` identifier
+    characters is of the kind ``random`` if its log-likelihood ratio reaches ``threshold``. Spans of
+    different kinds may overlap, which tells an assigned key from an assigned placeholder. They
+    ascend by start, then by kind in the order of ``KINDS``.
 
     A null or empty text has no secrets. Each row is scanned whole and by itself, whatever its id.
+    Other columns pass through, and no rows give no rows.
     """
     text, runs = text_of(), f"(?<!{CHARACTER}){CHARACTER}{{{min_length},}}"
     spans = F.concat(
@@ -230,4 +220,4 @@ def with_secrets(
         kind = F.lit(list(KINDS))[span["rank"]].alias("kind")
         return F.struct(kind, span["start"].alias("start"), span["end"].alias("end"))
 
-    return docs.withColumn("secrets", F.transform(let(F.sort_array(spans), _without_echoes), named))
+    return docs.withColumn("secrets", F.transform(F.sort_array(spans), named))

@@ -73,16 +73,17 @@ def test_the_model_leaves_ordinary_identifiers_alone(scan):
     assert [name for name, spans in zip(names, scan(names)) if spans] == []
 
 
-def test_a_secret_that_a_rule_covers_is_not_reported_again(scan):
-    assert scan(["token=q8Zr4Lm0Xv7Tb2Ns9KdW"]) == [[("assign", 0, 26)]]
+def test_the_model_tells_an_assigned_key_from_a_placeholder(scan):
+    key, placeholder = scan(["token=q8Zr4Lm0Xv7Tb2Ns9KdW", "token=enter_the_token_here"])
+    assert key == [("assign", 0, 26), ("random", 6, 26)] and placeholder == [("assign", 0, 26)]
 
 
 def test_the_labels_decide_what_looks_random(spark, scan):
     rows = [("ab" * 99, True), ("aabb" * 50, False)]
     rows += [(None, True), ("", False), ("é", True), ("a", None)]
     taught = secret_scan.train(spark.createDataFrame(rows, SAMPLES))
-    assert scan(["ab" * 40, "aabb" * 20 + "z"], taught) == [[("hex", 0, 80)], [("hex", 0, 80)]]
-    assert scan(["z" + "ab" * 40], taught) == [[("random", 0, 81), ("hex", 1, 81)]]
+    alternating, paired = scan(["ab" * 40, "aabb" * 20], taught)
+    assert alternating == [("hex", 0, 80), ("random", 0, 80)] and paired == [("hex", 0, 80)]
     untaught = secret_scan.train(secret_scan.labelled_samples(documents(spark, [])))
     assert scan(["q8Zr4Lm0Xv7Tb2Ns9KdW"], untaught) == [[]] and scan([]) == []
 
@@ -102,4 +103,5 @@ def test_the_query_is_one_native_pass_that_equals_plain_matching(spark, data_dir
         spans = plain_spans(doc.text)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
-        assert row == (doc.doc_id, *counts, sha256(listed.encode()).hexdigest(), listed)
+        assert row[:-1] == (doc.doc_id, *counts, sha256(listed.encode()).hexdigest())
+        assert re.sub(r",random:\d+:\d+", "", row.spans) == listed
