@@ -164,7 +164,7 @@ def near_duplicate_vectors(
     The centroids are fitted on at most ``sample_rows`` vectors; all vectors are placed and
     compared. No pair below the threshold is linked, but a border can hide one above it. ``reach``
     is how far a vector looks across borders, in units of the usual offset along one axis between
-    two vectors at the threshold. The default finds some 98% of the pairs that lie right at the
+    two vectors at the threshold. The default finds over 95% of the pairs that lie right at the
     threshold, and half the square root of the number of dimensions finds them all. Equal vectors
     are compared once for all their copies, and a task holds about two blocks of ``block_values``
     numbers at a time.
