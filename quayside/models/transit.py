@@ -24,7 +24,7 @@ from quayside.operators.aggregates import VALUE, sum_by
 # Goods are booked by the importer in the month of their export or up to this many months later.
 MAX_DELAY = 1
 
-# A route is added only if this many months are left over to judge it by.
+# A route is added only if this many months are left over to test it on.
 SPARE_MONTHS = 12
 
 ROUTES = (
