@@ -50,6 +50,17 @@ class Stretch(NamedTuple):
         return len(commonprefix([self.first, self.last]))
 
 
+class Cuts(NamedTuple):
+    """The splitters between all parts, of which ``per_shard`` make a shard.
+
+    They are ``tied`` if rows of one position keep a splitter too far from its target.
+    """
+
+    per_shard: int
+    splitters: list[tuple[str, int]]
+    tied: bool
+
+
 def document_size() -> Column:
     """The bytes of the text in UTF-8, and one to end it."""
     return F.length(bytes_of()).cast("long") + 1
@@ -87,22 +98,35 @@ def _probe(sizes: DataFrame, stretches: set[Stretch]) -> list[Stretch]:
     return shorter
 
 
-def _splitters(
-    sizes: DataFrame, whole: Stretch, largest: int, slack: dict[float, float]
-) -> list[tuple[str, int]]:
-    """A splitter for each target in ``slack``, which also says by how much it may miss."""
+def _cuts(placed: DataFrame, position: str, shards: int, tolerance: float, part_bytes: int) -> Cuts:
+    """Refine the probes until each splitter is near its target, or can come no nearer."""
+    sizes = checkpointed(placed.select(position, document_size()).toDF("position", "size"))
+    *extent, largest = sizes.agg(*_extent(), F.max("size")).first()
+    whole = Stretch(*extent, size_below=0, rows_below=0)
+    if not whole.rows:
+        return Cuts(per_shard=1, splitters=[], tied=False)
+
+    per_shard = math.ceil(max(whole.size / part_bytes, shuffle_partitions(placed)) / shards)
+    parts = shards * per_shard
+    strict = tolerance * whole.size / shards
+    loose = max(strict, whole.size / parts / 8)
+    slack = {whole.size * n / parts: loose if n % per_shard else strict for n in range(1, parts)}
 
-    def is_open(target: float, stretch: Stretch) -> bool:
+    def is_off(target: float, stretch: Stretch) -> bool:
         one_key = stretch.shared_digits >= KEY_DIGITS
         allowed = max(slack[target], largest / 2) if one_key else slack[target]
-        return stretch.first != stretch.last and stretch.miss(target) > allowed
+        return stretch.miss(target) > allowed
+
+    def is_open(target: float, stretch: Stretch) -> bool:
+        return stretch.first != stretch.last and is_off(target, stretch)
 
     around = dict.fromkeys(slack, whole)
     while targets := [target for target in around if is_open(target, around[target])]:
         shorter = _probe(sizes, {around[target] for target in targets})
         for target in targets:
             around[target] = shorter[bisect_right(shorter, target, key=lambda s: s.size_below) - 1]
-    return [stretch.splitter(target) for target, stretch in around.items()]
+    splitters = [stretch.splitter(target) for target, stretch in around.items()]
+    return Cuts(per_shard, splitters, tied=any(is_off(*found) for found in around.items()))
 
 
 def _count_up_to(ascending: list[str], value: Column) -> Column:
@@ -135,34 +159,29 @@ def assign_shards(
     many tasks busy.
 
     A null text has the size of an empty one. Null keys and ids come first. Rows that are equal in
-    key and id stay together, each in a slot of its own. With very few documents, or one that
-    outweighs a shard, some shards are empty. Other columns pass through, and no rows give no rows.
+    key and id each get a slot, and the bound holds for them too: if it parts them, the documents
+    are first numbered and checkpointed. With very few documents, or one that outweighs a shard,
+    some shards are empty. Other columns pass through, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     key = F.xxhash64(bytes_of()) if key is None else key
-    place = F.concat(_digits(key), _digits(F.col("doc_id")))
-    sizes = checkpointed(docs.select(place.alias("position"), document_size().alias("size")))
-    *extent, largest = sizes.agg(*_extent(), F.max("size")).first()
-    whole = Stretch(*extent, size_below=0, rows_below=0)
-    if not whole.rows:
-        return docs.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})
-
-    per_shard = math.ceil(max(whole.size / part_bytes, shuffle_partitions(docs)) / shards)
-    parts = shards * per_shard
-    strict = tolerance * whole.size / shards
-    loose = max(strict, whole.size / parts / 8)
-    slack = {whole.size * n / parts: loose if n % per_shard else strict for n in range(1, parts)}
-    splitters = _splitters(sizes, whole, largest, slack)
+    position, part = unused_name(docs, "position"), unused_name(docs, "part")
+    placed = docs.withColumn(position, F.concat(_digits(key), _digits(F.col("doc_id"))))
+    per_shard, splitters, tied = _cuts(placed, position, shards, tolerance, part_bytes)
+    if tied:
+        # Only a serial number tells such rows apart, and it must not change from scan to scan.
+        numbered = F.concat(position, _digits(F.monotonically_increasing_id()))
+        placed = checkpointed(placed.withColumn(position, numbered))
+        per_shard, splitters, _ = _cuts(placed, position, shards, tolerance, part_bytes)
+
+    parts = len(splitters) + 1
     rows_below = [0, *(rows for _, rows in splitters)]
     first_slots = (rows_below[n] - rows_below[n - n % per_shard] for n in range(parts))
-
-    position, part = unused_name(docs, "position"), unused_name(docs, "part")
     in_part = F.row_number().over(Window.partitionBy(part).orderBy(position, "text")) - 1
     slot = F.get(constant_array(first_slots, "long"), F.col(part)) + in_part
     return (
-        docs.withColumn(position, place)
-        .withColumn(part, _count_up_to([border for border, _ in splitters], F.col(position)))
+        placed.withColumn(part, _count_up_to([border for border, _ in splitters], F.col(position)))
         .repartitionById(parts, part)
         .withColumns({"shard": F.floor(F.col(part) / per_shard).cast("int"), "slot": slot})
         .drop(position, part)

@@ -3,6 +3,7 @@ from collections import Counter
 from zlib import crc32
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.llm import queries
@@ -34,6 +35,14 @@ def test_a_third_of_the_rows_in_one_text_is_divided(spark):
     assert_balanced(assign_shards(documents(spark, texts), 7, part_bytes=9_000).collect(), 7)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_one_row_repeated_for_a_third_of_the_table_is_divided(spark, doc_id):
+    texts = [(doc_id, prose(0, 20)) if n % 3 == 0 else (n, prose(n, 20)) for n in range(3_000)]
+    rows = assign_shards(documents(spark, texts), 7, part_bytes=9_000).collect()
+    assert Counter(row[:2] for row in rows) == Counter(texts)
+    assert_balanced(rows, 7)
+
+
 def test_small_groups_of_equal_texts_stay_in_one_shard(spark):
     texts = [(0, "x" * 400), *((n, f"text {n // 3}") for n in range(3, 3_000))]
     rows = assign_shards(documents(spark, texts), 16).collect()
