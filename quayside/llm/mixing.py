@@ -123,7 +123,9 @@ def _rules(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
         counts = designed.groupBy("source").agg(F.rint(F.sum(_chance(recipe))).alias("rest"))
         units = ranked.drop("rest").withColumn("size", F.lit(1))
         ranked = join_back(units, measured(counts), ["source"])
-    ranked = ranked.dropna(subset="rank")
+    # Repeated rows share a draw. Summed first, they are weighed together and crowd no range.
+    draws = ranked.dropna(subset="rank").groupBy("source", "rest", "rank", "draw")
+    ranked = draws.agg(F.sum("size").alias("size"))
     cutoffs = (
         with_total_before(ranked, ["source"], ["rank", "draw"], "size", "before")
         .where(F.col("before") + F.col("size") / 2 <= F.col("rest"))
@@ -146,8 +148,8 @@ def allocate(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
     A null text has no words. Null is a source like any other. Several weights of a source add up,
     and one without a positive weight gives nothing. Rows that are equal in id and text all count,
-    but share one draw, so those at the very end of a sample can overshoot it. Texts of any length
-    are counted whole, other columns are ignored, and no rows give no rows.
+    but are taken alike, so for that bound they are one document. Texts of any length are counted
+    whole, other columns are ignored, and no rows give no rows.
     """
     sizes = checkpointed(_sized(docs, recipe, F.col("doc_id")))
     allocated = _with_copies(sizes, _rules(sizes, weights, recipe), recipe)

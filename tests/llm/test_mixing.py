@@ -68,6 +68,14 @@ def test_chances_follow_size_and_long_documents_are_certain(spark, configure, fi
         assert sum(row.size * row.copies for row in rows) == pytest.approx(12_000, abs=1.5)
 
 
+def test_a_row_and_its_repeats_are_weighed_together(spark):
+    docs = documents(spark, [(1, "w w", "only")] * 100 + [(2, "w w", "only")])
+    weights = spark.createDataFrame([("only", 1.0)], WEIGHTS)
+    # All hundred would be ten times the target, so taking none of them comes nearer.
+    rows = mixing.allocate(docs, weights, mixing.Recipe(budget=0.1)).collect()
+    assert [row.copies for row in rows if row.doc_id == 1] == [0] * 100
+
+
 def test_odd_weights(spark):
     docs = documents(spark, [(n, "w w", source) for n, source in enumerate("abcd")])
     weights = [("a", 1.0), ("a", 1.0), ("b", None), ("c", -1.0), ("absent", 5.0)]
