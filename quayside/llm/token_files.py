@@ -86,8 +86,10 @@ def write_token_files(
         documents = ((doc_id.as_py(), ids + end) for doc_id, ids in rows)
         return _write_file(folder_uri, _in_frames(documents, frame_tokens))
 
-    texts = docs.select(F.col("doc_id").cast("long"), bytes_of().alias("text"))
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
+    # The task that read it sets a row apart from its repeats, so that they can fill several files.
+    read_by = F.spark_partition_id().alias("read_by")
+    texts = docs.select(F.col("doc_id").cast("long"), bytes_of().alias("text"), read_by)
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), "read_by"]
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     frames = storage.checkpointed(ordered.mapInArrow(write_task, from_arrow_schema(FRAMES)))
     manifest = with_total_before(frames, [], ["file", "position"], "n_tokens", "start")

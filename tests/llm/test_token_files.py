@@ -93,6 +93,17 @@ def test_odd_rows_over_many_files_and_frames(spark, configure, tmp_path, plain_i
             assert frame[listed.n_tokens // 2] == stream[listed.start + listed.n_tokens // 2]
 
 
+def test_the_repeats_of_one_row_fill_several_files(spark, configure, tmp_path, plain_ids):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = spark.range(400, numPartitions=4).selectExpr("7 AS doc_id", "'over and over' AS text")
+    write_token_files(docs, str(tmp_path))
+    assert len(list(tmp_path.glob("*.dac"))) > 1
+
+    ids, back = plain_ids("over and over"), read_token_files(spark, str(tmp_path)).collect()
+    expected = [(7, n * len(ids), ids) for n in range(400)]
+    assert sorted((row.doc_id, row.start, ids_of(row.tokens)) for row in back) == expected
+
+
 def test_no_rows_and_no_overwriting(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path))
     assert read_token_files(spark, str(tmp_path)).isEmpty()
