@@ -6,13 +6,12 @@ Wherever a run stops, a reader therefore finds one of them whole, old or new.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import storage
-from quayside.operators.filters import between_months
+from quayside.operators.filters import filed_by_year
 from quayside.schemas import MONTHLY_FACT
 from quayside.sinks.csv_files import read_csv, write_csv
 from quayside.sinks.tables import replace_table
@@ -93,21 +92,18 @@ def replace_fact(fact: DataFrame, folder: str) -> DataFrame:
 
 
 def load_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact in ``folder``: the Parquet table or, if that is gone or unfinished, its copy."""
-    if _is_whole(spark, table_path(folder, FACT_NAME)):
-        return read_table(spark, folder, FACT_NAME)
+    """The fact in ``folder``: the Parquet table or, if that is gone or unfinished, its copy.
+
+    If every row was written under its date's year, a filter on dates opens no other years' files.
+    """
+    path = table_path(folder, FACT_NAME)
+    if _is_whole(spark, path):
+        table = read_table(spark, folder, FACT_NAME)
+        is_filed = storage.is_flagged(spark, f"{path}/{YEARS_FOLLOW_DATES}")
+        return filed_by_year(table) if is_filed else table
     if _is_whole(spark, _csv_path(folder)):
         return read_csv(spark, _csv_path(folder), MONTHLY_FACT)
     raise FileNotFoundError(
         f"{folder} holds neither a whole {FACT_NAME}.parquet nor a whole {FACT_NAME}.csv. "
         "Run the monthly load first."
     )
-
-
-def load_months(spark: SparkSession, folder: str, first: date, last: date) -> DataFrame:
-    """The fact from ``first`` through ``last``, without opening other years where that is safe."""
-    rows = between_months(load_fact(spark, folder), first, last)
-    path = table_path(folder, FACT_NAME)
-    if _is_whole(spark, path) and storage.is_flagged(spark, f"{path}/{YEARS_FOLLOW_DATES}"):
-        return rows.where(F.col("trade_year").between(first.year, last.year))
-    return rows

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions.directions import is_import
 
+# The metadata of a ``trade_year`` column that is known to hold the year of every ``trade_date``.
+YEAR_OF_DATE = {"year_of": "trade_date"}
+
 
 def imports(fact: DataFrame) -> DataFrame:
     return fact.where(is_import())
@@ -78,9 +81,21 @@ def latest_month(anchor: DataFrame) -> Column:
     return window_start(anchor, 1)
 
 
+def filed_by_year(fact: DataFrame) -> DataFrame:
+    """Declare that each row's year is that of its date, so that date filters may skip by year."""
+    return fact.withMetadata("trade_year", YEAR_OF_DATE)
+
+
+def _in_years(fact: DataFrame, years: Column) -> DataFrame:
+    """Narrow ``fact`` to ``years`` if it is :func:`filed_by_year`, and else leave it whole."""
+    is_filed = any(field.metadata == YEAR_OF_DATE for field in fact.schema)
+    return fact.where(years) if is_filed else fact
+
+
 def since(fact: DataFrame, start: Column) -> DataFrame:
     """The rows from the month ``start`` on."""
-    return fact.where(F.col("trade_date") >= start)
+    recent = _in_years(fact, F.col("trade_year") >= F.year(start))
+    return recent.where(F.col("trade_date") >= start)
 
 
 def trailing_months(fact: DataFrame, months: int, anchor: DataFrame | None = None) -> DataFrame:
@@ -93,7 +108,8 @@ def trailing_months(fact: DataFrame, months: int, anchor: DataFrame | None = Non
 
 def between_months(fact: DataFrame, first: date, last: date) -> DataFrame:
     """The rows from the month ``first`` through the month ``last``."""
-    return fact.where(F.col("trade_date").between(first, last))
+    near = _in_years(fact, F.col("trade_year").between(first.year, last.year))
+    return near.where(F.col("trade_date").between(first, last))
 
 
 def in_months(fact: DataFrame, months: Sequence[date]) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.fact_store import load_fact
 from quayside.plans import annual_partners, monthly_fact
 from quayside.sources.tables import read_table
 from quayside.storage import checkpointed
 
 
 def monthly_trade(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "monthly_trade")
+    return load_fact(spark, data_dir)
 
 
 def annual_trade(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.fact_store import load_fact
 from quayside.schemas import TABLES
 from quayside.sources.tables import read_table, table_path
 from quayside.storage import new_workspace
@@ -22,7 +23,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the extracts into the stored history, refresh the dashboard, and return the fact."""
     files = _stream(spark, data_dir, "extract_files")
-    history = read_table(spark, data_dir, "monthly_trade")
+    history = load_fact(spark, data_dir)
     return extracts.refresh_fact(files, history, data_dir, new_workspace(spark, "refresh"))
 
 

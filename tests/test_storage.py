@@ -1,5 +1,6 @@
 """Writing tables, reading them back, and recovering from a stop."""
 
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,6 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from quayside import fact_store, storage
+from quayside.operators.filters import between_months
+from quayside.queries import dashboard, monthly_views, supply_risk
 from quayside.sinks import csv_files, merge
 from quayside.sources.tables import read_table
 from tests.support.compare import assert_same_rows, plan_of
@@ -103,11 +106,61 @@ def test_one_stop_after_another_always_leaves_a_whole_fact(spark, tmp_path, monk
 def test_a_range_skips_other_years_unless_a_row_is_filed_astray(spark, tmp_path, filed_under):
     rows = [monthly("2024-02", "I", "010121", "A", 1, trade_year=filed_under)]
     fact_store.write_fact_table(frame(spark, "monthly_trade", rows), str(tmp_path))
-    found = fact_store.load_months(spark, str(tmp_path), date(2024, 1, 1), date(2024, 3, 1))
+    fact = fact_store.load_fact(spark, str(tmp_path))
+    found = between_months(fact, date(2024, 1, 1), date(2024, 3, 1))
     assert found.count() == 1
     assert ("PartitionFilters" in plan_of(found)) == (filed_under == 2024)
 
 
+def test_a_named_query_reads_the_copy_of_an_unfinished_fact(spark, tmp_path):
+    rows = [monthly(month, "I", "010121", "A", 1) for month in ("2023-12", "2024-01")]
+    fact_store.write_fact_copy(frame(spark, "monthly_trade", rows), str(tmp_path))
+    fact_store.write_fact_table(frame(spark, "monthly_trade", rows[:1]), str(tmp_path))
+    storage.set_flag(spark, f"{tmp_path}/monthly_trade.parquet.unfinished", True)
+    assert monthly_views.trailing_months(spark, str(tmp_path)).count() == 2
+
+
+@pytest.mark.parametrize("filed_under", [2023, 1999])
+def test_a_window_skips_earlier_years_unless_a_row_is_filed_astray(spark, tmp_path, filed_under):
+    rows = [
+        monthly("2019-05", "I", "010121", "A", 1),
+        monthly("2023-02", "I", "010121", "A", 2),
+        monthly("2023-03", "I", "010121", "A", 3, trade_year=filed_under),
+        monthly("2024-02", "I", "010121", "A", 4),
+    ]
+    fact_store.write_fact_table(frame(spark, "monthly_trade", rows), str(tmp_path))
+    found = monthly_views.trailing_months(spark, str(tmp_path))
+    assert sorted(row.value_kusd for row in found.collect()) == [3, 4]
+    assert ("PartitionFilters" in plan_of(found)) == (filed_under == 2023)
+
+
+@pytest.fixture(scope="module")
+def warehouse(spark, small_dir, tmp_path_factory) -> str:
+    """The sample fact as the library stores it, beside the tables that its reports look up."""
+    folder = str(tmp_path_factory.mktemp("warehouse"))
+    fact_store.write_fact_table(read_table(spark, small_dir, "monthly_trade"), folder)
+    for name in ("product_groups", "partner_flags"):
+        read_table(spark, small_dir, name).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        dashboard.product_scorecard,
+        dashboard.top_destinations_12m,
+        dashboard.kpi_top_mover,
+        dashboard.kpi_material_imports,
+        dashboard.headline_kpis,
+        supply_risk.align_periods,
+    ],
+)
+def test_reports_on_recent_months_skip_years_and_stay_the_same(spark, small_dir, warehouse, query):
+    result = query(spark, warehouse)
+    assert re.search(r"PartitionFilters: .*trade_year#\d+ >= year", plan_of(result))
+    assert_same_rows(result, query(spark, small_dir))
+
+
 def test_a_merge_that_stopped_while_swapping_partitions_loses_nothing(spark, tmp_path, monkeypatch):
     table = tmp_path / "table"
 
