@@ -136,10 +136,13 @@ def _compare(tile: pa.Table, shape: tuple[int, int], threshold: float) -> pa.Tab
     return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
 
 
-def _centroids(vectors: DataFrame, threshold: float, sample_rows: int) -> np.ndarray:
+def _centroids(
+    vectors: DataFrame, threshold: float, sample_rows: int, sample_values: int
+) -> np.ndarray:
     count, dimensions = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
         return np.ones((1, 1))
+    sample_rows = min(sample_rows, max(sample_values // dimensions, 1))
     # This many cells make placing the vectors about as costly as comparing them.
     cells = math.ceil(min(2 * math.sqrt(count), min(count, sample_rows) / LEAST_ROWS_PER_CELL))
     sample = bounded_sample(vectors, "vec_id", min(sample_rows, cells * AMPLE_ROWS_PER_CELL), count)
@@ -154,6 +157,7 @@ def near_duplicate_vectors(
     *,
     reach: float = 1.25,
     sample_rows: int = 131_072,
+    sample_values: int = 2**25,
     block_values: int = MATRIX_VALUES,
 ) -> DataFrame:
     """Group the vectors whose cosine is at least ``threshold``, and keep one of each group.
@@ -161,13 +165,15 @@ def near_duplicate_vectors(
     Returns ``vec_id``, ``n_links`` (the other vectors linked with it), ``component_id`` (the least
     id that links lead to) and ``kept`` (whether that is its own).
 
-    The centroids are fitted on at most ``sample_rows`` vectors; all vectors are placed and
-    compared. No pair below the threshold is linked, but a border can hide one above it. ``reach``
-    is how far a vector looks across borders, in units of the usual offset along one axis between
-    two vectors at the threshold. The default finds over 95% of the pairs that lie right at the
-    threshold, and half the square root of the number of dimensions finds them all. Equal vectors
-    are compared once for all their copies, and a task holds about two blocks of ``block_values``
-    numbers at a time.
+    The centroids are fitted on at most ``sample_rows`` vectors with at most ``sample_values``
+    numbers in all. They are broadcast, and take an eighth of that: 32 MB by default, also for wide
+    vectors. All vectors are placed and compared.
+
+    No pair below the threshold is linked, but a border can hide one above it. ``reach`` is how far
+    a vector looks across borders, in units of the usual offset along one axis between two vectors
+    at the threshold. The default finds over 95% of the pairs that lie right at the threshold, and
+    half the square root of the number of dimensions finds them all. Equal vectors are compared once
+    for all their copies, and a task holds about two blocks of ``block_values`` numbers at a time.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Shorter vectors are padded with zeros. Rows without an id are left out, and rows that share an
@@ -178,7 +184,7 @@ def near_duplicate_vectors(
     digest = F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit("second half"), "embedding"))
     rows = one_per_id(embeddings).withColumn("digest", F.when(usable, digest))
     vectors = rows.where(usable)
-    centroids = _centroids(vectors, threshold, sample_rows)
+    centroids = _centroids(vectors, threshold, sample_rows, sample_values)
     shape = centroids.shape
 
     distinct = vectors.groupBy("digest").agg(

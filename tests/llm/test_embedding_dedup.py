@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from quayside.llm import queries
+from quayside.llm import embedding_dedup, queries
 from quayside.llm.embedding_dedup import near_duplicate_vectors, spherical_kmeans
 from tests.llm.support import cluttered, embeddings, least_reachable
 
@@ -57,6 +57,23 @@ def test_a_group_with_a_third_of_the_rows_keeps_all_its_links(spark):
     assert_equals_brute_force(grouped(spark, vectors, block_values=3_200), vectors)
 
 
+def test_wide_vectors_shrink_the_sample_and_keep_their_links(spark, monkeypatch):
+    sizes = []
+
+    def fit(sample, *arguments):
+        centroids = spherical_kmeans(sample, *arguments)
+        sizes.append((sample.size, centroids.size))
+        return centroids
+
+    monkeypatch.setattr(embedding_dedup, "spherical_kmeans", fit)
+    chance = np.random.default_rng(4)
+    originals = unit(chance.normal(size=(300, 512)))
+    vectors = np.concatenate([originals, at_cosine(originals[:100], 0.99, chance)])
+    assert_equals_brute_force(grouped(spark, vectors, sample_values=2**15), vectors)
+    ((sampled, broadcast),) = sizes
+    assert sampled <= 2**15 and broadcast <= 2**15 / 8
+
+
 def test_centroids_find_separate_directions():
     chance = np.random.default_rng(3)
     sample = at_cosine(np.tile(np.eye(8)[:3], (100, 1)), 0.9, chance)
