@@ -78,7 +78,8 @@ def remove_boilerplate(
 
     Every row is returned, if need be with an empty text; a null text stays null. A null site counts
     as one site. Rows with a null or repeated id are cleaned like any other. Texts of any length are
-    read whole, other columns pass through, and no rows give no rows.
+    read whole. A column called ``count_as`` is replaced, others pass through, and no rows give no
+    rows.
     """
     found = _boilerplate(checkpointed(_lines(docs, site)), min_sites, sketch_bits)
     if keep_first:

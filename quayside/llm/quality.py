@@ -157,7 +157,7 @@ def with_scores(docs: DataFrame, model: QualityModel, name: str = "score") -> Da
     """Add the probability of label 1, which depends on the whole text and on nothing else.
 
     A null or empty text is scored by the intercept alone. Every row is scored, repeated or not.
-    Other columns pass through, and no rows give no rows.
+    A column called ``name`` is replaced, others pass through, and no rows give no rows.
     """
     use_small_batches(docs)
     features, shared = model.features, docs.sparkSession.sparkContext.broadcast(model.weights)
@@ -171,7 +171,10 @@ def with_scores(docs: DataFrame, model: QualityModel, name: str = "score") -> Da
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score ``threshold`` or more. A model that learned nothing rejects nothing."""
+    """The rows that score ``threshold`` or more. A model that learned nothing rejects nothing.
+
+    Rows are scored as by :func:`with_scores`, and all columns pass through, whatever their names.
+    """
     if not model.weights.any():
         return docs
     score = unused_name(docs, "score")

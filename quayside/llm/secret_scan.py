@@ -208,7 +208,7 @@ def with_secrets(
     ascend by start, then by kind in the order of ``KINDS``.
 
     A null or empty text has no secrets. Each row is scanned whole and by itself, whatever its id.
-    Other columns pass through, and no rows give no rows.
+    A column called ``secrets`` is replaced, others pass through, and no rows give no rows.
     """
     text, runs = text_of(), f"(?<!{CHARACTER}){CHARACTER}{{{min_length},}}"
     spans = F.concat(

@@ -161,7 +161,8 @@ def assign_shards(
     A null text has the size of an empty one. Null keys and ids come first. Rows that are equal in
     key and id each get a slot, and the bound holds for them too: if it parts them, the documents
     are first numbered and checkpointed. With very few documents, or one that outweighs a shard,
-    some shards are empty. Other columns pass through, and no rows give no rows.
+    some shards are empty. Columns called ``shard`` or ``slot`` are replaced, others pass through,
+    and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
