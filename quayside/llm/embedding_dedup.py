@@ -1,7 +1,8 @@
 """Near-duplicate embeddings: spherical k-means cells, and blocked cosine products within them.
 
 Each vector lives in the cell of its nearest centroid. It also visits the cells whose border is
-close, so that a border seldom parts a pair. A crowded cell is cut into blocks, and each pair of
+within half the distance of a pair at the threshold. A border that parts a pair is that close to at
+least one of the two, so every pair meets. A crowded cell is cut into blocks, and each pair of
 blocks is compared by itself. Comparisons leave their task as counts and as one link per vector,
 never as all pairs.
 """
@@ -11,7 +12,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.graph import components, unite
@@ -31,6 +32,9 @@ MATRIX_VALUES = 2**21
 # A cell far above the average is cut into up to this many blocks even if one task could hold it.
 CROWDED_BLOCKS = 8
 
+# More than rounding can change the squared distance between two unit vectors.
+ROUNDING = 1e-9
+
 
 def _strips(rows: int, columns: int) -> list[slice]:
     """Cut the rows of a matrix of products so that only a bounded part of it exists at a time."""
@@ -80,17 +84,35 @@ def _with_cells(vectors: DataFrame, centroids: np.ndarray, margin: float) -> Dat
 
 
 def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
-    """Each vector once for every ``cell`` and pair of blocks ``low, high`` that it is in."""
+    """Each vector once for every ``cell`` and pair of blocks ``low, high`` that it is in.
+
+    Visitors are only compared with residents, so they have blocks of their own, which never meet.
+    """
+    resident = F.col("home") == F.col("cell")
     members = placed.withColumn("cell", F.explode("cells"))
-    sizes, size = members.groupBy("cell").count(), F.col("count")
-    crowding = F.least(size / (2 * sizes.agg(F.avg(size)).scalar()), F.lit(CROWDED_BLOCKS))
-    blocks = F.ceil(F.greatest(size / block_rows, crowding)).alias("blocks")
+    sizes = members.groupBy("cell").agg(
+        F.count_if(resident).alias("residents"), F.count_if(~resident).alias("visitors")
+    )
+
+    def blocks_of(kind: str) -> Column:
+        size, usual = F.col(kind), sizes.agg(F.greatest(F.avg(kind), F.lit(1))).scalar()
+        crowding = F.least(size / (2 * usual), F.lit(CROWDED_BLOCKS))
+        return F.ceil(F.greatest(size / block_rows, crowding))
+
+    blocks = sizes.where(F.col("residents") > 0).select(
+        "cell", blocks_of("residents").alias("own"), blocks_of("visitors").alias("visiting")
+    )
+    own, visiting, draw = F.col("own"), F.col("visiting"), F.xxhash64("node")
+    block = F.when(resident, F.pmod(draw, own)).otherwise(own + F.pmod(draw, visiting))
+    partners = F.when(resident, own + visiting).otherwise(own)
+    # Only a resident's list is read. On every visit, it would cost the square of its length.
+    members = members.withColumn("cells", F.when(resident, F.col("cells")))
     return (
-        join_back(members, measured(sizes.select("cell", blocks)), ["cell"])
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        join_back(members, measured(blocks), ["cell"])
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("digest", "blocks", "other")
+        .drop("digest", "own", "visiting", "other")
     )
 
 
@@ -155,7 +177,7 @@ def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.95,
     *,
-    reach: float = 1.25,
+    reach: float | None = None,
     sample_rows: int = 131_072,
     sample_values: int = 2**25,
     block_values: int = MATRIX_VALUES,
@@ -169,11 +191,13 @@ def near_duplicate_vectors(
     numbers in all. They are broadcast, and take an eighth of that: 32 MB by default, also for wide
     vectors. All vectors are placed and compared.
 
-    No pair below the threshold is linked, but a border can hide one above it. ``reach`` is how far
-    a vector looks across borders, in units of the usual offset along one axis between two vectors
-    at the threshold. The default finds over 95% of the pairs that lie right at the threshold, and
-    half the square root of the number of dimensions finds them all. Equal vectors are compared once
-    for all their copies, and a task holds about two blocks of ``block_values`` numbers at a time.
+    The links are those that comparing all pairs would give. Cells only save work, and little of it
+    where wide vectors spread evenly in all directions. Equal vectors are compared once for all
+    their copies, and a task holds about two blocks of ``block_values`` numbers at a time.
+
+    Giving a ``reach`` trades links for speed: a vector then looks across borders only that many
+    times the distance at the threshold over the root of the number of dimensions. Below half that
+    root, pairs are lost, and many of them where a few directions carry most of the variance.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Shorter vectors are padded with zeros. Rows without an id are left out, and rows that share an
@@ -192,7 +216,8 @@ def near_duplicate_vectors(
         F.count("*").alias("copies"),
         F.first("embedding").alias("embedding"),
     )
-    margin = reach * math.sqrt((2 - 2 * threshold) / shape[1])
+    distance = math.sqrt(2 - 2 * threshold + ROUNDING)
+    margin = distance / 2 if reach is None else reach * distance / math.sqrt(shape[1])
     placed = checkpointed(_with_cells(distinct, centroids, margin))
     found = checkpointed(
         _tiles(placed, math.ceil(block_values / shape[1]))

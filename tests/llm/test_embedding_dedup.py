@@ -10,9 +10,9 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def at_cosine(vectors, cosine, chance):
-    """For each unit vector, another at just that cosine."""
-    aside = chance.normal(size=vectors.shape)
+def at_cosine(vectors, cosine, chance, spread=1):
+    """For each unit vector, another at just that cosine. ``spread`` weights the offset's axes."""
+    aside = spread * chance.normal(size=vectors.shape)
     aside = unit(aside - (aside * vectors).sum(axis=1, keepdims=True) * vectors)
     return cosine * vectors + np.sqrt(1 - cosine**2) * aside
 
@@ -50,6 +50,29 @@ def test_recall_of_pairs_at_the_threshold(spark):
     assert (found <= truth).all() and found.sum() >= 0.95 * truth.sum()
 
 
+@pytest.mark.parametrize("dimensions, decay", [(64, 0), (768, 0), (768, 1), (768, 2)])
+def test_no_pair_is_lost_however_the_variance_is_spread(spark, dimensions, decay):
+    chance = np.random.default_rng(5)
+    spread = np.arange(1, dimensions + 1) ** (-decay / 2)
+    originals = unit(spread * chance.normal(size=(600, dimensions)))
+    vectors = np.concatenate([originals, at_cosine(originals, 0.9501, chance, spread)])
+    assert_equals_brute_force(grouped(spark, vectors), vectors)
+
+
+def test_a_pair_as_far_from_its_border_as_it_can_be_is_linked(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "spherical_kmeans", lambda *_: np.eye(768)[:3])
+    angles = np.pi / 4 + np.arccos(0.95 + 1e-12) * np.array([-0.5, 0.5])
+    vectors = np.c_[np.cos(angles), np.sin(angles), np.zeros((2, 766))]
+    assert [row.n_links for row in grouped(spark, vectors)] == [1, 1]
+
+
+def test_visitors_are_only_sent_to_the_blocks_of_residents(spark):
+    rows = [(0, 0, [0]), *((node, 1, [0, 1, 2]) for node in range(1, 101))]
+    placed = spark.createDataFrame(rows, "node long, home long, cells array<long>")
+    visits = embedding_dedup._tiles(placed, 10).where("cell != home").collect()
+    assert sorted((row.node, row.cell) for row in visits) == [(node, 0) for node in range(1, 101)]
+
+
 def test_a_group_with_a_third_of_the_rows_keeps_all_its_links(spark):
     chance = np.random.default_rng(2)
     others = unit(chance.normal(size=(1_000, 64)))
