@@ -14,7 +14,9 @@ from quayside.llm.columns import document_key, let, unused_name
 from quayside.operators.joins import join_back, measured
 from quayside.storage import checkpointed
 
-MIN_SITES = 10
+# Low enough for a corpus of few sources. What only two or three share is mostly a copied article.
+MIN_SITES = 4
+
 BLANKS = " \t\r\x0b\x0c"
 
 # An estimate within this many standard errors of the threshold is checked.

@@ -126,7 +126,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that ten or more sources share."""
+    """Each document without the lines that four or more sources share."""
     cleaned = line_dedup.remove_boilerplate(read_documents(spark, data_dir))
     return cleaned.select("doc_id", "source", "text", "removed_lines")
 

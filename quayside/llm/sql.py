@@ -11,7 +11,7 @@ WITH split AS (
 ), boilerplate AS (
     SELECT content, true AS removed
     FROM (SELECT DISTINCT content, source FROM lines WHERE content <> '')
-    GROUP BY content HAVING count(*) >= 10
+    GROUP BY content HAVING count(*) >= 4
 ), cleaned AS (
     SELECT doc_id,
            coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (removed IS NULL), '') AS text,

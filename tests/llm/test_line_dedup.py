@@ -53,6 +53,19 @@ def test_no_rows(spark):
     assert cleaned(documents(spark, [])) == []
 
 
+def test_query_and_statement_cut_a_line_that_four_sources_share(spark, tmp_path):
+    # These pages and their licence line are made up for the test.
+    pages = [(n, f"story {n}\nA quotation\nAll rights reserved.", f"site {n}") for n in range(3)]
+    pages.append((3, "story 3\nAll rights reserved.", "site 3"))
+    documents(spark, pages).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(n, source, text.rpartition("\n")[0], 1) for n, text, source in pages]
+    assert_same_rows(queries.boilerplate_removal(spark, str(tmp_path)), expected)
+
+    database = duckdb.connect()
+    database.execute(f"CREATE VIEW documents AS FROM '{tmp_path}/documents.parquet/*.parquet'")
+    assert sorted(database.sql(sql.BOILERPLATE_REMOVAL).fetchall()) == expected
+
+
 def test_the_query_equals_its_statement(spark, data_dir):
     database = duckdb.connect()
     database.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")

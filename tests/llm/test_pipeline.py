@@ -43,6 +43,14 @@ def test_a_shared_line_is_left_in_one_document(tables):
     assert all(row.n_chars == len(row.text) for row in tables[1])
 
 
+def test_boilerplate_is_cut_from_a_corpus_of_four_sources(spark, small_dir):
+    # These pages and their licence line are made up for the test.
+    pages = [(n, f"story {n}\nAll rights reserved.", f"site {n}") for n in range(4)]
+    docs = documents(spark, pages).withColumn("n_chars", F.length("text"))
+    rows = sorted(corpus_pipeline.strip_boilerplate(spark, docs, small_dir).collect())
+    assert [row.text for row in rows] == [pages[0][1], "story 1", "story 2", "story 3"]
+
+
 def test_no_near_copies_are_left(tables):
     assert set(tables[2]) < set(tables[1])
     prints = [simhash(row.text.encode(), 4) % 2**64 for row in tables[2]]
