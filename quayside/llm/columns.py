@@ -1,6 +1,7 @@
 """Column expressions that several operators share."""
 
 from collections.abc import Callable, Iterable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,13 @@ def bytes_of(column: str = "text") -> Column:
     return text_of(column).cast("binary")
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A to Z lower-cased, and no other letter."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    letter_by_letter = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter)
+
+
 def word_count() -> Column:
     """The number of runs of anything but ASCII white space in the text."""
     return F.regexp_count(text_of(), F.lit(WORD)).cast("long")

@@ -1,7 +1,7 @@
 """The operators with their usual parameters, as functions of ``(spark, data_dir)``.
 
-``data_dir`` holds ``documents.parquet``, ``labels.parquet`` and ``embeddings.parquet``. Where an
-operator makes tokens or spans, the query reports checksums of them, by which runs can be compared.
+``data_dir`` holds the Parquet tables ``documents``, ``labels``, ``embeddings`` and ``pages``. Where
+an operator makes tokens or spans, the query reports checksums by which runs can be compared.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,7 @@ from quayside.llm import (
     sharding,
     simhash,
     token_files,
+    url_filter,
 )
 from quayside.llm.columns import bytes_of
 from quayside.llm.tokens import TOKEN
@@ -29,6 +30,8 @@ SOURCE_WEIGHTS = (3, 1, 2)
 NEIGHBOURS = 5
 QUERY_STRIDE = 50
 FOLDS, HELD_OUT_FOLD = 4, 2
+BLOCKED_URLS = ("net/", "example.com/de/")
+ALLOWED_URLS = ("example.net/en/", "org/fr/")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +42,10 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "embeddings"))
 
 
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "pages"))
+
+
 def is_held_out() -> Column:
     """Whether a document is in the fold whose labels are kept for judging the classifier."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT_FOLD
@@ -148,3 +155,12 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = storage.checkpointed(search.quantized(read_embeddings(spark, data_dir)))
     queries = corpus.where(F.col("vec_id") % QUERY_STRIDE == 0)
     return search.top_k_search(queries, corpus, NEIGHBOURS)
+
+
+def page_verdicts(
+    spark: SparkSession, data_dir: str, redirects: DataFrame | None = None
+) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule for its URL or for one of its aliases."""
+    rules = url_filter.rule_table(spark, block=BLOCKED_URLS, allow=ALLOWED_URLS)
+    judged = url_filter.judge_pages(read_pages(spark, data_dir), rules, redirects)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "alias_rule", "alias_class")
