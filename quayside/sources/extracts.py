@@ -1,128 +1,70 @@
 """Monthly CSV extracts.
 
 Spark's CSV reader takes one encoding and one layout per scan. These files differ in both, and
-their header follows a preamble of any length, so tasks decode and split each file themselves.
+their header follows a preamble of any length, so tasks decode and split the files themselves: a
+short one whole, and a long one in many ranges side by side. The rows are the same either way.
 """
 
-import codecs
-import csv
-import io
-from collections.abc import Iterator
-from contextlib import contextmanager
-from itertools import batched, chain, islice
+from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import StructType
 
 from quayside.functions.text import strip
-from quayside.schemas import TEXT, struct_of
-from quayside.sources.files import BLOCK_ITEMS, EXTRACT_SUFFIX, READ_BYTES, named, spread, unpack
-
-# The encodings that the customs office has used, in the order in which they are tried.
-ENCODINGS = ("cp950", "big5hkscs", "utf-8")
-
-# A header line has one of these column names and enough commas not to be a note about them.
-HEADER_KEYWORDS = ("貨品號列", "稅則號別", "進出口別", "年份", "年月")
-HEADER_COMMAS = 3
-
-# The most records that a task holds back until it knows that their file is well formed.
-HELD_RECORDS = 200_000
-
-LINE_BLOCKS = struct_of(source_file=TEXT, encoding=TEXT, first=LongType(), lines=ArrayType(TEXT))
-RECORD_BLOCKS = struct_of(
-    source_file=TEXT, headers=ArrayType(TEXT), first=LongType(), records=ArrayType(ArrayType(TEXT))
+from quayside.schemas import LINE_BLOCKS, RECORD_BLOCKS
+from quayside.sources.extract_ranges import RangeReader
+from quayside.sources.extract_text import (
+    MALFORMED,
+    census,
+    decodings,
+    header_offset,
+    scan,
+    split_lines,
+    split_records,
 )
+from quayside.sources.files import EXTRACT_SUFFIX, named, on_disk, size_of, spread, unpack
 
-
-class MalformedExtract(ValueError):
-    """A file without a header, with a record longer than it, or with a quote that is not closed."""
-
-
-def _detect_encoding(file: BinaryIO) -> str:
-    """The first encoding that fits the whole file. A byte-order mark is believed before all."""
-    marked = ("utf-8-sig",) if file.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8 else ()
-    for encoding in marked + ENCODINGS:
-        decoder = codecs.getincrementaldecoder(encoding)()
-        file.seek(0)
-        try:
-            while piece := file.read(READ_BYTES):
-                decoder.decode(piece)
-            decoder.decode(b"", final=True)
-        except UnicodeDecodeError:
-            continue
-        return encoding
-    return f"{ENCODINGS[0]}-replace"
-
-
-@contextmanager
-def _lines(file: BinaryIO, encoding: str) -> Iterator[Iterator[str]]:
-    """The lines of a file from its start, each line ending read as a line feed."""
-    file.seek(0)
-    text = io.TextIOWrapper(file, encoding.removesuffix("-replace"), errors="replace", newline=None)
-    try:
-        yield text
-    finally:
-        text.detach()
+# The most bytes of a file that a task decodes at once, give or take a line.
+RANGE_BYTES = 2**23
 
 
 def _line_blocks(file: BinaryIO) -> Iterator[tuple]:
-    encoding = _detect_encoding(file)
-    with _lines(file, encoding) as lines:
-        for number, block in enumerate(batched(lines, BLOCK_ITEMS)):
-            yield encoding, number * BLOCK_ITEMS, [line.removesuffix("\n") for line in block]
-
-
-def _is_header(line: str) -> bool:
-    return line.count(",") >= HEADER_COMMAS and any(word in line for word in HEADER_KEYWORDS)
-
-
-def _records(file: BinaryIO, encoding: str) -> Iterator[list[str | None]]:
-    """The header, then each record with null for an empty cell."""
-    csv.field_size_limit(2**31 - 1)
-    with _lines(file, encoding) as lines:
-        preamble = next((number for number, line in enumerate(lines) if _is_header(line)), 0)
-    width = 0
-    with _lines(file, encoding) as lines:
-        # The added blank line comes out as an empty record unless an open quote swallows it.
-        for record in csv.reader(chain(islice(lines, preamble, None), ["\n"])):
-            if len(record) > width > 0:
-                raise MalformedExtract
-            if record:
-                yield [cell or None for cell in record] if width else record
-                width = width or len(record)
-    if record or not width:
-        raise MalformedExtract
-
-
-def _checked_records(file: BinaryIO) -> Iterator[list[str | None]]:
-    """The :func:`_records` of a file that was read to its end, so none has to be taken back.
-
-    Only a file with more records than a task holds is split a second time.
-    """
-    encoding = _detect_encoding(file)
-    records = _records(file, encoding)
-    held = list(islice(records, HELD_RECORDS))
-    return _records(file, encoding) if sum(1 for _ in records) else iter(held)
+    encoding, text = next(decodings(file.read(), 0))
+    return split_lines(text, encoding, 0)
 
 
 def _record_blocks(file: BinaryIO) -> Iterator[tuple]:
-    try:
-        records = _checked_records(file)
-    except (MalformedExtract, csv.Error):
-        yield None, 0, []
-        return
-    headers = next(records)
-    yield headers, 0, list(islice(records, BLOCK_ITEMS))
-    for number, block in enumerate(batched(records, BLOCK_ITEMS), start=1):
-        yield headers, number * BLOCK_ITEMS, block
+    encoding, text = next(decodings(file.read(), 0))
+    offset = header_offset(text) or 0
+    shares = scan([[census(text[offset:], in_quotes=False)]])
+    if shares is None:
+        return iter([MALFORMED])
+    return split_records(file, encoding, 0, offset, 0, *shares[0])
+
+
+def _blocks(
+    files: DataFrame,
+    read_short: Callable[[BinaryIO], Iterator[tuple]],
+    read_long: Callable[[RangeReader], DataFrame],
+    schema: StructType,
+) -> DataFrame:
+    """Read the short extracts where they lie, and the long ones range by range.
+
+    A listing knows the lengths. A table of files is scanned for them, without leaving the JVM.
+    """
+    extracts, is_long = named(files, EXTRACT_SUFFIX), F.zeroifnull(size_of(files)) > RANGE_BYTES
+    blocks = unpack(spread(extracts.where(~is_long)), read_short, schema)
+    if not extracts.where(is_long).count():
+        return blocks
+    return blocks.union(read_long(RangeReader(on_disk(extracts.where(is_long)), RANGE_BYTES)))
 
 
 def decoded_lines(files: DataFrame) -> DataFrame:
     """Every line of every extract as it stands, with the encoding that its file was read in."""
     return (
-        unpack(spread(named(files, EXTRACT_SUFFIX)), _line_blocks, LINE_BLOCKS)
+        _blocks(files, _line_blocks, RangeReader.line_blocks, LINE_BLOCKS)
         .select("source_file", "encoding", "first", F.posexplode("lines").alias("at", "line_text"))
         .withColumn("line_no", F.col("first") + F.col("at"))
         .select("source_file", "line_no", "encoding", "line_text")
@@ -133,13 +75,9 @@ def record_blocks(files: DataFrame) -> DataFrame:
     """At least one block per extract: its ``headers`` and some ``records``, from row ``first`` on.
 
     A malformed or blank file has one block with null ``headers``. Work that depends only on the
-    headers is cheaper here than after :func:`explode_records`.
-
-    One task has to split a file, but cleaning its records costs several times as much. The blocks
-    are therefore dealt out over the cluster.
+    headers is cheaper here than after :func:`explode_records`. No record is shuffled.
     """
-    blocks = unpack(spread(named(files, EXTRACT_SUFFIX)), _record_blocks, RECORD_BLOCKS)
-    return blocks.repartition("source_file", "first")
+    return _blocks(files, _record_blocks, RangeReader.record_blocks, RECORD_BLOCKS)
 
 
 def explode_records(blocks: DataFrame) -> DataFrame:

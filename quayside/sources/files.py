@@ -5,12 +5,16 @@ A table of files has each one's content in ``file_bytes``. The listing of a fold
 """
 
 import io
-from collections.abc import Callable, Iterable, Iterator
+import os
+import shutil
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
+from itertools import batched
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,37 +26,54 @@ from quayside.schemas import LISTED_FILES, RAW_FILES
 EXTRACT_SUFFIX = ".csv"
 WORKBOOK_SUFFIX = ".xlsx"
 
-# A long file leaves its task in blocks of lines or records, a few blocks per Arrow batch.
+# A file leaves its task in blocks of lines or records, and blocks are gathered into Arrow batches.
 BLOCK_ITEMS = 1_000
-BATCH_ITEMS = 10_000
+BATCH_BYTES = 2**20
+
+# A folder is listed this many files at a time.
+PAGE_FILES = 50_000
 
 READ_BYTES = 2**20
 TASK_BYTES = 2**27
 
+# Opening a file takes about as long as parsing this many bytes.
+OPEN_COST_BYTES = 2**17
+
 
 def is_file_table(location: str) -> bool:
     """Whether ``location`` is a Parquet table of files rather than a folder of them."""
     return location.rstrip("/").endswith(".parquet")
 
 
+def _entries(file_system: FileSystem, folder: str) -> Iterator[FileInfo]:
+    """A mounted folder is read as a stream. Any other, PyArrow can only list in one go."""
+    if (itself := file_system.get_file_info(folder)).is_file:
+        yield itself
+    elif file_system.type_name == "local":
+        with os.scandir(folder) as entries:
+            yield from (file_system.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from file_system.get_file_info(FileSelector(folder))
+
+
+def listing_pages(folder_uri: str) -> Iterator[pa.RecordBatch]:
+    """The files of a folder, ``PAGE_FILES`` at a time.
+
+    Spark's own listing would pass over empty files and names that start with ``_`` or ``.``.
+    """
+    files = (entry for entry in _entries(*FileSystem.from_uri(folder_uri)) if entry.is_file)
+    for page in batched(files, PAGE_FILES):
+        rows = [(file.base_name, file.mtime, file.size, folder_uri, file.path) for file in page]
+        yield pa.record_batch(list(zip(*rows)), schema=to_arrow_schema(LISTED_FILES))
+
+
 def _list_folder(spark: SparkSession, location: str) -> DataFrame:
-    """Spark's own listing would pass over empty files and names that start with ``_`` or ``.``."""
-    folder_uri = storage.uri(spark, location)
-    file_system, folder = FileSystem.from_uri(folder_uri)
-    wanted = [folder] if storage.is_file(spark, location) else FileSelector(folder)
-    found = [
-        {
-            "file_name": file.base_name,
-            "arrived_at": file.mtime,
-            "length": file.size,
-            "folder_uri": folder_uri,
-            "path": file.path,
-        }
-        for file in file_system.get_file_info(wanted)
-        if file.is_file
-    ]
-    listing = spark.createDataFrame(pa.Table.from_pylist(found, to_arrow_schema(LISTED_FILES)))
-    return listing.repartition(sum(file["length"] for file in found) // TASK_BYTES + 1)
+    """A task lists the folder into a checkpoint, so the listing is fixed and never collected."""
+    folder_uri, one_task = storage.uri(spark, location), spark.range(1, numPartitions=1)
+    listing = one_task.mapInArrow(lambda _: listing_pages(folder_uri), LISTED_FILES)
+    listing = storage.checkpointed(listing)
+    [work] = listing.agg(F.zeroifnull(F.sum(F.col("length") + OPEN_COST_BYTES))).first()
+    return listing.repartition(work // TASK_BYTES + 1)
 
 
 def read_files(spark: SparkSession, location: str) -> DataFrame:
@@ -83,44 +104,61 @@ def spread(files: DataFrame) -> DataFrame:
     return files if files.rdd.getNumPartitions() > cores else files.repartition(cores, "file_name")
 
 
-def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]:
-    """The name and content of each file. One in a folder is read piecemeal, whatever its size."""
+def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, BinaryIO]]:
+    """The row and content of each file. One in a folder is read piecemeal, whatever its size."""
     locate = cache(FileSystem.from_uri)
     for batch in batches:
         for number in range(len(batch)):
             [row] = batch.slice(number, 1).to_pylist()
             if "file_bytes" in row:
-                yield row["file_name"], io.BytesIO(row["file_bytes"])
+                yield row, io.BytesIO(row["file_bytes"])
                 continue
             file_system, _ = locate(row["folder_uri"])
             with io.BufferedReader(file_system.open_input_file(row["path"]), READ_BYTES) as file:
-                yield row["file_name"], file
+                yield row, file
 
 
 def unpack(
-    files: DataFrame, read_blocks: Callable[[BinaryIO], Iterable[tuple]], schema: StructType
+    files: DataFrame,
+    read_blocks: Callable[..., Iterable[tuple]],
+    schema: StructType,
+    keep: Sequence[str] = ("file_name",),
+    given: Sequence[str] = (),
 ) -> DataFrame:
-    """Run ``read_blocks`` on every file, in tasks.
+    """Call ``read_blocks`` with every file and the columns ``given``, in tasks.
 
-    It yields tuples that end in a list of at most ``BLOCK_ITEMS`` items. Each becomes a row of
-    ``schema``, behind the name of its file.
+    Each tuple that it yields becomes a row of ``schema``, behind the columns to ``keep``.
     """
-    arrow_schema = to_arrow_schema(schema)
-
-    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-        columns = [pa.array(values, field.type) for values, field in zip(zip(*rows), arrow_schema)]
-        return pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
+    row_type = pa.struct(to_arrow_schema(schema))
 
     def read_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, items = [], 0
-        for name, file in _opened(batches):
-            for block in read_blocks(file):
-                rows.append((name, *block))
-                items += 1 + len(block[-1])
-                if items >= BATCH_ITEMS:
-                    yield as_batch(rows)
-                    rows, items = [], 0
-        if rows:
-            yield as_batch(rows)
+        held, size = [], 0
+        for row, file in _opened(batches):
+            for block in read_blocks(file, *map(row.get, given)):
+                held.append(pa.array([(*map(row.get, keep), *block)], row_type))
+                size += held[-1].get_total_buffer_size()
+                if size >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_struct_array(pa.concat_arrays(held))
+                    held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_struct_array(pa.concat_arrays(held))
 
     return files.drop("arrived_at").mapInArrow(read_partition, schema)
+
+
+def on_disk(files: DataFrame) -> DataFrame:
+    """A listing of ``files``. Those in a table are copied to the shared folder, for all to open."""
+    if "path" in files.columns:
+        return files
+    folder_uri = storage.uri(files.sparkSession, storage.new_workspace(files.sparkSession, "files"))
+
+    def copy_out(file: BinaryIO) -> Iterator[tuple]:
+        file_system, folder = FileSystem.from_uri(folder_uri)
+        file_system.create_dir(folder)
+        path = f"{folder}/{uuid.uuid4().hex}"
+        with file_system.open_output_stream(path) as copy:
+            shutil.copyfileobj(file, copy)
+        yield file.tell(), folder_uri, path
+
+    listed = StructType([field for field in LISTED_FILES if field.name != "arrived_at"])
+    return storage.checkpointed(unpack(files, copy_out, listed))

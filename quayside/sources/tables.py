@@ -1,6 +1,11 @@
 """Stored tables, always read with their declared schema."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quayside import storage
 from quayside.schemas import TABLES
@@ -10,6 +15,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+    """A few ``rows`` as a table whose size Spark knows, and which no Python worker has to read."""
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder."""
     schema = TABLES[name]

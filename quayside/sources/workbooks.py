@@ -1,122 +1,119 @@
-"""Annual XLSX workbooks. Spark has no reader for them, so tasks pull out the columns in use."""
+"""Annual XLSX workbooks. Spark has no reader for them, so tasks pull out the columns in use.
+
+A damaged workbook must give no rows, and damage may show only at its end. A task therefore holds
+an ordinary workbook until it is read. A larger one is streamed out as a table of shared strings, a
+table of cells and a ruling on the file, and Spark joins the three.
+"""
 
-import posixpath
-import zipfile
-import zlib
 from collections.abc import Iterator
 from itertools import batched
-from string import digits
 from typing import BinaryIO
-from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructType
 
+from quayside.operators.joins import join_back, measured
 from quayside.schemas import SHEET_ROWS, TEXT, struct_of
-from quayside.sources.files import BLOCK_ITEMS, WORKBOOK_SUFFIX, named, spread, unpack
-
-# The layout of the first sheet: title rows, then country, code, description, value and weight.
-HEADER_ROWS = 4
-COLUMNS = ("A", "D", "E", "F", "H")
+from quayside.sources.files import BATCH_BYTES, BLOCK_ITEMS, WORKBOOK_SUFFIX, named, spread, unpack
+from quayside.sources.workbook_parts import DAMAGE, GuardedFile, Workbook
+from quayside.storage import checkpointed
 
-# The format ends a sheet at this row.
-LAST_ROW = 1_048_576
+# The most XML, of sheet and shared strings together, whose content a task holds.
+HELD_BYTES = 2**26
 
+FIELDS = SHEET_ROWS.names[2:]
 ROW_BLOCKS = struct_of(
     source_file=TEXT, is_readable=BooleanType(), rows=ArrayType(StructType(SHEET_ROWS.fields[1:]))
 )
 
-# What a cut-off, encrypted or otherwise damaged workbook raises on being read.
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
+# A shared string has a number and a text. A cell has a place, and one of the two.
+ITEM = struct_of(
+    serial=LongType(), row_idx=LongType(), field=IntegerType(), string=LongType(), text=TEXT
 )
+ITEM_BLOCKS = struct_of(source_file=TEXT, is_readable=BooleanType(), items=ArrayType(ITEM))
 
 
-def _links(book: zipfile.ZipFile, part: str) -> dict[str, str]:
-    """The parts that ``part`` refers to, under both the id and the kind of each link."""
-    folder, name = posixpath.split(part)
-    found = {}
-    for link in ElementTree.fromstring(book.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
-        target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
-        found[link.attrib["Id"]] = found[posixpath.basename(link.attrib["Type"])] = target
-    return found
-
-
-def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements of one kind out of a part, without keeping their content."""
-    with book.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == tag:
-                yield element
-                element.clear()
-
-
-def _text(item: ElementTree.Element, ns: str) -> str:
-    """The text of a string item, plain or in formatted runs, without pronunciation hints."""
-    return "".join(piece.findtext(f"{ns}t", "") for piece in (item, *item.findall(f"{ns}r")))
-
-
-def _cells(row: ElementTree.Element, ns: str, shared: list[str]) -> list[str | None]:
-    """The text in each of ``COLUMNS``. A cell without an address follows the one before it."""
-    found, column = {}, ""
-    for cell in row.findall(f"{ns}c"):
-        column = cell.get("r", "").rstrip(digits) or column[:-1] + chr(ord(column[-1:] or "@") + 1)
-        if column not in COLUMNS:
-            continue
-        inline = cell.find(f"{ns}is")
-        stored = cell.findtext(f"{ns}v") if inline is None else _text(inline, ns)
-        found[column] = shared[int(stored)] if stored and cell.get("t") == "s" else stored
-    return [found.get(column) or None for column in COLUMNS]
-
-
-def _first_sheet_rows(book: zipfile.ZipFile) -> Iterator[tuple]:
-    main_part = _links(book, "")["officeDocument"]
-    parts = _links(book, main_part)
-    workbook = ElementTree.fromstring(book.read(main_part))
-    ns = workbook.tag.removesuffix("workbook")
-    first_tab = workbook.findall(f"{ns}sheets/{ns}sheet")[0]
-    [link_id] = (value for key, value in first_tab.items() if key.endswith("}id"))
-    items = _elements(book, parts["sharedStrings"], f"{ns}si") if "sharedStrings" in parts else ()
-    shared = [_text(item, ns) for item in items]
-    number = 0
-    for row in _elements(book, parts[link_id], f"{ns}row"):
-        number = int(row.get("r", number + 1))
-        if number > LAST_ROW:
-            raise ValueError(f"No sheet has a row {number}.")
-        if number > HEADER_ROWS and any(cells := _cells(row, ns, shared)):
-            yield number - HEADER_ROWS - 1, *cells
-
-
-def _row_blocks(file: BinaryIO) -> Iterator[tuple]:
-    """Blocks of a workbook's rows, given out only once the sheet has been read to its end.
-
-    ``LAST_ROW`` bounds what a task holds.
-    """
+def row_blocks(file: BinaryIO) -> Iterator[tuple]:
+    """Blocks of an ordinary workbook's rows, given out only once it has been read to its end."""
+    guarded, rows = GuardedFile(file), []
     try:
-        with zipfile.ZipFile(file) as book:
-            rows = list(_first_sheet_rows(book))
-    except _DAMAGE:
+        book = Workbook(guarded)
+        if book.unpacked_bytes() > HELD_BYTES:
+            return
+        shared = [text or None for text in book.strings()]
+        for row_idx, cells in book.rows(len(shared)):
+            texts = [shared[cell] if isinstance(cell, int) else cell for cell in cells]
+            if any(texts):
+                rows.append((row_idx, *texts))
+    except DAMAGE:
         yield False, []
         return
     for block in batched(rows, BLOCK_ITEMS) if rows else [[]]:
         yield True, block
 
 
+def _items(book: Workbook) -> Iterator[tuple]:
+    count = 0
+    for count, text in enumerate(book.strings(), start=1):
+        yield None, None, None, count - 1, text or None
+    for serial, (row_idx, cells) in enumerate(book.rows(count)):
+        for field, cell in enumerate(cells):
+            if cell is not None:
+                content = (cell, None) if isinstance(cell, int) else (None, cell)
+                yield serial, row_idx, field, *content
+
+
+def item_blocks(file: BinaryIO) -> Iterator[tuple]:
+    """Blocks of a large workbook's strings and cells. The last tells whether it was readable."""
+    guarded, block, size, is_large = GuardedFile(file), [], 0, False
+    try:
+        book = Workbook(guarded)
+        is_large = book.unpacked_bytes() > HELD_BYTES
+        for item in _items(book) if is_large else ():
+            block.append(item)
+            size += len(item[-1] or "")
+            if len(block) >= BLOCK_ITEMS or size >= BATCH_BYTES:
+                yield None, block
+                block, size = [], 0
+        last = True, block
+    except DAMAGE:
+        last = False, []
+    if is_large:
+        yield last
+
+
+def _assembled(blocks: DataFrame) -> DataFrame:
+    """The contents of the large workbooks, from their :func:`item_blocks`."""
+    rulings = blocks.select("source_file", "is_readable").dropna()
+    items = blocks.select("source_file", F.inline("items"))
+    cells = items.where(F.isnotnull("row_idx"))
+    strings = items.where(F.isnull("row_idx")).select("source_file", "string", "text").dropna()
+    references = cells.where(F.isnotnull("string")).drop("text")
+    texts = (F.max(F.when(F.col("field") == n, F.col("text"))) for n in range(len(FIELDS)))
+    rows = (
+        join_back(references, strings, ["source_file", "string"])
+        .unionByName(cells.where(F.isnotnull("text")))
+        .join(measured(rulings.where("is_readable")), "source_file")
+        .groupBy("source_file", "is_readable", "row_idx", "serial")
+        .agg(*(text.alias(name) for text, name in zip(texts, FIELDS)))
+    )
+    rows = checkpointed(rows.drop("serial"))
+    without_rows = rulings.join(rows.select("source_file").distinct(), "source_file", "anti")
+    return rows.unionByName(without_rows, allowMissingColumns=True)
+
+
 def workbook_contents(files: DataFrame) -> DataFrame:
     """The sheet rows of every workbook, with ``is_readable``.
 
-    A workbook without rows, readable or not, still has one row, whose ``row_idx`` is null.
+    A workbook without rows, readable or not, still has one row, whose ``row_idx`` is null. Only
+    damaged content makes a workbook unreadable; an error of the file system fails the task.
     """
-    blocks = unpack(spread(named(files, WORKBOOK_SUFFIX)), _row_blocks, ROW_BLOCKS)
-    return blocks.select("source_file", "is_readable", F.inline_outer("rows"))
+    books = spread(named(files, WORKBOOK_SUFFIX))
+    held = unpack(books, row_blocks, ROW_BLOCKS)
+    ordinary = held.select("source_file", "is_readable", F.inline_outer("rows"))
+    streamed = checkpointed(unpack(books, item_blocks, ITEM_BLOCKS))
+    return ordinary if streamed.isEmpty() else ordinary.unionByName(_assembled(streamed))
 
 
 def sheet_rows(contents: DataFrame) -> DataFrame:

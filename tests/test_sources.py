@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.sources import extracts
+from quayside.sources import extracts, workbooks
 from quayside.sources.files import BLOCK_ITEMS, read_files
 from quayside.sources.tables import read_lookup
 from quayside.sources.workbooks import sheet_rows, workbook_contents
@@ -64,7 +64,7 @@ def test_a_malformed_file_gives_nothing_and_stops_nothing(spark):
 
 
 def test_a_long_file_is_numbered_throughout_and_dealt_out(spark, monkeypatch, configure):
-    monkeypatch.setattr(extracts, "HELD_RECORDS", 100)
+    monkeypatch.setattr(extracts, "RANGE_BYTES", 20_000)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     count, long_cell = 12 * BLOCK_ITEMS + 5, "x" * 200_000
     content = "\n".join(["n,text", *map(str, range(count)), f"{count},{long_cell}"]).encode()
@@ -75,7 +75,13 @@ def test_a_long_file_is_numbered_throughout_and_dealt_out(spark, monkeypatch, co
     assert_same_rows(records, expected)
 
 
-def test_every_kind_of_workbook_cell_is_read(spark):
+@pytest.fixture(params=["held", "joined"])
+def either_way(request, monkeypatch):
+    if request.param == "joined":
+        monkeypatch.setattr(workbooks, "HELD_BYTES", 0)
+
+
+def test_every_kind_of_workbook_cell_is_read(spark, either_way):
     shared = (
         "<si><t> plain </t></si><si><t/></si>"
         "<si><r><t>two </t></r><r><rPr><b/></rPr><t>runs</t></r><rPh><t>hint</t></rPh></si>"
@@ -101,7 +107,7 @@ def test_every_kind_of_workbook_cell_is_read(spark):
     )
 
 
-def test_a_damaged_workbook_gives_no_rows_at_all(spark):
+def test_a_damaged_workbook_gives_no_rows_at_all(spark, either_way):
     good, first = raw_files.workbook(("Китай",)), '<row r="5"><c r="A5"><v>1</v></c></row>'
     damaged = {
         "empty": b"",
