@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quayside import defaults, storage
 from quayside.fact_store import load_fact
@@ -18,7 +18,9 @@ from quayside.jobs.monthly_load import run_monthly_load
 from quayside.jobs.monthly_update import run_monthly_update
 from quayside.jobs.outcome import Outcome
 from quayside.jobs.period_extract import run_period_extract
+from quayside.jobs.report_files import run_report_files
 from quayside.jobs.restatement import run_restatement
+from quayside.jobs.upkeep import run_upkeep
 from quayside.jobs.watched_report import run_watched_report
 from quayside.plans.revisions import figure_records
 from quayside.queries.index import all_queries
@@ -28,9 +30,11 @@ from quayside.session import get_session
 from quayside.sinks.csv_files import write_csv
 from quayside.sinks.tables import replace_table
 from quayside.sources.tables import read_lookup, table_path
+from quayside.store.changes import commit_log, version_changes
+from quayside.store.versions import FACT_NAME, FactStore
 from quayside.streaming.extracts import ingest_extracts, refresh_fact
 from quayside.streaming.monitor import follow_arrivals
-from quayside.streaming.runner import stream_files, stream_table
+from quayside.streaming.runner import stream_fact, stream_files, stream_table
 from quayside.streaming.totals import follow_annual_totals, follow_category_totals, follow_scorecard
 
 log = logging.getLogger(__name__)
@@ -44,6 +48,18 @@ FOLLOWED = {
 }
 
 
+def _check_is_new(spark: SparkSession, save: str | None) -> None:
+    if save is not None and storage.exists(spark, save):
+        raise FileExistsError(f"{save} exists already. Choose a new path to save to.")
+
+
+def _save(result: DataFrame, path: str) -> None:
+    if path.endswith(".csv"):
+        write_csv(result, path)
+    else:
+        replace_table(result, path)
+
+
 def _ingest(spark: SparkSession, extracts: str, output: str, **options) -> None:
     """Append the records of the extracts that arrived since the last run."""
     ingest_extracts(stream_files(spark, extracts, output), output=output, **options)
@@ -55,10 +71,22 @@ def _refresh(spark: SparkSession, extracts: str, fact_folder: str, output: str,
     refresh_fact(files, load_fact(spark, fact_folder), output=output, **options)
 
 
+def _versions(spark: SparkSession, fact_folder: str, save: str | None) -> None:
+    """List the versions of a stored fact, and with --save write down what each changed."""
+    store = FactStore(spark, fact_folder)
+    commit_log(store).show(store.latest().number, truncate=False)
+    if save is not None:
+        _check_is_new(spark, save)
+        _save(version_changes(store), save)
+
+
 def _follow(spark: SparkSession, report: str, data_dir: str, output: str) -> None:
     """Bring a report up to date with the rows added to its table since the last run."""
     job, table, *static = FOLLOWED[report]
-    rows = stream_table(spark, table_path(data_dir, table), TABLES[table])
+    if table == FACT_NAME:
+        rows = stream_fact(spark, data_dir, output)
+    else:
+        rows = stream_table(spark, table_path(data_dir, table), TABLES[table])
     job(rows, *(read_lookup(spark, data_dir, name) for name in static), output)
 
 
@@ -70,21 +98,19 @@ def _revise(spark: SparkSession, data_dir: str, output: str, batches: int) -> No
 
 def _query(spark: SparkSession, name: str, data_dir: str, save: str | None) -> None:
     """Run a named query over a folder of tables."""
-    if save is not None and storage.exists(spark, save):
-        raise FileExistsError(f"{save} exists already. Choose a new path to save to.")
+    _check_is_new(spark, save)
     result = all_queries()[name](spark, data_dir)
     if save is None:
         result.show(truncate=False)
-    elif save.endswith(".csv"):
-        write_csv(result, save)
     else:
-        replace_table(result, save)
+        _save(result, save)
 
 
 OPTIONS = {
     "extracts": dict(required=True, help="folder of CSV extracts, or a .parquet table of them"),
     "workbooks": dict(required=True, help="folder of workbooks, or a .parquet table of them"),
     "fact-folder": dict(required=True, help="folder that holds the stored monthly fact"),
+    "annual-folder": dict(required=True, help="folder that holds the stored annual fact"),
     "lookups": dict(required=True, help="folder with catalog, aliases, dictionary and flags"),
     "output": dict(required=True, help="folder to write to"),
     "focus-labels": dict(
@@ -103,6 +129,10 @@ OPTIONS = {
     "end": dict(metavar="YYYYMM", help="last month (default: the previous one)"),
     "directions": dict(nargs="+", choices=["I", "E"], default=["I", "E"], help="default: both"),
     "as-of": dict(type=date.fromisoformat, metavar="YYYY-MM-DD", help="default: today"),
+    "version": dict(type=int, help="number of the fact's version (default: the last)"),
+    "restated-on": dict(
+        required=True, type=date.fromisoformat, metavar="YYYY-MM-DD", help="day the catalog changed"
+    ),
     "name": dict(required=True, choices=sorted(all_queries()), metavar="NAME", help="the query"),
     "data-dir": dict(required=True, help="folder of Parquet tables"),
     "save": dict(metavar="PATH", help="write the result there as Parquet, or as CSV if named .csv"),
@@ -112,13 +142,18 @@ OPTIONS = {
 
 COMMANDS = {
     "monthly-load": (run_monthly_load, "extracts lookups output focus-labels"),
-    "dashboard": (run_dashboard, "fact-folder lookups output export-codes finished-code"),
+    "dashboard": (run_dashboard, "fact-folder lookups output export-codes finished-code version"),
     "monthly-update": (
         run_monthly_update,
         "extracts lookups output focus-labels export-codes finished-code",
     ),
     "extract": (run_period_extract, "fact-folder lookups output start end directions as-of"),
     "restate": (run_restatement, "fact-folder lookups focus-labels"),
+    "upkeep": (
+        run_upkeep,
+        "fact-folder extracts lookups output restated-on focus-labels export-codes finished-code",
+    ),
+    "versions": (_versions, "fact-folder save"),
     "annual-load": (run_annual_load, "workbooks lookups output heading keyword"),
     "annual-report": (run_annual_report, "workbooks lookups output heading watched keyword"),
     "watched-report": (run_watched_report, "workbooks lookups output heading keyword"),
@@ -126,6 +161,10 @@ COMMANDS = {
         run_mirror_report,
         "workbooks extracts lookups output heading keyword direct via",
     ),
+    "report-files": (
+        run_report_files,
+        "annual-folder fact-folder output heading watched keyword direct via",
+    ),
     "ingest": (_ingest, "extracts lookups output focus-labels"),
     "refresh": (
         _refresh,

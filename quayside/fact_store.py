@@ -1,29 +1,23 @@
-"""The stored monthly fact: a Parquet table split by year, and a CSV copy to fall back on.
+"""The monthly fact in a folder: its versions, or a plain table, and a CSV copy to fall back on.
 
-A flag beside each is raised while it is rewritten, and the two are never rewritten together.
-Wherever a run stops, a reader therefore finds one of them whole, old or new.
+Jobs write versions (:mod:`quayside.store.versions`). The copy is rewritten in place, behind a flag,
+and only after the version that it shows was published. Wherever a run stops, a reader therefore
+finds a whole fact, old or new.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from quayside import storage
-from quayside.operators.filters import filed_by_year
 from quayside.schemas import MONTHLY_FACT
 from quayside.sinks.csv_files import read_csv, write_csv
-from quayside.sinks.tables import replace_table
 from quayside.sources.tables import read_table, table_path
+from quayside.store.versions import FACT_NAME, FACT_ORDER, FactStore
 
-FACT_NAME = "monthly_trade"
-FACT_ORDER = ("trade_date", "direction", "hs6", "country")
-
-# Flags inside the table: that it is kept by batch and has its history, and that every row lies in
-# the folder of its date's year.
-SET_UP = "_SET_UP"
-YEARS_FOLLOW_DATES = "_YEARS_FOLLOW_DATES"
+# The note inside the copy that tells which version it shows.
+COPIED_VERSION = "_VERSION"
 
 
 def _csv_path(folder: str) -> str:
@@ -42,33 +36,15 @@ def _is_whole(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` bears a mark of being finished, or is a plain folder from another tool."""
     if storage.is_flagged(spark, f"{path}.unfinished"):
         return False
-    if storage.is_complete(spark, path) or storage.is_flagged(spark, f"{path}/{SET_UP}"):
+    if storage.is_complete(spark, path):
         return True
     return storage.holds(spark, path, "*.parquet") and not storage.holds(spark, path, "_temporary")
 
 
-def in_storage_order(fact: DataFrame, *partition_by: str) -> DataFrame:
-    """Sort within tasks, so that readers can skip by date and code.
-
-    There are few years, so each task can write a file for each of its own and none is shuffled.
-    """
-    return fact.sortWithinPartitions(*partition_by, *map(F.asc_nulls_last, FACT_ORDER))
-
-
-@contextmanager
-def noting_years(fact: DataFrame, path: str) -> Iterator[DataFrame]:
-    """``fact``, for a block that writes it to ``path``. Notes there whether years follow dates."""
-    seen, astray = Observation(), ~F.year("trade_date").eqNullSafe(F.col("trade_year"))
-    yield fact.observe(seen, F.count_if(astray).alias("astray"))
-    storage.set_flag(fact.sparkSession, f"{path}/{YEARS_FOLLOW_DATES}", not seen.get["astray"])
-
-
 def write_fact_table(fact: DataFrame, folder: str) -> DataFrame:
-    """Replace the Parquet table in ``folder`` and return it as written."""
-    path = table_path(folder, FACT_NAME)
-    ordered = in_storage_order(fact.select(MONTHLY_FACT.names), "trade_year")
-    with _rewriting(fact.sparkSession, path), noting_years(ordered, path) as rows:
-        return replace_table(rows, path, ["trade_year"])
+    """Publish ``fact`` in ``folder`` in place of whatever was there, and return it as written."""
+    store = FactStore(fact.sparkSession, folder)
+    return store.read(store.load(fact))
 
 
 def write_fact_copy(fact: DataFrame, folder: str, *, ordered: bool = True) -> None:
@@ -77,33 +53,53 @@ def write_fact_copy(fact: DataFrame, folder: str, *, ordered: bool = True) -> No
         write_csv(fact.select(MONTHLY_FACT.names), _csv_path(folder), FACT_ORDER if ordered else ())
 
 
-def replace_fact(fact: DataFrame, folder: str) -> DataFrame:
-    """Replace table and copy with rows that are read from neither. Returns the table.
+def has_copy(store: FactStore) -> bool:
+    spark, path = store.spark, _csv_path(store.folder)
+    return storage.exists(spark, path) or storage.is_flagged(spark, f"{path}.unfinished")
+
+
+def update_copy(store: FactStore) -> None:
+    """Make the CSV copy show the last version.
 
-    If the table is the only whole one of the two, it is rewritten last.
+    If there were only refreshes since, their rows are added as further files, ordered in
+    themselves.
     """
-    spark = fact.sparkSession
-    if _is_whole(spark, table_path(folder, FACT_NAME)) and not _is_whole(spark, _csv_path(folder)):
-        write_fact_copy(fact, folder)
-        return write_fact_table(fact, folder)
+    spark, path, latest = store.spark, _csv_path(store.folder), store.latest()
+    note = f"{path}/{COPIED_VERSION}"
+    name = storage.read_note(spark, note) if _is_whole(spark, path) else ""
+    refreshed = map(store.version, range(latest.number, latest.rewritten_in - 1, -1))
+    shown = next((version for version in refreshed if version.name == name), None)
+    if shown is None:
+        write_fact_copy(store.read(latest), store.folder)
+        storage.write_note(spark, note, latest.name)
+    elif shown != latest:
+        with _rewriting(spark, path):
+            write_csv(store.added_between(shown, latest), path, FACT_ORDER, mode="append")
+            storage.write_note(spark, note, latest.name)
+
+
+def replace_fact(fact: DataFrame, folder: str) -> DataFrame:
+    """Publish ``fact`` as a new version and then as the copy. Returns it as written."""
     table = write_fact_table(fact, folder)
-    write_fact_copy(table, folder)
+    update_copy(FactStore(fact.sparkSession, folder))
     return table
 
 
-def load_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact in ``folder``: the Parquet table or, if that is gone or unfinished, its copy.
+def load_fact(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
+    """The fact in ``folder``: the given ``version``, or else the last.
 
-    If every row was written under its date's year, a filter on dates opens no other years' files.
+    A folder without versions may hold a plain ``monthly_trade.parquet``. If that is gone or
+    unfinished too, the CSV copy is read.
     """
-    path = table_path(folder, FACT_NAME)
-    if _is_whole(spark, path):
-        table = read_table(spark, folder, FACT_NAME)
-        is_filed = storage.is_flagged(spark, f"{path}/{YEARS_FOLLOW_DATES}")
-        return filed_by_year(table) if is_filed else table
+    store = FactStore(spark, folder)
+    found = store.latest() if version is None else store.version(version)
+    if found.number:
+        return store.read(found)
+    if _is_whole(spark, table_path(folder, FACT_NAME)):
+        return read_table(spark, folder, FACT_NAME)
     if _is_whole(spark, _csv_path(folder)):
         return read_csv(spark, _csv_path(folder), MONTHLY_FACT)
     raise FileNotFoundError(
-        f"{folder} holds neither a whole {FACT_NAME}.parquet nor a whole {FACT_NAME}.csv. "
-        "Run the monthly load first."
+        f"{folder} holds no version of the fact, no whole {FACT_NAME}.parquet and no whole "
+        f"{FACT_NAME}.csv. Run the monthly load first."
     )

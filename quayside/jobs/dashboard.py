@@ -126,10 +126,15 @@ def publish_dashboard(
 
 
 def run_dashboard(
-    spark: SparkSession, fact_folder: str, lookups: str, output: str, goods: Goods = Goods()
+    spark: SparkSession,
+    fact_folder: str,
+    lookups: str,
+    output: str,
+    goods: Goods = Goods(),
+    version: int | None = None,
 ) -> dict[str, DataFrame]:
     """Publish the dashboard from the fact stored in ``fact_folder``, or from its CSV copy."""
-    return publish_dashboard(load_fact(spark, fact_folder), lookups, output, goods)
+    return publish_dashboard(load_fact(spark, fact_folder, version), lookups, output, goods)
 
 
 def _chart_keys(name: str, table: DataFrame) -> list[Column]:

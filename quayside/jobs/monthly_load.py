@@ -36,7 +36,7 @@ def run_monthly_load(
 ) -> Outcome:
     """Turn the files at ``extracts`` into one clean, enriched, de-duplicated fact.
 
-    Writes to ``output``: ``monthly_trade.parquet``, its copy ``monthly_trade.csv``,
+    Writes to ``output``: a new version of ``monthly_trade``, its copy ``monthly_trade.csv``,
     ``fact_profile``, and ``extract_audit``, which names the files that were skipped and why. If no
     row is usable, these all stay as they were and the audit goes to ``failed_load_audit``.
     """

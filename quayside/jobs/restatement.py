@@ -3,14 +3,36 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.defaults import FOCUS_LABELS
-from quayside.fact_store import load_fact, replace_fact
+from quayside.fact_store import load_fact, update_copy
 from quayside.operators.lookups import drop_tracked
-from quayside.plans.monthly_fact import restated
+from quayside.plans.monthly_fact import relabelled
+from quayside.schemas import MONTHLY_FACT
 from quayside.sinks.tables import append_missing
 from quayside.sources.tables import read_lookup
-from quayside.storage import staged
+from quayside.store.versions import RESTATE, FactStore, Version
+
+
+def restate(
+    store: FactStore, groups: DataFrame, focus_labels: Sequence[str], label: str | None = None
+) -> Version:
+    """Publish the distinct rows of the tracked products, with today's labels, as the next version.
+
+    The rows of codes that left the catalog move, unchanged, to ``retired_rows`` beside the fact.
+    That table only grows and is written first, so a stop neither loses nor doubles a row. A fact
+    that was restated before and is still in line gets no new version, unless there is a ``label``.
+    """
+    base = store.latest()
+    rows = relabelled(store.rows_of(base.pieces), groups, focus_labels)
+    was_restated = base.rewritten_in > base.loaded_in
+    if was_restated and not label and rows.where("is_changed OR NOT is_tracked").isEmpty():
+        return base
+    append_missing(drop_tracked(store.read(base), groups), f"{store.folder}/retired_rows")
+    first_seen = F.min("added_in").alias("added_in")
+    distinct = rows.where("is_tracked").groupBy(MONTHLY_FACT.names).agg(first_seen)
+    return store.commit(base, RESTATE, store.write_segment(distinct), label)
 
 
 def run_restatement(
@@ -18,11 +40,11 @@ def run_restatement(
 ) -> DataFrame:
     """Give the fact in ``fact_folder`` today's product labels and focus flag, and return it.
 
-    The rows of codes that left the catalog move, unchanged, to ``retired_rows`` beside it. That
-    table only grows and is written first, so a stop or a second run neither loses nor doubles a
-    row.
+    The CSV copy follows. A fact without versions first becomes version 1 as it is.
     """
-    fact, groups = load_fact(spark, fact_folder), read_lookup(spark, lookups, "product_groups")
-    append_missing(drop_tracked(fact, groups), f"{fact_folder}/retired_rows")
-    with staged(restated(fact, groups, focus_labels)) as rows:
-        return replace_fact(rows, fact_folder)
+    store, groups = FactStore(spark, fact_folder), read_lookup(spark, lookups, "product_groups")
+    if not store.latest().number:
+        store.load(load_fact(spark, fact_folder))
+    version = restate(store, groups, focus_labels)
+    update_copy(store)
+    return store.read(version)

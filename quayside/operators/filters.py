@@ -1,19 +1,33 @@
 """Row selections. Each is a plain predicate, which Spark hands down to the Parquet scan."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.directions import is_import
+from quayside.defaults import IMPORT
 
-# The metadata of a ``trade_year`` column that is known to hold the year of every ``trade_date``.
-YEAR_OF_DATE = {"year_of": "trade_date"}
+# In the metadata of a ``trade_year`` that holds the year of every ``trade_date``: the last year.
+FILED_UNTIL = "filed_until"
+
+# The last month of a part of such a fact is looked for in this many recent years, then in more.
+RECENT_YEARS = (1, 2, 4)
+
+# The last month of each direction, for the very frames of which it is known. Unlike metadata, this
+# is not inherited by a selection of their rows, which may end earlier.
+_last_months: WeakKeyDictionary[DataFrame, Mapping[str | None, date]] = WeakKeyDictionary()
+
+
+def with_last_months(fact: DataFrame, by_direction: Mapping[str | None, date]) -> DataFrame:
+    """Declare where each direction of ``fact`` ends, so that no scan has to find out."""
+    _last_months[fact] = by_direction
+    return fact
 
 
 def imports(fact: DataFrame) -> DataFrame:
-    return fact.where(is_import())
+    return slice_flow(fact, IMPORT)
 
 
 def slice_flow(
@@ -24,6 +38,8 @@ def slice_flow(
 ) -> DataFrame:
     """One direction of the monthly fact, for all codes or ``codes``, less those in ``without``."""
     rows = fact.where(F.col("direction") == direction)
+    if codes is None and direction in _last_months.get(fact, ()):
+        with_last_months(rows, {direction: _last_months[fact][direction]})
     if codes is not None:
         rows = rows.where(F.col("hs6").isin(*codes))
     return rows.where(~F.col("hs6").isin(*without)) if without else rows
@@ -68,12 +84,35 @@ def with_price(rows: DataFrame) -> DataFrame:
     return rows.where(has_price())
 
 
+def filed_by_year(fact: DataFrame, last_year: int) -> DataFrame:
+    """Declare that each row's year is that of its date, so that date filters may skip by year."""
+    return fact.withMetadata("trade_year", {FILED_UNTIL: last_year})
+
+
+def _filed_until(fact: DataFrame) -> int | None:
+    has_year = "trade_year" in fact.columns
+    return fact.schema["trade_year"].metadata.get(FILED_UNTIL) if has_year else None
+
+
+def _in_years(fact: DataFrame, years: Column) -> DataFrame:
+    """Narrow ``fact`` to ``years`` if it is :func:`filed_by_year`, and else leave it whole."""
+    return fact.where(years) if _filed_until(fact) else fact
+
+
 def window_start(anchor: DataFrame, months: int) -> Column:
     """The first of the ``months`` months that end with the latest month of ``anchor``.
 
-    It is a scalar subquery. Spark runs it once, ahead of the scans that use it, and they skip row
-    groups by its result.
+    A stored fact knows that month, also for each direction. Any other part of it is searched from
+    its last year backwards. For all else this is a scalar subquery: Spark runs it once, ahead of
+    the scans that use it, and they skip row groups by its result.
     """
+    if known := _last_months.get(anchor):
+        return F.add_months(F.lit(max(known.values())), 1 - months)
+    if last_year := _filed_until(anchor):
+        for years in RECENT_YEARS:
+            recent = anchor.where(F.col("trade_year") > last_year - years)
+            if last := recent.agg(F.max("trade_date")).first()[0]:
+                return F.add_months(F.lit(last), 1 - months)
     return anchor.agg(F.add_months(F.max("trade_date"), 1 - months)).scalar()
 
 
@@ -81,17 +120,6 @@ def latest_month(anchor: DataFrame) -> Column:
     return window_start(anchor, 1)
 
 
-def filed_by_year(fact: DataFrame) -> DataFrame:
-    """Declare that each row's year is that of its date, so that date filters may skip by year."""
-    return fact.withMetadata("trade_year", YEAR_OF_DATE)
-
-
-def _in_years(fact: DataFrame, years: Column) -> DataFrame:
-    """Narrow ``fact`` to ``years`` if it is :func:`filed_by_year`, and else leave it whole."""
-    is_filed = any(field.metadata == YEAR_OF_DATE for field in fact.schema)
-    return fact.where(years) if is_filed else fact
-
-
 def since(fact: DataFrame, start: Column) -> DataFrame:
     """The rows from the month ``start`` on."""
     recent = _in_years(fact, F.col("trade_year") >= F.year(start))
@@ -110,9 +138,3 @@ def between_months(fact: DataFrame, first: date, last: date) -> DataFrame:
     """The rows from the month ``first`` through the month ``last``."""
     near = _in_years(fact, F.col("trade_year").between(first.year, last.year))
     return near.where(F.col("trade_date").between(first, last))
-
-
-def in_months(fact: DataFrame, months: Sequence[date]) -> DataFrame:
-    """The rows of the given months."""
-    in_years = F.col("trade_year").isin(sorted({month.year for month in months}))
-    return fact.where(in_years & F.col("trade_date").isin(list(months)))

@@ -150,13 +150,18 @@ def fact_rows(screened: DataFrame) -> DataFrame:
     return accepted(screened).select(MONTHLY_FACT.names).distinct()
 
 
-def restated(
+def relabelled(
     fact: DataFrame, groups: DataFrame, focus_labels: Sequence[str] = FOCUS_LABELS
 ) -> DataFrame:
-    """The distinct rows of the tracked products in a stored fact, with today's labels."""
-    labelled = with_product_labels(fact.drop("tw_name", "en_name", "category"), groups)
-    tracked = labelled.where("is_tracked").withColumn("is_focus", is_focus(focus_labels))
-    return tracked.select(MONTHLY_FACT.names).distinct()
+    """The rows of a stored fact with today's labels, ``is_tracked``, and ``is_changed``."""
+    names = ("tw_name", "en_name", "category")
+    labels = F.struct(*names, "is_focus")
+    return (
+        with_product_labels(fact.withColumn("former", labels).drop(*names), groups)
+        .withColumn("is_focus", is_focus(focus_labels))
+        .withColumn("is_changed", labels != F.col("former"))
+        .drop("former")
+    )
 
 
 def rejected(screened: DataFrame) -> DataFrame:

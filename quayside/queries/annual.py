@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.jobs import annual_report
+from quayside.jobs import annual_report, report_files
 from quayside.jobs.mirror_report import run_mirror_report
 from quayside.operators import aggregates
 from quayside.plans import annual_headings, annual_partners, mirror, partner_names, price_index
@@ -89,6 +89,14 @@ def mirror_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_mirror_report(spark, *files, data_dir, new_workspace(spark, "mirror-report")).table
 
 
+def publish_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each annual report as one CSV file, and return the cells of the four main ones."""
+    output = new_workspace(spark, "report-files")
+    reports = report_files.run_report_files(spark, data_dir, data_dir, output)
+    main = reports.keys() - {"usd_per_ton.csv", "comparison.csv"}
+    return report_files.published_cells(spark, output, {name: reports[name] for name in main})
+
+
 def mirror_gap_by_heading(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much the two offices disagree about their trade, per heading and year."""
     monthly = monthly_trade(spark, data_dir)

@@ -4,8 +4,10 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside import storage
 from quayside.operators.ordering import sorted_by
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -23,26 +25,41 @@ DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
+def write_csv(
+    rows: DataFrame, path: str, order_by: Sequence[str] = (), mode: str = "overwrite"
+) -> None:
     """Replace the folder ``path`` with UTF-8 files that each have a byte-order mark and header.
 
     With ``order_by``, rows ascend through the files in the order of their names, nulls last. A
-    small report comes out as one file.
+    small report comes out as one file. In the ``mode`` append, the earlier files stay.
     """
     if order_by:
         rows = sorted_by(rows, order_by)
     first, *others = rows.columns
     (
         rows.toDF(BYTE_ORDER_MARK + first, *others)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
         .csv(path)
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back what :func:`write_csv` wrote."""
+def write_csv_file(
+    report: DataFrame, path: str, order_by: Sequence[str], headers: Sequence[str]
+) -> None:
+    """Replace ``path`` with one plain file, ascending with nulls last, and never half-written.
+
+    One task writes it, so this is for reports that people read, not for facts.
+    """
+    ordered = report.repartition(1).sortWithinPartitions(*map(F.asc_nulls_last, order_by))
+    writer = ordered.toDF(BYTE_ORDER_MARK + headers[0], *headers[1:]).write
+    writer = writer.options(**DIALECT, maxRecordsPerFile=0)
+    storage.replace_file(report.sparkSession, path, writer.csv)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
+    """Read back what was written here. Without ``header``, the first line is a record too."""
     # By default a quoted empty text is read as null too. Under a null marker that no text equals,
     # only unquoted empty cells are.
     options = {**DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.schema(schema).options(**options).csv(path, header=header)

@@ -1,11 +1,12 @@
 """Paths on the cluster's shared file system, and intermediate results that outlive an executor."""
 
 import atexit
+import posixpath
 import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from urllib.parse import quote
 
@@ -41,11 +42,61 @@ def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Replace the small file ``path`` with ``text``."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as note:
+        note.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of the small file ``path``; empty if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as note:
+        return bytes(note.readAllBytes()).decode()
+
+
+def _draft_beside(path: str) -> str:
+    return posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden path to write to, which becomes ``path`` when the block ends. Replaces nothing."""
+    draft = _draft_beside(path)
+    yield draft
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"Another job has written {path} in the meantime. Run this again.")
+
+
+def replace_file(spark: SparkSession, path: str, write_folder: Callable[[str], None]) -> None:
+    """Put the one part that ``write_folder`` writes in the place of the file ``path``.
+
+    It is written beside ``path`` and then renamed, so nobody meets half a file.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) and not is_file(spark, path):
+        raise FileExistsError(f"{path} is a folder. Choose another output.")
+    own_folder = _draft_beside(path)
+    try:
+        write_folder(own_folder)
+        written = file_system.listStatus(hadoop.Path(own_folder))
+        [part] = (f.getPath() for f in written if f.getPath().getName().startswith("part-"))
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(part, file_system.makeQualified(location), options)
+    finally:
+        file_system.delete(hadoop.Path(own_folder), True)
+
+
 def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
     """Record a yes or a no in the file ``path``. A missing or empty file means no."""
-    file_system, location = _locate(spark, path)
-    with closing(file_system.create(location, True)) as flag:
-        flag.writeBytes("yes" if raised else "")
+    write_note(spark, path, "yes" if raised else "")
 
 
 def is_flagged(spark: SparkSession, path: str) -> bool:

@@ -1,7 +1,8 @@
 """Taking in monthly extracts as they are dropped.
 
-Rows are added as a partition of their own per batch. A replayed batch looks only at earlier batches
-and replaces its own partition, so nothing is lost or doubled wherever a run stopped.
+Ingested records are added as a partition of their own per batch. A replayed batch looks only at
+earlier batches and replaces its own partition. A refresh publishes a batch as a version of the
+fact, and on a replay finds its rows stored. So nothing is lost or doubled wherever a run stopped.
 """
 
 from collections.abc import Sequence
@@ -12,40 +13,20 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from quayside import storage
 from quayside.defaults import FOCUS_LABELS
-from quayside.fact_store import FACT_NAME, SET_UP, in_storage_order, noting_years
-from quayside.jobs.dashboard import REPORTED, Goods, publish_dashboard
+from quayside.jobs.dashboard import Goods
 from quayside.jobs.outcome import write_audit
-from quayside.operators.aggregates import sum_by
-from quayside.operators.filters import in_months
+from quayside.jobs.upkeep import merge_records, publish_latest, screen_extracts
 from quayside.operators.joins import absent_from
-from quayside.operators.series import periods_in
 from quayside.plans import monthly_fact
 from quayside.schemas import MONTHLY_FACT, TEXT, struct_of
-from quayside.sinks.tables import (
-    read_like,
-    read_stored,
-    replace_partitions,
-    replace_table,
-    write_together,
-)
-from quayside.sources.tables import read_lookup, table_path
+from quayside.sinks.tables import read_stored, replace_table, write_together
+from quayside.store.versions import FactStore
 from quayside.streaming.runner import drain
 
 BATCH = StructField("batch_id", LongType())
 LINEAGE = struct_of(source_file=TEXT, row_idx=LongType())
 RECORDS = StructType([*LINEAGE, *MONTHLY_FACT, BATCH])
 TAKEN_FILES = StructType([LINEAGE["source_file"], BATCH])
-MERGED_FACT = StructType([*MONTHLY_FACT, BATCH])
-FACT_PARTITIONS = ("trade_year", "batch_id")
-
-# The batch number of the rows that a merged fact starts with.
-HISTORY_BATCH = -1
-
-
-def _screen(files: DataFrame, lookups: str, focus_labels: Sequence[str]) -> DataFrame:
-    aliases = read_lookup(files.sparkSession, lookups, "header_aliases")
-    groups = read_lookup(files.sparkSession, lookups, "product_groups")
-    return monthly_fact.screen_files(files, aliases, groups, focus_labels)
 
 
 def _before(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:
@@ -77,7 +58,7 @@ def ingest_extracts(
         spark, partition = batch.sparkSession, f"batch_id={batch_id}"
         taken = _before(spark, audit_path, TAKEN_FILES, batch_id).toDF("file_name")
         fresh = absent_from(batch, taken, ["file_name"]) if batch_id else batch
-        with storage.staged(_screen(fresh, lookups, focus_labels)) as screened:
+        with storage.staged(screen_extracts(fresh, lookups, focus_labels)) as screened:
             # Sorting out deliveries shuffles the raw files, so it is done only when it is needed.
             if _has_repeated_files(screened):
                 take_in(_first_deliveries(batch), batch_id)
@@ -91,39 +72,10 @@ def ingest_extracts(
                 ],
             )
 
-    drain(files, output, take_in)
+    drain(files, output, take_in, until_quiet=True)
     return read_stored(files.sparkSession, records_path, RECORDS).drop("batch_id")
 
 
-def _as_batch(rows: DataFrame, batch_id: int) -> DataFrame:
-    return in_storage_order(rows.withColumn("batch_id", F.lit(batch_id)), *FACT_PARTITIONS)
-
-
-def _set_up(history: DataFrame, path: str) -> None:
-    """Start the table at ``path`` with the distinct rows of ``history``, unless that was done."""
-    spark, marker = history.sparkSession, f"{path}/{SET_UP}"
-    if storage.is_flagged(spark, marker):
-        return
-    if storage.is_file(spark, path) or storage.holds(spark, path, "{*.parquet,*/*.parquet}"):
-        raise ValueError(f"{path} holds a table that is not kept by batch. Use another output.")
-    distinct = _as_batch(history.select(MONTHLY_FACT.names).distinct(), HISTORY_BATCH)
-    with noting_years(distinct, path) as rows:
-        replace_partitions(rows, path, FACT_PARTITIONS)
-    storage.set_flag(spark, marker, True)
-
-
-def _sums(merged: DataFrame) -> DataFrame:
-    """All that the dashboard needs of each batch of a merged fact."""
-    return sum_by(merged, *REPORTED, "batch_id")
-
-
-def _set_up_sums(merged: DataFrame, path: str) -> None:
-    spark, marker = merged.sparkSession, f"{path}/{SET_UP}"
-    if not storage.is_flagged(spark, marker):
-        replace_partitions(_sums(merged), path, ["batch_id"])
-        storage.set_flag(spark, marker, True)
-
-
 def refresh_fact(
     files: DataFrame,
     history: DataFrame,
@@ -134,36 +86,23 @@ def refresh_fact(
 ) -> DataFrame:
     """Merge a stream of ``files`` into the fact in ``output``, then refresh its dashboard tables.
 
-    On the first run the fact is set up from the distinct rows of ``history``. A row is added unless
-    an equal one is stored; nothing is changed or removed. Returns the fact, with ``is_new`` on the
-    rows that did not come from ``history``.
-
-    A batch reads only the years that it touches. It adds its sums to ``<output>/monthly_sums``, and
-    the dashboard is built from those.
+    If ``output`` has no version of the fact yet, the first is made of the distinct rows of
+    ``history``. A row is added unless an equal one is stored; nothing is changed or removed. Loads
+    and restatements of the same folder may come between two runs. ``<output>/refresh_audit`` lists
+    the files of every batch. Returns the fact, with ``is_new`` on the figures that came after its
+    last load.
     """
-    spark, path = files.sparkSession, table_path(output, FACT_NAME)
-    sums_path = f"{output}/monthly_sums"
-    _set_up(history, path)
-    _set_up_sums(read_stored(spark, path, MERGED_FACT), sums_path)
+    store = FactStore(files.sparkSession, output)
+    if not store.latest().number:
+        store.load(history.select(MONTHLY_FACT.names).distinct())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with storage.staged(_screen(batch, lookups, focus_labels)) as screened:
-            months = periods_in(monthly_fact.accepted(screened), "trade_date")
-            stored = in_months(_before(batch.sparkSession, path, MERGED_FACT, batch_id), months)
-            rows = storage.checkpointed(monthly_fact.fact_rows(screened))
-            absent = storage.checkpointed(absent_from(rows, stored, MONTHLY_FACT.names))
-            added = _as_batch(absent, batch_id)
-            audit = monthly_fact.file_audit(screened)
-            write_together(
-                batch.sparkSession,
-                [
-                    lambda: replace_partitions(added, path, FACT_PARTITIONS),
-                    lambda: replace_partitions(_sums(added), sums_path, ["batch_id"]),
-                    lambda: write_audit(audit, f"{output}/extract_audit/batch_id={batch_id}"),
-                ],
-            )
-
-    drain(files, output, merge)
-    fact = read_stored(spark, path, MERGED_FACT)
-    publish_dashboard(read_like(_sums(fact), sums_path), lookups, f"{output}/dashboard", goods)
-    return fact.withColumn("is_new", F.col("batch_id") != HISTORY_BATCH).drop("batch_id")
+        screened = screen_extracts(batch, lookups, focus_labels)
+        audit_path = f"{output}/refresh_audit/batch_id={batch_id}"
+        merge_records(FactStore(batch.sparkSession, output), screened, audit_path)
+
+    drain(files, output, merge, until_quiet=True)
+    publish_latest(store, lookups, goods)
+    version = store.latest()
+    is_new = (F.col("added_in") > version.loaded_in).alias("is_new")
+    return store.rows_of(version.pieces).select(*MONTHLY_FACT.names, is_new)

@@ -3,14 +3,15 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from quayside import storage
-from quayside.schemas import LISTED_FILES, RAW_FILES
-from quayside.sinks.tables import read_stored
-from quayside.sources.files import is_file_table, read_files
+from quayside.schemas import MONTHLY_FACT, RAW_FILES
+from quayside.sources.arrivals import Arrivals
+from quayside.sources.files import is_file_table
+from quayside.sources.tables import table_path
+from quayside.store.versions import FACT_NAME, FactStore, Version
 
 # A long backlog is taken in steps of this size, so a stop loses at most one step.
 BATCH_BYTES = 2**40
@@ -18,6 +19,8 @@ BATCH_BYTES = 2**40
 # Spark would otherwise pass over files dated a week before the newest one it has seen.
 MAX_FILE_AGE = "36500d"
 
+LOOK_EVERY = "500 milliseconds"
+
 ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
@@ -38,21 +41,36 @@ def stream_table(
 def stream_files(
     spark: SparkSession, location: str, output: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The files that have arrived in a folder or in a ``.parquet`` table of files.
+    """The files that arrive in a folder or in a ``.parquet`` table of files.
 
-    Spark would not see every file of a folder. Its new files are therefore added to the table
-    ``<output>/listed_files``, about ``batch_bytes`` of them to a part, and that table is streamed.
+    Those of a folder are noted in ``<output>/arrivals``. A file has to be whole when it gets its
+    name, so write it under another ending first.
     """
+    if not storage.exists(spark, location):
+        raise FileNotFoundError(f"There are no downloads at {location}.")
     if is_file_table(location):
         return stream_table(spark, location, RAW_FILES, batch_bytes)
-    path = f"{output}/listed_files"
-    listed = read_stored(spark, path, LISTED_FILES)
-    new = storage.checkpointed(read_files(spark, location).join(listed, "file_name", "anti"))
-    count, size = new.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
-    if count or not storage.exists(spark, path):
-        new.repartition(min(size // batch_bytes, count) + 1).write.mode("append").parquet(path)
-    reader = spark.readStream.options(maxFilesPerTrigger=1, maxFileAge=MAX_FILE_AGE)
-    return reader.schema(LISTED_FILES).parquet(path)
+    spark.dataSource.register(Arrivals)
+    folder, journal = (storage.uri(spark, path) for path in (location, f"{output}/arrivals"))
+    reader = spark.readStream.format(Arrivals.name())
+    return reader.load(folder=folder, journal=journal, batch_bytes=batch_bytes)
+
+
+def stream_fact(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """The rows of the monthly fact in ``folder``, which may only be added to from now on.
+
+    Versions share and rewrite files. What they added since the last run is therefore copied to
+    ``<output>/followed_rows``, and that is streamed.
+    """
+    store, path = FactStore(spark, folder), f"{output}/followed_rows"
+    if not (latest := store.latest()).number:
+        return stream_table(spark, table_path(folder, FACT_NAME), MONTHLY_FACT)
+    copied = (n for n in range(latest.number, 0, -1) if storage.exists(spark, f"{path}/v{n}"))
+    followed = next(map(store.version, copied), Version())
+    if followed != latest:
+        with storage.publishing(spark, f"{path}/v{latest.number}") as draft:
+            store.added_between(followed, latest).write.parquet(draft)
+    return stream_table(spark, f"{path}/v*", MONTHLY_FACT)
 
 
 def no_rows(stream: DataFrame) -> DataFrame:
@@ -65,9 +83,12 @@ def drain(
     output: str,
     handle_batch: Callable[[DataFrame, int], None],
     mode: str = "append",
+    until_quiet: bool = False,
 ) -> None:
     """Pass everything that has arrived to ``handle_batch``, resuming where the last run stopped.
 
+    With ``until_quiet``, whatever arrives meanwhile is taken too, until a look finds nothing new.
+
     Spark turns adaptive execution off for a stream with state. The handler's own queries have none
     and need it to split skewed keys, so they get the caller's setting back.
     """
@@ -82,11 +103,13 @@ def drain(
         finally:
             settings.set(ADAPTIVE, streams_setting)
 
-    (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{output}/checkpoint")
-        .trigger(availableNow=True)
-        .foreachBatch(handle_adaptively)
-        .start()
-        .awaitTermination()
-    )
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_adaptively)
+    writer = writer.option("checkpointLocation", f"{output}/checkpoint")
+    if not until_quiet:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return
+    query = writer.trigger(processingTime=LOOK_EVERY).start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()

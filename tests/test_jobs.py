@@ -24,7 +24,7 @@ from quayside.queries.inputs import screened_records
 from quayside.storage import checkpointed
 from tests.support.compare import assert_matches_statement, assert_same_rows, connect
 from tests.support.raw_files import csv_lines, drop, extract, workbook
-from tests.support.rows import LOOKUPS, frame, monthly, write_tables
+from tests.support.rows import LOOKUPS, annual, frame, monthly, write_tables
 
 # The error page and the cut-off workbook are made up for the tests.
 EXTRACTS = {
@@ -184,6 +184,28 @@ def test_the_mirror_report_takes_any_heading_partner_and_countries(spark, lookup
     assert statuses(spark, out / "extract_audit")["empty.csv"] == "unreadable"
 
 
+def test_each_report_is_one_file_under_its_readers_headers(spark, lookups, tmp_path):
+    def text(name: str) -> str:
+        return (out / f"{name}.csv").read_text("utf-8").removeprefix("\N{BYTE ORDER MARK}")
+
+    yearly = [annual(2023, 'A, "B"\n', 90, 3), annual(2024, "Taiwan", 20, 4)]
+    exported = [monthly("2024-03", "E", "850760", "乙.國", 5, 1)]
+    data = write_tables(tmp_path / "data", annual_trade=yearly, monthly_trade=exported)
+    out = tmp_path / "out"
+    command = ["report-files", "--fact-folder", data, "--output", str(out), "--via", "乙.國"]
+    assert main([*command, "--annual-folder", data]) == 0
+    assert text("usd_per_ton") == (
+        'Country,2023,2024,Overall\nTaiwan,,5000,5000\n"A, ""B""\n",30000,,30000\n'
+    )
+    assert text("comparison").endswith(
+        "Export to 乙.國 Weight (t)\n2024,20.000,4.000,0.000,0.000,5.000,1.000\n"
+    )
+    assert '2023,"A, ""B""\n",3.000,,,,,N/A,0.000\n2024,Taiwan' in text("ranking_weight")
+
+    assert main([*command, "--annual-folder", lookups]) == 0
+    assert [text(path.stem).count("\n") for path in out.glob("[!.]*")] == [1] * 6
+
+
 def test_a_restatement_survives_a_stop_and_a_second_run(spark, lookups, tmp_path, monkeypatch):
     retired = [monthly("2020-01", "I", "999999", "A", 7)] * 2
     current = [monthly("2024-01", "I", "850760", "A", 1, is_focus=True)]
@@ -195,7 +217,7 @@ def test_a_restatement_survives_a_stop_and_a_second_run(spark, lookups, tmp_path
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(fact_store, "replace_table", stop)
+        patch.setattr(fact_store.FactStore, "commit", stop)
         run_restatement(spark, folder, lookups, ["A"])
     assert_same_rows(fact_store.load_fact(spark, folder), history)
     for _ in range(2):

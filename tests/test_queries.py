@@ -4,13 +4,16 @@ Queries over stored rows are compared with their SQL statement. For those over r
 are first read by brute force, and the statements for the later steps are run on that.
 """
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from itertools import pairwise
 
 import pytest
 
 from quayside.queries import sql
 from quayside.queries.index import all_queries
+from quayside.schemas import MONTHLY_FACT
 from quayside.storage import checkpointed
 from tests.support import raw_files
 from tests.support.compare import assert_matches_statement, assert_same_rows, connect
@@ -122,7 +125,28 @@ def expected_mirror(folder):
             yield year, flow, order, *figures[2 * order : 2 * order + 2]
 
 
+def expected_versions(folder):
+    def arrived(when: str) -> set:
+        files = f"SELECT file_name FROM extract_files WHERE epoch(arrived_at) {when} 1704067200"
+        return {row[2:] for row in derived(f"FROM accepted WHERE source_file IN ({files})")(folder)}
+
+    versions = [set(), set(derived("FROM history")(folder))]
+    versions.append(versions[-1] | arrived("<"))
+    database, rows = connect(folder), [dict(zip(MONTHLY_FACT.names, row)) for row in versions[-1]]
+    database.register("monthly_trade", arrow_table("monthly_trade", rows))
+    versions.append(set(database.sql(sql.statement("restate_fact")).fetchall()))
+    versions.append(versions[-1] | arrived(">="))
+
+    groups = defaultdict(list)
+    for number, (before, now) in enumerate(pairwise(versions), start=1):
+        for row in before | now:
+            figures = (row in now, row[10] * (row in now), row not in before, row not in now)
+            groups[number, row[1], row[3], row[7]].append(figures)
+    return [(*key, *map(sum, zip(*figures))) for key, figures in groups.items()]
+
+
 BRUTE_FORCE = {
+    "fact_version_history": expected_versions,
     "mirror_report": expected_mirror,
     "ingest_mixed_encoding": expected_lines,
     "ingest_preamble_csv": expected_cells,

@@ -8,12 +8,15 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import ArithmeticException
+from pyspark.sql import DataFrame
 
 from quayside import fact_store, storage
 from quayside.operators.filters import between_months
 from quayside.queries import dashboard, monthly_views, supply_risk
 from quayside.sinks import csv_files, merge
 from quayside.sources.tables import read_table
+from quayside.store.versions import FactStore
 from tests.support.compare import assert_same_rows, plan_of
 from tests.support.raw_files import csv_lines
 from tests.support.rows import arrow_table, frame, monthly
@@ -34,14 +37,27 @@ def test_csv_is_ordered_across_its_files_and_replaces_the_last(spark, tmp_path,
     assert csv_lines(tmp_path) == ["id", *map(str, range(1, 31))]
 
 
+def test_a_single_csv_file_is_replaced_whole_or_not_at_all(spark, tmp_path):
+    path = tmp_path / "report.csv"
+    for end in (9, 3):
+        csv_files.write_csv_file(spark.range(end, 0, -1), str(path), ["id"], ["No."])
+    with pytest.raises(ArithmeticException):
+        csv_files.write_csv_file(spark.range(9).selectExpr("1 / id id"), str(path), ["id"], ["No."])
+    assert path.read_bytes() == "No.\n1\n2\n3\n".encode("utf-8-sig")
+    assert list(tmp_path.glob("[!.]*")) == [path]
+    with pytest.raises(FileExistsError, match="is a folder"):
+        csv_files.write_csv_file(spark.range(1), str(tmp_path), ["id"], ["No."])
+
+
 def test_the_fact_is_split_by_year_and_sorted_within_files(spark, awkward_dir, tmp_path, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     fact = read_table(spark, awkward_dir, "monthly_trade")
     earlier = frame(spark, "monthly_trade", [monthly("1999-01", "I", "850760", "A", 1)])
     fact_store.write_fact_table(earlier, str(tmp_path))
-    assert_same_rows(fact_store.write_fact_table(fact, str(tmp_path)), fact)
+    written = fact_store.write_fact_table(fact, str(tmp_path))
+    assert_same_rows(written, fact)
 
-    parts = list(tmp_path.glob("*/*/*.parquet"))
+    parts = [Path(urlparse(file).path) for file in written.inputFiles()]
     folders = {f"trade_year={year}" for year in (2019, 2023, 2024, 2025)}
     assert {part.parent.name for part in parts} == folders
     for part in parts:
@@ -86,20 +102,22 @@ def test_one_stop_after_another_always_leaves_a_whole_fact(spark, tmp_path, monk
         rows = [monthly(month, "I", "010121", "A", value) for month in ("2023-01", "2024-01")]
         fact_store.replace_fact(frame(spark, "monthly_trade", rows), str(tmp_path))
 
-    def after_a_stop_in(writer: str, value: int) -> list:
-        def write_half(rows, *arguments, write=getattr(fact_store, writer)):
-            write(rows.where("trade_year = 2023"), *arguments)
+    def after_a_stop_in(owner, writer: str, value: int) -> list:
+        def write_half(*arguments, write=getattr(owner, writer)):
+            write(*(a.limit(1) if isinstance(a, DataFrame) else a for a in arguments))
             raise InterruptedError
 
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(fact_store, writer, write_half)
+            patch.setattr(owner, writer, write_half)
             replace(value)
         return [row.value_kusd for row in fact_store.load_fact(spark, str(tmp_path)).collect()]
 
     replace(1)
-    assert after_a_stop_in("replace_table", 2) == [1, 1]
-    assert after_a_stop_in("write_csv", 3) == [3, 3]
-    assert after_a_stop_in("replace_table", 4) == [4, 4]
+    assert after_a_stop_in(FactStore, "write_segment", 2) == [1, 1]
+    assert after_a_stop_in(fact_store, "write_csv", 3) == [3, 3]
+    assert after_a_stop_in(FactStore, "write_segment", 4) == [3, 3]
+    fact_store.update_copy(FactStore(spark, str(tmp_path)))
+    assert [",3.000," in line for line in csv_lines(tmp_path / "monthly_trade.csv")] == [0, 1, 1]
 
 
 @pytest.mark.parametrize("filed_under", [2024, 1999])
@@ -115,7 +133,7 @@ def test_a_range_skips_other_years_unless_a_row_is_filed_astray(spark, tmp_path,
 def test_a_named_query_reads_the_copy_of_an_unfinished_fact(spark, tmp_path):
     rows = [monthly(month, "I", "010121", "A", 1) for month in ("2023-12", "2024-01")]
     fact_store.write_fact_copy(frame(spark, "monthly_trade", rows), str(tmp_path))
-    fact_store.write_fact_table(frame(spark, "monthly_trade", rows[:1]), str(tmp_path))
+    frame(spark, "monthly_trade", rows[:1]).write.parquet(f"{tmp_path}/monthly_trade.parquet")
     storage.set_flag(spark, f"{tmp_path}/monthly_trade.parquet.unfinished", True)
     assert monthly_views.trailing_months(spark, str(tmp_path)).count() == 2
 
@@ -157,7 +175,7 @@ def warehouse(spark, small_dir, tmp_path_factory) -> str:
 )
 def test_reports_on_recent_months_skip_years_and_stay_the_same(spark, small_dir, warehouse, query):
     result = query(spark, warehouse)
-    assert re.search(r"PartitionFilters: .*trade_year#\d+ >= year", plan_of(result))
+    assert re.search(r"PartitionFilters: .*trade_year#\d+ >= (year|202[45])", plan_of(result))
     assert_same_rows(result, query(spark, small_dir))
 
 
