@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.plans import dependency, level_shifts, prices, suppliers, trends
+from quayside.plans import (
+    dependency,
+    level_shifts,
+    prices,
+    seasonality,
+    suppliers,
+    supply_stress,
+    trends,
+)
 from quayside.queries.inputs import monthly_trade
 
 
@@ -21,6 +29,11 @@ def trade_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_shifts.level_shifts(monthly_trade(spark, data_dir))
 
 
+def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's monthly imports and exports, split into trend and season."""
+    return seasonality.seasonal_adjustment(monthly_trade(spark, data_dir))
+
+
 def trade_balance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly imports, exports and balance per product, with subtotals per category and year."""
     return trends.trade_balance(monthly_trade(spark, data_dir))
@@ -41,6 +54,11 @@ def alternative_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependency.alternative_suppliers(monthly_trade(spark, data_dir))
 
 
+def supplier_loss_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each product would lack if one supplier stopped and the others did their best."""
+    return supply_stress.supplier_loss_stress(monthly_trade(spark, data_dir))
+
+
 def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's largest supplier per year, and how concentrated its supply is."""
     return suppliers.supplier_concentration(monthly_trade(spark, data_dir))

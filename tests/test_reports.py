@@ -6,6 +6,8 @@ from quayside.plans import annual_partners, dependency, kpis, mirror, suppliers,
 from quayside.plans.annual_headings import before_after_shift
 from quayside.plans.level_shifts import level_shifts
 from quayside.plans.price_index import price_volume_index
+from quayside.plans.seasonality import seasonal_adjustment
+from quayside.plans.supply_stress import supplier_loss_stress
 from quayside.queries import dashboard, extracts
 from tests.support.compare import assert_same_rows
 from tests.support.raw_files import csv_lines
@@ -220,3 +222,42 @@ def test_the_scorecard_is_exported_in_catalog_order(spark, tmp_path, monkeypatch
     dashboard.scorecard_display(spark, write_tables(tmp_path, monthly_trade=rows, **LOOKUPS))
     codes = [line.split(",")[2] for line in csv_lines(tmp_path / "scorecard.csv")]
     assert codes == ["hs_code", "8507.60", "8507.90", "0101.21"]
+
+
+def test_a_line_with_a_season_on_it_is_taken_apart(spark):
+    months = [date(2022 + n // 12, n % 12 + 1, 1) for n in range(24)]
+    line, season = [100 + 2 * n for n in range(24)], [11, *[-1] * 11] * 2
+    rows = [monthly(f"{m:%Y-%m}", "I", "1", None, a + b) for m, a, b in zip(months, line, season)]
+    rows += [monthly("2024-01", "E", "1", None, 7), monthly("2024-02", "E", "2", None, -1)]
+    imported = [
+        ("I", "1", month, a + b, float(a) if 6 <= n < 18 else None, float(b), float(a))
+        for n, (month, a, b) in enumerate(zip(months, line, season))
+    ]
+    exported = [("1", date(2024, 1, 1), 7), ("1", date(2024, 2, 1), 0), ("2", date(2024, 2, 1), -1)]
+    assert_same_rows(
+        seasonal_adjustment(frame(spark, "monthly_trade", rows)),
+        imported + [("E", *row, None, None, None) for row in exported],
+    )
+
+
+def test_a_lost_supplier_is_replaced_from_the_others_best_years_but_not_its_own(spark):
+    rows = [
+        monthly("2024-12", "I", "1", "CHN", 60, is_focus=True),
+        monthly("2024-01", "I", "1", FOCUS, 100),
+        monthly("2020-01", "I", "1", "A", 130),
+        monthly("2024-06", "I", "1", "A", 30),
+        monthly("2024-06", "I", "1", "B", 10),
+        monthly("2023-12", "I", "1", "B", 5),
+        # The best twelve months of C end in February 2022, in which it shipped nothing.
+        monthly("2021-02", "I", "1", "C", -40),
+        monthly("2021-03", "I", "1", "C", 25),
+        monthly("2019-01", "I", "1", None, 900),
+    ]
+    assert_same_rows(
+        supplier_loss_stress(frame(spark, "monthly_trade", rows)).drop("hs6"),
+        [
+            (FOCUS, 160, 160, 130, 30, 15.0, None),
+            ("A", 30, 130, 30, 0, 0.0, 2),
+            ("B", 10, 15, 125, 0, 0.0, 1),
+        ],
+    )
