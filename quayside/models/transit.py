@@ -8,31 +8,44 @@ Lanes are fitted side by side. Each is summed first, so a task gets one short se
 however many rows the lane has.
 """
 
-from statistics import NormalDist
+import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayside.defaults import IMPORTER_NAME
 from quayside.functions.codes import heading_of
+from quayside.functions.measures import difference, total
 from quayside.functions.periods import month_index
-from quayside.functions.text import strip
 from quayside.operators.aggregates import VALUE, sum_by
+from quayside.schemas import TOTAL
+from quayside.storage import checkpointed
 
 # Goods are booked by the importer in the month of their export or up to this many months later.
 MAX_DELAY = 1
 
-# A route is added only if this many months are left over to test it on.
-SPARE_MONTHS = 12
+# Level, trend, season, direct exports, a jump and a first route leave no month of fewer to test on.
+FEWEST_MONTHS = 13
 
-ROUTES = (
-    "exporter string, heading string, country string, exported_kusd double, transit_pct double, "
-    "t_value double, rerouted_kusd double, gap_kusd double, unexplained_kusd double"
+LANE = ("exporter", "heading")
+SHARES = (
+    "exporter string, heading string, country string, months int, is_fitted boolean, "
+    "pass_share double, t_value double"
 )
 
 
+def student_tail(t_value: float, degrees: int) -> float:
+    """The chance that Student's t exceeds ``t_value`` (Abramowitz and Stegun, 26.7)."""
+    angle, is_odd = math.atan(t_value / math.sqrt(degrees)), degrees % 2
+    term, series = math.sin(angle) * math.cos(angle) ** is_odd, 0.0
+    for power in range(is_odd, degrees - 1, 2):
+        series += term
+        term *= math.cos(angle) ** 2 * (power + 1) / (power + 2)
+    return (1 - (2 / math.pi * (angle + series) if is_odd else series)) / 2
+
+
 def _delayed(series: np.ndarray) -> np.ndarray:
     """Columns of months as they are, then all of them a month later, and so on."""
     delays = range(MAX_DELAY + 1)
@@ -91,11 +104,9 @@ def _routes(
     imported, candidates, chosen = imported[MAX_DELAY:], _delayed(abroad), []
     shares, t_values = np.zeros(countries), np.zeros(countries)
 
-    while countries and (spare := len(months) - design.shape[1] - 3) >= SPARE_MONTHS:
-        # The quantile of Student's distribution, to the first order in one over ``spare``.
-        normal = NormalDist().inv_cdf(1 - false_alarms / candidates.shape[1])
+    while countries and (spare := len(months) - design.shape[1] - 3) > 0:
         evidence = _evidence(design, imported, candidates)
-        if evidence.max() < normal + (normal**3 + normal) / (4 * spare):
+        if student_tail(evidence.max(), spare) > false_alarms / candidates.shape[1]:
             break
         chosen.append(evidence.argmax() % countries)
         t_values[chosen[-1]] = max(t_values[chosen[-1]], evidence.max())
@@ -107,23 +118,60 @@ def _routes(
 
 
 def _fit_lane(lane: pd.DataFrame, importer_name: str, false_alarms: float) -> pd.DataFrame:
+    """A row for each third country of a lane, and one with a share of 0 for the direct way."""
     months = range(lane.month.min(), lane.month.max() + 1)
     imported = lane[lane.country.isna()].set_index("month").amount.reindex(months, fill_value=0.0)
     abroad = lane.dropna(subset="country").pivot(index="month", columns="country", values="amount")
     abroad = abroad.reindex(months).fillna(0)
+    is_fitted = bool(len(months) >= FEWEST_MONTHS and imported.any() and abroad.to_numpy().any())
     direct = abroad.pop(importer_name) if importer_name in abroad else imported * 0
-    series = (side.to_numpy(float) for side in (imported, direct, abroad))
-    shares, t_values = _routes(*series, false_alarms)
 
-    gap, exported = max(imported.sum() - direct.sum(), 0), abroad.sum().to_numpy(float)
-    claims = shares * exported.clip(0)
-    claims *= gap / claims.sum() if claims.sum() > gap else 1
-    routes = [
-        (abroad.columns[at], exported[at], 100 * shares[at], t_values[at], claims[at])
-        for at in np.flatnonzero(claims)
-    ]
-    key, totals = (lane.exporter.iloc[0], lane.heading.iloc[0]), (gap, max(gap - claims.sum(), 0))
-    return pd.DataFrame([key + route + totals for route in routes or [(None, 0, 0, None, 0)]])
+    shares = t_values = np.zeros(abroad.shape[1])
+    if is_fitted:
+        series = (side.to_numpy(float) for side in (imported, direct, abroad))
+        shares, t_values = _routes(*series, false_alarms)
+    routes = [(importer_name, 0.0, 0.0), *zip(abroad.columns, shares, t_values)]
+    key = lane.exporter.iloc[0], lane.heading.iloc[0]
+    return pd.DataFrame([(*key, name, len(months), is_fitted, *fit) for name, *fit in routes])
+
+
+def _lane_sums(exports: DataFrame, imports: DataFrame, importer_name: str) -> DataFrame:
+    """Monthly sums per lane and destination, which is null for the importer's own figures.
+
+    Exports without a destination only show that their lane was active: they are direct ones of 0.
+    """
+    is_placed = F.isnotnull("country")
+    exported = exports.withColumn(VALUE, F.when(is_placed, F.col(VALUE)))
+    both = exported.fillna(importer_name, "country").unionByName(imports, allowMissingColumns=True)
+    keys = (heading_of("hs6").alias("heading"), month_index("trade_date").alias("month"))
+    return checkpointed(sum_by(both, "exporter", *keys, "country"))
+
+
+def _flows(sums: DataFrame, importer_name: str, false_alarms: float, *periods: str) -> DataFrame:
+    """Per lane, period and destination: ``sent_kusd``, the period's ``gap_kusd``, and the fit."""
+    lanes = sums.select(*LANE, "month", "country", F.col(VALUE).cast("double").alias("amount"))
+    shares = lanes.groupBy(*LANE).applyInPandas(
+        lambda lane: _fit_lane(lane, importer_name, false_alarms), SHARES
+    )
+    country = F.col("country")
+    gap = difference(total(VALUE, country.isNull()), total(VALUE, country == importer_name))
+    # Every sum also visits the direct way, which so has a row in each period and collects the gap.
+    ways = F.array_distinct(F.array_compact(F.array(country, F.lit(importer_name))))
+    return (
+        sums.withColumn("via", F.explode(ways))
+        .groupBy(*LANE, *periods, "via")
+        .agg(total(VALUE, country == F.col("via")).alias("sent_kusd"), gap.alias("gap"))
+        .withColumnRenamed("via", "country")
+        .join(shares, [*LANE, "country"])
+        .withColumn("gap_kusd", F.sum("gap").over(Window.partitionBy(*LANE, *periods)).cast(TOTAL))
+    )
+
+
+def _rerouted(gap: Column, together: WindowSpec) -> Column:
+    """Each destination's share of what it got, scaled down if ``together`` they exceed the gap."""
+    sent = F.col("sent_kusd").cast("double")
+    claim = F.when((sent > 0) & (gap > 0), F.col("pass_share") * sent).otherwise(0.0)
+    return claim * F.least(F.try_divide(gap, F.sum(claim).over(together)), F.lit(1))
 
 
 def transit_shares(
@@ -138,14 +186,53 @@ def transit_shares(
     call ``importer_name``. The gap is what the importer reports beyond the direct exports. Together
     the countries never get more than that, and ``unexplained_kusd`` is what they leave of it. A
     lane without a detour has one row, whose ``country`` is null; about ``false_alarms`` of such
-    lanes get a country by chance, and a few times that where all flows swing together. Names are
-    trimmed, and exports without a destination are passed over.
+    lanes get a country by chance, and a few times that where all flows swing together. Names
+    compare exactly, and exports without a destination are passed over.
+
+    The fewer ``months`` a lane has, the clearer a detour must be. With under ``FEWEST_MONTHS``, or
+    with figures from one side only, nothing can be tested, and ``is_fitted`` is false.
+    """
+    lane, is_route = Window.partitionBy(*LANE), F.col("rerouted_kusd") > 0
+    gap, explained = F.greatest(F.col("gap_kusd").cast("double"), F.lit(0)), F.col("explained")
+    return (
+        _flows(_lane_sums(exports, imports, importer_name), importer_name, false_alarms)
+        .withColumn("rerouted_kusd", _rerouted(gap, lane))
+        .withColumn("explained", F.sum("rerouted_kusd").over(lane))
+        .where(is_route | ((explained == 0) & (F.col("country") == importer_name)))
+        .select(
+            *LANE,
+            F.when(is_route, F.col("country")).alias("country"),
+            F.when(is_route, F.col("sent_kusd").cast("double")).otherwise(0).alias("exported_kusd"),
+            (100 * F.col("pass_share")).alias("transit_pct"),
+            F.when(is_route, F.col("t_value")).alias("t_value"),
+            "rerouted_kusd",
+            gap.alias("gap_kusd"),
+            F.greatest(gap - explained, F.lit(0)).alias("unexplained_kusd"),
+            "months",
+            "is_fitted",
+        )
+    )
+
+
+def yearly_rerouting(
+    exports: DataFrame,
+    imports: DataFrame,
+    importer_name: str = IMPORTER_NAME,
+    false_alarms: float = 0.01,
+) -> DataFrame:
+    """The fit of :func:`transit_shares`, laid over each year of a lane and all its destinations.
+
+    A destination has one ``pass_share`` for all years: 0 for the direct way, which always has a
+    row, and in a lane that could not be fitted. In a year with a positive gap it is credited with
+    that share of what it was sent, and one factor scales the credits down if they exceed the gap.
+    ``unexplained_kusd`` is what they leave of the gap, which may be negative.
     """
-    month = month_index("trade_date").alias("month")
-    keys = ("exporter", heading_of("hs6").alias("heading"), month)
-    exported = exports.dropna(subset="country").withColumn("country", strip("country"))
-    sums = sum_by(exported.unionByName(imports, allowMissingColumns=True), *keys, "country")
-    lanes = sums.withColumn("amount", F.col(VALUE).cast("double")).drop(VALUE)
-    return lanes.groupBy("exporter", "heading").applyInPandas(
-        lambda lane: _fit_lane(lane, importer_name, false_alarms), ROUTES
+    year = F.floor(F.col("month") / 12).cast("int")
+    sums = _lane_sums(exports, imports, importer_name).withColumn("trade_year", year)
+    lane_year, gap = Window.partitionBy(*LANE, "trade_year"), F.col("gap_kusd").cast("double")
+    return (
+        _flows(sums, importer_name, false_alarms, "trade_year")
+        .select(*LANE, "trade_year", "country", "sent_kusd", "gap_kusd", "is_fitted", "pass_share")
+        .withColumn("rerouted_kusd", _rerouted(gap, lane_year))
+        .withColumn("unexplained_kusd", gap - F.sum("rerouted_kusd").over(lane_year))
     )

@@ -46,14 +46,22 @@ def partner_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_levels.price_levels(annual_trade(spark, data_dir))
 
 
-def rerouting_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_rerouting_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the gap between the two offices' figures may pass through each third country."""
     return rerouting.rerouting_estimate(
         annual_trade(spark, data_dir), monthly_trade(spark, data_dir)
     )
 
 
+def _mirror_sides(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("mirror_exports", "mirror_imports")]
+
+
 def transit_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every exporter and heading, the third countries that pass goods on to the importer."""
-    sides = (read_table(spark, data_dir, name) for name in ("mirror_exports", "mirror_imports"))
-    return transit.transit_shares(*sides)
+    return transit.transit_shares(*_mirror_sides(spark, data_dir))
+
+
+def rerouting_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every exporter, heading and year, how much of the gap passes through each country."""
+    return transit.yearly_rerouting(*_mirror_sides(spark, data_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.models import forecast, net_weight, price_levels, rerouting, sourcing_clusters
 from quayside.models.product_codes import suggest_codes
-from quayside.models.transit import transit_shares
+from quayside.models.transit import student_tail, transit_shares, yearly_rerouting
 from quayside.operators.filters import trailing_months
 from quayside.queries import estimates, sql, stored_fact, supply_risk
 from quayside.queries.inputs import annual_trade, monthly_trade
@@ -343,6 +343,62 @@ def test_monthly_figures_tell_a_detour_from_shared_seasons_and_jumps(spark):
     assert len(found) == 2 + 11 + 2
 
 
+def test_a_clear_detour_is_found_in_a_short_lane_and_too_short_a_lane_says_so(spark):
+    dice, exported, imported = np.random.default_rng(1), [], []
+    for months in (12, 13, 16, 20, 23):
+        for n in range(months):
+            direct, onward, other = dice.lognormal(5, 0.5, 3).tolist()
+            arriving = direct + 0.5 * onward + dice.normal(0, 0.05)
+            for name, value in {"烏克蘭": direct, "A": onward, "B": other, None: arriving}.items():
+                row = monthly(month(n), "E", "850760", name, value, exporter=f"{months}")
+                (exported if name else imported).append(row)
+    sides = frame(spark, "mirror_exports", exported), frame(spark, "mirror_imports", imported)
+    found = {row.months: row for row in transit_shares(*sides).collect()}
+    assert [found[months].is_fitted for months in (12, 13)] == [False, True]
+    assert [found[months].country for months in (12, 16, 20, 23)] == [None, "A", "A", "A"]
+    assert found[20].transit_pct == pytest.approx(50, abs=0.5)
+    years = yearly_rerouting(*sides).where("exporter = '20' AND country = 'A'").collect()
+    assert [row.rerouted_kusd / float(row.gap_kusd) for row in years] == pytest.approx([1, 1], 0.01)
+
+
+@pytest.mark.parametrize(
+    ("degrees", "t_value", "chance"),
+    [(1, 12.706, 0.025), (2, 6.965, 0.01), (5, 2.015, 0.05), (60, 3.460, 0.0005), (9, 0, 0.5)],
+)
+def test_students_tail_agrees_with_printed_tables(degrees, t_value, chance):
+    assert student_tail(t_value, degrees) == pytest.approx(chance, rel=0.002)
+
+
+def test_yearly_rerouting_follows_from_the_sums_and_one_share_per_route(spark, folder):
+    sums = connect(folder).sql(
+        """
+        WITH flows AS (
+            SELECT exporter, hs6, trade_date, country, value_kusd AS sent,
+                   if(country = '烏克蘭', -value_kusd, 0) AS gap
+            FROM mirror_exports WHERE country IS NOT NULL
+            UNION ALL SELECT exporter, hs6, trade_date, '烏克蘭', 0, 0 FROM mirror_exports
+            UNION ALL SELECT exporter, hs6, trade_date, '烏克蘭', 0, value_kusd FROM mirror_imports
+        )
+        SELECT exporter, left(hs6, 4) AS heading, year(trade_date) AS trade_year, country,
+               coalesce(sum(sent), 0),
+               coalesce(sum(sum(gap)) OVER (PARTITION BY exporter, heading, trade_year), 0)
+        FROM flows GROUP BY 1, 2, 3, 4
+        """
+    )
+    found = estimates.rerouting_estimate(spark, folder).collect()
+    assert_same_rows([row[:6] for row in found], sums.fetchall())
+    shares, claimed = {}, Counter()
+    for row in found:
+        assert shares.setdefault((*row[:2], row.country), row.pass_share) == row.pass_share
+        assert 0 <= row.pass_share <= (row.is_fitted and row.country != "烏克蘭")
+        claimed[row[:3]] += row.pass_share * max(float(row.sent_kusd), 0)
+    for row in found:
+        credited = min(claimed[row[:3]], max(float(row.gap_kusd), 0))
+        part = row.pass_share * max(float(row.sent_kusd), 0) / (claimed[row[:3]] or 1)
+        expected = (part * credited, float(row.gap_kusd) - credited)
+        assert (row.rerouted_kusd, row.unexplained_kusd) == pytest.approx(expected, abs=1e-6)
+
+
 def test_routes_and_the_unexplained_rest_add_up_to_the_gap(spark, data_dir):
     found = estimates.transit_shares(spark, data_dir).toPandas()
     lanes = found.groupby(["exporter", "heading"])
@@ -352,7 +408,7 @@ def test_routes_and_the_unexplained_rest_add_up_to_the_gap(spark, data_dir):
 
 
 def test_no_more_is_rerouted_than_is_missing_or_was_exported(spark, folder):
-    found = estimates.rerouting_estimate(spark, folder).toPandas()
+    found = estimates.annual_rerouting_estimate(spark, folder).toPandas()
     assert not found.duplicated(["heading", "trade_year", "country"]).any()
     assert found.rerouted_kusd.between(0, found.exported_kusd + 1e-6).all()
     assert (found.groupby(["heading", "trade_year"]).gap_share_pct.sum() <= 100 + 1e-6).all()
@@ -361,6 +417,7 @@ def test_no_more_is_rerouted_than_is_missing_or_was_exported(spark, folder):
 @pytest.mark.parametrize(
     "query",
     [
+        estimates.annual_rerouting_estimate,
         estimates.cluster_sourcing_profiles,
         estimates.forecast_product_imports,
         estimates.impute_net_weight,
