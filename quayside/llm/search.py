@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from quayside.llm.vectors import is_finite, one_per_id
 
-# The inner product of two vectors whose squares sum to less than this fits a long.
-SCORE_LIMIT = 2**62
+# A weight that a long cannot hold is stored as the nearest long, which is at least this large.
+LARGEST = 2**63 - 1
 
 # A shard is searched in segments that grow, so that a small one sets the bar for the large ones.
 FIRST_SEGMENT, SEGMENT_GROWTH = 64, 8
@@ -73,13 +73,33 @@ class Segment:
             for run in filter(len, runs)
         }
 
-    def reaching(self, query: dict[int, int], bar: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact scores of the rows that score at least ``bar``."""
+    def _wide_scores(self, terms: list[tuple], rows: np.ndarray) -> np.ndarray:
+        """Scores in Python's integers, for weights so large that a partial sum might overflow."""
+        scores, is_beyond = np.zeros(len(rows), object), np.zeros(len(rows), bool)
+        for _, weight, postings in terms:
+            weights = postings.probe(rows).astype(object)
+            scores += weight * weights
+            is_beyond |= (weights != 0) & ((abs(weights) >= LARGEST) | (abs(weight) >= LARGEST))
+        if (is_beyond := is_beyond | (abs(scores) > LARGEST)).any():
+            raise OverflowError(
+                f"A score of the row {self.ids[rows[is_beyond][0]]} does not fit a long. "
+                "Use a smaller scale."
+            )
+        return scores.astype(np.int64)
+
+    def reaching(
+        self, query: dict[int, int], bar: int, but: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and exact scores of the rows that score at least ``bar``, ``but`` for one id."""
         terms = [
             (postings.bound(weight), weight, postings)
             for term, weight in query.items()
             if weight and (postings := self.postings.get(term))
         ]
+        if sum(abs(weight) * (p.greatest - p.least) for _, weight, p in terms) >= LARGEST:
+            rows = np.flatnonzero(self.ids != but)
+            scores = self._wide_scores(terms, rows)
+            return self.ids[rows[scores >= bar]], scores[scores >= bar]
         terms.sort(key=itemgetter(0))
         ceilings = list(accumulate(map(itemgetter(0), terms), initial=0))
         optional = max(bisect_left(ceilings, bar) - 1, 0)
@@ -95,7 +115,8 @@ class Segment:
             scores += weight * postings.probe(rows)
             competitive = np.flatnonzero(scores >= bar - ceilings[optional])
             rows, scores = rows[competitive], scores[competitive]
-        return self.ids[rows], scores
+        wanted = self.ids[rows] != but
+        return self.ids[rows[wanted]], scores[wanted]
 
 
 def _segments(shard: pa.Table) -> Iterator[Segment]:
@@ -110,12 +131,12 @@ def search_shard(queries: pa.Table, shard: pa.Table, k: int, exclude_own: bool)
     segments, found = list(_segments(shard)), {"query_id": [], "vec_id": [], "score": []}
     for row in queries.to_pylist():
         query = dict(zip(row["terms"], row["weights"]))
+        own = row["vec_id"] if exclude_own else None
         ids = scores = np.empty(0, np.int64)
         for segment in segments:
-            bar = int(scores[-1]) if len(scores) == k else -SCORE_LIMIT
-            more_ids, more_scores = segment.reaching(query, bar)
-            wanted = more_ids != row["vec_id"] if exclude_own else slice(None)
-            ids, scores = np.append(ids, more_ids[wanted]), np.append(scores, more_scores[wanted])
+            bar = int(scores[-1]) if len(scores) == k else -LARGEST
+            more_ids, more_scores = segment.reaching(query, bar, own)
+            ids, scores = np.append(ids, more_ids), np.append(scores, more_scores)
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
         found["query_id"] += [row["vec_id"]] * len(ids)
@@ -127,15 +148,15 @@ def search_shard(queries: pa.Table, shard: pa.Table, k: int, exclude_own: bool)
 def quantized(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and ``terms``, a map from each dimension to ``floor(scale * x)``.
 
-    Left out are rows without an id, vectors that are null or have a null or non-finite component,
-    and vectors so large that their score with themselves would not fit a long. Rows that share an
-    id count as one, with the least of their vectors.
+    Left out are rows without an id, and vectors that are null or have a null or non-finite
+    component. Rows that share an id count as one, with the least of their vectors.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squares = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    entries = F.transform(scaled, lambda x, dimension: F.struct(dimension, F.floor(x)))
-    usable = one_per_id(embeddings).where(is_finite() & (squares < SCORE_LIMIT))
-    return usable.select("vec_id", F.map_from_entries(entries).alias("terms"))
+
+    def entry(x: Column, dimension: Column) -> Column:
+        return F.struct(dimension, F.floor(x.cast("double") * scale))
+
+    terms = F.map_from_entries(F.transform("embedding", entry)).alias("terms")
+    return one_per_id(embeddings).where(is_finite()).select("vec_id", terms)
 
 
 def _in_tiles(vectors: DataFrame, block: Column, shard: Column) -> DataFrame:
@@ -164,8 +185,9 @@ def top_k_search(
 
     Ties go to the smaller id. Every row is a candidate, even at a score of zero or less, but with
     ``exclude_own`` not the row with the query's id. A missing term or null weight counts as zero,
-    and rows with a null id or map take no part. Other columns are ignored, and an empty side gives
-    no rows.
+    and rows with a null id or map take no part. A repeated row of the corpus takes a place each
+    time. Weights may be of any size, but a score that does not fit a long raises an error. Other
+    columns are ignored, and an empty side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")

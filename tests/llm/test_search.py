@@ -3,8 +3,10 @@ import random
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from quayside.llm import queries, search, sql
 from tests.llm.support import cluttered, embeddings
@@ -74,7 +76,7 @@ def test_shards_and_blocks_merge_to_the_same_lists(spark):
 
 
 def test_odd_vectors(spark):
-    unusable = [None, [1.0, None], [np.nan, 1.0], [-np.inf, 1.0], [1e300, 1.0]]
+    unusable = [None, [1.0, None], [np.nan, 1.0], [-np.inf, 1.0]]
     rows = [
         *enumerate(unusable, 10),
         (0, [1.0, -0.001]),
@@ -92,6 +94,36 @@ def test_odd_vectors(spark):
     assert_same_rows(found, [(0, rank, *hit) for rank, hit in enumerate(scores, 1)])
 
 
+def test_large_vectors_take_part_unless_a_score_overflows(spark):
+    def best(*vectors):
+        corpus = search.quantized(embeddings(spark, enumerate(vectors)))
+        found = search.top_k_search(corpus.where("vec_id = 0"), corpus, 2)
+        return [row[2:] for row in sorted(found.collect())]
+
+    assert best([1.0, 0.0], [1e7, 0.0], [1.0, 1e300], [-1e13]) == [(1, 655_360_000_000), (2, 2**16)]
+    assert best([2.0**40] * 2, [2.0**40, -(2.0**40)], [1.0]) == [(2, 2**56), (1, 0)]
+    for vectors in ([[1e9], [1e9]], [[1 / 256], [-1e300]]):
+        with pytest.raises(PythonException, match="row 1 does not fit a long"):
+            best(*vectors)
+
+
+def test_wide_vectors_and_a_repeated_row(spark):
+    weights = np.random.default_rng(0).integers(-99, 99, (40, 3_000)).tolist()
+    vectors = {vec_id: dict(enumerate(row)) for vec_id, row in enumerate(weights)}
+    first, second = (hit[2:] for hit in brute_force({0: vectors[0]}, vectors, 2))
+    rows = [*vectors.items(), (first[0], vectors[first[0]])]
+    corpus = spark.createDataFrame(rows, "vec_id long, terms map<long,long>")
+    found = search.top_k_search(corpus.where("vec_id = 0"), corpus, 3)
+    assert_same_rows(found, [(0, 1, *first), (0, 2, *first), (0, 3, *second)])
+
+
+def test_the_query_equals_brute_force(spark, data_dir):
+    rows = queries.read_embeddings(spark, data_dir).collect()
+    vectors = {r.vec_id: dict(enumerate(int(256 * x // 1) for x in r.embedding)) for r in rows}
+    asked = {vec_id: vector for vec_id, vector in vectors.items() if vec_id % 50 == 0}
+    assert_same_rows(queries.top_inner_products(spark, data_dir), brute_force(asked, vectors, 5))
+
+
 def test_no_rows(spark):
     none, one = (search.quantized(embeddings(spark, rows)) for rows in ([], [(0, [1.0])]))
     for asked, corpus in ((none, one), (one, none), (one, one)):
