@@ -18,8 +18,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.columns import let, text_of
+from quayside.llm.columns import constant_array, let, text_of
 from quayside.llm.tables import bounded_sample
+from quayside.storage import checkpointed
 
 
 class Rule(NamedTuple):
@@ -55,6 +56,29 @@ STATES = len(ALPHABET) + 1
 # identifiers of another language than the samples' from looking random.
 CLASS_SHARE = 0.4
 
+# Words that programmers build names from, whatever language the text around them is in.
+CODE_WORDS = """
+    abstract add api app arg array async auth base batch block buffer build by byte cache call check
+    child class client code column config context copy count create ctx data date db default delete
+    dict dir error event exception export factory field file filter find first flag for format frame
+    from function get global group handler has hash header html http id impl index init input int is
+    item job json key label length level lib line link list load local lock log main manager map max
+    message method min model module name new next node num object of offset on open option output
+    page param parse path pool prefix proxy query queue range read remove request result row run
+    schema service set size sql src start state str stream string sync system table task test text
+    thread time tmp to type update url user util value vector version view weight window with write
+    xml zone
+""".split()
+
+# How many samples of each form are made without the corpus.
+STOCK_SAMPLES = 5_000
+
+# A name of several word-like parts. Hardly any random string has this form.
+COMPOUND_NAME = (
+    rf"(?<!{CHARACTER})[A-Za-z][a-z]{{2,}}+"
+    rf"(?:(?:[A-Z]{{1,4}}|\d?[_/-]|\d[A-Z])[a-z]{{2,}}+){{1,12}}(?!{CHARACTER})"
+)
+
 
 class MarkovModel(NamedTuple):
     """For each step ``previous * STATES + next``, the log of its odds of being in a secret."""
@@ -100,56 +124,76 @@ def _log_probabilities(counts: Counter) -> list[float]:
 def train(samples: DataFrame) -> MarkovModel:
     """Fit both chains to rows of ``token`` and ``is_secret``.
 
-    Rows with a null, and characters outside the alphabet, are passed over. Without samples the
-    chains are alike, and the model reports nothing.
+    Rows with a null, and characters outside the alphabet, are passed over. Each class needs a
+    sample, or the model could tell nothing.
     """
     steps = samples.select("is_secret", F.explode(_steps(F.col("token"))).alias("step")).dropna()
     counted = steps.where(F.col("step") % STATES > 0).groupBy("is_secret", "step").count()
     counts = {True: Counter(), False: Counter()}
     for is_secret, step, count in counted.collect():
         counts[is_secret][step] = count
+    if not all(counts.values()):
+        raise ValueError("The samples must hold both secrets and ordinary identifiers.")
     pairs = zip(_log_probabilities(counts[True]), _log_probabilities(counts[False]))
     return MarkovModel(tuple(round(secret - ordinary, 4) for secret, ordinary in pairs))
 
 
-def labelled_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
-    """Samples for :func:`train`, for a corpus that has no hand-labelled ones.
-
-    They come from at most ``max_documents`` documents. Neighbouring words are joined as programmers
-    join them, which gives ordinary identifiers in the languages of the corpus. Hashes of the same
-    words, in the usual encodings of keys, give the random strings.
-    """
-    sample = bounded_sample(docs.select("doc_id", "text"), "doc_id", max_documents)
-    phrases = F.regexp_extract_all("text", F.lit(r"(?<!\S)[a-z]+ [a-z]+ [a-z]+(?![^\s.,])"), 0)
-    phrase, digest = F.col("phrase"), F.sha2("phrase", 256)
+def _names(phrase: Column) -> Column:
+    """Three words, joined in the ways in which programmers join them."""
     number = F.crc32(phrase.cast("binary"))
-    base64 = F.substring(F.base64(F.unhex(digest)), 1, 24)
-    alphanumeric = F.translate(base64, "+/", "")
-
-    ordinary = [
+    first, second, third = (F.split_part(phrase, F.lit(" "), F.lit(n)) for n in (1, 2, 3))
+    abbreviation = F.upper(F.left(second, F.lit(3)))
+    middle = F.when(number % 4 == 0, (number % 65).cast("string")).otherwise(abbreviation)
+    return F.array(
         F.translate(phrase, " ", ""),
         F.translate(phrase, " ", "_"),
         F.translate(F.initcap(phrase), " ", ""),
+        F.concat(first, middle, F.initcap(third), F.initcap(second)),
         F.translate(F.upper(phrase), " ", "_"),
         F.concat_ws("-", F.translate(phrase, " ", "-"), number % 2100, number % 13),
         F.concat_ws("/", F.translate(phrase, " ", "/"), number),
         F.repeat(F.lit(ALPHABET).substr((number % len(ALPHABET) + 1).cast("int"), F.lit(1)), 6),
-    ]
-    random = [
+    )
+
+
+def _keys(seed: Column) -> Column:
+    """A hash of ``seed`` in the usual encodings of keys."""
+    digest = F.sha2(seed.cast("string"), 256)
+    base64 = F.substring(F.base64(F.unhex(digest)), 1, 24)
+    alphanumeric = F.translate(base64, "+/", "")
+    return F.array(
         F.substring(digest, 1, 24),
         base64,
         F.translate(base64, "+/", "-_"),
         F.upper(alphanumeric),
         F.lower(alphanumeric),
-    ]
-    labelled = [
-        F.struct(token.alias("token"), F.lit(is_secret).alias("is_secret"))
-        for is_secret, tokens in ((False, ordinary), (True, random))
-        for token in tokens
-    ]
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    found = sample.repartition(cores).select(F.explode(phrases).alias("phrase"))
-    return found.select(F.inline(F.array(*labelled)))
+    )
+
+
+def labelled_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
+    """Samples for :func:`train`, for a corpus that has no hand-labelled ones.
+
+    The random strings are hashes of counters. The ordinary identifiers are joined from
+    ``CODE_WORDS``, so both classes are there for a corpus in any script, or an empty one. At most
+    ``max_documents`` documents add the compound names that they use, and names joined from their
+    neighbouring words, which teach the languages of the corpus.
+    """
+    spark = docs.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    counters = spark.range(STOCK_SAMPLES, numPartitions=cores)
+    sample = bounded_sample(docs.select("doc_id", "text"), "doc_id", max_documents)
+    sample = checkpointed(sample.repartition(cores))
+
+    def matches(pattern: str) -> DataFrame:
+        return sample.select(F.explode(F.regexp_extract_all("text", F.lit(pattern), 0)))
+
+    places = (F.pmod(F.hash("id", F.lit(n)), len(CODE_WORDS)) for n in range(3))
+    words = (constant_array(CODE_WORDS, "string")[place] for place in places)
+    phrases = counters.select(F.concat_ws(" ", *words).alias("phrase"))
+    phrases = phrases.union(matches(r"(?<!\S)[a-z]+ [a-z]+ [a-z]+(?![^\s.,])"))
+    ordinary = phrases.select(F.explode(_names(F.col("phrase")))).union(matches(COMPOUND_NAME))
+    random = counters.select(F.explode(_keys(F.col("id"))), F.lit(True))
+    return random.union(ordinary.select("*", F.lit(False))).toDF("token", "is_secret")
 
 
 def _running_sums(values: Column) -> Column:

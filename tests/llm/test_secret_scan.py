@@ -1,10 +1,14 @@
 """Every key, password and token in this module is made up for the test."""
 
+import math
 import random
 import re
 import string
 from hashlib import sha256
+from itertools import pairwise
+from pathlib import Path
 
+import pyspark
 import pytest
 
 from quayside.llm import queries, secret_scan
@@ -84,8 +88,50 @@ def test_the_labels_decide_what_looks_random(spark, scan):
     taught = secret_scan.train(spark.createDataFrame(rows, SAMPLES))
     alternating, paired = scan(["ab" * 40, "aabb" * 20], taught)
     assert alternating == [("hex", 0, 80), ("random", 0, 80)] and paired == [("hex", 0, 80)]
-    untaught = secret_scan.train(secret_scan.labelled_samples(documents(spark, [])))
-    assert scan(["q8Zr4Lm0Xv7Tb2Ns9KdW"], untaught) == [[]] and scan([]) == []
+    assert scan([]) == []
+    with pytest.raises(ValueError, match="both secrets and ordinary"):
+        secret_scan.train(spark.createDataFrame(rows[1:], SAMPLES))
+
+
+@pytest.mark.parametrize(
+    "around", ["Ключ доступа {} никому не давать.", "密钥是{}，请勿外传。", 'client.setHeader("{}");']
+)
+def test_keys_are_found_in_a_corpus_without_latin_prose(spark, scan, around):
+    chance, alphabet = random.Random(2), string.ascii_letters + string.digits
+    texts = [around.format("".join(chance.choices(alphabet, k=40))) for _ in range(200)]
+    own = secret_scan.train(secret_scan.labelled_samples(documents(spark, enumerate(texts))))
+    span = ("random", around.index("{"), around.index("{") + 40)
+    assert sum(spans == [span] for spans in scan(texts, own)) >= 198
+
+
+def test_few_of_the_identifiers_in_real_code_look_random(scan):
+    sources = (path.read_text() for path in Path(pyspark.__file__).parent.glob("ml/*.py"))
+    names = sorted({name for text in sources for name in re.findall("[A-Za-z0-9+/_-]{16,}", text)})
+    flagged = [name for name, spans in zip(names, scan(names)) if spans]
+    assert len(names) > 500 and len(flagged) <= 0.005 * len(names), flagged
+
+
+def test_scores_equal_those_of_two_plain_chains(spark):
+    def kind(character):
+        return next((members for members in secret_scan.CLASSES if character in members), "^")
+
+    def likelihood(token, samples):
+        steps = [step for sample in samples for step in pairwise(f"^{sample}")]
+        total, size = 0, len(secret_scan.ALPHABET)
+        for before, after in pairwise(f"^{token}"):
+            alike = [kind(b) for a, b in steps if kind(a) == kind(before)]
+            same = [b for a, b in steps if a == before]
+            coarse = (alike.count(kind(after)) / len(kind(after)) + 1) / (len(alike) + size)
+            fine = (same.count(after) + coarse * (size + 1)) / (len(same) + size + 1)
+            total += math.log(0.4 * coarse + 0.6 * fine)
+        return total
+
+    keys, names = ["q8Zr4Lm0Xv7Tb2", "Ns9KdW+x/3"], ["read_table", "getTableName", "src/main-2"]
+    rows = [(token, token in keys) for token in keys + names]
+    model = secret_scan.train(spark.createDataFrame(rows, SAMPLES))
+    tokens = spark.createDataFrame([("Z9",), ("readName_2",), ("x7Tb2Ns+",)], ["token"])
+    for token, score in tokens.select("token", model.score(tokens.token)).collect():
+        assert score == pytest.approx(likelihood(token, keys) - likelihood(token, names), abs=1e-3)
 
 
 def test_odd_rows(spark):
