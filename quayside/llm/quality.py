@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.chunks import WHOLE_BYTES, word_chunks
 from quayside.llm.columns import bytes_of, unused_name
 from quayside.llm.tables import bounded_sample, use_small_batches
 from quayside.operators.joins import measured
@@ -47,14 +48,8 @@ class Features(NamedTuple):
         """The number of weights: one per bucket, and the intercept."""
         return 2**self.bits + 1
 
-    def of(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The text as a sparse vector: indices, and the roots of their relative frequencies.
-
-        N-grams are formed of the words and of their shapes, so that what is learned about junk
-        carries over to unseen words. A shape is the kind of the first and last character, and
-        whether the word repeats the one before it.
-        """
-        found = WORDS.findall(text)
+    def _buckets(self, found: list[bytes], counted: int = 0) -> np.ndarray:
+        """The bucket of each n-gram that ends after the first ``counted`` words."""
         words = np.fromiter(map(crc32, found), np.uint64, len(found))
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         kinds, ends = np.frombuffer(b"".join(found).translate(SHAPES), np.uint8), lengths.cumsum()
@@ -64,13 +59,27 @@ class Features(NamedTuple):
         hashes = []
         for units in (words, shapes):
             grams = units * MULTIPLIER
-            hashes.append(grams)
+            hashes.append(grams[counted:])
             for skipped in range(1, self.order):
                 grams = ((grams ^ grams >> 29)[:-1] + units[skipped:]) * MULTIPLIER
-                hashes.append(grams)
-        buckets = (np.concatenate(hashes) >> 64 - self.bits).astype(np.int32)
-        indices, counts = np.unique(buckets, return_counts=True)
-        return np.append(indices, self.size - 1), np.append(np.sqrt(counts / len(buckets)), 1.0)
+                hashes.append(grams[max(counted - skipped, 0) :])
+        return (np.concatenate(hashes) >> 64 - self.bits).astype(np.int32)
+
+    def of(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The text as a sparse vector: indices, and the roots of their relative frequencies.
+
+        N-grams are formed of the words and of their shapes, so that what is learned about junk
+        carries over to unseen words. A shape is the kind of the first and last character, and
+        whether the word repeats the one before it.
+        """
+        if len(text) <= WHOLE_BYTES:
+            indices, counts = np.unique(self._buckets(WORDS.findall(text)), return_counts=True)
+        else:
+            totals = np.zeros(self.size, np.int64)
+            for chunk in word_chunks(WORDS, text, self.order):
+                np.add.at(totals, self._buckets(*chunk), 1)
+            indices, counts = np.flatnonzero(totals), totals[totals > 0]
+        return np.append(indices, self.size - 1), np.append(np.sqrt(counts / counts.sum()), 1.0)
 
 
 class Ftrl(NamedTuple):

@@ -11,6 +11,7 @@ The task that receives a bucket unfolds them and finds the equal ones.
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
@@ -23,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from quayside.llm.columns import bytes_of, document_key, unused_name
+from quayside.llm.chunks import WHOLE_BYTES, word_chunks
+from quayside.llm.columns import WORD, bytes_of, document_key, unused_name
 from quayside.llm.graph import LINKS, components, reduce_to_stars
 from quayside.llm.tables import use_small_batches
 from quayside.operators.joins import broadcast_if_small, join_back, measured
@@ -32,6 +34,7 @@ from quayside.storage import checkpointed
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
+WORDS = re.compile(WORD.encode())
 
 LEAST_WIDTH = 12
 
@@ -44,11 +47,14 @@ SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 def simhash(text: bytes, shingle_words: int) -> int:
     """The bits that are set in more than half of the shingles' hashes, as a signed long."""
-    words = text.lower().split()
-    shingles = zip(*(words[skipped:] for skipped in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return np.packbits(votes > len(hashes) // 2).view("<i8").item()
+    text, votes, count = text.lower(), np.zeros(64, np.uint32), 0
+    is_long = len(text) > WHOLE_BYTES
+    for words, _ in word_chunks(WORDS, text, shingle_words - 1) if is_long else [(text.split(), 0)]:
+        shingles = zip(*(words[skipped:] for skipped in range(min(shingle_words, len(words)))))
+        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        count += len(hashes)
+    return np.packbits(votes > count // 2).view("<i8").item()
 
 
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:

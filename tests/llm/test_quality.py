@@ -1,10 +1,15 @@
+import math
+import re
+import tracemalloc
+from collections import Counter
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.llm import quality, queries
+from quayside.llm import chunks, quality, queries
 from tests.llm.support import ODD_ROWS, assert_clutter_intact, cluttered, documents, prose
 
 LABELS = "doc_id long, quality int"
@@ -22,6 +27,59 @@ def test_one_update_worked_by_hand():
     assert weights.tolist() == pytest.approx([(0.5 - 0.1) / (1.5 + 0.5), 0, 0])
 
 
+def plain_features(text: str) -> dict:
+    """Words, shapes and their pairs as keys of their own, where the library hashes them."""
+
+    def kind(character: str) -> str:
+        return re.sub("[0-9]", "0", re.sub("[A-Z]", "A", re.sub("[a-zé]", "a", character)))
+
+    words = re.findall(r"\w+|[^\w\s]+", text)
+    shapes = [(kind(now[0]), kind(now[-1]), now == last) for last, now in pairwise(["", *words])]
+    counts = Counter([*words, *pairwise(words), *shapes, *pairwise(shapes)])
+    return {gram: math.sqrt(n / counts.total()) for gram, n in counts.items()} | {None: 1.0}
+
+
+def test_training_and_scores_equal_a_plain_learner(spark):
+    # The shouting is made-up junk.
+    texts = [prose(n, 9) + "." if n % 2 else f"BUY {n} now now!!! {prose(n, 2)}" for n in range(16)]
+    alpha, beta, l1, l2, epochs = quality.Ftrl()
+    linear, squares = Counter(), Counter()
+
+    def weight(gram) -> float:
+        excess = math.copysign(max(abs(linear[gram]) - l1, 0), linear[gram])
+        return -excess / ((beta + math.sqrt(squares[gram])) / alpha + l2)
+
+    def score(text: str) -> float:
+        return 1 / (1 + math.exp(-sum(weight(g) * x for g, x in plain_features(text).items())))
+
+    for epoch in range(epochs):
+        for n in np.random.default_rng(epoch).permutation(12):
+            error = score(texts[n]) - n % 2
+            for gram, x in plain_features(texts[n]).items():
+                grown = squares[gram] + (error * x) ** 2
+                pull = (math.sqrt(grown) - math.sqrt(squares[gram])) / alpha
+                linear[gram] += error * x - pull * weight(gram)
+                squares[gram] = grown
+
+    docs = documents(spark, enumerate(texts))
+    learned = quality.train(docs, spark.createDataFrame([(n, n % 2) for n in range(12)], LABELS))
+    found = [row.score for row in sorted(quality.with_scores(docs, learned).collect())]
+    assert found == pytest.approx(list(map(score, texts)), abs=1e-5)
+
+
+def test_a_long_text_gives_the_same_features_in_little_memory(monkeypatch):
+    features, text = quality.Features(order=3, bits=12), f"{prose(0, 20_000)} x x, x".encode() * 3
+    whole = features.of(text)
+    monkeypatch.setattr(quality, "WHOLE_BYTES", 0)
+    monkeypatch.setattr(chunks, "CHUNK_WORDS", 100)
+    tracemalloc.start()
+    chunked = features.of(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert all(map(np.array_equal, whole, chunked)) and peak < len(text)
+    assert features.of(b" ")[1].tolist() == [1.0]
+
+
 def test_features_tell_word_order_apart_only_with_pairs():
     def same(features):
         return np.array_equal(features.of(b"red green blue")[0], features.of(b"blue green red")[0])

@@ -1,12 +1,13 @@
 import random
 import string
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
-from quayside.llm import queries, simhash
+from quayside.llm import chunks, queries, simhash
 from quayside.llm.graph import components
 from tests.llm.support import (
     ODD_ROWS,
@@ -95,3 +96,15 @@ def test_the_query_equals_brute_force(spark, data_dir, corpus):
         for doc, value, least in zip(corpus, prints, plain_components(prints, 4))
     ]
     assert sorted(queries.simhash_near_duplicates(spark, data_dir).collect()) == expected
+
+
+@pytest.mark.parametrize("words", [0, 2, 13, 14, 27, 30_000])
+def test_a_long_text_gives_the_same_fingerprint_in_little_memory(monkeypatch, words):
+    monkeypatch.setattr(simhash, "WHOLE_BYTES", 0)
+    monkeypatch.setattr(chunks, "CHUNK_WORDS", 10)
+    text = f" {prose(1, words).title()}".encode()
+    tracemalloc.start()
+    found = simhash.simhash(text, 4)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found % 2**64 == plain_fingerprint(text.decode()) and peak < 2 * len(text) + 2**17
