@@ -7,14 +7,14 @@ the one whose needs have the largest dot product with the room that is left.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from itertools import accumulate, batched, repeat
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, batched, islice, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,6 +27,7 @@ SEQUENCES = pa.schema(
     {
         "sequence_id": pa.int64(),
         "tokens": pa.binary(),
+        "loss_mask": pa.binary(),
         "pieces": pa.list_(pa.struct(dict.fromkeys(PIECE_FIELDS, pa.int64()))),
     }
 )
@@ -46,17 +47,17 @@ class Limits(NamedTuple):
 
 
 class Piece(NamedTuple):
-    """A stretch of an example's ids, of which the first ``masked`` bear no loss."""
+    """A stretch of an example's ids, and for each of them whether it ``bears_loss``."""
 
     doc_id: int | None
     doc_tokens: int
     start: int
     ids: np.ndarray
-    masked: int
+    bears_loss: np.ndarray
 
     @property
     def loss_tokens(self) -> int:
-        return len(self.ids) - self.masked
+        return int(np.count_nonzero(self.bears_loss))
 
     @property
     def needs(self) -> Limits:
@@ -64,12 +65,23 @@ class Piece(NamedTuple):
 
     def fitting(self, room: Limits) -> int:
         """How many of its first ids fit into ``room``."""
-        return min(len(self.ids), room.tokens, self.masked + room.loss_tokens)
+        head = self.bears_loss[: room.tokens]
+        if np.count_nonzero(head) <= room.loss_tokens:
+            return len(head)
+        return int(np.flatnonzero(head)[room.loss_tokens])
 
     def cut(self, at: int) -> tuple["Piece", "Piece"]:
-        head = self._replace(ids=self.ids[:at], masked=min(self.masked, at))
-        rest = self.masked - head.masked
-        return head, self._replace(start=self.start + at, ids=self.ids[at:], masked=rest)
+        """The head is a copy, or it would keep all ids of a long example alive while it waits."""
+        head = self._replace(ids=self.ids[:at].copy(), bears_loss=self.bears_loss[:at].copy())
+        tail = self._replace(ids=self.ids[at:], bears_loss=self.bears_loss[at:])
+        return head, tail._replace(start=self.start + at)
+
+
+def _example(doc_id: int | None, *stretches: tuple[bytes, bool]) -> Piece:
+    """A whole example from stretches of ids, each with whether it bears loss."""
+    ids = np.frombuffer(b"".join(tokens for tokens, _ in stretches), TOKEN)
+    flags = b"".join(bytes([flag]) * (len(tokens) // TOKEN.itemsize) for tokens, flag in stretches)
+    return Piece(doc_id, len(ids), 0, ids, np.frombuffer(flags, bool))
 
 
 class Pool:
@@ -123,8 +135,7 @@ def pack_pieces(
     for rest in examples:
         while len(rest.ids):
             piece, rest = rest.cut(rest.fitting(limits))
-            # A view would keep all ids of a long example alive while its last piece waits.
-            pool.add(piece._replace(ids=piece.ids.copy()))
+            pool.add(piece)
             if not pool.free:
                 while len(pool.pieces) > pool_size // 8:
                     yield pool.fill_sequence()
@@ -135,9 +146,11 @@ def pack_pieces(
 def _sequence(sequence_id: int, pieces: list[Piece], length: int, pad_id: int) -> dict:
     offsets = list(accumulate((len(piece.ids) for piece in pieces), initial=0))
     padding = np.full(length - offsets[-1], pad_id, TOKEN)
+    bears_loss = np.concatenate([*(p.bears_loss for p in pieces), np.zeros(len(padding), bool)])
     return {
         "sequence_id": sequence_id,
         "tokens": b"".join([*(piece.ids for piece in pieces), padding]),
+        "loss_mask": np.packbits(bears_loss, bitorder="little").tobytes(),
         "pieces": [
             (piece.doc_id, piece.start, len(piece.ids), piece.loss_tokens, piece.doc_tokens, offset)
             for piece, offset in zip(pieces, offsets)
@@ -145,6 +158,38 @@ def _sequence(sequence_id: int, pieces: list[Piece], length: int, pad_id: int) -
     }
 
 
+def _packed(
+    examples: DataFrame,
+    size: Column,
+    tokenized: Callable[[pa.RecordBatch], Iterable[Piece]],
+    limits: Limits,
+    max_gap: int | None,
+    pad_id: int,
+    pool_size: int,
+) -> DataFrame:
+    """Deal ``examples`` out by their ``size`` in bytes, and let each task fill its sequences."""
+    if min(limits) < 1:
+        raise ValueError("Every limit must be at least 1.")
+    use_small_batches(examples)
+
+    def pack_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for batch in batches for piece in tokenized(batch))
+        packed = pack_pieces(pieces, limits, max_gap, pool_size)
+        numbered = enumerate(packed, TaskContext.get().partitionId() << 32)
+        for some in batched(numbered, SEQUENCES_PER_BATCH):
+            rows = [_sequence(number, pieces, limits.tokens, pad_id) for number, pieces in some]
+            yield pa.RecordBatch.from_pylist(rows, SEQUENCES)
+        # The worker lives on, and would keep all that tokenizing took at its peak.
+        pa.default_memory_pool().release_unused()
+
+    total = examples.agg(F.sum(size + 1)).first()[0] or 1
+    busy = min(total / LEAST_TASK_BYTES, shuffle_partitions(examples))
+    dealt = examples.repartition(math.ceil(max(busy, total / MOST_TASK_BYTES)))
+    # The sort mixes the sources, and makes a task that runs again build the same sequences.
+    mixed = dealt.sortWithinPartitions(F.xxhash64(*examples.columns))
+    return mixed.mapInArrow(pack_task, from_arrow_schema(SEQUENCES))
+
+
 def pack(
     docs: DataFrame,
     limits: Limits = Limits(),
@@ -164,46 +209,69 @@ def pack(
     else fits; ``None`` keeps examples whole, as instruction data needs.
 
     Returns ``sequence_id`` (unique, with gaps), ``tokens`` (little-endian unsigned 32-bit ids,
-    padded with ``pad_id``) and ``pieces``. A piece names its ``doc_id``, its ``start`` among that
-    example's ``doc_tokens`` ids, its ``length``, its ``offset`` in the sequence, and how many
-    ``loss_tokens`` it ends with.
+    padded with ``pad_id``), ``loss_mask`` (a bit per id, the lowest first) and ``pieces``. A piece
+    names its ``doc_id``, its ``start`` among that example's ``doc_tokens`` ids, its ``length``, its
+    ``offset`` in the sequence, and how many ``loss_tokens`` it has.
 
     A null text or prompt is empty, so the example may be the end id alone. Null ids are passed on.
-    Each repeated row is an example of its own, and copies are dealt to different tasks. Other
-    columns are ignored, and no rows give no sequences.
+    Each repeated row is an example of its own, and copies are dealt to different tasks. Of examples
+    with equal dot products, that in the lowest place of the pool goes first, the same on every run.
+    Other columns are ignored, and no rows give no sequences.
     """
-    if min(limits) < 1:
-        raise ValueError("Every limit must be at least 1.")
-    use_small_batches(docs)
     encode, end = Encoder(docs.sparkSession, tokenizer), as_bytes([end_id])
 
-    def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
-        for batch in batches:
-            prompts = encode(batch["prompt"]) if prompt else repeat(b"")
-            for doc_id, masked, text in zip(batch["doc_id"], prompts, encode(batch["text"])):
-                ids = np.frombuffer(masked + text + end, TOKEN)
-                yield Piece(doc_id.as_py(), len(ids), 0, ids, len(masked) // TOKEN.itemsize)
-
-    def pack_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = pack_pieces(tokenized(batches), limits, max_gap, pool_size)
-        numbered = enumerate(packed, TaskContext.get().partitionId() << 32)
-        for some in batched(numbered, SEQUENCES_PER_BATCH):
-            rows = [_sequence(number, pieces, limits.tokens, pad_id) for number, pieces in some]
-            yield pa.RecordBatch.from_pylist(rows, SEQUENCES)
-        # The worker lives on, and would keep all that tokenizing took at its peak.
-        pa.default_memory_pool().release_unused()
+    def tokenized(batch: pa.RecordBatch) -> Iterator[Piece]:
+        prompts = encode(batch["prompt"]) if prompt else repeat(b"")
+        for doc_id, asked, text in zip(batch["doc_id"], prompts, encode(batch["text"])):
+            yield _example(doc_id.as_py(), (asked, False), (text + end, True))
 
     examples = docs.select(
         F.col("doc_id").cast("long"),
         (bytes_of(prompt) if prompt else F.lit(b"")).alias("prompt"),
         bytes_of().alias("text"),
     )
-    size = examples.agg(F.sum(F.length("prompt") + F.length("text") + 1)).first()[0] or 1
-    tasks = max(min(size / LEAST_TASK_BYTES, shuffle_partitions(docs)), size / MOST_TASK_BYTES)
-    # The sort mixes the sources, and makes a task that runs again build the same sequences.
-    order = F.xxhash64(*examples.columns)
-    dealt = examples.repartition(math.ceil(tasks)).sortWithinPartitions(order)
-    return dealt.mapInArrow(pack_task, from_arrow_schema(SEQUENCES))
+    size = F.length("prompt") + F.length("text")
+    return _packed(examples, size, tokenized, limits, max_gap, pad_id, pool_size)
+
+
+def pack_conversations(
+    conversations: DataFrame,
+    limits: Limits = Limits(),
+    *,
+    trained_role: str = "assistant",
+    tokenizer: str | None = None,
+    end_id: int = END_ID,
+    pad_id: int = 0,
+    pool_size: int = 2048,
+) -> DataFrame:
+    """Pack rows of ``conv_id`` and ``turns`` (``role, text``), cutting only what exceeds a limit.
+
+    A turn is the ids of its role and a line feed, those of its text, and ``end_id``. Loss is borne
+    by text and end of the turns of ``trained_role`` alone. The result is that of :func:`pack`, with
+    the conversation as ``doc_id``. A null role or text is empty, and a row without turns is left
+    out; all else is as there.
+    """
+    encode, end = Encoder(conversations.sparkSession, tokenizer), as_bytes([end_id])
+
+    def tokenized(batch: pa.RecordBatch) -> Iterator[Piece]:
+        heads, texts, trained = batch["turns"].flatten().flatten()
+        turns = zip(list(encode(heads)), encode(texts), trained.to_pylist())
+        for conv_id, count in zip(batch["conv_id"], batch["turns"].value_lengths()):
+            stretches = []
+            for head, text, is_trained in islice(turns, count.as_py()):
+                stretches += [(head, False), (text + end, is_trained)]
+            yield _example(conv_id.as_py(), *stretches)
+
+    def spelled(turn: Column) -> Column:
+        head = F.concat_ws("", turn["role"], F.lit("\n")).cast("binary").alias("head")
+        text = F.concat_ws("", turn["text"]).cast("binary").alias("text")
+        return F.struct(head, text, turn["role"].eqNullSafe(trained_role).alias("is_trained"))
+
+    examples = conversations.where(F.size("turns") > 0).select(
+        F.col("conv_id").cast("long"), F.transform("turns", spelled).alias("turns")
+    )
+    size = F.aggregate("turns.text", F.lit(0), lambda total, text: total + F.length(text))
+    return _packed(examples, size, tokenized, limits, None, pad_id, pool_size)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

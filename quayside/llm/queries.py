@@ -1,7 +1,8 @@
 """The operators with their usual parameters, as functions of ``(spark, data_dir)``.
 
-``data_dir`` holds the Parquet tables ``documents``, ``labels``, ``embeddings`` and ``pages``. Where
-an operator makes tokens or spans, the query reports checksums by which runs can be compared.
+``data_dir`` holds the Parquet tables ``documents``, ``labels``, ``embeddings``, ``pages`` and
+``conversations``. Where an operator makes tokens or spans, the query reports checksums by which
+runs can be compared.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside import storage
 from quayside.llm import (
+    conversation_repair,
     embedding_dedup,
     line_dedup,
     mixing,
@@ -33,6 +35,10 @@ FOLDS, HELD_OUT_FOLD = 4, 2
 BLOCKED_URLS = ("net/", "example.com/de/")
 ALLOWED_URLS = ("example.net/en/", "org/fr/")
 
+# Documents may be very short, and a tight limit on segments would leave their sequences half empty.
+DOCUMENT_LIMITS = packing.Limits(segments=1024)
+CONVERSATION_LIMITS = packing.Limits(segments=16, loss_tokens=1792)
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
@@ -107,7 +113,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents, packed into sequences of 2,048 tokens."""
-    return piece_report(packing.pack(read_documents(spark, data_dir)))
+    return piece_report(packing.pack(read_documents(spark, data_dir), DOCUMENT_LIMITS))
+
+
+def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all conversations, repaired and packed with loss on the assistant's turns."""
+    repaired = conversation_repair.repair(spark.read.parquet(table_path(data_dir, "conversations")))
+    return piece_report(packing.pack_conversations(repaired, CONVERSATION_LIMITS))
 
 
 def _listed(spans: Column) -> Column:

@@ -2,12 +2,14 @@ from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quayside.llm import queries
-from quayside.llm.packing import Limits, Piece, pack, pack_pieces, pieces_of
+from quayside.llm.conversation_repair import repair, repaired_turns
+from quayside.llm.packing import Limits, Piece, pack, pack_conversations, pack_pieces, pieces_of
 from quayside.llm.tokens import as_bytes
 from tests.llm.support import ODD_ROWS, cluttered, documents, ids_of, prose
 
@@ -15,7 +17,7 @@ from tests.llm.support import ODD_ROWS, cluttered, documents, ids_of, prose
 def examples(shapes):
     """An example for each pair of masked and loss-bearing tokens."""
     return [
-        Piece(number, masked + loss, 0, np.arange(masked + loss), masked)
+        Piece(number, masked + loss, 0, ids := np.arange(masked + loss), ids >= masked)
         for number, (masked, loss) in enumerate(shapes)
     ]
 
@@ -46,6 +48,56 @@ def test_every_limit_holds_and_every_id_lies_in_one_piece(shapes, limits, max_ga
         assert sorted(placed[number]) == list(range(sum(shape))) and loss[number] == shape[1]
 
 
+@given(st.lists(st.tuples(st.integers(0, 16), st.integers(1, 16)), unique=True, max_size=30))
+def test_each_choice_has_the_largest_dot_product_and_ties_go_to_the_lowest_place(shapes):
+    limits, expected = np.array([64, 4, 32]), []
+    # The pool is filled from its highest place down.
+    waiting = {n: np.array([sum(shape), 1, shape[1]]) for n, shape in enumerate(shapes)}
+    while waiting:
+        room = limits
+        expected.append([])
+        while fitting := [n for n, needs in waiting.items() if (needs <= room).all()]:
+            best = max(fitting, key=lambda n: ((waiting[n] / limits) @ (room / limits), n))
+            room = room - waiting.pop(best)
+            expected[-1].append(best)
+    sequences = pack_pieces(examples(shapes), Limits(*limits.tolist()), None, 100)
+    assert [[piece.doc_id for piece in pieces] for pieces in sequences] == expected
+
+
+@pytest.mark.parametrize("binding", Limits._fields)
+def test_conversations_bear_loss_on_answers_and_any_limit_can_bind(spark, plain_ids, binding):
+    # A made-up conversation.
+    turns = [(None, "Hi."), ("assistant", "Hello there."), ("user", None), ("assistant", "Bye.")]
+    ids, losses = [], []
+    for role, text in turns:
+        head, body = plain_ids(f"{role or ''}\n")[:-1], plain_ids(text)
+        ids += head + body
+        losses += [0] * len(head) + [role == "assistant"] * len(body)
+    needs = Limits(len(ids), 1, sum(losses))
+    limits = Limits(*(n * (3 if kind == binding else 8) for kind, n in needs._asdict().items()))
+
+    rows = [(n, turns) for n in [None, 0, *range(10)]] + [(10, None), (11, [])]
+    schema = "conv_id long, turns array<struct<role string, text string>>"
+    chats = spark.createDataFrame(rows, schema)
+    sequences = pack_conversations(cluttered(chats), limits).collect()
+    padding = [0] * (limits.tokens - 3 * len(ids))
+    assert [ids_of(sequence.tokens) for sequence in sequences] == [ids * 3 + padding] * 4
+    mask = np.packbits(losses * 3 + padding, bitorder="little").tobytes()
+    assert {bytes(sequence.loss_mask) for sequence in sequences} == {mask}
+    assert pack_conversations(chats.limit(0)).isEmpty()
+
+
+def test_the_conversation_query_packs_every_repaired_turn(spark, data_dir, plain_ids):
+    turns = repaired_turns(repair(spark.read.parquet(f"{data_dir}/conversations.parquet")))
+    wanted, packed, per_sequence = Counter(), Counter(), Counter()
+    for turn in turns.where("role = 'assistant'").collect():
+        wanted[turn.conv_id] += len(plain_ids(turn.text))
+    for piece in queries.packed_conversations(spark, data_dir).collect():
+        packed[piece.doc_id] += piece.loss_tokens
+        per_sequence[piece.sequence_id] += piece.loss_tokens
+    assert packed == wanted and max(per_sequence.values()) <= queries.CONVERSATION_LIMITS[-1]
+
+
 def test_long_answers_are_paired_with_long_prompts():
     shapes = [(9, 1)] * 4 + [(1, 9)] * 4
     sequences = pack_pieces(examples(shapes), Limits(20, 8, 10), None, 100)
@@ -83,6 +135,7 @@ def test_very_short_documents_meet_the_limit_on_segments(spark):
     docs = spark.range(5_000).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"))
     assert pack(docs, Limits(segments=100)).count() == 50
     assert pack(docs, Limits(segments=512)).count() == 10
+    assert pack(docs, queries.DOCUMENT_LIMITS).count() == 10
 
 
 def test_no_rows(spark):
