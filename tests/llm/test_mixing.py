@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from quayside.llm import mixing, queries
 from tests.llm.support import ODD_ROWS, assert_clutter_intact, cluttered, documents, words_of
@@ -94,3 +95,34 @@ def test_odd_rows(spark):
 def test_no_rows(spark):
     docs = documents(spark, [])
     assert mixing.allocate(docs, mixing.cyclic_weights(docs, (1,))).isEmpty()
+
+
+def plain_sample(docs, rest):
+    """The ids that lead a source's Pareto order, under chances found by bisection."""
+    sizes, low, high = np.array([len(words_of(doc.text)) for doc in docs]), 0.0, 1.0
+    for _ in range(60):
+        chances = np.minimum((scale := (low + high) / 2) * np.sqrt(sizes), 1)
+        low, high = (scale, high) if chances @ sizes < rest else (low, scale)
+
+    def rank(at):
+        bits = 42
+        for part in (bytes(4), docs[at].doc_id.to_bytes(8, "little"), docs[at].text.encode()):
+            bits = xxh64_intdigest(part, bits)
+        return bits / (2**64 - bits) * (1 - chances[at]) / chances[at]
+
+    order = sorted(np.flatnonzero(sizes), key=rank)
+    count = np.abs(np.r_[0, sizes[order].cumsum()] - rest).argmin()
+    return {docs[at].doc_id for at in order[:count]}
+
+
+def test_the_query_takes_the_documents_of_a_plain_pareto_sample(spark, data_dir, corpus):
+    by_source, expected = defaultdict(list), {}
+    for doc in corpus:
+        by_source[doc.source].append(doc)
+    sizes = {key: sum(len(words_of(doc.text)) for doc in docs) for key, docs in by_source.items()}
+    for source, target in plain_targets(sizes).items():
+        whole, rest = divmod(target, sizes[source])
+        sampled = plain_sample(by_source[source], rest)
+        expected |= {doc.doc_id: whole + (doc.doc_id in sampled) for doc in by_source[source]}
+    found = queries.source_mix(spark, data_dir).select("doc_id", "copies")
+    assert dict(found.collect()) == expected

@@ -2,9 +2,11 @@ import re
 from collections import Counter
 from zlib import crc32
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from quayside.llm import queries
 from quayside.llm.sharding import assign_shards, write_shards
@@ -90,3 +92,20 @@ def test_the_query_exchanges_once_without_python(spark, data_dir, corpus):
     sizes = [sum(row.size for row in rows if row.shard == shard) for shard in range(16)]
     assert max(abs(one - sum(sizes) / 16) for one in sizes) <= max(map(size, corpus))
     assert_gapless(rows)
+
+
+def test_shards_and_slots_equal_those_of_a_plain_sort(spark, data_dir, corpus):
+    def position(doc):
+        return xxh64_intdigest(doc.text.encode(), 42) ^ 2**63, doc.doc_id
+
+    found = queries.balanced_shards(spark, data_dir).orderBy("shard", "slot").collect()
+    assert [row.doc_id for row in found] == [doc.doc_id for doc in sorted(corpus, key=position)]
+
+    # Without equal texts or any tolerance, each border is the one nearest to its ideal place.
+    docs = sorted({doc.text: doc for doc in corpus}.values(), key=position)
+    below = np.cumsum([0, *map(size, docs)])
+    borders = [np.abs(below - below[-1] * shard / 16).argmin() for shard in range(1, 16)]
+    shards = enumerate(np.split([doc.doc_id for doc in docs], borders))
+    expected = [(shard, *place) for shard, ids in shards for place in enumerate(ids)]
+    exact = assign_shards(documents(spark, [doc[:2] for doc in docs]), 16, tolerance=0)
+    assert sorted(exact.select("shard", "slot", "doc_id").collect()) == expected
