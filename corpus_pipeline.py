@@ -29,14 +29,17 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Cut out the lines that many sources share, and drop the documents that had no others.
 
     The first document with such a line keeps it, or an article that many sources carry would vanish
-    altogether. Null and empty texts stay as they are, and a null source is one site.
+    altogether. Null and empty texts stay as they are, and a null source is one site. A column
+    ``n_chars`` is kept up to date.
     """
     removed = unused_name(docs, "removed_lines")
     cleaned = line_dedup.remove_boilerplate(docs, keep_first=True, count_as=removed)
     untouched = F.col(removed) == 0
-    length = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
     kept = cleaned.where(untouched | F.col("text").rlike(WORD))
-    return kept.withColumn("n_chars", length).drop(removed)
+    if "n_chars" in docs.columns:
+        length = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
+        kept = kept.withColumn("n_chars", length)
+    return kept.drop(removed)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +64,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is the end id alone, a long one is cut, and every copy is packed.
     """
-    return packing.pieces_of(packing.pack(docs)).withColumn("ids_crc32", F.crc32("tokens"))
+    sequences = packing.pack(docs, queries.DOCUMENT_LIMITS)
+    return packing.pieces_of(sequences).withColumn("ids_crc32", F.crc32("tokens"))
 
 
 STAGES = [
