@@ -1,10 +1,10 @@
 """Near-duplicate embeddings: spherical k-means cells, and blocked cosine products within them.
 
-Each vector lives in the cell of its nearest centroid. It also visits the cells whose border is
-within half the distance of a pair at the threshold. A border that parts a pair is that close to at
-least one of the two, so every pair meets. A crowded cell is cut into blocks, and each pair of
-blocks is compared by itself. Comparisons leave their task as counts and as one link per vector,
-never as all pairs.
+Each vector lives in the cell of its nearest centroid, and visits the cells whose border is within a
+margin. At half the distance of a pair at the threshold no pair can be parted, but wide vectors then
+visit nearly every cell. The margin is therefore measured on the data, for the recall that is asked.
+A crowded cell is cut into blocks, and each pair of blocks is compared by itself. Comparisons leave
+their task as counts and as one link per vector, never as all pairs.
 """
 
 import math
@@ -23,6 +23,9 @@ from quayside.storage import checkpointed
 
 KMEANS_STEPS = 8
 
+# The share of the pairs right at the threshold that are to be found. Closer pairs are surer still.
+RECALL = 0.9999
+
 # How many sample rows a centroid needs, and how many are enough for it.
 LEAST_ROWS_PER_CELL, AMPLE_ROWS_PER_CELL = 8, 32
 
@@ -35,6 +38,9 @@ CROWDED_BLOCKS = 8
 # More than rounding can change the squared distance between two unit vectors.
 ROUNDING = 1e-9
 
+# The margin is measured on this many pairs, around one in so many vectors of the sample.
+TRIAL_PAIRS, TRIAL_SHARE = 32_768, 8
+
 
 def _strips(rows: int, columns: int) -> list[slice]:
     """Cut the rows of a matrix of products so that only a bounded part of it exists at a time."""
@@ -63,6 +69,48 @@ def spherical_kmeans(sample: np.ndarray, cells: int, threshold: float) -> np.nda
     return _apart(centroids, threshold)
 
 
+def _border_distances(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's cell, and how far it is from that cell's border with every cell."""
+    cosines = vectors @ centroids.T
+    homes = cosines.argmax(axis=1)
+    # The distance is the loss of cosine over the gap between the two centroids.
+    gaps = np.sqrt(np.maximum(2 - 2 * centroids[homes] @ centroids.T, ROUNDING))
+    return homes, (cosines.max(axis=1, keepdims=True) - cosines) / gaps
+
+
+def _meeting_margins(left: np.ndarray, right: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """For each pair, the least margin at which one of the two visits the other's cell."""
+    left_homes, from_left = _border_distances(left, centroids)
+    right_homes, from_right = _border_distances(right, centroids)
+    pairs = np.arange(len(left))
+    return np.minimum(from_left[pairs, right_homes], from_right[pairs, left_homes])
+
+
+def measured_margin(
+    trial: np.ndarray, centroids: np.ndarray, threshold: float, recall: float
+) -> float:
+    """The margin at which a share ``recall`` of the pairs right at the threshold meet.
+
+    ``trial`` has unit vectors that the centroids were not fitted to. Each gets partners at the
+    threshold, offset along differences between such vectors, so as the data varies. Any link among
+    them that is real has to meet as well, which catches near copies that vary in ways of their own.
+    """
+    chance, planted, real = np.random.default_rng(0), [], 0.0
+    draws = chance.integers(len(trial), size=(3, TRIAL_PAIRS))
+    for strip in _strips(TRIAL_PAIRS, max(centroids.shape)):
+        origins, heads, tails = trial[draws[:, strip]]
+        aside = heads - tails
+        aside -= (aside * origins).sum(axis=1, keepdims=True) * origins
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), ROUNDING)
+        partners = threshold * origins + math.sqrt(1 - threshold**2) * aside
+        planted.append(_meeting_margins(origins, partners, centroids))
+    for strip in _strips(len(trial), max(len(trial), *centroids.shape)):
+        cosines = trial[strip] @ trial.T
+        farthest = np.where(cosines >= threshold - ROUNDING, cosines, np.inf).argmin(axis=1)
+        real = max(real, _meeting_margins(trial[strip], trial[farthest], centroids).max())
+    return max(np.quantile(np.concatenate(planted), recall, method="higher"), real)
+
+
 def _with_cells(vectors: DataFrame, centroids: np.ndarray, margin: float) -> DataFrame:
     """Add ``home``, the nearest cell, and ``cells``: it and all that begin within ``margin``."""
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
@@ -71,11 +119,9 @@ def _with_cells(vectors: DataFrame, centroids: np.ndarray, margin: float) -> Dat
     def place(embeddings: pa.Array) -> pa.Array:
         centres, places = shared.value, []
         for strip in _strips(len(embeddings), max(centres.shape)):
-            cosines = unit_matrix(embeddings[strip], centres.shape[1]) @ centres.T
-            homes = cosines.argmax(axis=1)
-            # The distance to the border with a cell is the loss of cosine over the centroids' gap.
-            gaps = np.sqrt(np.maximum(2 - 2 * centres[homes] @ centres.T, 0))
-            near = cosines.max(axis=1, keepdims=True) - cosines <= margin * gaps
+            units = unit_matrix(embeddings[strip], centres.shape[1])
+            homes, distances = _border_distances(units, centres)
+            near = distances <= margin
             cells = pa.ListArray.from_arrays(np.r_[0, near.sum(axis=1).cumsum()], near.nonzero()[1])
             places.append(pa.StructArray.from_arrays([pa.array(homes), cells], ["home", "cells"]))
         return pa.concat_arrays(places)
@@ -158,26 +204,32 @@ def _compare(tile: pa.Table, shape: tuple[int, int], threshold: float) -> pa.Tab
     return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
 
 
-def _centroids(
-    vectors: DataFrame, threshold: float, sample_rows: int, sample_values: int
-) -> np.ndarray:
+def _layout(
+    vectors: DataFrame, threshold: float, recall: float, sample_rows: int, sample_values: int
+) -> tuple[np.ndarray, float]:
+    """The centroids, and the margin within which vectors look across borders."""
+    lossless = math.sqrt(2 - 2 * threshold + ROUNDING) / 2
     count, dimensions = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
-        return np.ones((1, 1))
+        return np.ones((1, 1)), lossless
     sample_rows = min(sample_rows, max(sample_values // dimensions, 1))
     # This many cells make placing the vectors about as costly as comparing them.
     cells = math.ceil(min(2 * math.sqrt(count), min(count, sample_rows) / LEAST_ROWS_PER_CELL))
     sample = bounded_sample(vectors, "vec_id", min(sample_rows, cells * AMPLE_ROWS_PER_CELL), count)
     sample = sample.select(F.xxhash64("vec_id").alias("draw"), "embedding").toArrow()
     shuffled = unit_matrix(sample.sort_by("draw")["embedding"], dimensions)
-    return spherical_kmeans(shuffled, cells, threshold)
+    trial, fitting = np.split(shuffled, [len(shuffled) // TRIAL_SHARE if recall < 1 else 0])
+    centroids = spherical_kmeans(fitting, cells, threshold)
+    if len(np.unique(trial, axis=0)) < AMPLE_ROWS_PER_CELL:
+        return centroids, lossless
+    return centroids, min(measured_margin(trial, centroids, threshold, recall), lossless)
 
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.95,
     *,
-    reach: float | None = None,
+    recall: float = RECALL,
     sample_rows: int = 131_072,
     sample_values: int = 2**25,
     block_values: int = MATRIX_VALUES,
@@ -191,13 +243,13 @@ def near_duplicate_vectors(
     numbers in all. They are broadcast, and take an eighth of that: 32 MB by default, also for wide
     vectors. All vectors are placed and compared.
 
-    The links are those that comparing all pairs would give. Cells only save work, and little of it
-    where wide vectors spread evenly in all directions. Equal vectors are compared once for all
-    their copies, and a task holds about two blocks of ``block_values`` numbers at a time.
+    No link is false. A share ``recall`` of the pairs right at the threshold is found, as measured
+    on the sample; near copies that differ only along the few directions in which the data varies
+    most would fare worse. With ``recall=1``, or too few vectors to measure on, the links are
+    exactly those of comparing all pairs, and for wide vectors that spread evenly so is the work.
 
-    Giving a ``reach`` trades links for speed: a vector then looks across borders only that many
-    times the distance at the threshold over the root of the number of dimensions. Below half that
-    root, pairs are lost, and many of them where a few directions carry most of the variance.
+    Equal vectors are compared once for all their copies, and a task holds about two blocks of
+    ``block_values`` numbers at a time.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Shorter vectors are padded with zeros. Rows without an id are left out, and rows that share an
@@ -208,7 +260,7 @@ def near_duplicate_vectors(
     digest = F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit("second half"), "embedding"))
     rows = one_per_id(embeddings).withColumn("digest", F.when(usable, digest))
     vectors = rows.where(usable)
-    centroids = _centroids(vectors, threshold, sample_rows, sample_values)
+    centroids, margin = _layout(vectors, threshold, recall, sample_rows, sample_values)
     shape = centroids.shape
 
     distinct = vectors.groupBy("digest").agg(
@@ -216,8 +268,6 @@ def near_duplicate_vectors(
         F.count("*").alias("copies"),
         F.first("embedding").alias("embedding"),
     )
-    distance = math.sqrt(2 - 2 * threshold + ROUNDING)
-    margin = distance / 2 if reach is None else reach * distance / math.sqrt(shape[1])
     placed = checkpointed(_with_cells(distinct, centroids, margin))
     found = checkpointed(
         _tiles(placed, math.ceil(block_values / shape[1]))

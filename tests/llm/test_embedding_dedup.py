@@ -33,10 +33,10 @@ def assert_equals_brute_force(rows, vectors):
     assert all(row.kept == (row.vec_id == row.component_id) for row in rows)
 
 
-def test_full_reach_counts_every_pair_once_across_cells_and_blocks(spark):
+def test_full_recall_counts_every_pair_once_across_cells_and_blocks(spark):
     vectors = np.random.default_rng(0).normal(size=(700, 5))
     vectors = np.concatenate([vectors, vectors[:50], vectors[:20] * 3])
-    assert_equals_brute_force(grouped(spark, vectors, reach=1.12, block_values=200), vectors)
+    assert_equals_brute_force(grouped(spark, vectors, recall=1, block_values=200), vectors)
 
 
 def test_recall_of_pairs_at_the_threshold(spark):
@@ -56,7 +56,23 @@ def test_no_pair_is_lost_however_the_variance_is_spread(spark, dimensions, decay
     spread = np.arange(1, dimensions + 1) ** (-decay / 2)
     originals = unit(spread * chance.normal(size=(600, dimensions)))
     vectors = np.concatenate([originals, at_cosine(originals, 0.9501, chance, spread)])
-    assert_equals_brute_force(grouped(spark, vectors), vectors)
+    assert_equals_brute_force(grouped(spark, vectors, recall=1), vectors)
+    found = sum(row.n_links for row in grouped(spark, vectors))
+    assert found >= 0.995 * true_links(vectors).sum()
+
+
+@pytest.mark.parametrize("dimensions, decay", [(64, 0), (64, 1), (768, 0), (768, 1)])
+def test_the_measured_margin_keeps_the_recall_with_few_visits(dimensions, decay):
+    chance = np.random.default_rng(6)
+    spread = np.arange(1, dimensions + 1) ** (-decay / 2)
+    vectors = unit(spread * chance.normal(size=(12_000, dimensions)))
+    trial, fresh, fitting = np.split(vectors, [1_000, 5_000])
+    centroids = spherical_kmeans(fitting, 450, 0.95)
+    margin = embedding_dedup.measured_margin(trial, centroids, 0.95, embedding_dedup.RECALL)
+    partners = at_cosine(fresh, 0.9501, chance, spread)
+    assert (embedding_dedup._meeting_margins(fresh, partners, centroids) <= margin).mean() >= 0.999
+    _, distances = embedding_dedup._border_distances(fresh, centroids)
+    assert (distances <= margin).sum(axis=1).mean() < 25
 
 
 def test_a_pair_as_far_from_its_border_as_it_can_be_is_linked(spark, monkeypatch):
