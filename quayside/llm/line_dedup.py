@@ -3,15 +3,21 @@
 A HyperLogLog sketch per line counts its sites. Tasks merge their sketches before the shuffle, so a
 line that is in every document costs one small sketch per task. Only where an estimate is too near
 the threshold to be trusted are the sites counted exactly. Lines travel as 128-bit hashes.
+
+The boilerplate's hashes are then sent to the texts, which are cleaned where they lie. Only if there
+are too many to broadcast are the texts joined with what to cut from each.
 """
 
 import math
+from hashlib import md5
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.columns import document_key, let, unused_name
-from quayside.operators.joins import join_back, measured
+from quayside.llm.columns import bytes_of, let, unused_name
+from quayside.llm.tables import use_small_batches
+from quayside.operators.joins import broadcast_if_small, fits_broadcast, join_back
 from quayside.storage import checkpointed
 
 # Low enough for a corpus of few sources. What only two or three share is mostly a copied article.
@@ -23,12 +29,18 @@ BLANKS = " \t\r\x0b\x0c"
 DOUBT = 6
 
 
+def _identity(site: str) -> Column:
+    """What tells documents apart even if ids are null or repeat. It orders them, null ids last."""
+    content = F.xxhash64("text", F.isnull(site), site).alias("content")
+    return F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", content)
+
+
 def _lines(docs: DataFrame, site: str) -> DataFrame:
     """``doc, site, position, line_hash`` for each line that is not blank."""
     lines = F.posexplode(F.split("text", "\n")).alias("position", "line")
     content = F.btrim("line", F.lit(BLANKS))
     return (
-        docs.select(document_key().alias("doc"), F.col(site).alias("site"), "text")
+        docs.select(_identity(site).alias("doc"), F.col(site).alias("site"), "text")
         .select("doc", "site", lines)
         .where(content != "")
         .select("doc", "site", "position", F.unhex(F.md5(content)).alias("line_hash"))
@@ -36,22 +48,41 @@ def _lines(docs: DataFrame, site: str) -> DataFrame:
 
 
 def _boilerplate(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
-    """The ``lines`` on at least ``min_sites`` sites, each with its least id as ``first``."""
+    """Each ``line_hash`` on at least ``min_sites`` sites, with the ``first`` document of it."""
     margin = math.ceil(DOUBT * 1.04 / math.sqrt(2**sketch_bits) * min_sites)
     # Hashing lets null and the empty name count, which a sketch would pass over.
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("site"), sketch_bits))
     spread = lines.groupBy("line_hash").agg(
-        estimate.alias("estimate"), F.min("doc.doc_id").alias("first")
+        estimate.alias("estimate"), F.min("doc").alias("first")
     )
-    likely = measured(spread.where(F.col("estimate") >= min_sites - margin))
-    suspects = checkpointed(join_back(lines, likely, ["line_hash"]))
+    likely = checkpointed(spread.where(F.col("estimate") >= min_sites - margin))
+    doubtful = likely.where(F.col("estimate") <= min_sites + margin).select("line_hash")
     cleared = (
-        suspects.where(F.col("estimate") <= min_sites + margin)
+        join_back(lines.select("line_hash", "site"), broadcast_if_small(doubtful), ["line_hash"])
         .groupBy("line_hash")
         .agg(F.count_distinct(F.struct("site")).alias("sites"))
         .where(F.col("sites") < min_sites)
     )
-    return join_back(suspects, measured(cleared), ["line_hash"], "anti")
+    return checkpointed(likely.join(cleared, "line_hash", "anti").drop("estimate"))
+
+
+def _positions_in_place(boilerplate: DataFrame, site: str, keep_first: bool) -> Column:
+    """Where a row's own text has lines of a small ``boilerplate``; null if nowhere."""
+    use_small_batches(boilerplate)
+    known = boilerplate.select("line_hash", F.xxhash64("first")).toArrow().to_pydict()
+    shared = boilerplate.sparkSession.sparkContext.broadcast(dict(zip(*known.values())))
+
+    @F.arrow_udf("array<int>")
+    def positions(texts: pa.Array, docs: pa.Array) -> pa.Array:
+        firsts, blanks, found = shared.value, BLANKS.encode(), []
+        for text, doc in zip(texts.to_pylist(), docs.to_pylist()):
+            hashes = (md5(line.strip(blanks)).digest() for line in text.split(b"\n"))
+            found.append([at for at, line in enumerate(hashes) if firsts.get(line, doc) != doc])
+        return pa.array([places or None for places in found], pa.list_(pa.int32()))
+
+    doc = F.xxhash64(_identity(site)) if keep_first else F.lit(None).cast("long")
+    # Unmarked, it would be run a second time for a filter on the cleaned text.
+    return positions.asNondeterministic()(bytes_of(), doc)
 
 
 def _without_lines(positions: Column) -> Column:
@@ -76,25 +107,26 @@ def remove_boilerplate(
     The column ``count_as`` tells how many each row lost. Lines end at a line feed and are compared
     without the white space around them. A line that one site repeats, however often, stays; so do
     blank lines. With ``keep_first``, the document with the least id keeps each such line, so that
-    an article which many sites carry survives once. A sketch has ``2**sketch_bits`` registers.
+    an article which many sites carry survives once. Null ids come last, and a hash of text and site
+    settles a tie. A sketch has ``2**sketch_bits`` registers.
 
     Every row is returned, if need be with an empty text; a null text stays null. A null site counts
     as one site. Rows with a null or repeated id are cleaned like any other. Texts of any length are
     read whole. A column called ``count_as`` is replaced, others pass through, and no rows give no
     rows.
     """
-    found = _boilerplate(checkpointed(_lines(docs, site)), min_sites, sketch_bits)
-    if keep_first:
-        found = found.where(~F.col("doc.doc_id").eqNullSafe(F.col("first")))
-
+    lines = checkpointed(_lines(docs, site))
+    boilerplate = _boilerplate(lines, min_sites, sketch_bits)
     key, positions = unused_name(docs, "doc"), unused_name(docs, "positions")
-    cuts = found.groupBy(F.col("doc").alias(key)).agg(F.collect_set("position").alias(positions))
+    if fits_broadcast(boilerplate):
+        marked = docs.withColumn(positions, _positions_in_place(boilerplate, site, keep_first))
+    else:
+        found = join_back(lines, boilerplate, ["line_hash"])
+        found = found.where(F.col("doc") != F.col("first")) if keep_first else found
+        cuts = found.groupBy("doc").agg(F.collect_set("position")).toDF(key, positions)
+        marked = docs.withColumn(key, _identity(site)).join(checkpointed(cuts), key, "left")
+
     untouched = F.col(positions).isNull()
     text = F.when(untouched, F.col("text")).otherwise(_without_lines(F.col(positions)))
     removed = F.when(untouched, 0).otherwise(F.size(positions)).cast("long")
-    return (
-        docs.withColumn(key, document_key())
-        .join(measured(cuts), key, "left")
-        .withColumns({"text": text, count_as: removed})
-        .drop(key, positions)
-    )
+    return marked.withColumns({"text": text, count_as: removed}).drop(key, positions)

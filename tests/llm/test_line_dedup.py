@@ -1,12 +1,12 @@
-from collections import Counter
+from collections import Counter, defaultdict
 
 import duckdb
 import pytest
 
-from quayside.llm import queries, sql
+from quayside.llm import line_dedup, queries, sql
 from quayside.llm.line_dedup import remove_boilerplate
 from tests.llm.support import ODD_ROWS, assert_clutter_intact, cluttered, documents, prose
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
 
 PAGES = [
     (1, "Accept cookies\nfirst\n\nOur own footer", "a"),
@@ -17,13 +17,18 @@ PAGES = [
 ]
 
 
+@pytest.fixture(params=[True, False], ids=["in place", "joined"])
+def either_way(request, monkeypatch):
+    monkeypatch.setattr(line_dedup, "fits_broadcast", lambda _: request.param)
+
+
 def cleaned(docs, *arguments, **options):
     rows = remove_boilerplate(docs, *arguments, **options).collect()
     return [(row.text, row.removed_lines) for row in sorted(rows)]
 
 
 @pytest.mark.parametrize("keep_first", [False, True])
-def test_sites_count_and_not_occurrences(spark, keep_first):
+def test_sites_count_and_not_occurrences(spark, either_way, keep_first):
     assert cleaned(documents(spark, PAGES), 3, keep_first=keep_first) == [
         (PAGES[0][1], 0) if keep_first else ("first\n\nOur own footer", 1),
         (PAGES[1][1], 0),
@@ -41,7 +46,32 @@ def test_lines_near_the_threshold_are_counted_exactly(spark):
     assert left == {"": sum(range(300, 320))} | {f"on {n} sites": n for n in range(280, 300)}
 
 
-def test_odd_rows(spark):
+def test_among_null_and_repeated_ids_one_document_keeps_a_line(spark, either_way):
+    pages = [(None, f"story {n % 2}\nFooter", f"site {n}") for n in range(6)]
+    pages += [(7 if n else None, f"Header\ntale {n}", f"site {n}") for n in range(6)]
+    rows = remove_boilerplate(documents(spark, pages), keep_first=True).collect()
+    assert Counter(row.doc_id for row in rows if not row.removed_lines) == {None: 1, 7: 1}
+
+
+def test_the_query_equals_plain_counting(spark, data_dir, corpus, either_way):
+    sites, expected = defaultdict(set), []
+    for doc in corpus:
+        for line in filter(str.strip, doc.text.split("\n")):
+            sites[line.strip()].add(doc.source)
+    for doc in corpus:
+        lines = doc.text.split("\n")
+        kept = [line for line in lines if len(sites[line.strip()]) < 4]
+        expected.append((doc.doc_id, doc.source, "\n".join(kept), len(lines) - len(kept)))
+    assert_same_rows(queries.boilerplate_removal(spark, data_dir), expected)
+
+
+def test_texts_are_cleaned_once_and_where_they_lie(spark, small_dir):
+    result = queries.boilerplate_removal(spark, small_dir).where("removed_lines > 0")
+    plan = plan_of(result, "simple")
+    assert "Exchange" not in plan and plan.count("EvalPython") == 1
+
+
+def test_odd_rows(spark, either_way):
     rows = remove_boilerplate(cluttered(documents(spark, ODD_ROWS)), 2).collect()
     shared = prose(8, 40)
     expected = [(n, "" if text == shared else text, source) for n, text, source in ODD_ROWS]

@@ -46,7 +46,7 @@ def test_a_shared_line_is_left_in_one_document(tables):
 def test_boilerplate_is_cut_from_a_corpus_of_four_sources(spark, small_dir):
     # These pages and their licence line are made up for the test.
     pages = [(n, f"story {n}\nAll rights reserved.", f"site {n}") for n in range(4)]
-    docs = documents(spark, pages).withColumn("n_chars", F.length("text"))
+    docs = documents(spark, pages)
     rows = sorted(corpus_pipeline.strip_boilerplate(spark, docs, small_dir).collect())
     assert [row.text for row in rows] == [pages[0][1], "story 1", "story 2", "story 3"]
 
