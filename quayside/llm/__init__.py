@@ -1,8 +1,9 @@
 """Preparing text and embeddings for the training of language models.
 
-The operators take DataFrames of documents (``doc_id``, ``text`` and, for some, ``source``) or of
-vectors (``vec_id``, ``embedding``). Other columns may have any name; one that is named like a
-column of the result is replaced by it. An empty table gives an empty result.
+The operators take DataFrames of documents (``doc_id``, ``text`` and, for some, ``source``), vectors
+(``vec_id``, ``embedding``), pages (``url``, ``html``) or chat turns (``conv_id``, ``turn``,
+``role``, ``text``). Other columns may have any name; one that is named like a column of the result
+is replaced by it. An empty table gives an empty result.
 """
 
 import sys
