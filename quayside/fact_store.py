@@ -78,13 +78,6 @@ def update_copy(store: FactStore) -> None:
             storage.write_note(spark, note, latest.name)
 
 
-def replace_fact(fact: DataFrame, folder: str) -> DataFrame:
-    """Publish ``fact`` as a new version and then as the copy. Returns it as written."""
-    table = write_fact_table(fact, folder)
-    update_copy(FactStore(fact.sparkSession, folder))
-    return table
-
-
 def load_fact(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
     """The fact in ``folder``: the given ``version``, or else the last.
 

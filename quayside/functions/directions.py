@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from quayside.defaults import EXPORT, IMPORT, UNKNOWN_DIRECTION
 from quayside.functions.text import as_column
 
-# What marks a direction in a cell, and in a file name in upper case.
+# What marks a direction in a cell.
 IMPORT_WORD = "進口"
 EXPORT_WORD = "出口"
-IMPORT_FILE = "^I_|_I_|IMPORT|進口"
-EXPORT_FILE = "^E_|_E_|EXPORT|出口"
+
+# What a file name has in capitals. The odd letters are those whose capitals contain an I or a T.
+# Spark's ``upper`` would take a second to load its tables in every JVM.
+IMPORT_FILE = f"(?i)^[Iı]_|_[Iı]_|[Iıﬁﬃ]MPOR[Tẗ]|{IMPORT_WORD}"
+EXPORT_FILE = f"(?i)^E_|_E_|EXPOR[Tẗ]|{EXPORT_WORD}"
 
 
 def is_import() -> Column:
@@ -37,5 +40,5 @@ def direction_from_cell(cell: Column | str) -> Column:
 
 def direction_from_file_name(name: Column | str) -> Column:
     """``I``, ``E`` or ``?`` from the name of an extract. Import wins if it names both."""
-    name = F.upper(name)
+    name = as_column(name)
     return _decide(name.rlike(IMPORT_FILE), name.rlike(EXPORT_FILE))

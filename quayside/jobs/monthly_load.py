@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.defaults import FOCUS_LABELS
-from quayside.fact_store import replace_fact
+from quayside.fact_store import update_copy, write_fact_table
 from quayside.jobs.outcome import Outcome, nothing_usable, write_audit
 from quayside.plans import monthly_fact
 from quayside.plans.coverage import fact_profile
@@ -14,6 +14,7 @@ from quayside.sinks.tables import replace_table, write_together
 from quayside.sources.files import read_files
 from quayside.sources.tables import read_lookup
 from quayside.storage import staged
+from quayside.store.versions import FactStore
 
 log = logging.getLogger(__name__)
 
@@ -54,9 +55,15 @@ def run_monthly_load(
         fact, _ = write_together(
             spark,
             [
-                lambda: replace_fact(rows, output),
+                lambda: write_fact_table(rows, output),
                 lambda: write_audit(audit, f"{output}/extract_audit"),
             ],
         )
-    _report_profile(fact, f"{output}/fact_profile")
+    write_together(
+        spark,
+        [
+            lambda: update_copy(FactStore(spark, output)),
+            lambda: _report_profile(fact, f"{output}/fact_profile"),
+        ],
+    )
     return Outcome(fact)

@@ -44,6 +44,15 @@ def test_file_names_tell_the_direction(spark):
     check(spark, directions.direction_from_file_name("a"), cases)
 
 
+def test_file_names_are_read_as_their_capitals(spark):
+    letters = [c for c in map(chr, range(0xFB10)) if {*c.upper()} & {*"IMPORTEX"}]
+    forms = "{}_ a_{}_ {}mport i{}port impor{} {}xport e{}port ex{}ort exp{}rt expo{}t expor{}"
+    cases = dict.fromkeys((form.format(c) for form in forms.split() for c in letters), "?")
+    for way, word in (("E", "EXPORT"), ("I", "IMPORT")):
+        cases |= {n: way for n in cases if word in n.upper() or f"_{way}_" in f"_{n}".upper()}
+    check(spark, directions.direction_from_file_name("a"), cases)
+
+
 def test_workbook_names_tell_year_and_period(spark):
     parts = (periods.file_year, periods.file_months, periods.file_period_label)
     cases = {

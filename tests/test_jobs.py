@@ -211,7 +211,7 @@ def test_a_restatement_survives_a_stop_and_a_second_run(spark, lookups, tmp_path
     current = [monthly("2024-01", "I", "850760", "A", 1, is_focus=True)]
     stale = monthly("2024-01", "I", "850760", "A", 1, en_name="Former name")
     folder, history = str(tmp_path), frame(spark, "monthly_trade", [*retired, *current, stale])
-    fact_store.replace_fact(history, folder)
+    history.write.parquet(f"{folder}/monthly_trade.parquet")
 
     def stop(*_):
         raise InterruptedError
