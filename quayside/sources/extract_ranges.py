@@ -39,7 +39,7 @@ from quayside.storage import checkpointed
 LONG = LongType()
 
 FILE = struct_of(file_name=TEXT, folder_uri=TEXT, path=TEXT)
-SURVEYED = struct_of(
+EXAMINED = struct_of(
     number=LONG, ranges=LONG, encoding=TEXT, start=LONG, end=LONG, lines=LONG, header_offset=LONG
 )
 PLACE = struct_of(encoding=TEXT, header_start=LONG, offset=LONG, start=LONG)
@@ -68,7 +68,7 @@ def _read(file: BinaryIO, start: int, end: int) -> bytes:
     return file.read(end - start)
 
 
-def survey(file: BinaryIO, number: int, range_bytes: int, length: int) -> Iterator[tuple]:
+def examine(file: BinaryIO, number: int, range_bytes: int, length: int) -> Iterator[tuple]:
     """For each encoding that fits a range: its bounds, its lines, and where it has a header."""
     limit = min((number + 1) * range_bytes, length)
     start = _line_start(file, number * range_bytes, limit)
@@ -111,17 +111,17 @@ class RangeReader:
         self.tasks = min(ranges, max(cores, size // TASK_BYTES))
 
         cut = files.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("ranges") - 1)))
-        surveyed = unpack(
+        examined = unpack(
             cut.withColumn("range_bytes", F.lit(range_bytes)).repartition(self.tasks),
-            survey,
-            StructType([*FILE, *SURVEYED]),
+            examine,
+            StructType([*FILE, *EXAMINED]),
             keep=[*FILE.names, "number", "ranges"],
             given=["number", "range_bytes", "length"],
         )
         fitting = F.count("*").over(Window.partitionBy("path", "encoding")) == F.col("ranges")
         preference = F.when(fitting, F.array_position(F.lit(list(ENCODINGS)), F.col("encoding")))
         self.ranges = checkpointed(
-            surveyed.withColumn("preference", preference)
+            examined.withColumn("preference", preference)
             .withColumn("best", F.min("preference").over(Window.partitionBy("path")))
             .where((F.col("preference") == F.col("best")) & (F.col("start") < F.col("end")))
         )

@@ -14,7 +14,7 @@ from quayside.jobs.annual_load import run_annual_load
 from quayside.queries import extracts as extract_queries
 from quayside.sources import extracts, files, workbooks
 from quayside.sources.arrivals import ArrivalsReader
-from quayside.sources.extract_ranges import count_records, survey
+from quayside.sources.extract_ranges import count_records, examine
 from quayside.sources.extract_text import ENCODINGS, scan, split_records
 from quayside.sources.tables import read_table
 from quayside.sources.workbook_parts import GuardedFile, ReadFailure
@@ -28,9 +28,9 @@ PIECES = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "a", "許", "邨", "\ufe
 def split_in_ranges(content: bytes, size: int) -> list | None:
     """Header and records from the three passes, run one range after the other."""
     file, numbers = io.BytesIO(content), range(-(-len(content) // size))
-    surveys = [{row[0]: row[1:] for row in survey(file, n, size, len(content))} for n in numbers]
-    encoding = next(name for name in ENCODINGS if all(name in found for found in surveys))
-    ranges = [found[encoding] for found in surveys if found[encoding][0] < found[encoding][1]]
+    seen = [{row[0]: row[1:] for row in examine(file, n, size, len(content))} for n in numbers]
+    encoding = next(name for name in ENCODINGS if all(name in found for found in seen))
+    ranges = [found[encoding] for found in seen if found[encoding][0] < found[encoding][1]]
     plain_encoding, lines = raw_files.decode_lines(content)
     assert (encoding, sum(each[2] for each in ranges)) == (plain_encoding, len(lines))
 
