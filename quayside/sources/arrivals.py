@@ -4,6 +4,9 @@ Spark's file source passes over empty files and some names, and keeps every path
 looks at the folder before each batch and writes the files that are new as the next page of a
 journal. An offset is a number of pages. Pages never change, so a replayed batch gets the same
 files, and a file is taken once whatever its date.
+
+Most pages are short. Their names are gathered in memory and stored as a pack whenever they would
+fill a page, so the cost of a look does not grow with the number of batches.
 """
 
 from collections.abc import Iterator
@@ -24,20 +27,50 @@ class ArrivalsReader(DataSourceStreamReader):
     def __init__(self, folder_uri: str, journal_uri: str, batch_bytes: int):
         self.folder_uri, self.batch_bytes, self.pages = folder_uri, batch_bytes, 0
         self.file_system, self.journal = FileSystem.from_uri(journal_uri)
+        self.packs, self.unpacked = 0, []
 
     def _path(self, page: int) -> str:
         return f"{self.journal}/{page}.parquet"
 
-    def _page(self, page: int, columns: list[str] | None = None) -> pa.Table:
-        with self.file_system.open_input_file(self._path(page)) as file:
+    def _pack_path(self, pack: int) -> str:
+        return f"{self.journal}/names-{pack}.parquet"
+
+    def _exists(self, path: str) -> bool:
+        return self.file_system.get_file_info(path).is_file
+
+    def _load(self, path: str, columns: list[str] | None = None) -> pa.Table:
+        with self.file_system.open_input_file(path) as file:
             return pq.ParquetFile(file).read(columns)
 
+    def _store(self, table: pa.Table, path: str) -> None:
+        draft = f"{self.journal}/_draft"
+        self.file_system.create_dir(self.journal)
+        pq.write_table(table, draft, filesystem=self.file_system)
+        self.file_system.move(draft, path)
+
+    def _catch_up(self) -> None:
+        """Learn of the packs and pages that were written since, and pack what fills a page."""
+        while self._exists(path := self._pack_path(self.packs)):
+            self.pages = self._load(path, ["pages"])["pages"][0].as_py()
+            self.packs, self.unpacked = self.packs + 1, []
+        while self._exists(path := self._path(self.pages)):
+            self.unpacked += self._load(path, ["file_name"])["file_name"].to_pylist()
+            self.pages += 1
+            if len(self.unpacked) >= PAGE_FILES:
+                pack = {"file_name": self.unpacked, "pages": [self.pages] * len(self.unpacked)}
+                self._store(pa.table(pack), self._pack_path(self.packs))
+                self.packs, self.unpacked = self.packs + 1, []
+
+    def _taken_names(self) -> Iterator[pa.Array | pa.ChunkedArray]:
+        yield pa.array(self.unpacked, pa.string())
+        for pack in range(self.packs):
+            yield self._load(self._pack_path(pack), ["file_name"])["file_name"]
+
     def _new_files(self) -> pa.Table | None:
         """About a page of the files that are not in the journal. Neither list is held whole."""
         found = []
         for files in listing_pages(self.folder_uri):
-            for page in range(self.pages):
-                taken = self._page(page, ["file_name"])["file_name"]
+            for taken in self._taken_names():
                 files = files.filter(pc.invert(pc.is_in(files["file_name"], taken)))
             found += filter(len, [files])
             if sum(map(len, found)) >= PAGE_FILES:
@@ -48,18 +81,14 @@ class ArrivalsReader(DataSourceStreamReader):
         """Note the earliest of ``files`` that fit a batch, and at least one."""
         files = files.sort_by([("arrived_at", "ascending"), ("file_name", "ascending")])
         fitting = np.searchsorted(files["length"].to_numpy().cumsum(), self.batch_bytes, "right")
-        draft = f"{self.journal}/_draft"
-        self.file_system.create_dir(self.journal)
-        pq.write_table(files.slice(0, max(fitting, 1)), draft, filesystem=self.file_system)
-        self.file_system.move(draft, self._path(self.pages))
-        self.pages += 1
+        self._store(files.slice(0, max(fitting, 1)), self._path(self.pages))
+        self._catch_up()
 
     def initialOffset(self) -> dict:
         return {"pages": 0}
 
     def latestOffset(self) -> dict:
-        while self.file_system.get_file_info(self._path(self.pages)).is_file:
-            self.pages += 1
+        self._catch_up()
         if files := self._new_files():
             self._add_page(files)
         return {"pages": self.pages}
@@ -69,7 +98,7 @@ class ArrivalsReader(DataSourceStreamReader):
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         for page in partition.value:
-            yield from self._page(page).to_batches()
+            yield from self._load(self._path(page)).to_batches()
 
 
 class Arrivals(DataSource):
