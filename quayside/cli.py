@@ -20,7 +20,7 @@ from quayside.jobs.outcome import Outcome
 from quayside.jobs.period_extract import run_period_extract
 from quayside.jobs.report_files import run_report_files
 from quayside.jobs.restatement import run_restatement
-from quayside.jobs.upkeep import run_upkeep
+from quayside.jobs.upkeep import run_restore, run_upkeep
 from quayside.jobs.watched_report import run_watched_report
 from quayside.plans.revisions import figure_records
 from quayside.queries.index import all_queries
@@ -130,6 +130,7 @@ OPTIONS = {
     "directions": dict(nargs="+", choices=["I", "E"], default=["I", "E"], help="default: both"),
     "as-of": dict(type=date.fromisoformat, metavar="YYYY-MM-DD", help="default: today"),
     "version": dict(type=int, help="number of the fact's version (default: the last)"),
+    "to-version": dict(required=True, type=int, help="number of the version to bring back"),
     "restated-on": dict(
         required=True, type=date.fromisoformat, metavar="YYYY-MM-DD", help="day the catalog changed"
     ),
@@ -153,6 +154,7 @@ COMMANDS = {
         run_upkeep,
         "fact-folder extracts lookups output restated-on focus-labels export-codes finished-code",
     ),
+    "restore": (run_restore, "fact-folder lookups to-version export-codes finished-code"),
     "versions": (_versions, "fact-folder save"),
     "annual-load": (run_annual_load, "workbooks lookups output heading keyword"),
     "annual-report": (run_annual_report, "workbooks lookups output heading watched keyword"),

@@ -44,6 +44,9 @@ LABELLED = (
     "destination_trend",
 )
 
+# The hand-kept tables that the reports depend on.
+SHOWN_LOOKUPS = ("product_groups", "partner_flags")
+
 # All that the reports read beside the value. Sums by these columns can stand in for the fact.
 PRODUCT_MONTH = ("trade_date", "trade_year", "direction", "hs6", "en_name", "category", "is_focus")
 REPORTED = (*PRODUCT_MONTH, "country")
@@ -106,8 +109,7 @@ def publish_dashboard(
     ``build_info`` is written last: its time is that of the latest build that finished.
     """
     spark = fact.sparkSession
-    groups = read_lookup(spark, lookups, "product_groups")
-    flags = read_lookup(spark, lookups, "partner_flags")
+    groups, flags = (read_lookup(spark, lookups, name) for name in SHOWN_LOOKUPS)
     scans = [staged(_summary(fact, goods)), staged(suppliers.product_partner_mix(fact, groups))]
     with ExitStack() as held:
         summary, mix = write_together(spark, [partial(held.enter_context, scan) for scan in scans])

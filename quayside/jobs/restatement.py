@@ -26,8 +26,7 @@ def restate(
     """
     base = store.latest()
     rows = relabelled(store.rows_of(base.pieces), groups, focus_labels)
-    was_restated = base.rewritten_in > base.loaded_in
-    if was_restated and not label and rows.where("is_changed OR NOT is_tracked").isEmpty():
+    if base.is_restated and not label and rows.where("is_changed OR NOT is_tracked").isEmpty():
         return base
     append_missing(drop_tracked(store.read(base), groups), f"{store.folder}/retired_rows")
     first_seen = F.min("added_in").alias("added_in")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayside import storage
 from quayside.defaults import FOCUS_LABELS
 from quayside.fact_store import has_copy, load_fact, update_copy
-from quayside.jobs.dashboard import REPORTED, Goods, publish_dashboard
+from quayside.jobs.dashboard import REPORTED, SHOWN_LOOKUPS, Goods, publish_dashboard
 from quayside.jobs.outcome import write_audit
 from quayside.jobs.restatement import restate
 from quayside.operators.aggregates import sum_by
@@ -42,16 +42,23 @@ def merge_records(
         return merge_rows(store, monthly_fact.accepted(records), label)
 
 
+def _digest(table: DataFrame) -> str:
+    """Changes with the rows of ``table``, but not with their order."""
+    row_digest = F.xxhash64(F.to_json(F.struct("*")))
+    return str(table.agg(F.sum(row_digest.cast("decimal(38,0)"))).first()[0])
+
+
 def publish_latest(store: FactStore, lookups: str, goods: Goods = Goods()) -> None:
     """Bring the dashboard beside the fact, and its CSV copy if it has one, to the last version.
 
     The dashboard is built from sums that are stored per segment, so only new rows are read, and it
-    is left alone if it shows this version and these goods already.
+    is left alone if it shows this version, these goods and today's look-up tables already.
     """
     if has_copy(store):
         update_copy(store)
     version, output = store.latest(), f"{store.folder}/dashboard"
-    note, basis = f"{output}/build_info/_BASIS", f"{version.name} {goods}"
+    digests = [_digest(read_lookup(store.spark, lookups, name)) for name in SHOWN_LOOKUPS]
+    note, basis = f"{output}/build_info/_BASIS", f"{version.name} {goods} {digests}"
     if storage.read_note(store.spark, note) == basis:
         log.info("The dashboard already shows version %d.", version.number)
         return
@@ -60,6 +67,20 @@ def publish_latest(store: FactStore, lookups: str, goods: Goods = Goods()) -> No
     storage.write_note(store.spark, note, basis)
 
 
+def run_restore(
+    spark: SparkSession, fact_folder: str, lookups: str, to_version: int, goods: Goods = Goods()
+) -> DataFrame:
+    """Take back a bad load, refresh or restatement by making an earlier version the last again.
+
+    The dashboard and the CSV copy follow, and the fact is returned. A refresh does not take the
+    same files again, so a corrected download needs a new name. ``retired_rows`` keeps all it has.
+    """
+    store = FactStore(spark, fact_folder)
+    version = store.restore(to_version)
+    publish_latest(store, lookups, goods)
+    return store.read(version)
+
+
 def run_upkeep(
     spark: SparkSession,
     fact_folder: str,

@@ -1,6 +1,6 @@
 """Row selections. Each is a plain predicate, which Spark hands down to the Parquet scan."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from weakref import WeakKeyDictionary
 
@@ -19,6 +19,10 @@ RECENT_YEARS = (1, 2, 4)
 # is not inherited by a selection of their rows, which may end earlier.
 _last_months: WeakKeyDictionary[DataFrame, Mapping[str | None, date]] = WeakKeyDictionary()
 
+# Likewise, how to read the months in which each product was traded without opening the fact.
+TRADED_MONTH = ("trade_date", "direction", "hs6")
+_traded_months: WeakKeyDictionary[DataFrame, Callable[[], DataFrame]] = WeakKeyDictionary()
+
 
 def with_last_months(fact: DataFrame, by_direction: Mapping[str | None, date]) -> DataFrame:
     """Declare where each direction of ``fact`` ends, so that no scan has to find out."""
@@ -26,6 +30,20 @@ def with_last_months(fact: DataFrame, by_direction: Mapping[str | None, date]) -
     return fact
 
 
+def with_traded_months(fact: DataFrame, read: Callable[[], DataFrame]) -> DataFrame:
+    """Declare that ``read`` gives the :func:`traded_months` of ``fact``."""
+    _traded_months[fact] = read
+    return fact
+
+
+def traded_months(fact: DataFrame) -> DataFrame:
+    """Each month, direction and code that ``fact`` has a row for, once or more.
+
+    A stored fact keeps these in a small table, so asking about all its history opens no fact file.
+    """
+    return _traded_months.get(fact, lambda: fact)().select(*TRADED_MONTH)
+
+
 def imports(fact: DataFrame) -> DataFrame:
     return slice_flow(fact, IMPORT)
 

@@ -16,7 +16,7 @@ from quayside.functions.measures import (
     total,
 )
 from quayside.operators.aggregates import VALUE, earliest, focus_share, sum_by
-from quayside.operators.filters import imports, keyed, latest_month, trailing_months
+from quayside.operators.filters import imports, keyed, latest_month, traded_months, trailing_months
 from quayside.operators.lookups import product_catalog
 from quayside.operators.ranking import top_k
 from quayside.operators.series import fill_months
@@ -30,9 +30,9 @@ def product_scorecard(fact: DataFrame, groups: DataFrame, months: int = 12) -> D
     """For each tracked product that was ever imported: recent trade, focus share and risk band.
 
     The window starts ``months - 1`` months before the latest import and has no end. Amounts are
-    read only for the window; the rest of the history is scanned for codes and dates alone.
+    read only for the window; of the rest of the history only codes and dates are needed.
     """
-    imported = keyed(imports(fact), "hs6")
+    imported = keyed(imports(traded_months(fact)), "hs6")
     last_imports = imported.groupBy("hs6").agg(F.max("trade_date").alias("trade_date")).dropna()
     recent = (
         trailing_months(fact.where(has_direction()), months, anchor=last_imports)

@@ -14,6 +14,7 @@ from quayside.operators.filters import (
     named_partners,
     since,
     slice_flow,
+    traded_months,
     trailing_months,
     window_start,
 )
@@ -61,7 +62,7 @@ def _headline_figures(fact: DataFrame, codes: Sequence[str], finished_code: str)
     start = window_start(fact, YEAR)
     date = F.col("trade_date")
     # Without a filter of its own, this shares its scan with the subquery for the start.
-    first_import = fact.agg(F.min(F.when(is_import(), date))).scalar()
+    first_import = traded_months(fact).agg(F.min(F.when(is_import(), date))).scalar()
     quarter = F.when(date >= F.add_months(start, YEAR - QUARTER), "current").when(
         date >= F.add_months(start, YEAR - 2 * QUARTER), "previous"
     )

@@ -1,5 +1,7 @@
 """What each version of the stored fact holds, and how it differs from the one before."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
@@ -11,7 +13,9 @@ from quayside.store.versions import FactStore, Version
 
 GROUP = ("trade_year", "direction", "category")
 
-LIVES = struct_of(segment=TEXT, trade_year=IntegerType(), first=IntegerType(), last=IntegerType())
+MOVES = struct_of(
+    segment=TEXT, trade_year=IntegerType(), moved_in=IntegerType(), is_leaving=IntegerType()
+)
 COMMITS = struct_of(
     fact_version=IntegerType(), step=TEXT, label=TEXT, committed_at=TEXT, row_count=LongType()
 )
@@ -28,14 +32,15 @@ def commit_log(store: FactStore) -> DataFrame:
 
 def _movements(store: FactStore, history: list[Version]) -> DataFrame:
     """How many copies of a row ``came`` and ``went`` with pieces that ``moved_in`` a version."""
-    last = {piece: version.number for version in history for piece in version.pieces}
-    first = {piece: version.number for version in reversed(history) for piece in version.pieces}
-    lives = local_table(store.spark, [(p.segment, p.year, first[p], last[p]) for p in last], LIVES)
-    ends = F.posexplode(F.array("first", F.col("last") + 1)).alias("is_leaving", "moved_in")
+    moves = [
+        (piece.segment, piece.year, later.number, int(piece in earlier.pieces))
+        for earlier, later in pairwise([Version(), *history])
+        for piece in {*earlier.pieces} ^ {*later.pieces}
+    ]
+    moves = broadcast_if_small(local_table(store.spark, moves, MOVES))
+    rows = store.rows_of({piece for version in history for piece in version.pieces})
     return (
-        join_back(store.rows_of(last), broadcast_if_small(lives), ["segment", "trade_year"])
-        .select(*MONTHLY_FACT.names, ends)
-        .where(F.col("moved_in") <= len(history))
+        join_back(rows, moves, ["segment", "trade_year"])
         .groupBy("moved_in", *MONTHLY_FACT.names)
         .agg(F.sum(1 - F.col("is_leaving")).alias("came"), F.sum("is_leaving").alias("went"))
     )

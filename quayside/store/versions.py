@@ -4,15 +4,17 @@ Every write makes a new segment, ``monthly_trade/rows/segment=<name>``: a sorted
 a folder per year, which is never changed again. A year of a segment is a piece. The marker
 ``monthly_trade/versions/<number>.json`` lists the pieces of a version and appears only once they
 are complete. So a reader meets whole versions only, an earlier one stays readable, and a stop
-leaves nothing but files that no version names.
+leaves nothing but files that no version names. Bringing back an earlier version takes a new marker
+and no copy.
 """
 
 import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, date, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from quayside import storage
-from quayside.operators.filters import filed_by_year, with_last_months
+from quayside.operators.filters import (
+    TRADED_MONTH,
+    filed_by_year,
+    with_last_months,
+    with_traded_months,
+)
 from quayside.schemas import MONTHLY_FACT, TEXT, struct_of
 from quayside.sinks.tables import replace_table
 from quayside.sources.tables import local_table
@@ -31,8 +38,11 @@ FACT_ORDER = ("trade_date", "direction", "hs6", "country")
 # A stored row also tells the version that brought its figure in.
 STORED_ROW = StructType([*MONTHLY_FACT, *struct_of(added_in=IntegerType())])
 
+# Beside its rows, a piece has a table of the months in which each of its products was traded.
+STORED_MONTH = StructType([MONTHLY_FACT[name] for name in ("trade_year", *TRADED_MONTH)])
+
 # The steps that make a version. Only a refresh keeps all rows of the version before.
-LOAD, REFRESH, RESTATE = "load", "refresh", "restate"
+LOAD, REFRESH, RESTATE, RESTORE = "load", "refresh", "restate", "restore"
 
 # What Spark calls the folder of a null year.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -65,8 +75,9 @@ class Piece(NamedTuple):
 class Version:
     """What a commit marker says. Number 0 stands for a fact that has no version yet.
 
-    ``loaded_in`` is the number of the last load, and ``rewritten_in`` that of the last load or
-    restatement. A job may ``label`` a version, to know after a stop that the step was done.
+    ``loaded_in`` is the number of the last load, and ``rewritten_in`` that of the last step other
+    than a refresh. ``is_restated`` tells whether the rows were restated after their load. A job may
+    ``label`` a version, to know after a stop that the step was done.
     """
 
     number: int = 0
@@ -75,6 +86,7 @@ class Version:
     committed_at: str | None = None
     loaded_in: int = 0
     rewritten_in: int = 0
+    is_restated: bool = False
     pieces: tuple[Piece, ...] = ()
 
     @property
@@ -142,13 +154,14 @@ class FactStore:
     def read(self, version: Version) -> DataFrame:
         """The fact as of ``version``.
 
-        It knows its last months, and if every row lies under its date's year, a filter on dates
-        opens no other years' files.
+        It knows its last months and those of each product, and if every row lies under its date's
+        year, a filter on dates opens no other years' files.
         """
         fact, last_months = self.rows_of(version.pieces), version.last_months()
         if last_months and version.years_follow_dates():
             fact = filed_by_year(fact, max(last_months.values()).year)
-        return with_last_months(fact.select(MONTHLY_FACT.names), last_months)
+        fact = with_last_months(fact.select(MONTHLY_FACT.names), last_months)
+        return with_traded_months(fact, partial(self._scan, "months", version.pieces, STORED_MONTH))
 
     def added_between(self, earlier: Version, later: Version) -> DataFrame:
         """The rows that refreshes added. Only the pieces written since ``earlier`` are opened."""
@@ -165,14 +178,15 @@ class FactStore:
     ) -> DataFrame:
         """``derive`` of the rows in ``pieces``, worked out once per segment and kept as ``table``.
 
-        It must keep ``segment`` and ``trade_year``. ``pieces`` are all that are still in use of
-        their segments.
+        It must keep ``segment`` and ``trade_year``. ``pieces`` are all that are in use of their
+        segments. If one has come back into use, its segment is worked out again.
         """
+        base = f"{self.root}/{table}"
         for segment in {piece.segment for piece in pieces}:
-            path = f"{self.root}/{table}/segment={segment}"
-            if not storage.is_complete(self.spark, path):
-                rows = self.rows_of(piece for piece in pieces if piece.segment == segment)
-                replace_table(derive(rows).drop("segment"), path, ["trade_year"])
+            path, used = f"{base}/segment={segment}", [p for p in pieces if p.segment == segment]
+            has_all = all(storage.exists(self.spark, f"{base}/{piece.folder}") for piece in used)
+            if not (has_all and storage.is_complete(self.spark, path)):
+                replace_table(derive(self.rows_of(used)).drop("segment"), path, ["trade_year"])
         return self._scan(table, pieces, derive(self.rows_of([])).schema)
 
     def write_segment(self, rows: DataFrame) -> tuple[Piece, ...]:
@@ -187,11 +201,19 @@ class FactStore:
         rows.to(STORED_ROW).sortWithinPartitions(*order).write.parquet(path, partitionBy=order[0])
 
         written = self.spark.read.schema(STORED_ROW).parquet(path)
+        months = written.groupBy(STORED_MONTH.names).count()
+        months = replace_table(months, f"{self.root}/months/segment={segment}", ["trade_year"])
         counts = defaultdict(list)
-        for year, *count in written.groupBy("trade_year", *FACT_ORDER[:2]).count().collect():
+        for year, *count in months.groupBy("trade_year", *FACT_ORDER[:2]).sum("count").collect():
             counts[year].append(MonthCount(*count))
         return tuple(Piece(segment, year, tuple(counts[year])) for year in counts)
 
+    def _publish(self, version: Version) -> Version:
+        version = replace(version, committed_at=datetime.now(UTC).isoformat())
+        with storage.publishing(self.spark, self._marker(version.number)) as draft:
+            storage.write_note(self.spark, draft, json.dumps(asdict(version), default=str))
+        return version
+
     def commit(
         self, base: Version, step: str, pieces: Iterable[Piece], label: str | None = None
     ) -> Version:
@@ -201,14 +223,26 @@ class FactStore:
             number=number,
             step=step,
             label=label,
-            committed_at=datetime.now(UTC).isoformat(),
             loaded_in=number if step == LOAD else base.loaded_in,
             rewritten_in=base.rewritten_in if step == REFRESH else number,
+            is_restated=base.is_restated if step == REFRESH else step == RESTATE,
             pieces=tuple(pieces),
         )
-        with storage.publishing(self.spark, self._marker(number)) as draft:
-            storage.write_note(self.spark, draft, json.dumps(asdict(version), default=str))
-        return version
+        return self._publish(version)
+
+    def restore(self, number: int) -> Version:
+        """Publish the rows of version ``number`` as the next one, unless the last one has them.
+
+        No row is read or written, and the versions in between stay readable.
+        """
+        base, earlier = self.latest(), self.version(number)
+        if earlier.pieces == base.pieces:
+            return base
+        for piece in earlier.pieces:
+            if not storage.exists(self.spark, f"{self.root}/rows/{piece.folder}"):
+                raise FileNotFoundError(f"Version {number} needs {piece.folder}, which is gone.")
+        place = {"number": base.number + 1, "rewritten_in": base.number + 1}
+        return self._publish(replace(earlier, **place, step=RESTORE, label=f"version {number}"))
 
     def load(self, fact: DataFrame, label: str | None = None) -> Version:
         """Publish ``fact`` as the next version, in place of all earlier rows."""
