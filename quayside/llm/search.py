@@ -1,16 +1,18 @@
 """Exact top-k search by inner product, with MaxScore (Turtle and Flood, 1995).
 
-The corpus is cut into shards and the queries into blocks, and a task searches one shard for one
-block. Each query term has a bound on what it can add to a score. The weakest terms, whose bounds
-together stay below the k-th best score so far, are not essential: the postings of the others are
-traversed, and these are only probed for the rows that can still make it. The shards' top lists are
-then merged.
+Each query term has a bound on what it can add to a score. The weakest terms, whose bounds together
+stay below the bar, the k-th best score so far, are not essential: the postings of the others are
+traversed, and these are only probed for the rows that can still make it.
+
+The corpus is cut into shards. The first is searched ahead of the others and gives every query its
+bar. Each other shard goes to one task, which indexes it once and lets all queries stream past. The
+shards' top lists are then merged.
 """
 
 import math
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 from operator import itemgetter
 
 import numpy as np
@@ -19,12 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.vectors import is_finite, one_per_id
+from quayside.llm.vectors import has_unique_ids, id_and_vector, is_finite
+from quayside.operators.joins import join_back
+from quayside.storage import checkpointed
 
 # A weight that a long cannot hold is stored as the nearest long, which is at least this large.
 LARGEST = 2**63 - 1
 
-# A shard is searched in segments that grow, so that a small one sets the bar for the large ones.
+# The first shard is cut into segments that grow, so that a small one sets the bar for the large.
 FIRST_SEGMENT, SEGMENT_GROWTH = 64, 8
 
 # A term that this share of a segment's rows have is stored with a weight for each row.
@@ -119,52 +123,104 @@ class Segment:
         return self.ids[rows[wanted]], scores[wanted]
 
 
-def _segments(shard: pa.Table) -> Iterator[Segment]:
-    start, size = 0, FIRST_SEGMENT
-    while start < len(shard):
-        yield Segment(shard.take(np.arange(start, min(start + size, len(shard)))))
-        start, size = start + size, size * SEGMENT_GROWTH
+class Shard:
+    """The index of a shard, in segments of which the first has ``first_rows`` rows."""
 
+    def __init__(self, rows: pa.Table, first_rows: int = FIRST_SEGMENT):
+        self.segments, start, size = [], 0, first_rows
+        while start < len(rows):
+            self.segments.append(Segment(rows.take(np.arange(start, min(start + size, len(rows))))))
+            start, size = start + size, size * SEGMENT_GROWTH
 
-def search_shard(queries: pa.Table, shard: pa.Table, k: int, exclude_own: bool) -> pa.Table:
-    """The ``k`` best rows of one shard for each of ``queries``."""
-    segments, found = list(_segments(shard)), {"query_id": [], "vec_id": [], "score": []}
-    for row in queries.to_pylist():
-        query = dict(zip(row["terms"], row["weights"]))
-        own = row["vec_id"] if exclude_own else None
+    def best(
+        self, query: dict[int, int], k: int, bar: int, but: int | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best ids that reach ``bar``, each with the score of its best row."""
         ids = scores = np.empty(0, np.int64)
-        for segment in segments:
-            bar = int(scores[-1]) if len(scores) == k else -LARGEST
-            more_ids, more_scores = segment.reaching(query, bar, own)
+        for segment in self.segments:
+            more_ids, more_scores = segment.reaching(query, bar, but)
             ids, scores = np.append(ids, more_ids), np.append(scores, more_scores)
-            best = np.lexsort((ids, -scores))[:k]
+            order = np.lexsort((ids, -scores))
+            _, firsts = np.unique(ids[order], return_index=True)
+            best = order[np.sort(firsts)[:k]]
             ids, scores = ids[best], scores[best]
-        found["query_id"] += [row["vec_id"]] * len(ids)
-        found["vec_id"] += ids.tolist()
-        found["score"] += scores.tolist()
-    return pa.table({name: pa.array(values, "int64") for name, values in found.items()})
+            bar = int(scores[-1]) if len(scores) == k else bar
+        return ids, scores
+
+    def search(self, queries: pa.RecordBatch, k: int, exclude_own: bool) -> pa.RecordBatch:
+        """The best ids for each of ``queries``, which may bring a ``bar`` with them."""
+        found = {"query_id": [], "vec_id": [], "score": []}
+        for number in range(len(queries)):
+            [row] = queries.slice(number, 1).to_pylist()
+            query = dict(zip(row["terms"], row["weights"]))
+            own = row["vec_id"] if exclude_own else None
+            ids, scores = self.best(query, k, row.get("bar", -LARGEST), own)
+            found["query_id"] += [row["vec_id"]] * len(ids)
+            found["vec_id"] += ids.tolist()
+            found["score"] += scores.tolist()
+        return pa.record_batch({name: pa.array(values, "int64") for name, values in found.items()})
+
+
+def _corpus_then_queries(
+    batches: Iterator[pa.RecordBatch],
+) -> tuple[list[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+    """Part a task's rows: those of the corpus come first and have no bar. Queries are not held."""
+    held = []
+    for batch in batches:
+        corpus_rows = batch["bar"].null_count
+        held += filter(len, [batch.slice(0, corpus_rows)])
+        if corpus_rows < len(batch):
+            return held, chain([batch.slice(corpus_rows)], batches)
+    return [], batches
+
+
+def _search_in_tasks(
+    queries: DataFrame, corpus: DataFrame, tasks: int, first_rows: int, k: int, exclude_own: bool
+) -> DataFrame:
+    """The top lists of the queries among the rows of the corpus that have the same ``task``."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, asked = _corpus_then_queries(iter(batches))
+        if held:
+            shard = Shard(pa.Table.from_batches(held), first_rows)
+            yield from (shard.search(batch, k, exclude_own) for batch in asked)
+
+    return (
+        corpus.unionByName(queries, allowMissingColumns=True)
+        .repartitionById(tasks, "task")
+        .sortWithinPartitions(F.isnotnull("bar"))
+        .mapInArrow(search, "query_id long, vec_id long, score long")
+    )
+
+
+def _merged(found: DataFrame, k: int) -> DataFrame:
+    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def quantized(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and ``terms``, a map from each dimension to ``floor(scale * x)``.
 
-    Left out are rows without an id, and vectors that are null or have a null or non-finite
-    component. Rows that share an id count as one, with the least of their vectors.
+    Left out are vectors that are null or have a null or non-finite component. Rows that are equal
+    in id and vector count once, and different vectors under one id all stay.
     """
 
     def entry(x: Column, dimension: Column) -> Column:
         return F.struct(dimension, F.floor(x.cast("double") * scale))
 
+    rows = id_and_vector(embeddings)
+    rows = rows if has_unique_ids(rows) else rows.distinct()
     terms = F.map_from_entries(F.transform("embedding", entry)).alias("terms")
-    return one_per_id(embeddings).where(is_finite()).select("vec_id", terms)
+    return rows.where(is_finite()).select("vec_id", terms)
 
 
-def _in_tiles(vectors: DataFrame, block: Column, shard: Column) -> DataFrame:
+def _as_lists(vectors: DataFrame) -> DataFrame:
     return vectors.select(
-        "vec_id",
+        F.col("vec_id").cast("long"),
         F.map_keys("terms").cast("array<long>").alias("terms"),
         F.map_values("terms").cast("array<long>").alias("weights"),
-    ).select("*", block.alias("block"), shard.alias("shard"))
+    ).dropna()
 
 
 def top_k_search(
@@ -173,42 +229,46 @@ def top_k_search(
     k: int,
     *,
     exclude_own: bool = True,
-    shard_rows: int = 16_384,
+    shard_values: int = 2**20,
     block_rows: int = 4_096,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have a ``vec_id`` and ``terms``, a map from integer terms to integer weights of
-    either sign: the words of a text, or a dense vector from :func:`quantized`, which also makes ids
-    unique. Neither table is broadcast, and a task holds about ``shard_rows`` and ``block_rows`` of
-    them.
+    either sign: the words of a text, or a dense vector from :func:`quantized`, which also drops
+    repeated rows. Neither table is broadcast. A task holds a shard of about ``shard_values``
+    weights, and only the first shard is copied, once for every ``block_rows`` queries.
 
     Ties go to the smaller id. Every row is a candidate, even at a score of zero or less, but with
-    ``exclude_own`` not the row with the query's id. A missing term or null weight counts as zero,
-    and rows with a null id or map take no part. A repeated row of the corpus takes a place each
-    time. Weights may be of any size, but a score that does not fit a long raises an error. Other
-    columns are ignored, and an empty side gives no rows.
+    ``exclude_own`` none with the query's id. Rows that share an id, on either side, are all
+    compared, and the id takes one place with its best score. A missing term or null weight counts
+    as zero. Rows with a null map, or without an id by which a result could name them, take no part.
+    Weights may be of any size, but a score that does not fit a long raises an error. Other columns
+    are ignored, and an empty side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    queries, corpus = (
-        side.select(F.col("vec_id").cast("long"), "terms").dropna() for side in (queries, corpus)
-    )
+    queries, corpus = _as_lists(queries), _as_lists(corpus)
     blocks = max(math.ceil(queries.count() / block_rows), 1)
-    shards = max(math.ceil(corpus.count() / shard_rows), 1)
-
-    def one_of(count: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    asked = _in_tiles(queries, one_of(blocks), each_of(shards)).groupBy("block", "shard")
-    searched = _in_tiles(corpus, each_of(blocks), one_of(shards)).groupBy("block", "shard")
-    found = asked.cogroup(searched).applyInArrow(
-        lambda block, shard: search_shard(block, shard, k, exclude_own),
-        "query_id long, vec_id long, score long",
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    shards = math.ceil((corpus.agg(F.sum(F.size("terms") + 1)).first()[0] or 1) / shard_values)
+
+    def to_one(rows: DataFrame, tasks: int) -> DataFrame:
+        return rows.withColumn("task", F.pmod(F.xxhash64(*rows.columns), F.lit(tasks)).cast("int"))
+
+    def to_each(rows: DataFrame, tasks: int) -> DataFrame:
+        return rows.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+
+    corpus, others = to_one(corpus, shards), shards - 1
+    is_first = F.col("task") == others
+    asked = to_one(queries, blocks).withColumn("bar", F.lit(-LARGEST))
+    first = to_each(corpus.where(is_first), blocks)
+    found = _merged(_search_in_tasks(asked, first, blocks, FIRST_SEGMENT, k, exclude_own), k)
+    if not others:
+        return found
+
+    found = checkpointed(found)
+    bars = found.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "bar")
+    barred = join_back(queries, bars, ["vec_id"], "left")
+    asked = to_each(barred.withColumn("bar", F.coalesce("bar", F.lit(-LARGEST))), others)
+    more = _search_in_tasks(asked, corpus.where(~is_first), others, shard_values, k, exclude_own)
+    return _merged(found.drop("rank").unionByName(more), k)

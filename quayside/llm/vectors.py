@@ -7,6 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def id_and_vector(embeddings: DataFrame) -> DataFrame:
+    return embeddings.select(F.col("vec_id").cast("long"), "embedding")
+
+
+def has_unique_ids(rows: DataFrame) -> bool:
+    """Whether each row has an id of its own. Finding out shuffles no vector."""
+    counts = rows.groupBy("vec_id").count()
+    return counts.where((F.col("count") > 1) | F.isnull("vec_id")).count() == 0
+
+
 def one_per_id(embeddings: DataFrame) -> DataFrame:
     """One row for each id that is not null. Of several vectors under an id, the least counts."""
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding").dropna(subset="vec_id")

@@ -52,7 +52,7 @@ def sparse_vectors(seed, count, least_weight):
 def test_a_shard_equals_brute_force(seed, count, least_weight, k):
     vectors = sparse_vectors(seed, count, least_weight)
     asked = dict(list(vectors.items())[:10]) | {-1: {1: -3, 2: -1}, -2: {}}
-    found = search.search_shard(as_table(asked), as_table(vectors), k, True).to_pylist()
+    found = search.Shard(as_table(vectors)).search(as_table(asked), k, True).to_pylist()
     expected = [(query, *hit) for query, _, *hit in brute_force(asked, vectors, k)]
     assert [tuple(row.values()) for row in found] == expected
 
@@ -66,13 +66,34 @@ def test_a_weak_term_is_only_probed_and_only_for_competitive_rows(monkeypatch):
     assert (ids.tolist(), scores.tolist(), probed) == ([7], [101], [7])
 
 
-def test_shards_and_blocks_merge_to_the_same_lists(spark):
+def test_a_bar_keeps_weaker_rows_in_their_shard_but_not_ties():
+    shard = search.Shard(as_table({n: {0: n // 2} for n in range(200)}))
+    ids, scores = shard.best({0: 1}, 9, 98, None)
+    assert (ids.tolist(), scores.tolist()) == ([198, 199, 196, 197], [99, 99, 98, 98])
+
+
+@pytest.mark.parametrize("k, shard_values", [(5, 800), (200, 500)])
+def test_shards_and_blocks_merge_to_the_same_lists(spark, configure, k, shard_values):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
     vectors = sparse_vectors(0, 600, -4) | {20_000 + n: {1: 4, 2: 4} for n in range(300)}
     corpus = spark.createDataFrame(list(vectors.items()), "vec_id long, terms map<long,long>")
     asked = {vec_id: vector for vec_id, vector in vectors.items() if vec_id % 9 == 0}
     some = corpus.where("vec_id % 9 = 0")
-    found = search.top_k_search(some, corpus, 5, shard_rows=200, block_rows=30)
-    assert_same_rows(found, brute_force(asked, vectors, 5))
+    found = search.top_k_search(some, corpus, k, shard_values=shard_values, block_rows=30)
+    assert_same_rows(found, brute_force(asked, vectors, k))
+
+
+def test_every_vector_under_a_shared_id_is_compared(spark):
+    weights = np.random.default_rng(1).integers(-9, 9, (300, 4))
+    ids = np.r_[np.zeros(100, int), np.arange(200) // 2]
+    corpus = search.quantized(embeddings(spark, zip(ids.tolist(), (weights / 256).tolist())))
+    found = search.top_k_search(corpus.where("vec_id < 3"), corpus, 5, shard_values=400)
+    products, expected = weights @ weights.T, []
+    for query in range(3):
+        best = products[ids == query].max(axis=0)
+        losses = sorted((-int(best[ids == other].max()), other) for other in {*range(100)} - {query})
+        expected += [(query, n, other, -loss) for n, (loss, other) in enumerate(losses[:5], 1)]
+    assert_same_rows(found, expected)
 
 
 def test_odd_vectors(spark):
@@ -110,11 +131,12 @@ def test_large_vectors_take_part_unless_a_score_overflows(spark):
 def test_wide_vectors_and_a_repeated_row(spark):
     weights = np.random.default_rng(0).integers(-99, 99, (40, 3_000)).tolist()
     vectors = {vec_id: dict(enumerate(row)) for vec_id, row in enumerate(weights)}
-    first, second = (hit[2:] for hit in brute_force({0: vectors[0]}, vectors, 2))
-    rows = [*vectors.items(), (first[0], vectors[first[0]])]
+    expected = brute_force({0: vectors[0]}, vectors, 3)
+    best = expected[0][2]
+    rows = [*vectors.items(), (best, vectors[best])]
     corpus = spark.createDataFrame(rows, "vec_id long, terms map<long,long>")
-    found = search.top_k_search(corpus.where("vec_id = 0"), corpus, 3)
-    assert_same_rows(found, [(0, 1, *first), (0, 2, *first), (0, 3, *second)])
+    found = search.top_k_search(corpus.where("vec_id = 0"), corpus, 3, shard_values=10_000)
+    assert_same_rows(found, expected)
 
 
 def test_the_query_equals_brute_force(spark, data_dir):
