@@ -3,11 +3,16 @@
 Each vector lives in the cell of its nearest centroid, and visits the cells whose border is within a
 margin. At half the distance of a pair at the threshold no pair can be parted, but wide vectors then
 visit nearly every cell. The margin is therefore measured on the data, for the recall that is asked.
-A crowded cell is cut into blocks, and each pair of blocks is compared by itself. Comparisons leave
-their task as counts and as one link per vector, never as all pairs.
+
+Cells come in two levels. A visit to a coarse cell crosses the shuffle, so these are as large as a
+task can hold. A crowded one is cut into blocks, and a tile is a pair of blocks. The task that gets
+a large tile fits fine cells to it, which cost no shuffle. Comparisons leave their task as counts
+and as one link per vector, never as all pairs.
 """
 
 import math
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.graph import components, unite
 from quayside.llm.tables import bounded_sample
-from quayside.llm.vectors import is_finite, one_per_id, unit_matrix
+from quayside.llm.vectors import has_unique_ids, id_and_vector, is_finite, unit_matrix
 from quayside.operators.joins import join_back, measured
 from quayside.storage import checkpointed
 
@@ -32,6 +37,12 @@ LEAST_ROWS_PER_CELL, AMPLE_ROWS_PER_CELL = 8, 32
 # The numbers in a block of vectors, and in a matrix of their products.
 MATRIX_VALUES = 2**21
 
+# Coarse cells are sized for this many visits per vector, and there are enough to share the work.
+EXPECTED_VISITS, LEAST_CELLS = 8, 32
+
+# Comparing this many pairs is cheaper than fitting fine cells to spare some of them.
+DIRECT_PAIRS = 2**25
+
 # A cell far above the average is cut into up to this many blocks even if one task could hold it.
 CROWDED_BLOCKS = 8
 
@@ -111,6 +122,53 @@ def measured_margin(
     return max(np.quantile(np.concatenate(planted), recall, method="higher"), real)
 
 
+def fitted_cells(
+    sample: np.ndarray, cells: int, threshold: float, recall: float
+) -> tuple[np.ndarray, float]:
+    """Centroids for unit vectors in random order, and the margin for looking across borders."""
+    lossless = math.sqrt(2 - 2 * threshold + ROUNDING) / 2
+    trial, fitting = np.split(sample, [len(sample) // TRIAL_SHARE if recall < 1 else 0])
+    centroids = spherical_kmeans(fitting, cells, threshold)
+    if len(np.unique(trial, axis=0)) < AMPLE_ROWS_PER_CELL:
+        return centroids, lossless
+    return centroids, min(measured_margin(trial, centroids, threshold, recall), lossless)
+
+
+class FineCells:
+    """Cells within one tile: each vector's home, and for every cell whether it is ``near``."""
+
+    def __init__(self, vectors: np.ndarray, cells: int, threshold: float, recall: float):
+        self.vectors, self.threshold = vectors, threshold
+        self.homes, self.near = np.zeros(len(vectors), int), np.ones((len(vectors), 1), bool)
+        if cells > 1:
+            drawn = np.random.default_rng(0).permutation(len(vectors))[: cells * AMPLE_ROWS_PER_CELL]
+            centroids, margin = fitted_cells(vectors[drawn], cells, threshold, recall)
+            self.near = np.empty((len(vectors), len(centroids)), bool, order="F")
+            for strip in _strips(len(vectors), max(centroids.shape)):
+                self.homes[strip], distances = _border_distances(vectors[strip], centroids)
+                self.near[strip] = distances <= margin
+
+    def _products(self, left: np.ndarray, right: np.ndarray, width: int) -> Iterator[tuple]:
+        against = self.vectors[right].T
+        for strip in _strips(len(left), max(len(right), width)):
+            close = self.vectors[left[strip]] @ against >= self.threshold
+            if (matched := close.any(axis=0)).any():
+                yield left[strip], right[matched], close[:, matched]
+
+    def close_pairs(self, left: np.ndarray, right: np.ndarray, width: int = 1) -> Iterator[tuple]:
+        """Some of ``left``, some of ``right``, and which of these are close; no pair comes twice.
+
+        A pair meets in its left vector's cell if it can, and else in the right one's. The caller
+        may hold ``width`` values for each left vector of a step.
+        """
+        for cell, near in enumerate(self.near.T):
+            at_home = self.homes == cell
+            yield from self._products(left[at_home[left]], right[near[right]], width)
+            visiting = left[near[left] & ~at_home[left]]
+            for rows, columns, close in self._products(visiting, right[at_home[right]], width):
+                yield rows, columns, close & ~self.near[columns, self.homes[rows, None]]
+
+
 def _with_cells(vectors: DataFrame, centroids: np.ndarray, margin: float) -> DataFrame:
     """Add ``home``, the nearest cell, and ``cells``: it and all that begin within ``margin``."""
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
@@ -133,6 +191,7 @@ def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
     """Each vector once for every ``cell`` and pair of blocks ``low, high`` that it is in.
 
     Visitors are only compared with residents, so they have blocks of their own, which never meet.
+    A block of residents is compared ``with_itself`` where it meets the first block of visitors.
     """
     resident = F.col("home") == F.col("cell")
     members = placed.withColumn("cell", F.explode("cells"))
@@ -158,6 +217,8 @@ def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .where((F.col("low") != F.col("high")) | (visiting == 0))
+        .withColumn("with_itself", (F.col("high") == own) | (F.col("low") == F.col("high")))
         .drop("digest", "own", "visiting", "other")
     )
 
@@ -170,7 +231,9 @@ def _connect(roots: np.ndarray, rows: np.ndarray, columns: np.ndarray, close: np
     unite(roots, rows[left], columns[right])
 
 
-def _compare(tile: pa.Table, shape: tuple[int, int], threshold: float) -> pa.Table:
+def _compare(
+    tile: pa.Table, shape: tuple[int, int], threshold: float, recall: float, direct_pairs: int
+) -> pa.Table:
     """For each linked vector of a tile, its number of ``links`` there and its least relative."""
     cell_count, dimensions = shape
     tile = tile.sort_by("node").combine_chunks()
@@ -188,79 +251,52 @@ def _compare(tile: pa.Table, shape: tuple[int, int], threshold: float) -> pa.Tab
         met_earlier = (homes[others] < cell) & visits[:, homes[others]]
         return np.where(homes[others] == cell, residents[:, None] < others, ~met_earlier)
 
-    for own_block, other_block in {(low, high), (high, low)}:
-        residents = np.flatnonzero((homes == cell) & (blocks == own_block))
-        others = np.flatnonzero(blocks == other_block)
-        against = vectors[others].T
-        for strip in _strips(len(residents), max(len(others), cell_count)):
-            rows = residents[strip]
-            close = vectors[rows] @ against >= threshold
-            matched = close.any(axis=0)
-            columns = others[matched]
-            close = close[:, matched] & count_here(rows, columns)
+    meetings = {(low, high), (high, low), (low, low if tile["with_itself"][0].as_py() else high)}
+    sides = [
+        (np.flatnonzero((homes == cell) & (blocks == own)), np.flatnonzero(blocks == other))
+        for own, other in meetings
+    ]
+    is_large = sum(len(residents) * len(others) for residents, others in sides) > direct_pairs
+    fine = FineCells(vectors, math.isqrt(len(tile)) // 2 if is_large else 1, threshold, recall)
+    for residents, others in sides:
+        for rows, columns, close in fine.close_pairs(residents, others, cell_count):
+            close &= count_here(rows, columns)
             links[rows] += close @ copies[columns]
             links[columns] += copies[rows] @ close
             _connect(roots, rows, columns, close)
     return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
 
 
-def _layout(
-    vectors: DataFrame, threshold: float, recall: float, sample_rows: int, sample_values: int
+def _coarse_cells(
+    vectors: DataFrame,
+    threshold: float,
+    recall: float,
+    sample_rows: int,
+    sample_values: int,
+    block_values: int,
 ) -> tuple[np.ndarray, float]:
-    """The centroids, and the margin within which vectors look across borders."""
-    lossless = math.sqrt(2 - 2 * threshold + ROUNDING) / 2
+    """The centroids that share out the table among tasks, and their margin."""
     count, dimensions = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
-        return np.ones((1, 1)), lossless
+        return np.ones((1, 1)), 0.0
     sample_rows = min(sample_rows, max(sample_values // dimensions, 1))
-    # This many cells make placing the vectors about as costly as comparing them.
-    cells = math.ceil(min(2 * math.sqrt(count), min(count, sample_rows) / LEAST_ROWS_PER_CELL))
-    sample = bounded_sample(vectors, "vec_id", min(sample_rows, cells * AMPLE_ROWS_PER_CELL), count)
+    wanted = max(EXPECTED_VISITS * count * dimensions / block_values, LEAST_CELLS)
+    cells = math.ceil(min(wanted, min(count, sample_rows) / LEAST_ROWS_PER_CELL))
+    # However few the cells, the margin needs enough vectors to be measured on.
+    sample_rows = min(sample_rows, max(cells * AMPLE_ROWS_PER_CELL, TRIAL_PAIRS // 4))
+    sample = bounded_sample(vectors, "vec_id", sample_rows, count)
     sample = sample.select(F.xxhash64("vec_id").alias("draw"), "embedding").toArrow()
     shuffled = unit_matrix(sample.sort_by("draw")["embedding"], dimensions)
-    trial, fitting = np.split(shuffled, [len(shuffled) // TRIAL_SHARE if recall < 1 else 0])
-    centroids = spherical_kmeans(fitting, cells, threshold)
-    if len(np.unique(trial, axis=0)) < AMPLE_ROWS_PER_CELL:
-        return centroids, lossless
-    return centroids, min(measured_margin(trial, centroids, threshold, recall), lossless)
+    return fitted_cells(shuffled, cells, threshold, recall)
 
 
-def near_duplicate_vectors(
-    embeddings: DataFrame,
-    threshold: float = 0.95,
-    *,
-    recall: float = RECALL,
-    sample_rows: int = 131_072,
-    sample_values: int = 2**25,
-    block_values: int = MATRIX_VALUES,
-) -> DataFrame:
-    """Group the vectors whose cosine is at least ``threshold``, and keep one of each group.
-
-    Returns ``vec_id``, ``n_links`` (the other vectors linked with it), ``component_id`` (the least
-    id that links lead to) and ``kept`` (whether that is its own).
-
-    The centroids are fitted on at most ``sample_rows`` vectors with at most ``sample_values``
-    numbers in all. They are broadcast, and take an eighth of that: 32 MB by default, also for wide
-    vectors. All vectors are placed and compared.
-
-    No link is false. A share ``recall`` of the pairs right at the threshold is found, as measured
-    on the sample; near copies that differ only along the few directions in which the data varies
-    most would fare worse. With ``recall=1``, or too few vectors to measure on, the links are
-    exactly those of comparing all pairs, and for wide vectors that spread evenly so is the work.
-
-    Equal vectors are compared once for all their copies, and a task holds about two blocks of
-    ``block_values`` numbers at a time.
-
-    A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
-    Shorter vectors are padded with zeros. Rows without an id are left out, and rows that share an
-    id count as one, with the least of their vectors. Other columns are ignored, and no rows give no
-    rows.
-    """
+def _groups(rows: DataFrame, fit: Callable, compare: Callable, block_values: int) -> DataFrame:
+    """``n_links`` and ``component_id`` for rows that each have a ``vec_id`` of their own."""
     usable = is_finite() & F.exists("embedding", lambda x: x != 0)
     digest = F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit("second half"), "embedding"))
-    rows = one_per_id(embeddings).withColumn("digest", F.when(usable, digest))
+    rows = rows.withColumn("digest", F.when(usable, digest))
     vectors = rows.where(usable)
-    centroids, margin = _layout(vectors, threshold, recall, sample_rows, sample_values)
+    centroids, margin = fit(vectors)
     shape = centroids.shape
 
     distinct = vectors.groupBy("digest").agg(
@@ -272,9 +308,7 @@ def near_duplicate_vectors(
     found = checkpointed(
         _tiles(placed, math.ceil(block_values / shape[1]))
         .groupBy("cell", "low", "high")
-        .applyInArrow(
-            lambda tile: _compare(tile, shape, threshold), "node long, links long, root long"
-        )
+        .applyInArrow(lambda tile: compare(tile, shape), "node long, links long, root long")
     )
 
     totals = (
@@ -289,10 +323,68 @@ def near_duplicate_vectors(
         F.coalesce("root", "node").alias("component_id"),
     )
     linked = measured(linked.where(F.col("n_links") > 0))
-    component = F.coalesce("component_id", "vec_id")
-    return join_back(rows.drop("embedding"), linked, ["digest"], "left").select(
-        "vec_id",
-        F.zeroifnull("n_links").alias("n_links"),
-        component.alias("component_id"),
-        (F.col("vec_id") == component).alias("kept"),
+    return join_back(rows.drop("embedding"), linked, ["digest"], "left").withColumns(
+        {"n_links": F.zeroifnull("n_links"), "component_id": F.coalesce("component_id", "vec_id")}
+    )
+
+
+def _merged_by_id(rows: DataFrame, groups: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Find the ``groups`` of rows whose ids may be shared or null, and unite those of one id."""
+    distinct = rows.distinct().withColumnRenamed("vec_id", "node")
+    numbered = checkpointed(distinct.withColumn("vec_id", F.monotonically_increasing_id()))
+    found = checkpointed(groups(numbered).select("node", "n_links", "component_id").dropna())
+    least = found.groupBy("component_id").agg(F.min("node").alias("root"))
+    roots = components(join_back(found, least, ["component_id"]))
+    totals = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    return totals.join(roots, "node", "left").select(
+        F.col("node").alias("vec_id"), "n_links", F.coalesce("root", "node").alias("component_id")
+    )
+
+
+def near_duplicate_vectors(
+    embeddings: DataFrame,
+    threshold: float = 0.95,
+    *,
+    recall: float = RECALL,
+    sample_rows: int = 131_072,
+    sample_values: int = 2**25,
+    block_values: int = MATRIX_VALUES,
+    direct_pairs: int = DIRECT_PAIRS,
+) -> DataFrame:
+    """Group the vectors whose cosine is at least ``threshold``, and keep one of each group.
+
+    Returns ``vec_id``, ``n_links`` (the other vectors linked with it), ``component_id`` (the least
+    id that links lead to) and ``kept`` (whether that is its own).
+
+    The coarse centroids are fitted on at most ``sample_rows`` vectors with at most
+    ``sample_values`` numbers in all. They are broadcast, and take at most an eighth of that: 32 MB
+    by default, also for wide vectors. A task fits fine ones where it would else compare more than
+    ``direct_pairs`` pairs. All vectors are placed and compared.
+
+    No link is false. A share ``recall`` of the pairs right at the threshold is found, as measured
+    on the sample; near copies that differ only along the few directions in which the data varies
+    most would fare worse. With ``recall=1``, or too few vectors to measure on, the links are
+    exactly those of comparing all pairs, and for wide vectors that spread evenly so is the work.
+
+    Equal vectors are compared once for all their copies, and a task holds about two blocks of
+    ``block_values`` numbers at a time.
+
+    A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
+    Shorter vectors are padded with zeros. Rows that are equal in id and vector count once. All
+    different vectors under one id are compared: the id has the links of them all and unites their
+    groups. A vector without an id links like any other, but gets no row. Other columns are ignored,
+    and no rows give no rows.
+    """
+    # A pair has to meet on both levels of cells.
+    level = {"threshold": threshold, "recall": math.sqrt(recall)}
+    bounds = {"sample_rows": sample_rows, "sample_values": sample_values}
+    groups = partial(
+        _groups,
+        fit=partial(_coarse_cells, **level, **bounds, block_values=block_values),
+        compare=partial(_compare, **level, direct_pairs=direct_pairs),
+        block_values=block_values,
     )
+    rows = id_and_vector(embeddings)
+    found = groups(rows) if has_unique_ids(rows) else _merged_by_id(rows, groups)
+    kept = (F.col("vec_id") == F.col("component_id")).alias("kept")
+    return found.select("vec_id", "n_links", "component_id", kept)

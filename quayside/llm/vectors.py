@@ -17,15 +17,6 @@ def has_unique_ids(rows: DataFrame) -> bool:
     return counts.where((F.col("count") > 1) | F.isnull("vec_id")).count() == 0
 
 
-def one_per_id(embeddings: DataFrame) -> DataFrame:
-    """One row for each id that is not null. Of several vectors under an id, the least counts."""
-    rows = embeddings.select(F.col("vec_id").cast("long"), "embedding").dropna(subset="vec_id")
-    # Looking at the ids alone spares a table without repeats the shuffle of its vectors.
-    if rows.groupBy("vec_id").count().where(F.col("count") > 1).count() == 0:
-        return rows
-    return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-
-
 def is_finite(vector: str = "embedding") -> Column:
     """Whether there is a vector and each of its components is a finite number."""
     return F.coalesce(F.forall(vector, lambda x: F.abs(x) < float("inf")), F.lit(False))

@@ -39,6 +39,25 @@ def test_full_recall_counts_every_pair_once_across_cells_and_blocks(spark):
     assert_equals_brute_force(grouped(spark, vectors, recall=1, block_values=200), vectors)
 
 
+def test_fine_cells_count_every_pair_once_at_full_recall(spark):
+    vectors = np.random.default_rng(7).normal(size=(3_000, 6))
+    vectors = np.concatenate([vectors, vectors[:50]])
+    assert_equals_brute_force(grouped(spark, vectors, recall=1, direct_pairs=0), vectors)
+
+
+@pytest.mark.parametrize("dimensions, decay", [(64, 0), (64, 1), (768, 0), (768, 1)])
+def test_fine_cells_keep_the_recall_with_a_part_of_the_products(dimensions, decay):
+    chance = np.random.default_rng(8)
+    spread = np.arange(1, dimensions + 1) ** (-decay / 2)
+    originals = unit(spread * chance.normal(size=(5_000, dimensions)))
+    vectors = np.concatenate([originals, at_cosine(originals, 0.9501, chance, spread)])
+    fine = embedding_dedup.FineCells(vectors, 90, 0.95, embedding_dedup.RECALL)
+    steps = fine.close_pairs(np.arange(5_000), np.arange(5_000, 10_000))
+    found = sum((close & (left[:, None] + 5_000 == right)).sum() for left, right, close in steps)
+    share_of_products = 2 * fine.near.mean()
+    assert 0.998 * 5_000 <= found <= 5_000 and share_of_products < 1 / 3
+
+
 def test_recall_of_pairs_at_the_threshold(spark):
     chance = np.random.default_rng(1)
     originals = unit(chance.normal(size=(2_000, 64)))
@@ -89,6 +108,13 @@ def test_visitors_are_only_sent_to_the_blocks_of_residents(spark):
     assert sorted((row.node, row.cell) for row in visits) == [(node, 0) for node in range(1, 101)]
 
 
+def test_a_vector_crosses_the_shuffle_once_for_each_of_its_cells(spark):
+    rows = [(0, 0, [0, 1]), (1, 1, [1]), (2, 1, [1]), (3, 2, [1, 2])]
+    placed = spark.createDataFrame(rows, "node long, home long, cells array<long>")
+    sent = sorted((row.node, row.cell) for row in embedding_dedup._tiles(placed, 10).collect())
+    assert sent == [(node, cell) for node, _, cells in rows for cell in cells]
+
+
 def test_a_group_with_a_third_of_the_rows_keeps_all_its_links(spark):
     chance = np.random.default_rng(2)
     others = unit(chance.normal(size=(1_000, 64)))
@@ -134,10 +160,23 @@ def test_odd_vectors(spark):
     result = near_duplicate_vectors(cluttered(embeddings(spark, rows)))
     assert sorted(map(tuple, result.collect())) == [
         *((vec_id, 0, vec_id, True) for vec_id in range(len(unusable))),
-        (10, 2, 10, True),
-        (11, 2, 10, False),
-        (12, 2, 10, False),
-        (13, 0, 13, True),
+        (10, 4, 10, True),
+        (11, 4, 10, False),
+        (12, 4, 10, False),
+        (13, 4, 10, False),
+    ]
+
+
+def test_shared_and_missing_ids_lose_no_link(spark):
+    angles = [(5, 0), (None, 0.3), (6, 0.6), (1, 2), (7, 2.1), (7, 4), (2, 4.1), (3, 5), (None, 3)]
+    rows = [(vec_id, [float(np.cos(angle)), float(np.sin(angle))]) for vec_id, angle in angles]
+    assert sorted(map(tuple, near_duplicate_vectors(embeddings(spark, rows)).collect())) == [
+        (1, 1, 1, True),
+        (2, 1, 1, False),
+        (3, 0, 3, True),
+        (5, 1, 5, True),
+        (6, 1, 5, False),
+        (7, 2, 1, False),
     ]
 
 
