@@ -141,8 +141,9 @@ class FineCells:
         self.vectors, self.threshold = vectors, threshold
         self.homes, self.near = np.zeros(len(vectors), int), np.ones((len(vectors), 1), bool)
         if cells > 1:
-            drawn = np.random.default_rng(0).permutation(len(vectors))[: cells * AMPLE_ROWS_PER_CELL]
-            centroids, margin = fitted_cells(vectors[drawn], cells, threshold, recall)
+            order = np.random.default_rng(0).permutation(len(vectors))
+            sample = vectors[order[: cells * AMPLE_ROWS_PER_CELL]]
+            centroids, margin = fitted_cells(sample, cells, threshold, recall)
             self.near = np.empty((len(vectors), len(centroids)), bool, order="F")
             for strip in _strips(len(vectors), max(centroids.shape)):
                 self.homes[strip], distances = _border_distances(vectors[strip], centroids)

@@ -10,6 +10,7 @@ few, and the list of rules may be too large to broadcast.
 """
 
 from collections.abc import Iterable
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from quayside.llm import urls
 from quayside.llm.columns import ascii_lower, unused_name
 from quayside.operators.components import connected_components
-from quayside.operators.joins import broadcast_if_small, join_back, measured
+from quayside.operators.joins import broadcast_if_small, fits_broadcast, join_back, measured
 from quayside.storage import checkpointed
 
 # Where verdicts compete, the least wins.
@@ -158,3 +159,42 @@ def judge_pages(
     columns["verdict"] = F.coalesce(columns["verdict"], F.lit(ALLOW))
     joined = pages.join(packed, F.col("url") == F.col(judged)["url"], "left")
     return joined.withColumns(columns).drop(judged)
+
+
+def _scopes(url: Column) -> list[Column]:
+    """Ever narrower parts of the web around a URL: its host, its top folder there, and itself."""
+    host = urls.host_of(url)
+    return [host, F.concat(host, F.substring_index(urls.path_of(url), "/", 2)), url]
+
+
+def blocked_scopes(judged: DataFrame) -> list[DataFrame]:
+    """The hosts, top folders and URLs in ``judged`` that have blocked pages only, as ``scope``.
+
+    Together they cover exactly the blocked pages, each by the widest scope that can.
+    """
+    closed, is_closed = [], F.every(F.col("verdict") == BLOCK).alias("is_closed")
+    for scope in _scopes(F.col("url")):
+        scopes = judged.groupBy(scope.alias("scope")).agg(is_closed)
+        closed.append(checkpointed(scopes.where("is_closed").select("scope")))
+        judged = judged.join(broadcast_if_small(closed[-1]), scope == F.col("scope"), "anti")
+    return closed
+
+
+def keep_allowed(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``pages`` that :func:`judge_pages` allows, with all their columns unchanged.
+
+    The verdicts are reduced to :func:`blocked_scopes`, so a blocked site is one row however many
+    pages it has. If these can be broadcast, the pages are filtered where they lie, and else they
+    are shuffled once, by URL. Repeated rows and those with a null URL stay; no rows give no rows.
+    """
+    judged = checkpointed(judge_pages(pages, rules, redirects).select("url", "verdict"))
+    closed, name = blocked_scopes(judged), unused_name(pages, "scope")
+    if not fits_broadcast(reduce(DataFrame.union, closed)):
+        # As in ``join_back``, the wrapped key lets Spark split the pages of a much repeated URL.
+        blocked = judged.where(F.col("verdict") == BLOCK).distinct().select(F.struct("url"))
+        return pages.join(blocked.toDF(name), F.struct("url") == F.col(name), "anti")
+    for scope, listed in zip(_scopes(F.col("url")), closed):
+        pages = pages.join(F.broadcast(listed.toDF(name)), scope == F.col(name), "anti")
+    return pages

@@ -90,8 +90,8 @@ def test_every_vector_under_a_shared_id_is_compared(spark):
     found = search.top_k_search(corpus.where("vec_id < 3"), corpus, 5, shard_values=400)
     products, expected = weights @ weights.T, []
     for query in range(3):
-        best = products[ids == query].max(axis=0)
-        losses = sorted((-int(best[ids == other].max()), other) for other in {*range(100)} - {query})
+        best, others = products[ids == query].max(axis=0), {*range(100)} - {query}
+        losses = sorted((-int(best[ids == other].max()), other) for other in others)
         expected += [(query, n, other, -loss) for n, (loss, other) in enumerate(losses[:5], 1)]
     assert_same_rows(found, expected)
 
