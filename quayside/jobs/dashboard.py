@@ -19,7 +19,7 @@ from quayside.plans import dependency, destinations, kpis, suppliers, trends
 from quayside.sinks.csv_files import write_csv
 from quayside.sinks.tables import replace_table, write_together
 from quayside.sources.tables import read_lookup
-from quayside.storage import staged
+from quayside.storage import read_note, staged, write_note
 
 # For each chart, the column that names a series and the column that is drawn.
 CHARTS = {
@@ -44,6 +44,9 @@ LABELLED = (
     "destination_trend",
 )
 
+# Where a job may note what a finished dashboard was built from. Any later build voids the note.
+BASIS_NOTE = "build_info/_BASIS"
+
 # The hand-kept tables that the reports depend on.
 SHOWN_LOOKUPS = ("product_groups", "partner_flags")
 
@@ -114,6 +117,8 @@ def publish_dashboard(
     with ExitStack() as held:
         summary, mix = write_together(spark, [partial(held.enter_context, scan) for scan in scans])
         reports = _reports(summary, groups, flags, goods) | {"product_partner_mix": lambda: mix}
+        if read_note(spark, note := f"{output}/{BASIS_NOTE}"):
+            write_note(spark, note, "")
 
         def publish(name: str) -> DataFrame:
             table = replace_table(reports[name](), f"{output}/{name}")

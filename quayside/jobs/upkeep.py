@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayside import storage
 from quayside.defaults import FOCUS_LABELS
 from quayside.fact_store import has_copy, load_fact, update_copy
-from quayside.jobs.dashboard import REPORTED, SHOWN_LOOKUPS, Goods, publish_dashboard
+from quayside.jobs.dashboard import BASIS_NOTE, REPORTED, SHOWN_LOOKUPS, Goods, publish_dashboard
 from quayside.jobs.outcome import write_audit
 from quayside.jobs.restatement import restate
 from quayside.operators.aggregates import sum_by
@@ -58,7 +58,7 @@ def publish_latest(store: FactStore, lookups: str, goods: Goods = Goods()) -> No
         update_copy(store)
     version, output = store.latest(), f"{store.folder}/dashboard"
     digests = [_digest(read_lookup(store.spark, lookups, name)) for name in SHOWN_LOOKUPS]
-    note, basis = f"{output}/build_info/_BASIS", f"{version.name} {goods} {digests}"
+    note, basis = f"{output}/{BASIS_NOTE}", f"{version.name} {goods} {digests}"
     if storage.read_note(store.spark, note) == basis:
         log.info("The dashboard already shows version %d.", version.number)
         return
