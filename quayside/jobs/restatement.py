@@ -1,18 +1,21 @@
 """Bringing the stored monthly fact in line with a changed catalog, without the raw files."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.defaults import FOCUS_LABELS
 from quayside.fact_store import load_fact, update_copy
+from quayside.operators.joins import join_back
 from quayside.operators.lookups import drop_tracked
 from quayside.plans.monthly_fact import relabelled
 from quayside.schemas import MONTHLY_FACT
 from quayside.sinks.tables import append_missing
 from quayside.sources.tables import read_lookup
-from quayside.store.versions import RESTATE, FactStore, Version
+from quayside.storage import checkpointed
+from quayside.store.merging import extended, unseen_rows
+from quayside.store.versions import RESTATE, FactStore, Piece, Version
 
 
 def restate(
@@ -23,15 +26,30 @@ def restate(
     The rows of codes that left the catalog move, unchanged, to ``retired_rows`` beside the fact.
     That table only grows and is written first, so a stop neither loses nor doubles a row. A fact
     that was restated before and is still in line gets no new version, unless there is a ``label``.
+
+    Refreshes may go on meanwhile. Only the rows that they added are restated afterwards and merged
+    in, so the long rewrite is neither lost nor repeated.
     """
+
+    def restated(stored: DataFrame) -> DataFrame:
+        retired = drop_tracked(stored.select(MONTHLY_FACT.names), groups)
+        append_missing(retired, f"{store.folder}/retired_rows")
+        tracked = relabelled(stored, groups, focus_labels).where("is_tracked")
+        return tracked.groupBy(MONTHLY_FACT.names).agg(F.min("added_in").alias("added_in"))
+
+    def catch_up(pieces: Collection[Piece], seen: Version, latest: Version) -> Collection[Piece]:
+        arrived = checkpointed(restated(store.rows_added(seen, latest)))
+        fresh = unseen_rows(store, Version(pieces=tuple(pieces)), arrived)
+        added = join_back(arrived, fresh, MONTHLY_FACT.names, "semi")
+        return extended(store, pieces, checkpointed(added))
+
     base = store.latest()
-    rows = relabelled(store.rows_of(base.pieces), groups, focus_labels)
-    if base.is_restated and not label and rows.where("is_changed OR NOT is_tracked").isEmpty():
+    stored = store.rows_of(base.pieces)
+    outdated = relabelled(stored, groups, focus_labels).where("is_changed OR NOT is_tracked")
+    if base.is_restated and not label and outdated.isEmpty():
         return base
-    append_missing(drop_tracked(store.read(base), groups), f"{store.folder}/retired_rows")
-    first_seen = F.min("added_in").alias("added_in")
-    distinct = rows.where("is_tracked").groupBy(MONTHLY_FACT.names).agg(first_seen)
-    return store.commit(base, RESTATE, store.write_segment(distinct), label)
+    pieces = store.write_segment(restated(stored))
+    return store.commit_in_turn(base, RESTATE, pieces, catch_up, label)
 
 
 def run_restatement(

@@ -1,13 +1,14 @@
 """Paths on the cluster's shared file system, and intermediate results that outlive an executor."""
 
 import atexit
+import os
 import posixpath
 import re
 import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,16 +63,37 @@ def _draft_beside(path: str) -> str:
     return posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
 
 
+def _claim(spark: SparkSession, draft: str, path: str) -> bool:
+    """Give ``draft`` the name ``path`` unless that is taken, and tell whether it was free.
+
+    On a mounted disk a rename would replace a file that has only just appeared. A hard link fails
+    instead, so it is used wherever the disk can make one.
+    """
+    file_system, location = _locate(spark, path)
+    own = _locate(spark, draft)[1]
+    if file_system.getUri().getScheme() == "file" and is_file(spark, draft):
+        with suppress(OSError):
+            os.link(*(file_system.makeQualified(end).toUri().getPath() for end in (own, location)))
+            file_system.delete(own, False)
+            return True
+    return not file_system.exists(location) and file_system.rename(own, location)
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """A hidden path to write to, which becomes ``path`` when the block ends. Replaces nothing."""
     draft = _draft_beside(path)
     yield draft
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+    if not _claim(spark, draft, path):
         raise FileExistsError(f"Another job has written {path} in the meantime. Run this again.")
 
 
+def publish_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make the small file ``path`` appear whole. Of jobs that try at once, all but one fail."""
+    with publishing(spark, path) as draft:
+        write_note(spark, draft, text)
+
+
 def replace_file(spark: SparkSession, path: str, write_folder: Callable[[str], None]) -> None:
     """Put the one part that ``write_folder`` writes in the place of the file ``path``.
 

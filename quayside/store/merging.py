@@ -48,7 +48,7 @@ def _filters(store: FactStore, pieces: Collection[Piece]) -> DataFrame:
 
     def build(rows: DataFrame) -> DataFrame:
         sized = join_back(_with_digest(rows), _filter_sizes(store, pieces), FILTER_KEY)
-        return bloom.build_filters(sized, FILTER_KEY).sortWithinPartitions(*FILTER_KEY[1:])
+        return bloom.build_filters(sized, FILTER_KEY).sortWithinPartitions(*FILTER_KEY)
 
     return store.derived("filters", pieces, build)
 
@@ -91,24 +91,39 @@ def pieces_to_fold(pieces: Collection[Piece], arriving_rows: int) -> list[Piece]
     return folded
 
 
-def merge_rows(store: FactStore, rows: DataFrame, label: str | None = None) -> Version:
-    """Add each of ``rows`` that is not stored yet, once, and return the version that has them.
+def extended(store: FactStore, pieces: Collection[Piece], added: DataFrame) -> Collection[Piece]:
+    """The pieces that hold the rows of ``pieces`` and those ``added``, which are written now.
 
-    If none is new, that is the last version, so a replay changes nothing. A step with a ``label``
-    gets a version of its own all the same.
+    ``added`` has the column ``added_in``. It is read twice, so it should be checkpointed.
     """
-    base = store.latest()
-    fresh = checkpointed(unseen_rows(store, base, rows))
-    arriving = dict(fresh.groupBy("trade_year").count().collect())
+    arriving = dict(added.groupBy("trade_year").count().collect())
     if not arriving:
-        return store.commit(base, REFRESH, base.pieces, label) if label else base
+        return pieces
 
     folded = set()
     for year, count in arriving.items():
-        folded.update(pieces_to_fold([p for p in base.pieces if p.year == year], count))
-    added = fresh.withColumn("added_in", F.lit(base.number + 1))
+        folded.update(pieces_to_fold([p for p in pieces if p.year == year], count))
     together = added.unionByName(store.rows_of(folded).drop("segment"))
     written = store.write_segment(clustered(together, "trade_year"))
     _filters(store, written)
-    kept = (piece for piece in base.pieces if piece not in folded)
-    return store.commit(base, REFRESH, (*kept, *written), label)
+    return (*(piece for piece in pieces if piece not in folded), *written)
+
+
+def merge_rows(store: FactStore, rows: DataFrame, label: str | None = None) -> Version:
+    """Add each of ``rows`` that is not stored yet, once, and return the version that has them.
+
+    If none is new, that is the last version, so a replay changes nothing. A step with a ``label``
+    gets a version of its own all the same. If another refresh publishes first, the rows that were
+    new are merged into its version, so those that both bring are stored once.
+    """
+    base = store.latest()
+    fresh = checkpointed(unseen_rows(store, base, rows))
+
+    def on_top_of(version: Version, added: DataFrame) -> Collection[Piece]:
+        numbered = added.withColumn("added_in", F.lit(version.number + 1))
+        return extended(store, version.pieces, numbered)
+
+    def catch_up(_pieces: Collection[Piece], _base: Version, latest: Version) -> Collection[Piece]:
+        return on_top_of(latest, checkpointed(unseen_rows(store, latest, fresh)))
+
+    return store.commit_in_turn(base, REFRESH, on_top_of(base, fresh), catch_up, label)

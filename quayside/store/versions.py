@@ -12,6 +12,7 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
+from contextlib import suppress
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, date, datetime
 from functools import partial
@@ -103,6 +104,13 @@ class Version:
         return all(c.month and c.month.year == p.year for p in self.pieces for c in p.counts)
 
 
+CatchUp = Callable[[Collection[Piece], Version, Version], Collection[Piece]]
+
+
+def _new_name() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
 def _parse_marker(text: str) -> Version:
     def count(month: str | None, direction: str | None, rows: int) -> MonthCount:
         return MonthCount(month and date.fromisoformat(month), direction, rows)
@@ -116,7 +124,7 @@ def _parse_marker(text: str) -> Version:
 
 
 class FactStore:
-    """The versions of the fact in ``folder``. Any number may read while one job writes."""
+    """The versions of the fact in ``folder``. Any number of jobs may read and write at once."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder, self.root = spark, folder, f"{folder}/{FACT_NAME}"
@@ -140,16 +148,17 @@ class FactStore:
     def history(self) -> list[Version]:
         return [self.version(number) for number in range(1, self.latest().number + 1)]
 
-    def _scan(self, table: str, pieces: Iterable[Piece], schema: StructType) -> DataFrame:
+    def _scan(self, table: str, folders: Iterable[str], schema: StructType) -> DataFrame:
         base = f"{self.root}/{table}"
-        if not (paths := [f"{base}/{piece.folder}" for piece in pieces]):
+        if not (paths := [f"{base}/{folder}" for folder in folders]):
             return local_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*paths).select(schema.names)
 
     def rows_of(self, pieces: Iterable[Piece]) -> DataFrame:
         """The fact rows in ``pieces``, with ``added_in`` and their ``segment``."""
-        return self._scan("rows", pieces, StructType([*STORED_ROW, *struct_of(segment=TEXT)]))
+        folders = [piece.folder for piece in pieces]
+        return self._scan("rows", folders, StructType([*STORED_ROW, *struct_of(segment=TEXT)]))
 
     def read(self, version: Version) -> DataFrame:
         """The fact as of ``version``.
@@ -161,33 +170,44 @@ class FactStore:
         if last_months and version.years_follow_dates():
             fact = filed_by_year(fact, max(last_months.values()).year)
         fact = with_last_months(fact.select(MONTHLY_FACT.names), last_months)
-        return with_traded_months(fact, partial(self._scan, "months", version.pieces, STORED_MONTH))
+        folders = [piece.folder for piece in version.pieces]
+        return with_traded_months(fact, partial(self._scan, "months", folders, STORED_MONTH))
 
-    def added_between(self, earlier: Version, later: Version) -> DataFrame:
-        """The rows that refreshes added. Only the pieces written since ``earlier`` are opened."""
+    def rows_added(self, earlier: Version, later: Version) -> DataFrame:
+        """The stored rows that refreshes added. Only pieces newer than ``earlier`` are opened."""
         if 0 < earlier.number < later.rewritten_in:
             raise ValueError(
                 f"The fact in {self.folder} was rewritten after version {earlier.number}, "
                 "so it has to be read from the start."
             )
         written = self.rows_of({*later.pieces} - {*earlier.pieces})
-        return written.where(F.col("added_in") > earlier.number).select(MONTHLY_FACT.names)
+        return written.where(F.col("added_in") > earlier.number)
+
+    def added_between(self, earlier: Version, later: Version) -> DataFrame:
+        """:meth:`rows_added`, with the columns of the fact alone."""
+        return self.rows_added(earlier, later).select(MONTHLY_FACT.names)
 
     def derived(
         self, table: str, pieces: Collection[Piece], derive: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """``derive`` of the rows in ``pieces``, worked out once per segment and kept as ``table``.
+        """``derive`` of the rows in ``pieces``, worked out once per piece and kept as ``table``.
 
-        It must keep ``segment`` and ``trade_year``. ``pieces`` are all that are in use of their
-        segments. If one has come back into use, its segment is worked out again.
+        It must give rows for every piece, with their ``segment`` and ``trade_year``. The pieces that
+        are missing are built together in a new folder, and then a note per piece names that folder.
+        So nothing that another job reads is replaced, and if two build a piece, the first counts.
         """
         base = f"{self.root}/{table}"
-        for segment in {piece.segment for piece in pieces}:
-            path, used = f"{base}/segment={segment}", [p for p in pieces if p.segment == segment]
-            has_all = all(storage.exists(self.spark, f"{base}/{piece.folder}") for piece in used)
-            if not (has_all and storage.is_complete(self.spark, path)):
-                replace_table(derive(self.rows_of(used)).drop("segment"), path, ["trade_year"])
-        return self._scan(table, pieces, derive(self.rows_of([])).schema)
+        notes = {piece: f"{base}/built/{piece.folder}" for piece in pieces}
+        builds = {piece: storage.read_note(self.spark, note) for piece, note in notes.items()}
+        if missing := [piece for piece in builds if not builds[piece]]:
+            build, rows = f"build={_new_name()}", derive(self.rows_of(missing))
+            rows.write.parquet(f"{base}/{build}", partitionBy=["segment", "trade_year"])
+            for piece in missing:
+                builds[piece] = build
+                with suppress(FileExistsError):
+                    storage.publish_note(self.spark, notes[piece], build)
+        folders = [f"{build}/{piece.folder}" for piece, build in builds.items()]
+        return self._scan(table, folders, derive(self.rows_of([])).schema)
 
     def write_segment(self, rows: DataFrame) -> tuple[Piece, ...]:
         """Write ``rows`` with their ``added_in``. Nobody sees them before they are committed.
@@ -195,7 +215,7 @@ class FactStore:
         There are few years, so each task sorts and writes a file for each, and no row is shuffled.
         The calendar bounds the counts that are collected.
         """
-        segment = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        segment = _new_name()
         path = f"{self.root}/rows/segment={segment}"
         order = ("trade_year", *map(F.asc_nulls_last, FACT_ORDER))
         rows.to(STORED_ROW).sortWithinPartitions(*order).write.parquet(path, partitionBy=order[0])
@@ -210,8 +230,8 @@ class FactStore:
 
     def _publish(self, version: Version) -> Version:
         version = replace(version, committed_at=datetime.now(UTC).isoformat())
-        with storage.publishing(self.spark, self._marker(version.number)) as draft:
-            storage.write_note(self.spark, draft, json.dumps(asdict(version), default=str))
+        text = json.dumps(asdict(version), default=str)
+        storage.publish_note(self.spark, self._marker(version.number), text)
         return version
 
     def commit(
@@ -230,6 +250,30 @@ class FactStore:
         )
         return self._publish(version)
 
+    def commit_in_turn(
+        self,
+        base: Version,
+        step: str,
+        pieces: Collection[Piece],
+        catch_up: CatchUp,
+        label: str | None = None,
+    ) -> Version:
+        """Publish ``pieces``, which were made from ``base``, after any refreshes that were faster.
+
+        ``catch_up(pieces, base, latest)`` gives the pieces to publish after ``latest`` instead. If a
+        faster job has rewritten the fact, the commit fails, as the two cannot both stand. A refresh
+        without a ``label`` gets no version if it has nothing to add.
+        """
+        while label or step != REFRESH or {*pieces} != {*base.pieces}:
+            try:
+                return self.commit(base, step, pieces, label)
+            except FileExistsError:
+                latest = self.latest()
+                if not latest.rewritten_in <= base.number < latest.number:
+                    raise
+            pieces, base = catch_up(pieces, base, latest), latest
+        return base
+
     def restore(self, number: int) -> Version:
         """Publish the rows of version ``number`` as the next one, unless the last one has them.
 
