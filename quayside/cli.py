@@ -18,6 +18,7 @@ from quayside.jobs.monthly_load import run_monthly_load
 from quayside.jobs.monthly_update import run_monthly_update
 from quayside.jobs.outcome import Outcome
 from quayside.jobs.period_extract import run_period_extract
+from quayside.jobs.replay import replay_arrivals
 from quayside.jobs.report_files import run_report_files
 from quayside.jobs.restatement import run_restatement
 from quayside.jobs.upkeep import run_restore, run_upkeep
@@ -32,6 +33,7 @@ from quayside.sinks.tables import replace_table
 from quayside.sources.tables import read_lookup, table_path
 from quayside.store.changes import commit_log, version_changes
 from quayside.store.versions import FACT_NAME, FactStore
+from quayside.store.vintages import month_vintages
 from quayside.streaming.extracts import ingest_extracts, refresh_fact
 from quayside.streaming.monitor import follow_arrivals
 from quayside.streaming.runner import stream_fact, stream_files, stream_table
@@ -53,8 +55,10 @@ def _check_is_new(spark: SparkSession, save: str | None) -> None:
         raise FileExistsError(f"{save} exists already. Choose a new path to save to.")
 
 
-def _save(result: DataFrame, path: str) -> None:
-    if path.endswith(".csv"):
+def _save(result: DataFrame, path: str | None) -> None:
+    if path is None:
+        result.show(truncate=False)
+    elif path.endswith(".csv"):
         write_csv(result, path)
     else:
         replace_table(result, path)
@@ -80,6 +84,17 @@ def _versions(spark: SparkSession, fact_folder: str, save: str | None) -> None:
         _save(version_changes(store), save)
 
 
+def _vintages(spark: SparkSession, fact_folder: str, save: str | None) -> None:
+    """Tell how each month's figures moved from version to version of a stored fact."""
+    _check_is_new(spark, save)
+    _save(month_vintages(FactStore(spark, fact_folder)), save)
+
+
+def _replay(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Publish the fact as it was known after each year in which stored extract records arrived."""
+    replay_arrivals(load_fact(spark, data_dir), screened_records(spark, data_dir), output)
+
+
 def _follow(spark: SparkSession, report: str, data_dir: str, output: str) -> None:
     """Bring a report up to date with the rows added to its table since the last run."""
     job, table, *static = FOLLOWED[report]
@@ -99,11 +114,7 @@ def _revise(spark: SparkSession, data_dir: str, output: str, batches: int) -> No
 def _query(spark: SparkSession, name: str, data_dir: str, save: str | None) -> None:
     """Run a named query over a folder of tables."""
     _check_is_new(spark, save)
-    result = all_queries()[name](spark, data_dir)
-    if save is None:
-        result.show(truncate=False)
-    else:
-        _save(result, save)
+    _save(all_queries()[name](spark, data_dir), save)
 
 
 OPTIONS = {
@@ -156,6 +167,8 @@ COMMANDS = {
     ),
     "restore": (run_restore, "fact-folder lookups to-version export-codes finished-code"),
     "versions": (_versions, "fact-folder save"),
+    "vintages": (_vintages, "fact-folder save"),
+    "replay": (_replay, "data-dir output"),
     "annual-load": (run_annual_load, "workbooks lookups output heading keyword"),
     "annual-report": (run_annual_report, "workbooks lookups output heading watched keyword"),
     "watched-report": (run_watched_report, "workbooks lookups output heading keyword"),

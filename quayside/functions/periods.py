@@ -13,6 +13,8 @@ LOCAL_CALENDAR_LIMIT = 1000
 FIRST_YEAR = 1678
 LAST_YEAR = 2261
 
+SECONDS_PER_DAY = 86_400
+
 # How the name of a workbook begins, as in ``03 month_2026_...``.
 MONTHS_PREFIX = rf"(?i)^(([0-9]+){SPACE}*month)"
 
@@ -92,3 +94,8 @@ def year_label(year: Column | str, is_partial: Column | str) -> Column:
     """A year as text, starred if it is only partly covered."""
     star = F.when(as_column(is_partial), "*").otherwise("")
     return F.concat(as_column(year).cast("string"), star)
+
+
+def utc_day(moment: Column | str) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))

@@ -1,5 +1,6 @@
 """What each version of the stored fact holds, and how it differs from the one before."""
 
+from collections.abc import Callable, Collection
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql.types import IntegerType, LongType
 from quayside.operators.joins import broadcast_if_small, join_back
 from quayside.schemas import MONTHLY_FACT, TEXT, TOTAL, struct_of
 from quayside.sources.tables import local_table
-from quayside.store.versions import FactStore, Version
+from quayside.store.versions import FactStore, Piece, Version
 
 GROUP = ("trade_year", "direction", "category")
 
@@ -30,17 +31,27 @@ def commit_log(store: FactStore) -> DataFrame:
     return local_table(store.spark, commits, COMMITS)
 
 
-def _movements(store: FactStore, history: list[Version]) -> DataFrame:
-    """How many copies of a row ``came`` and ``went`` with pieces that ``moved_in`` a version."""
+def moved(
+    store: FactStore, history: list[Version], read: Callable[[Collection[Piece]], DataFrame]
+) -> DataFrame:
+    """What ``read`` gives for a piece, once for each version that took the piece in or let it go.
+
+    ``moved_in`` is the number of that version, and ``is_leaving`` is 0 or 1.
+    """
     moves = [
         (piece.segment, piece.year, later.number, int(piece in earlier.pieces))
         for earlier, later in pairwise([Version(), *history])
         for piece in {*earlier.pieces} ^ {*later.pieces}
     ]
     moves = broadcast_if_small(local_table(store.spark, moves, MOVES))
-    rows = store.rows_of({piece for version in history for piece in version.pieces})
+    rows = read({piece for version in history for piece in version.pieces})
+    return join_back(rows, moves, ["segment", "trade_year"])
+
+
+def _movements(store: FactStore, history: list[Version]) -> DataFrame:
+    """How many copies of a row ``came`` and ``went`` with pieces that ``moved_in`` a version."""
     return (
-        join_back(rows, moves, ["segment", "trade_year"])
+        moved(store, history, store.rows_of)
         .groupBy("moved_in", *MONTHLY_FACT.names)
         .agg(F.sum(1 - F.col("is_leaving")).alias("came"), F.sum("is_leaving").alias("went"))
     )

@@ -8,7 +8,7 @@ and the years it touches are summed again from there.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.periods import month_index
+from quayside.functions.periods import month_index, utc_day
 from quayside.operators.series import periods_in
 from quayside.plans.monthly_fact import harmonize_rows, with_period
 from quayside.sinks.tables import clustered, read_like, replace_partitions, replace_table
@@ -16,16 +16,14 @@ from quayside.streaming.runner import drain, no_rows
 
 BACKFILL_MONTHS = 24
 COUNTS = ("record_count", "undated_count", "backfill_count")
-SECONDS_PER_DAY = 86_400
 
 
 def _file_counts(records: DataFrame, aliases: DataFrame, backfill_months: int) -> DataFrame:
     """Counts per file and day of arrival. The day is UTC's, whatever the session's time zone."""
-    days = F.floor(F.unix_seconds("arrived_at") / SECONDS_PER_DAY).cast("int")
     age = month_index("arrival_day") - month_index("trade_date")
     return (
         with_period(harmonize_rows(records, aliases))
-        .withColumn("arrival_day", F.date_from_unix_date(days))
+        .withColumn("arrival_day", utc_day("arrived_at"))
         .groupBy("arrival_day", "source_file")
         .agg(
             F.count("*").alias("record_count"),
