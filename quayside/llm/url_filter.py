@@ -4,12 +4,14 @@ Rules judge URLs by host and path. Redirects and canonical links then join addre
 as connected components, and a block spreads to the members of its class that no rule names, unless
 one member is explicitly allowed.
 
-All of it is joins and aggregations on URLs; the HTML is read once, where it lies. A URL looks up
-its own host suffixes and path prefixes, so a host with many rules costs it no more than one with
-few, and the list of rules may be too large to broadcast.
+Pages are judged where they lie, and their HTML is read once. Only addresses with aliases get a
+class to join, so a page without a link adds nothing to what is shuffled or broadcast.
+
+A list of rules may also be too large to broadcast, or have very many for one host. Then each
+distinct URL looks up its own host suffixes and path prefixes, by joins, with the same outcome.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 import pyarrow as pa
@@ -25,6 +27,12 @@ from quayside.storage import checkpointed
 # Where verdicts compete, the least wins.
 ALLOW, BLOCK = "allow", "block"
 
+ADDED = ("host", "path", "rule", "verdict", "alias_rule", "alias_class")
+
+# In place, a URL tries every rule of its domains, and takes a join for each depth of domain.
+TRIED_RULES = 256
+TRIED_DEPTHS = 8
+
 
 def rule_table(
     spark: SparkSession, *, block: Iterable[str] = (), allow: Iterable[str] = ()
@@ -58,70 +66,115 @@ def _parsed(rules: DataFrame) -> DataFrame:
     return checkpointed(given.groupBy(domain, prefix).agg(F.min(checked).alias("verdict")))
 
 
-def _spellings(url: Column, address: Column) -> Column:
-    """Host and path of a URL as written, then of its address without a port if they differ."""
-    written = F.struct(urls.host_of(url).alias("host"), urls.path_of(url).alias("path"))
-    host = F.regexp_replace(urls.host_of(address), r":\d+\z", "").alias("host")
-    return F.array_distinct(F.array(written, F.struct(host, urls.path_of(address).alias("path"))))
+def _spellings() -> dict[str, Column]:
+    """Host and path of a ``url`` as ``written``, and as ``tidied``: its address without a port."""
+
+    def spelling(host: Column, url: Column) -> Column:
+        return F.struct(F.nullif(host, F.lit("")).alias("host"), urls.path_of(url).alias("path"))
 
+    url, address = F.col("url"), F.col("address")
+    portless = F.regexp_replace(urls.host_of(address), r":\d+\z", "")
+    return {"written": spelling(urls.host_of(url), url), "tidied": spelling(portless, address)}
 
-def _rulings(known: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per ``url`` that any rule fits, the longest for it as ``written`` and as ``tidied``."""
-    rules = _parsed(rules)
-    deepest = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+
+def _ruling() -> Column:
+    """A rule and its verdict, such that the least of those that fit decides."""
+    rule = F.concat("domain", "prefix")
+    return F.struct((-F.length(rule)).alias("brevity"), "verdict", rule.alias("rule"))
+
+
+def _ruled_in_place(rows: DataFrame, rules: DataFrame, depths: list[int]) -> DataFrame:
+    """Broadcast each domain's rules as one sorted list, of which a URL takes the first that fits."""
+    entry = F.struct(_ruling().alias("ruling"), "prefix")
+    lists = checkpointed(rules.groupBy("domain").agg(F.sort_array(F.collect_list(entry))))
+    lists = F.broadcast(lists.toDF("domain", "listed"))
+    fitting = F.filter("listed", lambda rule: F.col("spelling.path").startswith(rule["prefix"]))
+    for name, spelling in _spellings().items():
+        rows = rows.withColumns({"spelling": spelling, name: F.lit(None)})
+        for depth in depths:
+            is_own = F.substring_index("spelling.host", ".", -depth) == F.col("domain")
+            best = F.least(name, F.get(fitting, 0)["ruling"])
+            rows = rows.join(lists, is_own, "left").withColumn(name, best).drop("domain", "listed")
+    return rows.drop("spelling")
+
+
+def _ruled_by_joins(rows: DataFrame, rules: DataFrame, depths: list[int]) -> DataFrame:
+    """Let each distinct URL look up the beginnings of its path that its domains have rules for."""
     lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
-    spellings = F.posexplode(_spellings(F.col("url"), F.col("address"))).alias("form", "spelling")
+    spellings = _spellings()
     lookups = (
-        known.select("url", spellings)
-        .select("url", "form", "spelling.*")
-        .where(F.col("host") != "")
-        .withColumn("domain", F.explode(urls.domains_of(F.col("host"), deepest)))
+        rows.select("url", "address")
+        .distinct()
+        .withColumns(spellings)
+        .withColumn("spelling", F.explode(F.array_distinct(F.array(*spellings))))
+        .withColumns({name: F.col(name) == F.col("spelling") for name in spellings})
+        .select("url", *spellings, "spelling.*")
+        .where(F.col("host").isNotNull())
+        .withColumn("domain", F.explode(urls.domains_of(F.col("host"), max(depths))))
     )
     prefixed = (
         join_back(lookups, measured(lengths), ["domain"])
         .withColumn("length", F.explode("lengths"))
         .where(F.col("length") <= F.length("path"))
-        .select("url", "form", "domain", F.left("path", "length").alias("prefix"))
+        .select("url", *spellings, "domain", F.left("path", "length").alias("prefix"))
     )
-    rule = F.concat("domain", "prefix")
-    ruling = F.struct((-F.length(rule)).alias("brevity"), "verdict", rule.alias("rule"))
-    written, tidied = (F.min(F.when(F.col("form") == form, ruling)) for form in (0, 1))
     fitting = join_back(prefixed, broadcast_if_small(rules), ["domain", "prefix"])
-    return fitting.groupBy("url").agg(written.alias("written"), tidied.alias("tidied"))
+    rulings = (F.min(F.when(F.col(name), _ruling())).alias(name) for name in spellings)
+    return join_back(rows, measured(fitting.groupBy("url").agg(*rulings)), ["url"], "left")
 
 
-def url_verdicts(fetched: DataFrame, links: DataFrame, rules: DataFrame) -> DataFrame:
-    """``url, rule, verdict, alias_rule, alias_class`` for each URL in ``fetched`` or ``links``.
+def _judge_by(rules: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds a ``url``'s ``address`` and its rulings as ``written`` and as ``tidied``."""
+    rules, depth = _parsed(rules), F.size(F.split("domain", r"\."))
+    per_domain = rules.groupBy("domain").count()
+    most, depths = per_domain.agg(F.zeroifnull(F.max("count")), F.collect_set(depth)).first()
+    are_few = most <= TRIED_RULES and len(depths) <= TRIED_DEPTHS and fits_broadcast(rules)
+    ruled, address = _ruled_in_place if are_few else _ruled_by_joins, urls.address_of(F.col("url"))
+    return lambda rows: ruled(rows.withColumn("address", address), rules, sorted(depths) or [1])
 
-    ``links`` has a ``url`` and its ``target``. See :func:`judge_pages` for the rest.
+
+def _aliases(ruled: DataFrame, links: DataFrame) -> DataFrame:
+    """``address``, ``alias_class`` and the ruling ``shared`` in it, wherever either can matter.
+
+    These are the addresses that are linked with another, and those that a rule fits only in one of
+    their spellings.
     """
-    links = checkpointed(links.select("url", "target").dropna())
     ends = (urls.address_of(F.col(end)).alias(end) for end in links.columns)
-    roots = connected_components(links.select(*ends))
-
-    mentioned = fetched.select("url").union(links.select(F.explode(F.array("url", "target"))))
-    address = urls.address_of(F.col("url"))
-    known = checkpointed(mentioned.dropna().distinct().withColumn("address", address))
-    members = checkpointed(
-        known.join(_rulings(known, rules), "url", "left")
-        .join(roots.toDF("address", "root"), "address", "left")
-        .select("url", "written", "tidied", F.coalesce("root", "address").alias("alias_class"))
-    )
+    stars = connected_components(links.select(*ends))
+    members = stars.union(stars.select("root").distinct().select("root", "root"))
+    members = checkpointed(members.toDF("address", "root"))
 
     own = F.coalesce("written", "tidied")
-    classes = (
-        members.where(own.isNotNull() & F.col("alias_class").isNotNull())
-        .groupBy("alias_class")
+    classes = checkpointed(
+        join_back(ruled, broadcast_if_small(members), ["address"], "left")
+        .where(own.isNotNull() & (F.col("root").isNotNull() | F.col("tidied").isNull()))
+        .groupBy(F.coalesce("root", "address").alias("root"))
         .agg(F.min(own.dropFields("brevity")).alias("shared"))
+        .where(F.col("root").isNotNull())
     )
+    # A root is its own class, so it needs a row only if there is a ruling to share.
+    others = join_back(stars, broadcast_if_small(classes), ["root"], "left")
+    aliases = others.select("node", "root", "shared").union(classes.select("root", "*"))
+    return aliases.toDF("address", "alias_class", "shared")
+
+
+def _with_verdicts(rows: DataFrame, links: DataFrame, rules: DataFrame) -> DataFrame:
+    """Give ``rows`` with a ``url`` the columns ``ADDED``, beside some working ones."""
+    judge, links = _judge_by(rules), checkpointed(links.dropna())
+    mentioned = rows.select("url").union(links.select(F.explode(F.array(*links.columns))))
+    aliases = measured(_aliases(judge(mentioned), links))
     inherited = F.coalesce("tidied.rule", "shared.rule")
-    verdict = F.coalesce(own["verdict"], "shared.verdict", F.lit(ALLOW))
-    return join_back(members, classes, ["alias_class"], "left").select(
-        "url",
-        "written.rule",
-        verdict.alias("verdict"),
-        F.when(F.col("written").isNull(), inherited).alias("alias_rule"),
-        "alias_class",
+    return join_back(judge(rows), aliases, ["address"], "left").withColumns(
+        {
+            "host": urls.host_of(F.col("url")),
+            "path": urls.path_of(F.col("url")),
+            "rule": F.col("written.rule"),
+            "verdict": F.coalesce(
+                "written.verdict", "tidied.verdict", "shared.verdict", F.lit(ALLOW)
+            ),
+            "alias_rule": F.when(F.col("written").isNull(), inherited),
+            "alias_class": F.coalesce("alias_class", "address"),
+        }
     )
 
 
@@ -147,18 +200,16 @@ def judge_pages(
     are replaced, others pass through, and no rows give no rows.
     """
     with_html = pages if "html" in pages.columns else pages.withColumn("html", F.lit(""))
-    links = declared_links(with_html)
+    links = declared_links(with_html).where(F.col("url") != F.col("target"))
     if redirects is not None:
         links = links.union(redirects.select("url", "target"))
-    verdicts = url_verdicts(pages, links, rules)
-
-    judged, added = unused_name(pages, "judged"), verdicts.columns[1:]
-    packed = measured(verdicts.select(F.struct("*").alias(judged)))
-    columns = {"host": urls.host_of(F.col("url")), "path": urls.path_of(F.col("url"))}
-    columns |= {name: F.col(judged)[name] for name in added}
-    columns["verdict"] = F.coalesce(columns["verdict"], F.lit(ALLOW))
-    joined = pages.join(packed, F.col("url") == F.col(judged)["url"], "left")
-    return joined.withColumns(columns).drop(judged)
+
+    # The caller's columns travel under numbers, so that they cannot clash with working ones.
+    numbered = [f"column_{number}" for number in range(len(pages.columns))]
+    judged = _with_verdicts(pages.select("*", "url").toDF(*numbered, "url"), links, rules)
+    packed = unused_name(pages, "judged")
+    restored = judged.select(*numbered, F.struct(*ADDED)).toDF(*pages.columns, packed)
+    return restored.withColumns({name: F.col(packed)[name] for name in ADDED}).drop(packed)
 
 
 def _scopes(url: Column) -> list[Column]:

@@ -17,6 +17,11 @@ from tests.support.compare import assert_same_rows, plan_of
 RULES = {"bad.test": "block", "bad.test/open/": "allow", "good.test/": "allow"}
 
 
+@pytest.fixture(params=[url_filter.TRIED_RULES, -1], ids=["in place", "by joins"])
+def either_way(request, monkeypatch):
+    monkeypatch.setattr(url_filter, "TRIED_RULES", request.param)
+
+
 def judged(spark, pages, rules=RULES, redirects=()):
     rows = list(pages.items()) if isinstance(pages, dict) else [(url, None) for url in pages]
     return url_filter.judge_pages(
@@ -81,7 +86,38 @@ def test_references_resolve_as_in_a_browser(spark):
     assert rows.where(~found.eqNullSafe(urls.address_of(F.col("url")))).collect() == []
 
 
-def test_another_spelling_of_a_blocked_address_is_blocked(spark):
+def test_a_rule_for_one_spelling_reaches_the_others_without_any_link(spark, either_way):
+    odd, plain, other = "http://h.test/ads/../a", "https://h.test/a#top", "http://h.test/b"
+    found = judged(spark, [odd, plain, other], {"h.test/ads/": "block"})
+    assert_same_rows(
+        found.select("url", "rule", "verdict", "alias_rule", "alias_class"),
+        [
+            (odd, "h.test/ads/", "block", None, "://h.test/a"),
+            (plain, None, "block", "h.test/ads/", "://h.test/a"),
+            (other, None, "allow", None, "://h.test/b"),
+        ],
+    )
+
+
+def test_pages_stay_where_they_lie_and_only_aliases_are_sent_to_them(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = []
+
+    def counted(rows):
+        kept.append((rows := checkpointed(rows)).count())
+        return rows
+
+    for module in (url_filter, components, joins):
+        monkeypatch.setattr(module, "checkpointed", counted)
+    # Each page names itself as canonical, as most pages on the web do.
+    places = [f"http://{site}.test/{n}" for site in ("bad", "good", "other") for n in range(100)]
+    pages = {url: f'<link rel="canonical" href="{url}">' for url in places}
+    found = judged(spark, pages, redirects=[("http://other.test/0", "http://bad.test/0")])
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert len(blocked(found)) == 101 and max(kept) == len(RULES)
+
+
+def test_another_spelling_of_a_blocked_address_is_blocked(spark, either_way):
     evasive = [
         "http://spam.test",
         "http://me@SPAM.test.:443/",
@@ -97,7 +133,8 @@ def test_another_spelling_of_a_blocked_address_is_blocked(spark):
 
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_a_graph_with_a_hub_and_a_long_chain_equals_brute_force(spark, monkeypatch, broadcast):
-    monkeypatch.setattr(joins, "fits_broadcast", lambda *_: broadcast)
+    for module in (joins, url_filter):
+        monkeypatch.setattr(module, "fits_broadcast", lambda *_: broadcast)
     chance = random.Random(broadcast)
 
     def place(labels: int, steps: int) -> str:
@@ -119,7 +156,7 @@ def test_a_graph_with_a_hub_and_a_long_chain_equals_brute_force(spark, monkeypat
     assert_same_rows(judged(spark, pages, rules, links).select("url", "rule", "verdict"), expected)
 
 
-def test_odd_urls_repeated_rows_and_clashing_columns(spark):
+def test_odd_urls_repeated_rows_and_clashing_columns(spark, either_way):
     pages = [None, None, "", "bad.test/x", "://", "x://BAD.test?q=/open/", "http://ÄB.test/É#://z"]
     pages += ["http://bad.test/open/\n"] * 2 + [f"http://{'a.' * 50_000}bad.test/{'b' * 200_000}"]
     found = judged(spark, pages, RULES | {None: "block", "test": None}).collect()
@@ -131,7 +168,7 @@ def test_odd_urls_repeated_rows_and_clashing_columns(spark):
     )
 
 
-def test_allowing_wins_a_tie_and_stale_columns_are_replaced(spark):
+def test_allowing_wins_a_tie_and_stale_columns_are_replaced(spark, either_way):
     rules = url_filter.rule_table(spark, block=["a.test/", "B.test/"], allow=["test/xy", "b.test/"])
     rows = [(f"http://{place}", "old", 1) for place in ("a.test/xy", "b.test/")]
     pages = spark.createDataFrame(rows, "url string, verdict string, judged int")
