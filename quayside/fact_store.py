@@ -5,6 +5,7 @@ and only after the version that it shows was published. Wherever a run stops, a
 finds a whole fact, old or new.
 """
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -26,10 +27,16 @@ def _csv_path(folder: str) -> str:
 
 @contextmanager
 def _rewriting(spark: SparkSession, path: str) -> Iterator[None]:
-    """Flag ``path`` as unfinished. If the block fails, it stays so."""
-    storage.set_flag(spark, f"{path}.unfinished", True)
-    yield
-    storage.set_flag(spark, f"{path}.unfinished", False)
+    """Flag ``path`` as unfinished. If the block fails or another job writes too, it stays so."""
+    flag, own_mark, is_finished = f"{path}.unfinished", uuid.uuid4().hex, False
+    storage.write_note(spark, flag, own_mark)
+    try:
+        yield
+        is_finished = storage.read_note(spark, flag) == own_mark
+    finally:
+        storage.set_flag(spark, flag, not is_finished)
+    if not is_finished:
+        raise FileExistsError(f"Another job was writing {path} as well. Run this again.")
 
 
 def _is_whole(spark: SparkSession, path: str) -> bool:

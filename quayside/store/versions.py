@@ -192,9 +192,9 @@ class FactStore:
     ) -> DataFrame:
         """``derive`` of the rows in ``pieces``, worked out once per piece and kept as ``table``.
 
-        It must give rows for every piece, with their ``segment`` and ``trade_year``. The pieces that
-        are missing are built together in a new folder, and then a note per piece names that folder.
-        So nothing that another job reads is replaced, and if two build a piece, the first counts.
+        It must give rows for every piece, with their ``segment`` and ``trade_year``. Missing pieces
+        are built together in a new folder, and then a note per piece names that folder. So nothing
+        that another job reads is replaced, and if two jobs build a piece, the first counts.
         """
         base = f"{self.root}/{table}"
         notes = {piece: f"{base}/built/{piece.folder}" for piece in pieces}
@@ -260,9 +260,9 @@ class FactStore:
     ) -> Version:
         """Publish ``pieces``, which were made from ``base``, after any refreshes that were faster.
 
-        ``catch_up(pieces, base, latest)`` gives the pieces to publish after ``latest`` instead. If a
-        faster job has rewritten the fact, the commit fails, as the two cannot both stand. A refresh
-        without a ``label`` gets no version if it has nothing to add.
+        ``catch_up(pieces, base, latest)`` gives the pieces to publish after ``latest`` instead. If
+        a faster job has rewritten the fact, the commit fails, as the two cannot both stand. A
+        refresh without a ``label`` gets no version if it has nothing to add.
         """
         while label or step != REFRESH or {*pieces} != {*base.pieces}:
             try:

@@ -30,9 +30,9 @@ def _totals(rows: DataFrame) -> DataFrame:
 def month_vintages(store: FactStore) -> DataFrame:
     """A month's rows, value and focus share in one direction, as of each version that moved them.
 
-    ``revision`` counts these versions from 0. ``change_kusd`` is the value less that of the revision
-    before, and ``since_first_pct`` its distance from the first value, in percent of that value's
-    size; null if it was 0. A month that loses all its rows gets a revision with zeros.
+    ``revision`` counts these versions from 0. ``change_kusd`` is the value less that of the
+    revision before, and ``since_first_pct`` its change from the first value, in percent of that
+    value's size; null if it was 0. A month that loses all its rows gets a revision with zeros.
 
     Each piece is summed once and its totals are kept, so a later run reads only the new pieces.
     """

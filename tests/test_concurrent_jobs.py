@@ -6,12 +6,13 @@ from threading import Barrier
 
 import pytest
 
-from quayside import storage
+from quayside import fact_store, storage
 from quayside.defaults import FOCUS_LABELS
 from quayside.jobs.restatement import restate
 from quayside.store.merging import merge_rows
 from quayside.store.versions import FactStore
 from tests.support.compare import assert_same_rows
+from tests.support.raw_files import csv_lines
 from tests.support.rows import GROUPS, frame, monthly
 
 
@@ -95,6 +96,25 @@ def test_an_overtaken_restatement_catches_up_without_reading_the_history_again(s
     assert restate(store, groups, FOCUS_LABELS) == version
 
 
+def test_a_copy_that_two_jobs_wrote_at_once_is_not_taken_for_whole(spark, store, monkeypatch):
+    store.load(figures(spark, 1))
+    fact_store.update_copy(store)
+    merge_rows(store, figures(spark, 2))
+
+    def late_write(*arguments, **options) -> None:
+        monkeypatch.undo()
+        store.load(figures(spark, 3))
+        fact_store.update_copy(store)
+        fact_store.write_csv(*arguments, **options)
+
+    monkeypatch.setattr(fact_store, "write_csv", late_write)
+    with pytest.raises(FileExistsError, match="as well"):
+        fact_store.update_copy(store)
+    assert storage.is_flagged(spark, f"{store.root}.csv.unfinished")
+    fact_store.update_copy(store)
+    assert ["3.000" in line for line in csv_lines(f"{store.root}.csv")[1:]] == [True]
+
+
 def test_two_jobs_that_derive_one_table_leave_each_other_their_files(spark, store):
     pieces, readers = store.load(figures(spark, 1, 2)).pieces, []
 
