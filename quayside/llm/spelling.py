@@ -159,12 +159,11 @@ def group_variants(counts: DataFrame, min_ratio: float = MIN_RATIO) -> DataFrame
     by_preference = summed.orderBy(F.desc("n"), "word")
     words = checkpointed(by_preference.withColumn("rank", F.monotonically_increasing_id()))
 
+    # Most words have no neighbour. Were they joined on ``best`` too, one task would get them all.
+    near = _neighbours(words).join(words.toDF("form", "form_n", "best"), "best")
     is_variant = F.col("form_n") >= min_ratio * F.col("n")
-    formed = checkpointed(
-        words.join(_neighbours(words), "rank", "left")
-        .join(words.toDF("form", "form_n", "best"), "best", "left")
-        .withColumns({name: F.when(is_variant, F.col(name)) for name in ("form", "form_n", "best")})
-    )
+    if_variant = {name: F.when(is_variant, F.col(name)) for name in ("form", "form_n", "best")}
+    formed = checkpointed(words.join(near, "rank", "left").withColumns(if_variant))
     # Forms lead to ever lesser ranks, so the last of them is the least of its component.
     roots = connected_components(formed.select("rank", "best").dropna()).toDF("rank", "least")
     named = roots.join(words.select("word", "rank").toDF("root", "least"), "least")

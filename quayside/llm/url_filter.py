@@ -84,7 +84,7 @@ def _ruling() -> Column:
 
 
 def _ruled_in_place(rows: DataFrame, rules: DataFrame, depths: list[int]) -> DataFrame:
-    """Broadcast each domain's rules as one sorted list, of which a URL takes the first that fits."""
+    """Broadcast each domain's rules as a sorted list, from which a URL takes the first to fit."""
     entry = F.struct(_ruling().alias("ruling"), "prefix")
     lists = checkpointed(rules.groupBy("domain").agg(F.sort_array(F.collect_list(entry))))
     lists = F.broadcast(lists.toDF("domain", "listed"))
