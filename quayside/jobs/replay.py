@@ -11,7 +11,7 @@ from quayside.plans.monthly_fact import accepted
 from quayside.schemas import MONTHLY_FACT
 from quayside.sinks.tables import replace_table
 from quayside.store.merging import merge_rows
-from quayside.store.versions import FactStore
+from quayside.store.versions import FactStore, distinct_rows
 from quayside.store.vintages import month_vintages
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ def replay_arrivals(history: DataFrame, screened: DataFrame, output: str) -> Dat
     """
     store = FactStore(history.sparkSession, output)
     if not store.latest().number:
-        store.load(history.select(MONTHLY_FACT.names).distinct(), "history")
+        store.load(distinct_rows(history), "history")
     done = {version.label for version in store.history()}
 
     arrived_in = F.year(utc_day("arrived_at")).alias("arrived_in")

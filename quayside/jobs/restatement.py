@@ -15,7 +15,7 @@ from quayside.sinks.tables import append_missing
 from quayside.sources.tables import read_lookup
 from quayside.storage import checkpointed
 from quayside.store.merging import extended, unseen_rows
-from quayside.store.versions import RESTATE, FactStore, Piece, Version
+from quayside.store.versions import RESTATE, FactStore, Piece, Version, in_ranges
 
 
 def restate(
@@ -34,7 +34,7 @@ def restate(
     def restated(stored: DataFrame) -> DataFrame:
         retired = drop_tracked(stored.select(MONTHLY_FACT.names), groups)
         append_missing(retired, f"{store.folder}/retired_rows")
-        tracked = relabelled(stored, groups, focus_labels).where("is_tracked")
+        tracked = in_ranges(relabelled(stored, groups, focus_labels).where("is_tracked"))
         return tracked.groupBy(MONTHLY_FACT.names).agg(
             F.min("added_in").alias("added_in"),
             F.count_if(~F.col("is_changed")).alias("former_copies"),

@@ -21,7 +21,7 @@ from quayside.sources.files import read_files
 from quayside.sources.tables import read_lookup
 from quayside.store.changes import version_changes
 from quayside.store.merging import merge_rows
-from quayside.store.versions import FactStore, Version
+from quayside.store.versions import FactStore, Version, distinct_rows
 
 log = logging.getLogger(__name__)
 
@@ -103,7 +103,7 @@ def run_upkeep(
     is_early = F.col("arrived_at") < F.lit(datetime.combine(restated_on, time(), UTC))
 
     def load(label: str) -> Version:
-        return store.load(load_fact(spark, fact_folder).distinct(), label)
+        return store.load(distinct_rows(load_fact(spark, fact_folder)), label)
 
     def merge(some_files: DataFrame, label: str) -> Version:
         screened = screen_extracts(some_files, lookups, focus_labels)

@@ -20,7 +20,7 @@ from quayside.operators.joins import absent_from
 from quayside.plans import monthly_fact
 from quayside.schemas import MONTHLY_FACT, TEXT, struct_of
 from quayside.sinks.tables import read_stored, replace_table, write_together
-from quayside.store.versions import FactStore
+from quayside.store.versions import FactStore, distinct_rows
 from quayside.streaming.runner import drain
 
 BATCH = StructField("batch_id", LongType())
@@ -94,7 +94,7 @@ def refresh_fact(
     """
     store = FactStore(files.sparkSession, output)
     if not store.latest().number:
-        store.load(history.select(MONTHLY_FACT.names).distinct())
+        store.load(distinct_rows(history))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         screened = screen_extracts(batch, lookups, focus_labels)
