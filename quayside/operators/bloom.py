@@ -1,8 +1,8 @@
 """Bloom filters as tables, built by an aggregation and probed by a join.
 
 The filters are blocked (Putze, Sanders and Singler, 2007): a digest picks one block, which is one
-row of the table, and sets two bits in each of its words. No filter is ever held in one place, so it
-may be of any size. Rows bring a 64-bit ``digest`` and the number of ``blocks`` of their filter.
+row of the table, and sets two bits in each of its words. Only a sieve is held in one place, so other
+filters may be of any size. Rows bring a 64-bit ``digest`` and their filter's number of ``blocks``.
 """
 
 import math
@@ -20,6 +20,9 @@ WORDS = tuple(f"word{number}" for number in range(8))
 # At this size, fewer than one absent digest in 100,000 passes a filter.
 BITS_PER_DIGEST = 32
 
+# A sieve is broadcast, so it never has more blocks than this: 32 MB, enough for 8 million digests.
+SIEVE_BLOCKS = 2**19
+
 
 def blocks_for(digests: int) -> int:
     """The size of a filter that is to hold so many digests."""
@@ -37,6 +40,10 @@ def _mask(word: str) -> Column:
     return one.bitwiseOR(other)
 
 
+def _passes() -> Column:
+    return reduce(and_, (F.col(word).bitwiseAND(_mask(word)) == _mask(word) for word in WORDS))
+
+
 def build_filters(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One filter for each value of ``keys``: those columns, ``block`` and the block's words."""
     words = (F.bit_or(_mask(word)).alias(word) for word in WORDS)
@@ -46,5 +53,15 @@ def build_filters(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def maybe_present(rows: DataFrame, filters: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` that pass the filter of their ``keys``: all that are in it, and few more."""
     probed = join_back(filters, measured(_with_block(rows)), [*keys, "block"])
-    bits_set = (F.col(word).bitwiseAND(_mask(word)) == _mask(word) for word in WORDS)
-    return probed.where(reduce(and_, bits_set)).select(rows.columns)
+    return probed.where(_passes()).select(rows.columns)
+
+
+def sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``rows`` with a digest of the checkpointed ``wanted``, and some more. None is shuffled.
+
+    An overfull sieve lets more of the others through, but never holds back a wanted row.
+    """
+    blocks = F.lit(min(blocks_for(wanted.count()), SIEVE_BLOCKS))
+    sieve = build_filters(wanted.withColumn("blocks", blocks), [])
+    probed = _with_block(rows.withColumn("blocks", blocks)).join(F.broadcast(sieve), "block")
+    return probed.where(_passes()).select(rows.columns)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType
 
 from quayside.operators import bloom
-from quayside.operators.joins import broadcast_if_small, join_back, measured
+from quayside.operators.joins import fits_broadcast, join_back, measured
 from quayside.schemas import MONTHLY_FACT, TEXT, struct_of
 from quayside.sinks.tables import clustered
 from quayside.sources.tables import local_table
@@ -53,6 +53,13 @@ def _filters(store: FactStore, pieces: Collection[Piece]) -> DataFrame:
     return store.derived("filters", pieces, build)
 
 
+def _look_alikes(stored: DataFrame, digests: DataFrame) -> DataFrame:
+    """At least the ``stored`` rows with one of the ``digests``, picked out during the scan."""
+    if fits_broadcast(digests):
+        return measured(stored.join(F.broadcast(digests), "digest", "semi"))
+    return bloom.sieved(stored, digests)
+
+
 def unseen_rows(store: FactStore, version: Version, rows: DataFrame) -> DataFrame:
     """The distinct ``rows`` that equal no row of ``version``. Null equals null."""
     rows = checkpointed(_with_digest(rows.to(MONTHLY_FACT).distinct()))
@@ -70,9 +77,11 @@ def unseen_rows(store: FactStore, version: Version, rows: DataFrame) -> DataFram
     stored = store.rows_of(piece for piece in version.pieces if piece[:2] in places)
     in_months = F.col("trade_date").isin(*{hit.trade_date for hit in suspect})
     stored = _with_digest(stored.where(in_months | F.isnull("trade_date")))
-    alike = stored.join(broadcast_if_small(hits.select("digest")), "digest", "semi")
-    known = measured(alike.select(MONTHLY_FACT.names))
-    return join_back(rows.drop("digest"), known, MONTHLY_FACT.names, "anti")
+    known = _look_alikes(stored.select(rows.columns), hits.select("digest"))
+    # The digest leads, so that a join which has to sort decides on one number.
+    is_equal = (rows[name].eqNullSafe(known[name]) for name in MONTHLY_FACT.names)
+    unseen = rows.join(known, [rows["digest"] == known["digest"], *is_equal], "anti")
+    return unseen.drop("digest")
 
 
 def pieces_to_fold(pieces: Collection[Piece], arriving_rows: int) -> list[Piece]:
