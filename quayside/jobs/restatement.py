@@ -9,13 +9,16 @@ from quayside.defaults import FOCUS_LABELS
 from quayside.fact_store import load_fact, update_copy
 from quayside.operators.joins import join_back
 from quayside.operators.lookups import drop_tracked
-from quayside.plans.monthly_fact import relabelled
+from quayside.plans.monthly_fact import LABELS, labelled, relabelled
 from quayside.schemas import MONTHLY_FACT
 from quayside.sinks.tables import append_missing
 from quayside.sources.tables import read_lookup
 from quayside.storage import checkpointed
 from quayside.store.merging import extended, unseen_rows
-from quayside.store.versions import RESTATE, FactStore, Piece, Version, in_ranges
+from quayside.store.versions import RESTATE, RESTATED_ROW, FactStore, Piece, Version, in_ranges
+
+# Rows that are equal in these get equal labels, so the long names need not cross the shuffle.
+FIGURE = [name for name in MONTHLY_FACT.names if name not in LABELS]
 
 
 def restate(
@@ -34,11 +37,13 @@ def restate(
     def restated(stored: DataFrame) -> DataFrame:
         retired = drop_tracked(stored.select(MONTHLY_FACT.names), groups)
         append_missing(retired, f"{store.folder}/retired_rows")
-        tracked = in_ranges(relabelled(stored, groups, focus_labels).where("is_tracked"))
-        return tracked.groupBy(MONTHLY_FACT.names).agg(
+        tracked = relabelled(stored, groups, focus_labels).where("is_tracked")
+        figures = in_ranges(tracked.select(*FIGURE, "added_in", "is_changed"))
+        distinct = figures.groupBy(FIGURE).agg(
             F.min("added_in").alias("added_in"),
             F.count_if(~F.col("is_changed")).alias("former_copies"),
         )
+        return labelled(distinct, groups, focus_labels).select(RESTATED_ROW.names)
 
     def catch_up(pieces: Collection[Piece], seen: Version, latest: Version) -> Collection[Piece]:
         arrived = checkpointed(restated(store.rows_added(seen, latest)).drop("former_copies"))

@@ -19,6 +19,9 @@ from quayside.sources.extracts import explode_records, record_blocks
 
 LINEAGE = ("source_file", "row_idx")
 
+# The columns of the fact that follow from a row's code and country.
+LABELS = ("tw_name", "en_name", "category", "is_focus")
+
 
 def harmonize_rows(extract_rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Records that were split into ``cells`` before, with a column for each standard field."""
@@ -150,15 +153,18 @@ def fact_rows(screened: DataFrame) -> DataFrame:
     return accepted(screened).select(MONTHLY_FACT.names).distinct()
 
 
+def labelled(figures: DataFrame, groups: DataFrame, focus_labels: Sequence[str]) -> DataFrame:
+    """Add today's ``LABELS`` and ``is_tracked`` to rows that have none."""
+    return with_product_labels(figures, groups).withColumn("is_focus", is_focus(focus_labels))
+
+
 def relabelled(
     fact: DataFrame, groups: DataFrame, focus_labels: Sequence[str] = FOCUS_LABELS
 ) -> DataFrame:
     """The rows of a stored fact with today's labels, ``is_tracked``, and ``is_changed``."""
-    names = ("tw_name", "en_name", "category")
-    labels = F.struct(*names, "is_focus")
+    labels = F.struct(*LABELS)
     return (
-        with_product_labels(fact.withColumn("former", labels).drop(*names), groups)
-        .withColumn("is_focus", is_focus(focus_labels))
+        labelled(fact.withColumn("former", labels).drop(*LABELS), groups, focus_labels)
         .withColumn("is_changed", labels != F.col("former"))
         .drop("former")
     )
